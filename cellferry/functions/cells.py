@@ -11,17 +11,17 @@ UNKNOWN_HOST = "unknown"
 
 def is_type(*cell_types: str) -> Column:
     """Whether the cell has one of these types."""
-    return F.col("cell_type").isin(*cell_types)
+    return F.expr(f"cell_type IN ({', '.join(map(repr, cell_types))})")
 
 
 def value_bytes() -> Column:
     """The length of the value; a null value counts 0."""
-    return F.coalesce(F.length("cell_value"), F.lit(0)).cast("long")
+    return F.expr("coalesce(length(cell_value), 0L)")
 
 
 def cell_size() -> Column:
     """The bytes that the cell takes in the store."""
-    name_bytes = F.length("row_key") + F.octet_length("family") + F.length("qualifier")
+    name_bytes = F.expr("length(row_key) + octet_length(family) + length(qualifier)")
     return value_bytes() + name_bytes + CELL_OVERHEAD_BYTES
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.functions.cells import value_bytes
-from cellferry.operators.ranges import RangeLookup, clip_ranges, range_gaps, split_ranges
+from cellferry.operators.ranges import BOUNDS, RangeLookup, clip_ranges, range_gaps, split_ranges
 from cellferry.operators.selection import (
     in_families,
     in_row_range,
@@ -87,10 +87,11 @@ def piece_report(load: Load, regions: DataFrame, split_count: int, options: Copy
     Pieces are units of accounting. The copy's tasks are balanced by hashing instead, which also
     works for a region that is one hot row.
     """
-    pieces = split_ranges(clip_ranges(regions, options.start_row, options.stop_row), split_count)
-    lookup = RangeLookup(pieces.select("region_id", "piece", "start_key", "stop_key"))
+    if options.start_row or options.stop_row:
+        regions = clip_ranges(regions, options.start_row, options.stop_row)
+    pieces = split_ranges(regions.select("region_id", *BOUNDS), split_count)
     rows = row_totals(weighed(unsalt_rows(load.cells, options.salt_bytes)))
-    return per_group(lookup.label(rows), pieces.select("region_id", "piece"), *volume())
+    return per_group(RangeLookup(pieces).label(rows), pieces.drop(*BOUNDS), *volume())
 
 
 def copy_listed_rows(

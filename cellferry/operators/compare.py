@@ -27,6 +27,8 @@ from cellferry.operators.visibility import (
     is_hidden,
     judged_puts,
     live_cells,
+    spread_judged_puts,
+    spread_versions,
     with_markers_of,
 )
 
@@ -47,8 +49,9 @@ def current_side_by_side(**tables: DataFrame) -> DataFrame:
 
     Each table is judged by its own markers, but all share one shuffle.
     """
-    current = current_cells(stacked(**tables), scope=["side"])
-    return _unstacked(current, COLUMN, list(tables), "ts", "cell_value")
+    sides = _side_structs(list(tables), F.struct("ts", "cell_value"))
+    spreads = spread_versions(stacked(**tables), 1, scope=["side"])
+    return reduce(DataFrame.unionByName, (spread.aggregate(COLUMN, *sides) for spread in spreads))
 
 
 def same_value(left: str, right: str) -> Column:
@@ -161,10 +164,9 @@ def sync_actions(source: DataFrame, target: DataFrame, versions: int) -> DataFra
     """
     hot = HotSpots.of(source.unionByName(target))
     wanted = with_markers_of(live_cells(source, versions, hot=hot), target)
-    judged = judged_puts(stacked(wanted=wanted, present=target), scope=["side"], hot=hot)
-    paired = _unstacked(
-        judged.withColumn("hidden", is_hidden()), COORDINATE, ["wanted", "present"], "cell_value", "hidden"
-    )
+    judged = spread_judged_puts(stacked(wanted=wanted, present=target), scope=["side"], hot=hot)
+    put = F.struct("cell_value", is_hidden().alias("hidden"))
+    paired = judged.aggregate(COORDINATE, *_side_structs(["wanted", "present"], put))
     action = (
         F.when(F.col("wanted").isNull(), F.when(~F.col("present.hidden"), "delete"))
         .when(F.col("wanted.hidden"), "blocked")
@@ -210,12 +212,9 @@ def false_puts(source: DataFrame, target: DataFrame) -> DataFrame:
     return evidence.groupBy(*COORDINATE).agg(is_false.alias("is_false")).where("is_false").drop("is_false")
 
 
-def _unstacked(cells: DataFrame, key: Sequence[str], sides: Sequence[str], *fields: str) -> DataFrame:
-    """Turn at most one row per key and side into one row per key, with a struct for each side."""
-    cell = F.struct(*fields)
-    return cells.groupBy(*key).agg(
-        *(
-            F.first(F.when(F.col("side") == no, cell), ignorenulls=True).alias(side)
-            for no, side in enumerate(sides)
-        )
-    )
+def _side_structs(names: Sequence[str], cell: Column) -> list[Column]:
+    """Aggregates that turn at most one :func:`stacked` row per side into a struct for each side."""
+    return [
+        F.first(F.when(F.col("side") == no, cell), ignorenulls=True).alias(name)
+        for no, name in enumerate(names)
+    ]

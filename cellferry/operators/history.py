@@ -20,6 +20,7 @@ from cellferry.operators.ordered import Fold, Lanes, highest, lowest
 from cellferry.operators.selection import in_time_range
 from cellferry.operators.skew import HotSpots, hot_rows_apart
 from cellferry.operators.visibility import current_cells, is_hidden, judged_puts, with_markers_of
+from cellferry.sources.files import materialize
 
 
 def state_at(cells: DataFrame, ts: int) -> DataFrame:
@@ -101,7 +102,8 @@ def late_hidden_puts(cells: DataFrame) -> DataFrame:
             *COORDINATE, "cell_value", marker_seq.alias("marker_seq")
         )
 
-    return hot_rows_apart(cells, late_puts)
+    hidden = judged_puts(cells).where(is_hidden()).select(*cells.columns)
+    return hot_rows_apart(materialize(with_markers_of(hidden, cells)), late_puts)
 
 
 def _looking_ahead(

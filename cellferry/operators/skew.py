@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cellferry.model import COLUMN, ROW, ROW_FAMILY
+from cellferry.model import COLUMN, COORDINATE, ROW, ROW_FAMILY
 from cellferry.settings import HOT_KEY_MIN_INPUT_BYTES, HOT_KEY_MIN_ROWS, shuffle_partitions
 
 # Sampled rows that the smallest hot key is expected to have.
@@ -20,28 +20,33 @@ _SAMPLE_HITS = 25
 # A key is hot once it would fill this much of an average shuffle partition.
 _HOT_PARTITION_SHARE = 0.5
 
+# A hot key is cut this many times finer than a partition, so that hashing evens the shares out.
+_SHARES_PER_PARTITION = 16
+
+_PIECE = "_piece"
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a key, as 64-bit hashes, each with the number of tasks it deserves."""
+    """The hot values of a key, as 64-bit hashes, each with the shares to cut it into."""
 
     key: tuple[str, ...]
-    tasks: Mapping[int, int] = field(default_factory=dict)
+    shares: Mapping[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.tasks)
+        return bool(self.shares)
 
     @property
     def matches(self) -> Column:
         """Whether a row has a hot key."""
-        return self._among(list(self.tasks))
+        return self._among(list(self.shares))
 
     @property
-    def task_count(self) -> Column:
-        """The number of tasks that a row's key deserves; 1 for an ordinary key."""
+    def share_count(self) -> Column:
+        """The number of shares to cut a row's key into; 1 for an ordinary key."""
         count = F.lit(1)
-        for size in set(self.tasks.values()):
-            hashes = [key_hash for key_hash, tasks in self.tasks.items() if tasks == size]
+        for size in set(self.shares.values()):
+            hashes = [key_hash for key_hash, shares in self.shares.items() if shares == size]
             count = F.when(self._among(hashes), size).otherwise(count)
         return count
 
@@ -79,7 +84,7 @@ def find_hot_keys(rows: DataFrame, *keys: tuple[str, ...]) -> list[HotKeys]:
         .collect()
     )
     return [
-        HotKeys(key, {row.key_hash: _task_count(row.partitions) for row in hot if row.key_no == no})
+        HotKeys(key, {row.key_hash: _share_count(row.partitions) for row in hot if row.key_no == no})
         for no, key in enumerate(keys)
     ]
 
@@ -93,22 +98,23 @@ def lookup_join(rows: DataFrame, entries: DataFrame, hot: HotKeys, how: str) ->
     if not hot:
         return rows.join(entries, list(hot.key), how)
     # The input partition also separates identical rows, and is the same when a task is retried.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % hot.task_count)
-    repeated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.task_count - 1)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % hot.share_count)
+    repeated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.share_count - 1)))
     return salted.join(repeated, [*hot.key, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)
 class HotSpots:
-    """The rows, families within rows, and columns of a cell table that are too big for one task."""
+    """What is too big for one task in a cell table, from whole rows down to single coordinates."""
 
     rows: HotKeys = HotKeys(ROW)
     families: HotKeys = HotKeys(ROW_FAMILY)
     columns: HotKeys = HotKeys(COLUMN)
+    coordinates: HotKeys = HotKeys(COORDINATE)
 
     @classmethod
     def of(cls, cells: DataFrame) -> "HotSpots":
-        return cls(*find_hot_keys(cells, ROW, ROW_FAMILY, COLUMN))
+        return cls(*find_hot_keys(cells, ROW, ROW_FAMILY, COLUMN, COORDINATE))
 
     @property
     def in_deep_column(self) -> Column:
@@ -118,48 +124,42 @@ class HotSpots:
 
 @dataclass(frozen=True)
 class Spread:
-    """Cells dealt out for work by column, so that no task gets a hot row whole.
+    """Cells that have been shuffled by the ``cluster`` columns, for work that needs no more shuffles.
 
-    ``clustered`` has been shuffled once, by the ``cluster`` columns: an ordinary row lies in one
-    task, and a hot row is dealt out column by column. ``deep`` holds the columns that are hot by
-    themselves. It is not shuffled yet, and is meant for operators that combine before they shuffle.
+    An ordinary row lies in one task. A hot row is dealt out by family, a hot family by column and a
+    hot column by ts.
     """
 
-    clustered: DataFrame
-    cluster: tuple[str, ...]
-    deep: DataFrame | None
+    cells: DataFrame
+    cluster: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, cells: DataFrame, hot: HotSpots) -> "Spread":
         if not hot.rows:
-            return cls(cells.repartition(*ROW), ROW, None)
+            return cls(cells.repartition(*ROW), ROW)
+        ts_share = F.when(hot.columns.matches, F.pmod(F.hash("ts"), hot.columns.share_count))
         piece = (
             F.when(~hot.rows.matches, 0)
-            .when(hot.families.matches, F.hash("family", "qualifier"))
-            .otherwise(F.hash("family"))
+            .when(~hot.families.matches, F.hash("family"))
+            .otherwise(F.hash("family", "qualifier", ts_share))
         )
-        cluster = (*ROW, "_piece")
-        clustered = cells.where(~hot.in_deep_column).withColumn("_piece", piece)
-        deep = cells.where(hot.in_deep_column) if hot.columns else None
-        return cls(clustered.repartition(*cluster), cluster, deep)
+        return cls(cells.withColumn(_PIECE, piece).repartition(*ROW, _PIECE), (*ROW, _PIECE))
 
     def window(self, *names: str) -> WindowSpec:
-        """A window within a row of ``clustered`` that needs no further shuffle."""
+        """A window over the part of a row that lies in one task, further divided by ``names``."""
         return Window.partitionBy(*self.cluster, *names)
 
-    def apply(
-        self,
-        on_clustered: Callable[[DataFrame], DataFrame],
-        on_deep: Callable[[DataFrame], DataFrame],
-    ) -> "Spread":
-        """Take one logical step, given in the form that suits each side."""
-        deep = None if self.deep is None else on_deep(self.deep)
-        return Spread(on_clustered(self.clustered), self.cluster, deep)
+    def then(self, step: Callable[[DataFrame], DataFrame]) -> "Spread":
+        """Apply a step that leaves the cells where they are."""
+        return Spread(step(self.cells), self.cluster)
+
+    def aggregate(self, key: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Aggregate by a key that no task boundary cuts through."""
+        grouped = self.cells.groupBy(*dict.fromkeys([*self.cluster, *key]))
+        return grouped.agg(*aggregates).drop(_PIECE)
 
-    def gather(self) -> DataFrame:
-        """Both sides as one DataFrame."""
-        clustered = self.clustered.drop("_piece")
-        return clustered if self.deep is None else clustered.unionByName(self.deep)
+    def result(self) -> DataFrame:
+        return self.cells.drop(_PIECE)
 
 
 def hot_rows_apart(cells: DataFrame, work: Callable[[DataFrame, HotSpots], DataFrame]) -> DataFrame:
@@ -174,9 +174,9 @@ def hot_rows_apart(cells: DataFrame, work: Callable[[DataFrame, HotSpots], DataF
     return ordinary.unionByName(work(cells.where(hot.rows.matches), hot))
 
 
-def _task_count(partitions_filled: float) -> int:
-    """A power of two that leaves each task at most a quarter of a partition."""
-    return 1 << math.ceil(math.log2(4 * partitions_filled))
+def _share_count(partitions_filled: float) -> int:
+    """A power of two, so that the many hot keys of a large table fall into few classes."""
+    return 1 << math.ceil(math.log2(_SHARES_PER_PARTITION * partitions_filled))
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -2,7 +2,7 @@
 
 All three are decided after one shuffle and one sort. Hot rows are dealt out over many tasks (see
 :class:`~cellferry.operators.skew.Spread`), and the few markers that must reach all those tasks are
-broadcast.
+broadcast. Only a version limit on a hot column takes a second, small shuffle.
 
 Every function carries further columns of its input along and needs no ``cell_value``, so callers
 can keep values out of the shuffle. ``scope`` names columns, with a handful of values, that tell
@@ -10,6 +10,7 @@ several tables in one input apart. ``hot`` spares the search for hot spots when
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from cellferry.functions.cells import age, is_type
 from cellferry.model import (
     ALL_VERSIONS,
     COLUMN,
-    COORDINATE,
     DELETE,
     DELETE_COLUMN,
     DELETE_FAMILY,
@@ -34,11 +34,13 @@ from cellferry.sources.files import materialize
 _VERDICT_FIELDS = ("family_marker_ts", "column_marker_ts", "version_marker_ts")
 
 
-def last_writes(cells: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+def last_writes(
+    cells: DataFrame, order: Sequence[str] = ("seq",), scope: Sequence[str] = ()
+) -> DataFrame:
     """Per coordinate and type, the last cell in ``order``. Repeats collapse before the shuffle."""
-    last_first = Window.partitionBy(*TYPED_COORDINATE).orderBy(*map(F.desc, order))
+    last_first = Window.partitionBy(*TYPED_COORDINATE, *scope).orderBy(*map(F.desc, order))
     ranked = cells.withColumn("_place", F.row_number().over(last_first))
-    return ranked.where(F.col("_place") == 1).drop("_place")
+    return ranked.where("_place = 1").drop("_place")
 
 
 def standing_cells(
@@ -48,43 +50,13 @@ def standing_cells(
 
     ``versions`` limits each column's Puts to the newest ones. Other cells use up no version.
     """
-    spread = Spread.of(cells, hot or HotSpots.of(cells))
-    newest_first = spread.window("family", "qualifier", "cell_type").orderBy(
-        F.desc("ts"), F.desc("seq")
-    )
-    opens_coordinate = ~F.lag("ts").over(newest_first).eqNullSafe(F.col("ts"))
-    spread = spread.apply(lambda clustered: _keep(clustered, opens_coordinate), last_writes)
-    if versions >= ALL_VERSIONS:
-        return spread.gather()
-
-    def limit_deep(deep: DataFrame) -> DataFrame:
-        puts = _number_deep(deep.where(is_type(PUT)), COLUMN, versions).drop("version_no")
-        return puts.unionByName(deep.where(~is_type(PUT)))
-
-    within_limit = ~is_type(PUT) | (F.row_number().over(newest_first) <= versions)
-    return spread.apply(lambda clustered: _keep(clustered, within_limit), limit_deep).gather()
-
-
-def judged_puts(
-    cells: DataFrame, *, scope: Sequence[str] = (), hot: HotSpots | None = None
-) -> DataFrame:
-    """The standing Puts, each with the markers that hide it.
-
-    ``family_marker_ts``, ``column_marker_ts`` and ``version_marker_ts`` give the greatest ts of a
-    hiding DeleteFamily, DeleteColumn and Delete, or null. See also :func:`is_hidden`.
-    """
-    return _judge(cells, scope, hot).gather()
-
-
-def is_hidden() -> Column:
-    """Whether any marker hides a row of :func:`judged_puts`."""
-    return F.coalesce(*_VERDICT_FIELDS).isNotNull()
-
-
-def with_markers_of(puts: DataFrame, other: DataFrame) -> DataFrame:
-    """``puts`` together with the markers of another table, to ask which of them those would hide."""
-    markers = other.where(is_type(*MARKER_TYPES)).select("seq", *TYPED_COORDINATE)
-    return puts.unionByName(markers, allowMissingColumns=True)
+    hot = hot or HotSpots.of(cells)
+    cells = _collapse_hot_coordinates(cells, (), hot)
+    if versions >= ALL_VERSIONS or not hot.columns:
+        return _standing(cells, versions, hot)
+    is_deep_put = is_type(PUT) & hot.in_deep_column
+    deep = _number_deep(_standing(cells.where(is_deep_put), ALL_VERSIONS, hot), COLUMN, versions)
+    return _standing(cells.where(~is_deep_put), versions, hot).unionByName(deep.drop("version_no"))
 
 
 def live_cells(
@@ -96,7 +68,7 @@ def live_cells(
 ) -> DataFrame:
     """An ordinary scan: each column's newest ``versions`` Puts that stand and are not hidden."""
     if versions >= ALL_VERSIONS:
-        return _live(cells, scope, hot).gather()
+        return _unhidden(judged_puts(cells, scope=scope, hot=hot))
     return numbered_versions(cells, versions, scope=scope, hot=hot).drop("version_no")
 
 
@@ -119,121 +91,154 @@ def numbered_versions(
 
     The count starts anew for each value of the ``per`` columns; markers still act across them.
     """
-    live = _live(cells, scope, hot)
-    column = live.window("family", *scope, "qualifier", *per)
-    return live.apply(
-        lambda clustered: _number(clustered, column, versions),
-        lambda deep: _number_deep(deep, (*scope, *COLUMN, *per), versions),
-    ).gather()
+    spreads = spread_versions(cells, versions, per=per, scope=scope, hot=hot)
+    return reduce(DataFrame.unionByName, (spread.result() for spread in spreads))
 
 
-def _keep(cells: DataFrame, windowed_condition: Column) -> DataFrame:
-    return cells.withColumn("_keep", windowed_condition).where("_keep").drop("_keep")
+def judged_puts(
+    cells: DataFrame, *, scope: Sequence[str] = (), hot: HotSpots | None = None
+) -> DataFrame:
+    """The standing Puts, each with the markers that hide it.
 
+    ``family_marker_ts``, ``column_marker_ts`` and ``version_marker_ts`` give the greatest ts of a
+    hiding DeleteFamily, DeleteColumn and Delete, or null. See also :func:`is_hidden`.
+    """
+    return spread_judged_puts(cells, scope=scope, hot=hot).result()
 
-def _live(cells: DataFrame, scope: Sequence[str], hot: HotSpots | None) -> Spread:
-    def visible(puts: DataFrame) -> DataFrame:
-        return puts.where(~is_hidden()).drop(*_VERDICT_FIELDS)
 
-    return _judge(cells, scope, hot).apply(visible, visible)
+def is_hidden() -> Column:
+    """Whether any marker hides a row of :func:`judged_puts`."""
+    return F.coalesce(*_VERDICT_FIELDS).isNotNull()
+
+
+def with_markers_of(puts: DataFrame, other: DataFrame) -> DataFrame:
+    """``puts`` together with the markers of another table, to ask which of them those would hide."""
+    markers = other.where(is_type(*MARKER_TYPES)).select("seq", *TYPED_COORDINATE)
+    return puts.unionByName(markers, allowMissingColumns=True)
+
 
+def puts_and_markers(cells: DataFrame) -> DataFrame:
+    """The cells that bear on what is visible, with a null qualifier on family markers.
 
-def _judge(cells: DataFrame, scope: Sequence[str], hot: HotSpots | None) -> Spread:
-    fields = cells.columns
+    That qualifier means nothing, and as null it sorts a marker ahead of its family's columns.
+    """
+    qualifier = F.expr(f"IF(cell_type = '{DELETE_FAMILY}', NULL, qualifier)")
+    return cells.where(is_type(PUT, *MARKER_TYPES)).withColumn("qualifier", qualifier)
+
+
+def spread_judged_puts(
+    cells: DataFrame, *, scope: Sequence[str] = (), hot: HotSpots | None = None
+) -> Spread:
+    """:func:`judged_puts` where they lie, with each coordinate of all scopes in one task."""
+    hot = hot or HotSpots.of(cells)
+    return _judge(_prepare(cells, scope, hot), cells.columns, scope, hot)
+
+
+def spread_versions(
+    cells: DataFrame,
+    versions: int,
+    *,
+    per: Sequence[str] = (),
+    scope: Sequence[str] = (),
+    hot: HotSpots | None = None,
+) -> list[Spread]:
+    """:func:`numbered_versions` where they lie: ordinary columns, and hot ones if there are any."""
     hot = hot or HotSpots.of(cells)
-    cells = cells.where(is_type(PUT, *MARKER_TYPES))
-    # A family marker's qualifier means nothing. As null it sorts ahead of the family's columns.
-    cells = cells.withColumn("qualifier", F.when(~is_type(DELETE_FAMILY), F.col("qualifier")))
-    cells = _share_hot_markers(cells, scope, hot)
+    prepared = _prepare(cells, scope, hot)
+
+    def live(part: DataFrame) -> Spread:
+        return _judge(part, cells.columns, scope, hot).then(_unhidden)
+
+    ordinary = live(prepared.where(~hot.in_deep_column) if hot.columns else prepared)
+    column = ordinary.window("family", *scope, "qualifier", *per)
+    spreads = [ordinary.then(lambda puts: _number(puts, column, versions))]
+    if hot.columns:
+        deep = live(prepared.where(hot.in_deep_column)).result()
+        spreads.append(Spread(_number_deep(deep, (*COLUMN, *scope, *per), versions)))
+    return spreads
+
+
+def _standing(cells: DataFrame, versions: int, hot: HotSpots) -> DataFrame:
+    def keep(spread: Spread, windowed_condition: Column) -> Spread:
+        return spread.then(lambda rows: rows.withColumn("_keep", windowed_condition).where("_keep"))
+
     spread = Spread.of(cells, hot)
+    newest_first = spread.window("family", "qualifier", "cell_type").orderBy(F.desc("ts"), F.desc("seq"))
+    spread = keep(spread, ~F.equal_null(F.lag("ts").over(newest_first), "ts"))
+    if versions < ALL_VERSIONS:
+        spread = keep(spread, ~is_type(PUT) | (F.row_number().over(newest_first) <= versions))
+    return spread.result().drop("_keep")
 
-    def verdicts(puts: DataFrame, *kept: str) -> DataFrame:
-        ts, family_ts, column_ts = F.col("ts"), F.col("_family_ts"), F.col("_column_ts")
-        return puts.select(
-            *dict.fromkeys([*fields, *kept]),
-            F.when(family_ts >= ts, family_ts).alias("family_marker_ts"),
-            F.when(column_ts >= ts, column_ts).alias("column_marker_ts"),
-            F.when(F.col("_deleted"), ts).alias("version_marker_ts"),
-        )
 
-    family = spread.window("family", *scope)
-    return spread.apply(
-        lambda clustered: verdicts(_sweep(clustered, family), *spread.cluster),
-        lambda deep: verdicts(_combine_coordinates(deep, scope)),
-    )
+def _collapse_hot_coordinates(cells: DataFrame, scope: Sequence[str], hot: HotSpots) -> DataFrame:
+    """A coordinate can't be divided between tasks, so its overwritten writes go beforehand."""
+    if not hot.coordinates:
+        return cells
+    is_hot = hot.coordinates.matches
+    return cells.where(~is_hot).unionByName(last_writes(cells.where(is_hot), scope=scope))
 
 
-def _share_hot_markers(cells: DataFrame, scope: Sequence[str], hot: HotSpots) -> DataFrame:
+def _prepare(cells: DataFrame, scope: Sequence[str], hot: HotSpots) -> DataFrame:
     """Replace the markers of hot families and columns by their newest ts on each cell there."""
+    cells = puts_and_markers(cells)
     if not hot.families:
-        return cells.withColumn("_family_ts", F.lit(None).cast("long"))
-    is_shared = (is_type(DELETE_FAMILY) & hot.families.matches) | (
-        is_type(DELETE_COLUMN) & hot.in_deep_column
-    )
+        return cells
+    is_shared = is_type(DELETE_FAMILY) & hot.families.matches | is_type(DELETE_COLUMN) & hot.in_deep_column
     # One row per scope and hot family or column, which bounds both broadcasts.
-    newest = materialize(cells.where(is_shared).groupBy(*scope, *COLUMN).agg(F.max("ts").alias("ts")))
-    of_family = newest.where(F.col("qualifier").isNull()).drop("qualifier")
+    newest = materialize(cells.where(is_shared).groupBy(*COLUMN, *scope).agg(F.max("ts").alias("ts")))
+    of_family = newest.where("qualifier IS NULL").selectExpr(*ROW_FAMILY, *scope, "ts AS _shared_family_ts")
+    of_column = newest.selectExpr(*COLUMN, *scope, "ts AS _shared_column_ts")
     return (
-        cells.where(~is_shared)
-        .join(F.broadcast(of_family.withColumnRenamed("ts", "_family_ts")), [*scope, *ROW_FAMILY], "left")
-        .join(F.broadcast(newest.withColumnRenamed("ts", "_column_ts")), [*scope, *COLUMN], "left")
+        _collapse_hot_coordinates(cells.where(~is_shared), scope, hot)
+        .join(F.broadcast(of_family), [*ROW_FAMILY, *scope], "left")
+        .join(F.broadcast(of_column), [*COLUMN, *scope], "left")
     )
 
 
-def _sweep(cells: DataFrame, family: WindowSpec) -> DataFrame:
-    """Find standing Puts in an order that puts every marker ahead of the Puts it hides."""
-    precedence = F.when(is_type(PUT), 2).when(is_type(DELETE), 1).otherwise(0)
-    ordered = family.orderBy("qualifier", F.desc("ts"), "_precedence", F.desc("seq"))
+def _judge(prepared: DataFrame, fields: Sequence[str], scope: Sequence[str], hot: HotSpots) -> Spread:
+    """Sweep each family in an order that puts every marker ahead of the Puts that it hides."""
+    spread = Spread.of(prepared, hot)
+    ordered = spread.window("family", *scope).orderBy("qualifier", F.desc("ts"), "_kind", F.desc("seq"))
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = cells.withColumn("_precedence", precedence).withColumns(
-        {
-            "_family_marker": F.max(F.when(is_type(DELETE_FAMILY), F.col("ts"))).over(so_far),
-            "_column_marker": F.max(
-                F.when(is_type(DELETE_COLUMN), F.struct("qualifier", "ts"))
-            ).over(so_far),
-            "_last_qualifier": F.lag("qualifier").over(ordered),
-            "_last_ts": F.lag("ts").over(ordered),
-            "_last_precedence": F.lag("_precedence").over(ordered),
-        }
-    )
-    qualifier, column_marker = F.col("qualifier"), F.col("_column_marker")
-    same_coordinate = (F.col("_last_ts") == F.col("ts")) & (F.col("_last_qualifier") == qualifier)
-    follows = F.when(same_coordinate, F.col("_last_precedence")).otherwise(0)
-    return swept.where(is_type(PUT) & (follows != 2)).withColumns(
-        {
-            "_family_ts": F.coalesce("_family_ts", "_family_marker"),
-            "_column_ts": F.when(column_marker["qualifier"] == qualifier, column_marker["ts"]),
-            "_deleted": follows == 1,
-        }
+    kind = F.expr(f"CASE cell_type WHEN '{PUT}' THEN 2 WHEN '{DELETE}' THEN 1 ELSE 0 END")
+    passed = {
+        "_family_ts": F.expr(f"max(IF(cell_type = '{DELETE_FAMILY}', ts, NULL))").over(so_far),
+        "_column": F.expr(f"max(IF(cell_type = '{DELETE_COLUMN}', (qualifier, ts), NULL))").over(so_far),
+        "_last_qualifier": F.lag("qualifier").over(ordered),
+        "_last_ts": F.lag("ts").over(ordered),
+        "_last_kind": F.lag("_kind").over(ordered),
+    }
+    kind_before = "IF(_last_ts = ts AND _last_qualifier = qualifier, _last_kind, 0)"
+    family_ts, column_ts = "_family_ts", "IF(_column.qualifier = qualifier, _column.ts, NULL)"
+    if hot.families:
+        family_ts = f"coalesce(_shared_family_ts, {family_ts})"
+        column_ts = f"coalesce(_shared_column_ts, {column_ts})"
+    return spread.then(
+        lambda cells: cells.withColumn("_kind", kind)
+        .withColumns(passed)
+        .where(f"_kind = 2 AND {kind_before} != 2")
+        .selectExpr(
+            *(f"`{name}`" for name in dict.fromkeys([*fields, *spread.cluster])),
+            f"IF({family_ts} >= ts, {family_ts}, NULL) AS family_marker_ts",
+            f"IF({column_ts} >= ts, {column_ts}, NULL) AS column_marker_ts",
+            f"IF({kind_before} = 1, ts, NULL) AS version_marker_ts",
+        )
     )
 
 
-def _combine_coordinates(cells: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Find standing Puts by aggregation, which spreads a column by ts and collapses repeats."""
-    keys = [*scope, *COORDINATE]
-    rest = F.struct(*(name for name in cells.columns if name not in keys))
-    return (
-        cells.groupBy(*keys)
-        .agg(
-            F.max_by(rest, F.when(is_type(PUT), F.col("seq"))).alias("_put"),
-            F.bool_or(is_type(DELETE)).alias("_deleted"),
-        )
-        .where(F.col("_put").isNotNull())
-        .select(*keys, "_put.*", "_deleted")
-    )
+def _unhidden(judged: DataFrame) -> DataFrame:
+    return judged.where(~is_hidden()).drop(*_VERDICT_FIELDS)
 
 
 def _number(puts: DataFrame, column: WindowSpec, versions: int) -> DataFrame:
     numbered = puts.withColumn("version_no", F.row_number().over(column.orderBy(F.desc("ts"))))
-    return numbered.where(F.col("version_no") <= versions)
+    return numbered.where(f"version_no <= {versions}")
 
 
 def _number_deep(puts: DataFrame, column: Sequence[str], versions: int) -> DataFrame:
     """Number the versions of hot columns. Up to a limit, Spark trims them before it shuffles."""
     if versions <= int(puts.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return _number(puts, Window.partitionBy(*column), versions)
-    lanes = Lanes.of(puts.withColumn("_age", age()), ["_age"], column)
-    counted = lanes.before(_newer=total(F.lit(1))).result()
-    version_no = F.least(F.col("_newer") + 1, F.lit(ALL_VERSIONS)).cast("int")
-    numbered = counted.withColumn("version_no", version_no).drop("_age", "_newer")
-    return numbered.where(F.col("version_no") <= versions)
+    counted = Lanes.of(puts.withColumn("_age", age()), ["_age"], column).before(_newer=total(F.lit(1)))
+    numbered = counted.result().withColumn("version_no", F.expr(f"int(least(_newer + 1, {ALL_VERSIONS}))"))
+    return numbered.where(f"version_no <= {versions}").drop("_age", "_newer")

@@ -13,7 +13,7 @@ from cellferry.operators.ordered import Lanes, highest, total
 from cellferry.operators.ranges import BOUNDS, RangeLookup
 from cellferry.operators.totals import key_span, row_totals, volume, weighed
 from cellferry.plans.load import with_host
-from cellferry.sources.files import Location
+from cellferry.sources.files import Location, materialize
 from cellferry.sources.inputs import literal_rows
 from cellferry.sources.parts import Edition, publish
 from cellferry.sources.tables import CellTable
@@ -74,11 +74,9 @@ def write_region_files(cells: DataFrame, regions: DataFrame, output: Location) -
     """
     order = ["region_id", "store", "row_key", "qualifier", F.desc("ts")]
     placed = RangeLookup(regions.select("region_id", *BOUNDS)).label(cells)
-    arranged = (
-        placed.select(*CELL_FIELDS, "region_id", folder_name(F.col("family")).alias("store"))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-    )
+    # Range partitioning reads its input twice, first to sample it.
+    placed = materialize(placed.select(*CELL_FIELDS, "region_id", folder_name(F.col("family")).alias("store")))
+    arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     written = publish(arranged, output / "files", ["region_id", "store"]).rows
     files = weighed(written.withColumn("path", F.col("_metadata.file_path")))
     manifest = files.groupBy("region_id", "family", "path").agg(

@@ -65,7 +65,7 @@ def copy_by_windows(
     target: CellTable,
     windows: TimeWindows,
     versions: int = 1,
-    windows_per_load: int = 10,
+    windows_per_load: int = 15,
 ) -> list[Load]:
     """Copy each column's newest live ``versions`` in every window that isn't finished yet.
 

@@ -10,7 +10,6 @@ from cellferry.model import (
     DELETE,
     DELETE_COLUMN,
     DELETE_FAMILY,
-    MARKER_TYPES,
     PUT,
     ROW,
     ROW_FAMILY,
@@ -19,7 +18,13 @@ from cellferry.operators.compare import current_side_by_side, same_value
 from cellferry.operators.ordered import Fold, Lanes, highest, lowest
 from cellferry.operators.selection import in_time_range
 from cellferry.operators.skew import HotSpots, hot_rows_apart
-from cellferry.operators.visibility import current_cells, is_hidden, judged_puts, with_markers_of
+from cellferry.operators.visibility import (
+    current_cells,
+    is_hidden,
+    judged_puts,
+    puts_and_markers,
+    with_markers_of,
+)
 from cellferry.sources.files import materialize
 
 
@@ -120,8 +125,7 @@ def _looking_ahead(
         return F.when(is_type(cell_type), F.col("seq"))
 
     cut = bool(hot.rows)
-    cells = cells.where(is_type(PUT, *MARKER_TYPES))
-    cells = cells.withColumn("qualifier", F.when(~is_type(DELETE_FAMILY), F.col("qualifier")))
+    cells = puts_and_markers(cells)
     events = (
         (cells if cut else cells.repartition(*ROW))
         .groupBy(*ROW_FAMILY, age().alias("age"), "qualifier", "ts")

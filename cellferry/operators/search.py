@@ -36,23 +36,23 @@ class SortedList:
 
     def count_up_to(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
         """Add the number of entries whose leading fields are at most a row's ``key`` columns."""
-        fields = self.schema[: len(key)]
+        fields = self.schema[: len(key)].toNullable()
         if len(key) == 1:
             probe, data_type = F.col(key[0]), fields[0].dataType
             bounds = [entry[0] for entry in self.entries]
         else:
-            probe, data_type = F.struct(*key), fields
+            probe, data_type = F.struct(*key).cast(fields), fields
             bounds = [dict(zip(fields.names, entry)) for entry in self.entries]
         # One projection per level of a balanced search tree yields one bit of the count.
-        node, left, right = F.col("_node"), F.lit(0), F.lit(1)
-        children = node * 2
-        rows = rows.withColumn("_node", left)
+        rows = rows.withColumns({"_node": F.lit(0), "_probe": probe})
+        node, probe = F.col("_node"), F.col("_probe")
+        left_child, left, right = F.shiftleft(node, 1), F.lit(0), F.lit(1)
         for bit in reversed(range(len(bounds).bit_length())):
             level = _constant_array(bounds[(1 << bit) - 1 :: 2 << bit], data_type)
             turn = F.when(F.get(level, node) <= probe, right).otherwise(left)
-            rows = rows.withColumn("_node", children + turn)
+            rows = rows.withColumn("_node", left_child.bitwiseOR(turn))
         # The generator keeps later filters from being expanded into every level of the tree.
-        return rows.withColumn(name, F.explode(F.array(node))).drop("_node")
+        return rows.withColumn(name, F.explode(F.array(node))).drop("_node", "_probe")
 
     def value(self, field: str, place: Column) -> Column:
         """A field of the entry at a place counted from 1; null outside the list."""

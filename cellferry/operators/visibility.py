@@ -114,7 +114,8 @@ def is_hidden() -> Column:
 def with_markers_of(puts: DataFrame, other: DataFrame) -> DataFrame:
     """``puts`` together with the markers of another table, to ask which of them those would hide."""
     markers = other.where(is_type(*MARKER_TYPES)).select("seq", *TYPED_COORDINATE)
-    return puts.unionByName(markers, allowMissingColumns=True)
+    # With the type as a constant, a search for markers skips the computation of the Puts.
+    return puts.withColumn("cell_type", F.lit(PUT)).unionByName(markers, allowMissingColumns=True)
 
 
 def puts_and_markers(cells: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ The SQL follows the definitions word for word, with no thought for scale, so tha
 independent check of the Spark plans. Bytes are handled as upper-case hex, which sorts alike.
 """
 
+import zlib
+
 COLUMN = "row_hex, family, qualifier_hex"
 COORDINATE = f"{COLUMN}, ts"
 PUT = f"{COORDINATE}, value_hex"
@@ -104,11 +106,14 @@ def holds(alias: str, key: str = "row_hex") -> str:
 
 
 def crc32(hex_text: str) -> str:
-    """The CRC-32 of bytes given as hex, bit by bit."""
+    """The CRC-32 of bytes given as hex. Each set bit of the next byte adds a fixed pattern."""
+    step = "crc >> 8"
+    for bit in range(8):
+        pattern = zlib.crc32(bytes([1 << bit])) ^ zlib.crc32(bytes(1))
+        step = f"xor({step}, ((xor(crc, byte) >> {bit}) & 1) * {pattern})"
     return f"""xor(4294967295, list_reduce(
         list_transform(regexp_extract_all({hex_text}, '..'), lambda pair: ('0x' || pair)::BIGINT),
-        lambda crc, byte: list_reduce(
-            range(8), lambda bits, step: xor(bits >> 1, (bits & 1) * 3988292384), xor(crc, byte)),
+        lambda crc, byte: {step},
         4294967295))"""
 
 

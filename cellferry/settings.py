@@ -23,7 +23,7 @@ HOME = "spark.cellferry.home"
 CLUSTER_PREFIX = "spark.cellferry.cluster."
 
 # A key with fewer rows than this is never worth spreading over several tasks.
-HOT_KEY_MIN_ROWS = Setting("spark.cellferry.hotKey.minRows", 50_000)
+HOT_KEY_MIN_ROWS = Setting("spark.cellferry.hotKey.minRows", 100_000)
 
 # Input files smaller than this fit one task whole, so they are not searched for hot keys.
 HOT_KEY_MIN_INPUT_BYTES = Setting("spark.cellferry.hotKey.minInputBytes", 8 << 20)

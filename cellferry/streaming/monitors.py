@@ -66,7 +66,7 @@ class FeedProgress(StreamJob):
         )
         if (earlier := self._journal.before(batch_id)) is not None:
             counted = within_span_of(earlier, edits, "hour_ms").select(*row, F.lit(1).alias("counted"))
-            so_far = self._counters.read().join(additions, list(self._KEY), "left_semi")
+            so_far = self._counters.read().join(edits.select(*self._KEY).distinct(), list(self._KEY), "left_semi")
             additions = (
                 additions.join(counted.distinct(), row, "left")
                 .withColumn("put_rows", F.col("counted").isNull().cast("long"))

@@ -49,7 +49,7 @@ def write_batches(
     """
     key = F.col("row_key")
     placed = RangeLookup(source_regions.select("region_id", *BOUNDS)).label(cells)
-    lanes = Lanes.of(placed.withColumn("age", age()), [*COLUMN, "age"], ["region_id"])
+    lanes = Lanes.cut(placed.withColumn("age", age()), [*COLUMN, "age"], ["region_id"])
     opens_row = (~key.eqNullSafe(F.col("previous_key"))).cast("int")
     counted = lanes.before(previous_key=highest(key)).before(opened=total(opens_row)).result()
     batch_no = floor_div(F.col("opened") + opens_row - 1, batch_rows).cast("int")
@@ -72,12 +72,12 @@ def write_region_files(cells: DataFrame, regions: DataFrame, output: Location) -
     Cells are range-partitioned down to the version, so a hot row fills several files from several
     tasks. The manifest is published last, has one row per file, and is returned.
     """
-    order = ["region_id", "store", "row_key", "qualifier", F.desc("ts")]
-    placed = RangeLookup(regions.select("region_id", *BOUNDS)).label(cells)
+    order = ["region_id", "family_folder", "row_key", "qualifier", F.desc("ts")]
+    named = cells.select(*CELL_FIELDS, folder_name(F.col("family")).alias("family_folder"))
     # Range partitioning reads its input twice, first to sample it.
-    placed = materialize(placed.select(*CELL_FIELDS, "region_id", folder_name(F.col("family")).alias("store")))
+    placed = materialize(RangeLookup(regions.select("region_id", *BOUNDS)).label(named))
     arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = publish(arranged, output / "files", ["region_id", "store"]).rows
+    written = publish(arranged, output / "files", ["region_id", "family_folder"]).rows
     files = weighed(written.withColumn("path", F.col("_metadata.file_path")))
     manifest = files.groupBy("region_id", "family", "path").agg(
         F.count("*").alias("cells"), F.sum("bytes").alias("bytes"), *key_span()

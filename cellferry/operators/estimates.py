@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.functions.cells import is_type
-from cellferry.functions.numbers import floor_div, share_index
+from cellferry.functions.numbers import floor_div, share_index, sum_or_zero
 from cellferry.model import DAY_MS, PUT
 from cellferry.operators.compare import stacked
 from cellferry.operators.ordered import Lanes, total
 from cellferry.operators.totals import row_totals, weighed
+from cellferry.sources.files import materialize
 
 # Sketch sizes as powers of two. Their standard errors are about 0.8% and 0.6%.
 _HLL_LG_SIZE = 14
@@ -36,8 +37,9 @@ def sampled_split_points(cells: DataFrame, ranges: int, tolerance: float) -> Dat
     The sample size follows from the Dvoretzky-Kiefer-Wolfowitz inequality and not from the table.
     """
     size = math.log(2 / _MISS_CHANCE) / (2 * tolerance**2)
-    lanes = Lanes.of(_sampled_keys(cells, min(1.0, size / max(cells.count(), 1))), ["row_key"])
-    sampled = lanes.rows.agg(F.sum("hits")).first()[0] or 0
+    sample = materialize(_sampled_keys(cells, min(1.0, size / max(cells.count(), 1))))
+    sampled = sample.agg(sum_or_zero("hits")).first()[0]
+    lanes = Lanes.cut(sample, ["row_key"], stored=True)
     first = share_index(F.col("smaller"), sampled, ranges) + 1
     last = F.least(share_index(F.col("smaller") + F.col("hits"), sampled, ranges), F.lit(ranges - 1))
     keys = lanes.before(smaller=total(F.col("hits"))).result().where(first <= last)

@@ -124,10 +124,9 @@ def _looking_ahead(
     def seq_of(cell_type: str) -> Column:
         return F.when(is_type(cell_type), F.col("seq"))
 
-    cut = bool(hot.rows)
-    cells = puts_and_markers(cells)
+    arrange = Lanes.cut if hot.rows else Lanes
     events = (
-        (cells if cut else cells.repartition(*ROW))
+        puts_and_markers(cells if hot.rows else cells.repartition(*ROW))
         .groupBy(*ROW_FAMILY, age().alias("age"), "qualifier", "ts")
         .agg(
             F.max(seq_of(PUT)).alias("seq"),
@@ -137,6 +136,6 @@ def _looking_ahead(
             F.max(seq_of(DELETE_FAMILY)).alias("family_marker"),
         )
     )
-    events = Lanes.of(events, ["age", "qualifier"], ROW_FAMILY, cut=cut).before(**in_family).result()
+    events = arrange(events, ["age", "qualifier"], ROW_FAMILY).before(**in_family).result()
     events = events.where(F.col("qualifier").isNotNull())
-    return Lanes.of(events, ["age"], COLUMN, cut=cut).before(**in_column).result()
+    return arrange(events, ["age"], COLUMN).before(**in_column).result()

@@ -9,11 +9,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellferry.operators.search import SortedList
-from cellferry.settings import shuffle_partitions
+from cellferry.settings import HOT_KEY_MIN_ROWS, shuffle_partitions
 from cellferry.sources.files import materialize
 
 LANE = "_lane"
@@ -51,23 +51,26 @@ def lowest(value: Column) -> Fold:
 class Lanes:
     """Rows in groups, ordered by the ascending ``order`` columns, ready for running aggregates.
 
-    If the groups were cut, ``rows`` has a lane number that rises with the order within each large
-    group and is null in the groups that fit one task. Group columns must not be null.
+    Use :meth:`cut` unless every group is known to fit one task. Group columns must not be null.
+    If ``is_cut``, the rows have a lane number that rises with the order within each large group and
+    is null in the others.
     """
 
     rows: DataFrame
-    group: tuple[str, ...]
-    order: tuple[str, ...]
-    is_cut: bool
+    order: Sequence[str]
+    group: Sequence[str] = ()
+    is_cut: bool = False
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, order: Sequence[str], group: Sequence[str] = (), *, cut: bool = True
+    def cut(
+        cls, rows: DataFrame, order: Sequence[str], group: Sequence[str] = (), *, stored: bool = False
     ) -> "Lanes":
-        """Arrange ``rows``. Pass ``cut=False`` only if every group is known to fit one task."""
-        if cut:
-            rows = _with_lanes(materialize(rows), order, group)
-        return cls(rows, tuple(group), tuple(order), cut)
+        """Cut the large groups. The rows are materialized first, unless they are ``stored`` already."""
+        rows = rows if stored else materialize(rows)
+        count = rows.count()
+        if count <= HOT_KEY_MIN_ROWS.get(rows.sparkSession):
+            return cls(rows, order, group)
+        return cls(_with_lanes(rows, count, order, group), order, group, is_cut=True)
 
     def before(self, **folds: Fold) -> "Lanes":
         """Add columns that fold the earlier rows of each row's group, the row itself excluded."""
@@ -82,17 +85,13 @@ class Lanes:
         return self.rows.drop(LANE)
 
     def _run(self, folds: Mapping[str, Fold], direction: Callable[[str], Column]) -> "Lanes":
-        lane = [*self.group, LANE] if self.is_cut else list(self.group)
-        passed = (
-            Window.partitionBy(*lane)
-            .orderBy(*map(direction, self.order))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        rows, carried = self.rows, dict.fromkeys(folds, F.lit(None))
+        rows, lane, carried = self.rows, list(self.group), dict.fromkeys(folds, F.lit(None))
         if self.is_cut:
+            lane.append(LANE)
             # One row per lane, and there are at most twice _MAX_LANES of them.
             rows = rows.join(F.broadcast(self._carry(folds, direction)), lane, "left")
             carried = {name: F.col("_carry")[name] for name in folds}
+        passed = _passed(lane, self.order, direction)
         running = {
             name: fold.combine(fold.aggregate(fold.value).over(passed), carried[name])
             for name, fold in folds.items()
@@ -101,26 +100,26 @@ class Lanes:
 
     def _carry(self, folds: Mapping[str, Fold], direction: Callable[[str], Column]) -> DataFrame:
         """For each lane, the folds over the lanes of its group that have been passed."""
-        passed = (
-            Window.partitionBy(*self.group)
-            .orderBy(direction(LANE))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
         per_lane = (
             self.rows.where(F.col(LANE).isNotNull())
             .groupBy(*self.group, LANE)
             .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
         )
+        passed = _passed(self.group, [LANE], direction)
         carry = (fold.aggregate(F.col(name)).over(passed).alias(name) for name, fold in folds.items())
         return per_lane.select(*self.group, LANE, F.struct(*carry).alias("_carry"))
 
 
-def _with_lanes(rows: DataFrame, order: Sequence[str], group: Sequence[str]) -> DataFrame:
+def _passed(group: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]) -> WindowSpec:
+    ordered = Window.partitionBy(*group).orderBy(*map(direction, order))
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_lanes(rows: DataFrame, count: int, order: Sequence[str], group: Sequence[str]) -> DataFrame:
     """Cut at every few rows of a bounded sample, so only groups larger than a lane are cut."""
     lanes = min(_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_LANES)
-    fraction = min(1.0, lanes * _SAMPLES_PER_LANE / max(rows.count(), 1))
     hashed = rows.withColumn("_group", F.xxhash64(*group) if group else F.lit(0))
-    sample = hashed.select("_group", *order).sample(fraction, seed=0)
+    sample = hashed.select("_group", *order).sample(min(1.0, lanes * _SAMPLES_PER_LANE / count), seed=0)
     place = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
     picked = sample.withColumn("_place", place).where(F.col("_place") % _SAMPLES_PER_LANE == 0)
     cuts = SortedList(sorted(picked.collect(), key=itemgetter("_group", "_place")), sample.schema)

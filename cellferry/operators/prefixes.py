@@ -22,7 +22,7 @@ def bad_key_prefixes(keys: DataFrame, max_keys: int) -> DataFrame:
     key, bad = F.col("row_key"), F.col("bad")
     good_key = F.when(~bad, key)
     ordered = (
-        Lanes.of(keys, ["row_key"])
+        Lanes.cut(keys, ["row_key"])
         .before(position=total(F.lit(1)), previous_good=highest(good_key))
         .after(next_good=lowest(good_key))
         .result()

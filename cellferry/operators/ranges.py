@@ -90,7 +90,7 @@ def sum_within(ranges: DataFrame, range_id: str, keyed: DataFrame) -> DataFrame:
         ranges.select(range_id, F.lit(False).alias("_is_key"), F.inline(ends)),
         allowMissingColumns=True,
     )
-    running = Lanes.of(points, ["_point", "_is_key", range_id]).before(
+    running = Lanes.cut(points, ["_point", "_is_key", range_id]).before(
         **{f"_{name}": total(F.col(name)) for name in amounts}
     )
     sums = (
@@ -146,7 +146,7 @@ class RangeLookup:
         )
         # Numbering the rows lets lanes cut through a run of equal keys.
         numbered = rows.withColumn("_no", F.monotonically_increasing_id())
-        merged = Lanes.of(numbered.unionByName(starts, allowMissingColumns=True), [key, "_no"])
+        merged = Lanes.cut(numbered.unionByName(starts, allowMissingColumns=True), [key, "_no"])
         found = merged.before(_range=highest(F.col("_starts"))).result()
         return found.where(F.col("_no") >= 0).select(*rows.columns, "_range")
 
@@ -176,4 +176,4 @@ def _stretches(ranges: DataFrame) -> DataFrame:
 
 def _sweep(stretches: DataFrame) -> Lanes:
     """Add ``reach``, the furthest stop among the stretches that start earlier."""
-    return Lanes.of(stretches, ["start"]).before(reach=highest(F.col("stop")))
+    return Lanes.cut(stretches, ["start"]).before(reach=highest(F.col("stop")))

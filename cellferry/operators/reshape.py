@@ -43,7 +43,8 @@ def cells_to_records(cells: DataFrame, versions: int, max_cells: int) -> DataFra
 
     def records(rows: DataFrame, hot: HotSpots) -> DataFrame:
         live = live_cells(rows, versions, hot=hot).drop("seq", "cell_type").withColumn("age", age())
-        lanes = Lanes.of(live, ["family", "qualifier", "age"], ROW, cut=bool(hot.rows))
+        arrange = Lanes.cut if hot.rows else Lanes
+        lanes = arrange(live, ["family", "qualifier", "age"], ROW)
         piece = floor_div(F.col("position"), max_cells).cast("int")
         cell = F.struct("family", "qualifier", "ts", "cell_value").alias("cell")
         return (

@@ -33,16 +33,7 @@ def running_salt_keys(cells: DataFrame, regions: DataFrame, salt_bytes: int) ->
     """
     keys = live_cells(cells.drop("cell_value")).select("row_key").distinct()
     visited = RangeLookup(regions.select("region_id", *BOUNDS)).label(keys).dropna()
-    laned = Lanes.of(visited, ["row_key"], ["region_id"]).rows
-    seeds = (
-        _checksum_lanes(laned.where(F.col(LANE).isNotNull()).withColumn("seed", F.lit(0)))
-        .groupBy(*_REGION_LANE)
-        .agg(F.max_by("crc", "row_key").alias("crc"), F.sum(F.length("row_key")).alias("length"))
-        .groupBy("region_id")
-        .applyInArrow(_lane_seeds, f"region_id long, {LANE} int, seed long")
-    )
-    # One seed per lane, and the number of lanes is capped.
-    seeded = laned.join(F.broadcast(seeds), _REGION_LANE, "left").fillna(0, ["seed"])
+    seeded = _with_seeds(Lanes.cut(visited, ["row_key"], ["region_id"]))
     key, salt = F.col("row_key"), long_to_bytes(F.col("crc"), salt_bytes)
     return _checksum_lanes(seeded).select(
         "region_id",
@@ -73,6 +64,21 @@ def _multiply(left: int, right: int) -> int:
     return product
 
 
+def _with_seeds(lanes: Lanes) -> DataFrame:
+    """The keys with their lane and its ``seed``, the checksum of the region's earlier lanes."""
+    if not lanes.is_cut:
+        return lanes.rows.withColumns({LANE: F.lit(0), "seed": F.lit(0)})
+    seeds = (
+        _checksum_lanes(lanes.rows.where(F.col(LANE).isNotNull()).withColumn("seed", F.lit(0)))
+        .groupBy(*_REGION_LANE)
+        .agg(F.max_by("crc", "row_key").alias("crc"), F.sum(F.length("row_key")).alias("length"))
+        .groupBy("region_id")
+        .applyInArrow(_lane_seeds, f"region_id long, {LANE} int, seed long")
+    )
+    # One seed per lane, and the number of lanes is capped.
+    return lanes.rows.join(F.broadcast(seeds), _REGION_LANE, "left").fillna(0, ["seed"])
+
+
 def _checksum_lanes(keys: DataFrame) -> DataFrame:
     """Replace ``seed`` by ``crc``, the checksum continued from it through each lane's keys."""
     ordered = keys.repartition(*_REGION_LANE).sortWithinPartitions(*_REGION_LANE, "row_key")

@@ -5,10 +5,10 @@ for hot by mistake, changes how long a job takes but not what it returns.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellferry.model import COLUMN, COORDINATE, ROW, ROW_FAMILY
@@ -23,38 +23,48 @@ _HOT_PARTITION_SHARE = 0.5
 # A hot key is cut this many times finer than a partition, so that hashing evens the shares out.
 _SHARES_PER_PARTITION = 16
 
+_MAX_LISTED_KEY_BYTES = 256
+
 _PIECE = "_piece"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a key, as 64-bit hashes, each with the shares to cut it into."""
+    """The hot values of a key that begins with the row key.
+
+    ``shares`` maps the 64-bit hash of each value to the number of shares to cut it into.
+    ``row_keys`` lists the rows that they lie in, unless one of these has a very long key.
+    """
 
     key: tuple[str, ...]
     shares: Mapping[int, int] = field(default_factory=dict)
+    row_keys: frozenset[bytes] = frozenset()
 
     def __bool__(self) -> bool:
         return bool(self.shares)
 
     @property
     def matches(self) -> Column:
-        """Whether a row has a hot key."""
-        return self._among(list(self.shares))
+        """Whether a row has a hot key. The row keys let a scan for such rows skip other data."""
+        if not self.shares:
+            return F.lit(False)
+        condition = self._among(self.shares)
+        if self.row_keys:
+            listed = ", ".join(f"X'{row_key.hex()}'" for row_key in sorted(self.row_keys))
+            condition = f"row_key IN ({listed}) AND {condition}"
+        return F.expr(condition)
 
     @property
     def share_count(self) -> Column:
         """The number of shares to cut a row's key into; 1 for an ordinary key."""
-        count = F.lit(1)
-        for size in set(self.shares.values()):
-            hashes = [key_hash for key_hash, shares in self.shares.items() if shares == size]
-            count = F.when(self._among(hashes), size).otherwise(count)
-        return count
-
-    def _among(self, hashes: Sequence[int]) -> Column:
-        if not hashes:
-            return F.lit(False)
-        names = ", ".join(f"`{name}`" for name in self.key)
-        return F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in hashes)})")
+        count = "1"
+        for size in sorted(set(self.shares.values())):
+            hashes = (key_hash for key_hash, shares in self.shares.items() if shares == size)
+            count = f"IF({self._among(hashes)}, {size}, {count})"
+        return F.expr(count)
+
+    def _among(self, hashes: Iterable[int]) -> str:
+        return f"xxhash64({', '.join(self.key)}) IN ({', '.join(f'{value}L' for value in sorted(hashes))})"
 
 
 def find_hot_keys(rows: DataFrame, *keys: tuple[str, ...]) -> list[HotKeys]:
@@ -69,11 +79,12 @@ def find_hot_keys(rows: DataFrame, *keys: tuple[str, ...]) -> list[HotKeys]:
     min_rows = max(HOT_KEY_MIN_ROWS.get(spark), 1)
     fraction = min(1.0, _SAMPLE_HITS / min_rows)
     hashes = F.array(*(F.xxhash64(*key) for key in keys))
+    short_row_key = F.when(F.length("row_key") <= _MAX_LISTED_KEY_BYTES, F.col("row_key"))
     hits = (
         rows.select(*dict.fromkeys(name for key in keys for name in key))
         .sample(fraction, seed=0)
-        .select(F.posexplode(hashes).alias("key_no", "key_hash"))
-        .groupBy("key_no", "key_hash")
+        .select(short_row_key.alias("row_key"), F.posexplode(hashes).alias("key_no", "key_hash"))
+        .groupBy("row_key", "key_no", "key_hash")
         .agg(F.count("*").alias("hits"))
     )
     hits_per_partition = hits.agg(F.sum("hits") / len(keys) / shuffle_partitions(spark)).scalar()
@@ -83,10 +94,7 @@ def find_hot_keys(rows: DataFrame, *keys: tuple[str, ...]) -> list[HotKeys]:
         .where(F.col("partitions") >= _HOT_PARTITION_SHARE)
         .collect()
     )
-    return [
-        HotKeys(key, {row.key_hash: _share_count(row.partitions) for row in hot if row.key_no == no})
-        for no, key in enumerate(keys)
-    ]
+    return [_hot_keys(key, [row for row in hot if row.key_no == no]) for no, key in enumerate(keys)]
 
 
 def lookup_join(rows: DataFrame, entries: DataFrame, hot: HotKeys, how: str) -> DataFrame:
@@ -174,6 +182,13 @@ def hot_rows_apart(cells: DataFrame, work: Callable[[DataFrame, HotSpots], DataF
     return ordinary.unionByName(work(cells.where(hot.rows.matches), hot))
 
 
+def _hot_keys(key: tuple[str, ...], found: Sequence[Row]) -> HotKeys:
+    shares = {row.key_hash: _share_count(row.partitions) for row in found}
+    if any(row.row_key is None for row in found):
+        return HotKeys(key, shares)
+    return HotKeys(key, shares, frozenset(bytes(row.row_key) for row in found))
+
+
 def _share_count(partitions_filled: float) -> int:
     """A power of two, so that the many hot keys of a large table fall into few classes."""
     return 1 << math.ceil(math.log2(_SHARES_PER_PARTITION * partitions_filled))

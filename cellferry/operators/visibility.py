@@ -240,6 +240,6 @@ def _number_deep(puts: DataFrame, column: Sequence[str], versions: int) -> DataF
     """Number the versions of hot columns. Up to a limit, Spark trims them before it shuffles."""
     if versions <= int(puts.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return _number(puts, Window.partitionBy(*column), versions)
-    counted = Lanes.of(puts.withColumn("_age", age()), ["_age"], column).before(_newer=total(F.lit(1)))
+    counted = Lanes.cut(puts.withColumn("_age", age()), ["_age"], column).before(_newer=total(F.lit(1)))
     numbered = counted.result().withColumn("version_no", F.expr(f"int(least(_newer + 1, {ALL_VERSIONS}))"))
     return numbered.where(f"version_no <= {versions}").drop("_age", "_newer")

@@ -3,8 +3,8 @@
 Mark the keys at which the running weight passes each multiple of the task size. A range that is
 too heavy holds a marked key, and is cut just past a prefix that all its keys share. So cuts fall
 only where keys branch off a marked key, and the keys that branch off at one byte can be treated as
-a single *block*. The number of blocks depends on the number of marks and on key length, not on the
-size of the table, and each region's halving runs on its blocks alone.
+a single *block*. However many keys the table has, there are at most 257 blocks per prefix of a marked
+key, and each region's halving runs on its blocks alone.
 """
 
 from bisect import bisect_left
@@ -22,6 +22,7 @@ from cellferry.functions.numbers import share_index
 from cellferry.operators.ranges import BOUNDS, RangeLookup
 from cellferry.operators.search import SortedList
 from cellferry.plans.splits import live_row_weights, with_bytes_before
+from cellferry.sources.files import materialize
 from cellferry.sources.inputs import BYTES, INT, LONG, schema_of
 
 _TASK_SCHEMA = schema_of(
@@ -35,11 +36,12 @@ def halve_heavy_regions(cells: DataFrame, regions: DataFrame, tasks: int) -> Dat
     A cut lies midway between the first bytes at which a range's least and greatest key differ.
     ``depth`` counts the cuts that led to a range.
     """
-    weights, all_bytes = with_bytes_before(live_row_weights(cells), "row_key")
+    weights = materialize(live_row_weights(cells))
+    running, all_bytes = with_bytes_before(weights, "row_key")
     regions = regions.select("region_id", *BOUNDS)
     blocks = (
         RangeLookup(regions)
-        .label(_with_block(weights, all_bytes, tasks))
+        .label(_with_block(weights, _marks(running, all_bytes, tasks)))
         .groupBy("region_id", "block")
         .agg(F.count("*").alias("row_keys"), F.sum("bytes").alias("bytes"))
         .withColumnRenamed("region_id", "block_region")
@@ -55,20 +57,22 @@ def halve_heavy_regions(cells: DataFrame, regions: DataFrame, tasks: int) -> Dat
     return by_region.applyInArrow(halve, _TASK_SCHEMA)
 
 
-def _with_block(weights: DataFrame, all_bytes: int, tasks: int) -> DataFrame:
+def _marks(running: DataFrame, all_bytes: int, tasks: int) -> SortedList:
+    """The keys, at most ``tasks`` of them, at which the running weight passes a task's worth."""
+    before, after = F.col("bytes_before"), F.col("bytes_before") + F.col("bytes")
+    passes = share_index(after, all_bytes, tasks) > share_index(before, all_bytes, tasks)
+    marked = running.where(passes).select("row_key")
+    return SortedList(sorted(marked.collect()), marked.schema)
+
+
+def _with_block(weights: DataFrame, marks: SortedList) -> DataFrame:
     """Each key's ``block``: its prefix up to the first byte that no marked key has there."""
-    key, before = F.col("row_key"), F.col("bytes_before")
-    passes_mark = share_index(before + F.col("bytes"), all_bytes, tasks) > share_index(
-        before, all_bytes, tasks
-    )
-    marked = weights.where(passes_mark).select(key)
-    marks = SortedList(sorted(marked.take(tasks)), marked.schema)
-    place = F.col("place")
+    key, place = F.col("row_key"), F.col("place")
     shared = F.greatest(
         common_prefix_length(key, F.col("mark_below")), common_prefix_length(key, F.col("mark_above"))
     )
     return (
-        marks.count_up_to(weights.drop("bytes_before"), ["row_key"], "place")
+        marks.count_up_to(weights, ["row_key"], "place")
         .withColumn("mark_below", marks.value("row_key", place))
         .withColumn("mark_above", marks.value("row_key", place + 1))
         .select(key, "bytes", F.substring(key, 1, shared + 1).alias("block"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellferry.functions.numbers import share_index
+from cellferry.functions.numbers import share_index, sum_or_zero
 from cellferry.operators.ordered import Lanes, total
 from cellferry.operators.ranges import BOUNDS, RangeLookup, clip_ranges, split_ranges, sum_within
 from cellferry.operators.search import SortedList
@@ -30,10 +30,10 @@ def live_row_weights(cells: DataFrame) -> DataFrame:
     return row_totals(live_cells(weighed(cells))).drop("cells")
 
 
-def with_bytes_before(weights: DataFrame, key: str) -> tuple[DataFrame, int]:
+def with_bytes_before(stored_weights: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Add ``bytes_before``, the ``bytes`` of all smaller keys. Also returns the bytes of all keys."""
-    lanes = Lanes.of(weights, [key])
-    all_bytes = lanes.rows.agg(F.sum("bytes")).first()[0] or 0
+    all_bytes = stored_weights.agg(sum_or_zero("bytes")).first()[0]
+    lanes = Lanes.cut(stored_weights, [key], stored=True)
     return lanes.before(bytes_before=total(F.col("bytes"))).result(), all_bytes
 
 
@@ -58,7 +58,7 @@ def balanced_time_windows(cells: DataFrame, count: int) -> DataFrame:
     standing = materialize(standing_cells(weighed(cells)).select("row_key", "ts", "bytes"))
     per_ts = standing.groupBy("ts").agg(F.sum("bytes").alias("bytes"))
     shares = _equal_shares(per_ts, "ts", count).select("start", "share_no")
-    windows = SortedList(sorted(shares.take(count)), shares.schema)
+    windows = SortedList(sorted(shares.collect()), shares.schema)
     place = F.col("place")
     return (
         row_totals(windows.count_up_to(standing, ["ts"], "place"), "place")
@@ -84,7 +84,7 @@ def requested_volumes(requests: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _equal_shares(weights: DataFrame, key: str, count: int) -> DataFrame:
     """At most ``count`` rows: each share of the bytes that has keys, with its least one as ``start``."""
-    running, all_bytes = with_bytes_before(weights, key)
+    running, all_bytes = with_bytes_before(materialize(weights), key)
     share_no = share_index(F.col("bytes_before"), all_bytes, count)
     return running.groupBy(share_no.alias("share_no")).agg(
         F.min(key).alias("start"), F.count("*").alias("keys"), F.sum("bytes").alias("bytes")

@@ -22,7 +22,7 @@ HOME = "spark.cellferry.home"
 # Followed by a coordinator host: the root of that cluster's store.
 CLUSTER_PREFIX = "spark.cellferry.cluster."
 
-# A key with fewer rows than this is never worth spreading over several tasks.
+# A key or ordered group with fewer rows than this is never worth spreading over several tasks.
 HOT_KEY_MIN_ROWS = Setting("spark.cellferry.hotKey.minRows", 100_000)
 
 # Input files smaller than this fit one task whole, so they are not searched for hot keys.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellferry.functions.cells import cell_size, is_type, known_host
-from cellferry.functions.numbers import floor_to, sum_or_zero
+from cellferry.functions.numbers import floor_to
 from cellferry.model import COORDINATE, HOUR_MS, PUT
 from cellferry.operators.compare import fingerprinted, same_value, stacked
 from cellferry.operators.ranges import BOUNDS, RangeLookup
@@ -55,7 +55,8 @@ class FeedProgress(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._counters.has(batch_id):
             return
-        edits, lag, row = self._journal.admit(batch, batch_id), F.col("lag_ms"), [*self._KEY, "row_key"]
+        edits = self._journal.admit(batch, batch_id)
+        lag, row = F.col("lag_ms"), [*self._KEY, "row_key"]
         additions = edits.groupBy(*row).agg(
             F.count("*").alias("edits"),
             F.lit(1).alias("put_rows"),
@@ -65,18 +66,16 @@ class FeedProgress(StreamJob):
             F.count_if(lag.isNull()).alias("unshipped"),
         )
         if (earlier := self._journal.before(batch_id)) is not None:
-            counted = within_span_of(earlier, edits, "hour_ms").select(*row, F.lit(1).alias("counted"))
-            so_far = self._counters.read().join(edits.select(*self._KEY).distinct(), list(self._KEY), "left_semi")
+            known_rows = within_span_of(earlier, edits, "hour_ms").select(*row).distinct()
+            touched = edits.select(*self._KEY).distinct()
             additions = (
-                additions.join(counted.distinct(), row, "left")
-                .withColumn("put_rows", F.col("counted").isNull().cast("long"))
-                .drop("row_key", "counted")
-                .unionByName(so_far)
+                additions.join(known_rows.withColumn("is_known", F.lit(True)), row, "left")
+                .withColumn("put_rows", F.col("is_known").isNull().cast("long"))
+                .drop("row_key", "is_known")
+                .unionByName(self._counters.read().join(touched, list(self._KEY), "left_semi"))
             )
-        summed = ("edits", "put_rows", "bytes", "slow", "unshipped")
-        totals = additions.groupBy(*self._KEY).agg(
-            *(sum_or_zero(name).alias(name) for name in summed), F.max("max_lag_ms").alias("max_lag_ms")
-        )
+        sums = (F.sum(name).alias(name) for name in ("edits", "put_rows", "bytes", "slow", "unshipped"))
+        totals = additions.groupBy(*self._KEY).agg(*sums, F.max("max_lag_ms").alias("max_lag_ms"))
         self._counters.update(batch_id, totals)
 
     def result(self) -> DataFrame:

@@ -18,7 +18,7 @@ from cellferry.model import (
 )
 from cellferry.operators.skew import HotSpots, lookup_join
 from cellferry.operators.visibility import numbered_versions
-from cellferry.sources.files import Location
+from cellferry.sources.files import Location, materialize
 from cellferry.sources.inputs import INT, schema_of
 from cellferry.sources.tables import CellTable
 from cellferry.streaming.job import StreamJob
@@ -56,19 +56,19 @@ class LatestVersions(StreamJob):
 
         deleted_families = batch.where(is_type(DELETE_FAMILY)).select(*ROW_FAMILY).distinct()
         swept = lookup_join(shown, deleted_families, hot.families, "left_semi").select(*COLUMN)
-        touched = batch.select(*COLUMN).unionByName(swept).distinct()
+        touched = materialize(batch.select(*COLUMN).unionByName(swept).distinct())
+        replaced = materialize(shown.join(touched, list(COLUMN), "left_semi"))
         deleted_versions = batch.where(is_type(DELETE)).select(*COORDINATE).distinct()
-        reopened = shown.join(deleted_versions, list(COORDINATE)).select(*COLUMN).distinct()
-        replaced = shown.join(touched, list(COLUMN), "left_semi")
+        reopened = replaced.join(deleted_versions, list(COORDINATE)).select(*COLUMN).distinct()
 
         from_archive = [
             ([PUT], reopened, hot.columns),
             ([DELETE, DELETE_COLUMN], touched, hot.columns),
             ([DELETE_FAMILY], batch.select(*ROW_FAMILY).distinct(), hot.families),
         ]
-        earlier = (
+        fetched = (
             lookup_join(archive.where(is_type(*types)), keys, hot_keys, "left_semi")
             for types, keys, hot_keys in from_archive
         )
-        cells = reduce(DataFrame.unionByName, earlier, batch.unionByName(replaced.drop("version_no")))
-        return cells, replaced
+        earlier = materialize(reduce(DataFrame.unionByName, fetched))
+        return batch.unionByName(earlier).unionByName(replaced.drop("version_no")), replaced

@@ -30,7 +30,13 @@ def home(spark, tmp_path) -> Iterator[Store]:
 
 @pytest.mark.parametrize(
     "values",
-    [{"start_ts": 2, "end_ts": 1}, {"versions": -1}, {"salt_bytes": 5}, {"salt_bytes": -1}, {"start_row": "a"}],
+    [
+        {"start_ts": 2, "end_ts": 1},
+        {"versions": -1},
+        {"salt_bytes": 5},
+        {"salt_bytes": -1},
+        {"start_row": "a"},
+    ],
 )
 def test_bad_options_are_refused(values):
     with pytest.raises(ValueError):

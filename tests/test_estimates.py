@@ -11,7 +11,12 @@ import pytest
 
 from cellferry import Store
 from cellferry.model import DAY_MS
-from cellferry.operators.estimates import daily_row_counts, put_overlap, sampled_hot_rows, sampled_split_points
+from cellferry.operators.estimates import (
+    daily_row_counts,
+    put_overlap,
+    sampled_hot_rows,
+    sampled_split_points,
+)
 from cellferry.plans.durations import DurationModel, timed_attempts
 from cellferry.queries import estimates
 from cellferry.sources.inputs import TASK_HISTORY_SCHEMA
@@ -20,14 +25,18 @@ from tests.helpers import read_cells, read_rows, rows_in
 
 
 def is_quantile(value, ordered: list, share: float, tolerance: float) -> bool:
-    smaller, at_most = bisect_left(ordered, value), bisect_right(ordered, value)
-    return smaller < at_most and smaller / len(ordered) - tolerance <= share <= at_most / len(ordered) + tolerance
+    smaller, at_most = (count(ordered, value) / len(ordered) for count in (bisect_left, bisect_right))
+    return smaller < at_most and smaller - tolerance <= share <= at_most + tolerance
 
 
 def about(count: int):
     return pytest.approx(count, rel=0.05, abs=2)
 
 
+def about_share(share: float):
+    return pytest.approx(share, abs=0.03)
+
+
 def numbered_puts(spark, first: int, end: int, key: str = "id"):
     return spark.range(first, end).selectExpr(
         f"binary(lpad({key}, 9, '0')) AS row_key",
@@ -79,7 +88,7 @@ def test_copy_drift(spark, tables_dir):
         Counter(put[1] for put in puts) for puts in (source, target, source & target, source | target)
     )
     assert {row[0]: row[1:] for row in estimates.approx_copy_drift(spark, tables_dir).collect()} == {
-        family: (about(in_source[family]), about(in_target[family]), pytest.approx(in_both[family] / puts, abs=0.03))
+        family: (about(in_source[family]), about(in_target[family]), about_share(in_both[family] / puts))
         for family, puts in in_either.items()
     }
 
@@ -87,11 +96,12 @@ def test_copy_drift(spark, tables_dir):
 def test_sketches_stay_accurate_once_they_are_full(spark):
     source, target = numbered_puts(spark, 0, 600_000), numbered_puts(spark, 300_000, 1_000_000)
     assert daily_row_counts(source).first().put_rows == about(600_000)
-    assert put_overlap(source, target).first()[1:] == (about(600_000), about(700_000), pytest.approx(0.3, abs=0.03))
+    assert put_overlap(source, target).first()[1:] == (about(600_000), about(700_000), about_share(0.3))
 
 
 def test_samples_stay_accurate_when_they_are_a_small_part_of_the_table(spark):
-    cells = numbered_puts(spark, 0, 900_000, key="CASE WHEN id < 300000 THEN 0 WHEN id < 319000 THEN 1 ELSE id END")
+    skewed_key = "CASE WHEN id < 300000 THEN 0 WHEN id < 319000 THEN 1 ELSE id END"
+    cells = numbered_puts(spark, 0, 900_000, skewed_key)
     ((hot_key, stored_cells),) = sampled_hot_rows(cells, share=0.05).collect()
     assert int(hot_key) == 0 and stored_cells == pytest.approx(300_000, abs=0.025 * 900_000)
     cuts = [int(key) for _, key in sorted(sampled_split_points(cells, ranges=4, tolerance=0.02).collect())]

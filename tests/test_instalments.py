@@ -4,11 +4,18 @@ import random
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import chain
 
 import pytest
 
 from cellferry import CellTable, CopyOptions
-from cellferry.jobs.instalments import TimeWindows, copy_by_windows, finished_ranges, finished_windows, resume_copy
+from cellferry.jobs.instalments import (
+    TimeWindows,
+    copy_by_windows,
+    finished_ranges,
+    finished_windows,
+    resume_copy,
+)
 from cellferry.model import DAY_MS
 from cellferry.queries.move import JANUARY_15
 from cellferry.sources.files import Draft
@@ -50,7 +57,7 @@ def test_a_restart_copies_only_unfinished_windows(spark, folder):
         brute.newest([cell for cell in live if weeks.start_of(no) <= cell.ts < weeks.start_of(no + 1)], 1)
         for no in range(weeks.count)
     ]
-    assert contents(cells_in(target.read()).elements()) == contents(cell for week in expected for cell in week)
+    assert contents(cells_in(target.read()).elements()) == contents(chain.from_iterable(expected))
     recorded = rows_in(finished_windows(target).select("window_no", "row_keys"))
     assert recorded == Counter(enumerate(len(brute.weights(week)) for week in expected))
 

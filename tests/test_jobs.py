@@ -159,9 +159,9 @@ def test_batches_hold_whole_rows_in_key_order(spark, awkward_dir, folder, tmp_pa
     regions = store.regions("source_cells"), store.regions("target_cells")
     batches = write_batches(cell_frame(spark, cells), *regions, folder, batch_rows=3)
 
-    batch_of = {}
+    batch_of, all_keys = {}, sorted(brute.weights(cells))
     for region in read_regions(awkward_dir):
-        keys = sorted(k for k in brute.weights(cells) if brute.holds(region["start_key"], region["stop_key"], k))
+        keys = [key for key in all_keys if brute.holds(region["start_key"], region["stop_key"], key)]
         batch_of |= {key: (region["region_id"], place // 3) for place, key in enumerate(keys)}
     written = rows_in(batches.rows.select("seq", "region_id", "batch_no"))
     assert written == Counter((cell.seq, *batch_of[cell.row_key]) for cell in cells)

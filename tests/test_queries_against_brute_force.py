@@ -84,7 +84,8 @@ def test_running_salt_key_map(spark, tables_dir):
             if brute.holds(region["start_key"], region["stop_key"], key):
                 visited += key
                 salt = brute.salt(visited, 2)
-                expected[region["region_id"], to_hex(key), to_hex(salt + key), salt == brute.salt(key, 2)] += 1
+                findable = salt == brute.salt(key, 2)
+                expected[region["region_id"], to_hex(key), to_hex(salt + key), findable] += 1
     assert rows_in(salts.running_salt_key_map(spark, tables_dir)) == expected
 
 

@@ -29,10 +29,11 @@ def test_ranges_stay_whole_without_a_positive_split_count(spark, split_count):
     assert rows_in(split_ranges(ranges, split_count)) == Counter([(b"a", b"z", 0), (b"", b"", 0)])
 
 
-def test_merged_ranges_and_their_gaps_divide_all_keys_between_them(spark):
+def test_merged_ranges_and_their_gaps_divide_all_keys_between_them(spark, either_plans):
     rng = random.Random(0)
     keys = many_keys(rng, 2000)
-    asked = [(keys[no], keys[no + rng.randrange(-2, 8)]) for no in rng.choices(range(9, len(keys) - 9), k=300)]
+    starts = rng.choices(range(9, len(keys) - 9), k=300)
+    asked = [(keys[no], keys[no + rng.randrange(-2, 8)]) for no in starts]
     frame = literal_rows(spark, asked, RANGE_SCHEMA)
     merged = [(row.start_key, row.stop_key, True) for row in merge_ranges(frame).collect()]
     tiles = sorted(merged + [(*gap, False) for gap in range_gaps(frame).collect()])
@@ -57,14 +58,14 @@ def test_a_key_is_labelled_by_its_range_or_not_at_all(spark, either_plans, range
 
 
 @pytest.mark.parametrize(("key_count", "bad_share"), [(20_000, 0.02), (20_000, 0.97), (300, 1), (15, 0.5)])
-def test_prefixes_match_a_descent_byte_by_byte(spark, key_count, bad_share):
+def test_prefixes_match_a_descent_byte_by_byte(spark, large_table_plans, key_count, bad_share):
     rng = random.Random(1)
     keys = {key: rng.random() < bad_share for key in many_keys(rng, key_count)}
     frame = literal_rows(spark, keys.items(), schema_of(row_key=BYTES, bad=BooleanType()))
     assert rows_in(bad_key_prefixes(frame, 20)) == Counter(brute.drilled(keys, 20))
 
 
-def test_halving_blocks_of_keys_matches_halving_the_keys(spark):
+def test_halving_blocks_of_keys_matches_halving_the_keys(spark, either_plans):
     rng = random.Random(2)
     cells = [
         brute.Cell(seq, key, "d", b"", 1, "Put", bytes(rng.choice([0] * 400 + [9000])))

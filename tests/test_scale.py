@@ -55,8 +55,9 @@ def largest_task_share(rows: DataFrame) -> float:
 def test_a_copy_pushes_every_filter_to_the_scan_and_shuffles_and_sorts_once(store):
     cells = cells_to_write(store.cells("source_cells"), EVERY_OPTION)
     (pushed,) = re.findall(r"PushedFilters: (.*)", plan_of(cells))
-    for expected in ("GreaterThanOrEqual(row_key", "LessThan(row_key", "In(family", "(ts,1000)", "LessThan(ts"):
-        assert expected in pushed
+    assert "In(family" in pushed
+    for name in ("row_key", "ts"):
+        assert f"GreaterThanOrEqual({name}," in pushed and f"LessThan({name}," in pushed
     assert operator_count(cells, "Exchange") == 1
     assert operator_count(cells, "Sort") == 1
 
@@ -99,6 +100,17 @@ def test_a_hot_row_adds_no_shuffle_to_a_copy_of_all_versions(spark, large_table_
     assert operator_count(cells, "Exchange") == 1
 
 
+def test_the_scan_for_hot_columns_asks_only_for_their_rows(spark, large_table_plans, awkward_dir):
+    cells = cells_to_write(Store(spark, awkward_dir).cells("source_cells"), CopyOptions())
+    assert re.search(r"PushedFilters: .*[\[ ]EqualTo\(row_key", plan_of(cells))
+
+
+def test_hot_rows_with_very_long_keys_are_spread_too(spark, large_table_plans):
+    cells = table_with_hot_row(spark, ts="id").withColumn("row_key", F.lpad("row_key", 300, F.lit(b"k")))
+    with session_settings(spark, NO_COALESCING):
+        assert largest_task_share(judged_puts(cells)) < 0.2
+
+
 def test_writes_to_one_coordinate_collapse_before_any_shuffle(spark, large_table_plans):
     standing = standing_cells(table_with_hot_row(spark))
     assert "row_number(), 1, Partial" in plan_of(standing)
@@ -119,12 +131,13 @@ def test_a_lookup_join_is_a_join_with_even_tasks(spark, large_table_plans, how):
         assert largest_task_share(joined) < 0.25
 
 
-def test_lanes_cut_only_large_groups_and_give_exact_running_values(spark):
+def test_lanes_cut_only_large_groups_and_give_exact_running_values(spark, large_table_plans):
     rng = random.Random(0)
-    rows = [(rng.choice(["large", "large", f"small {no % 300}"]), no, rng.randrange(-9, 99)) for no in range(3000)]
+    names = (rng.choice(["large", "large", f"small {no % 300}"]) for no in range(3000))
+    rows = [(name, no, rng.randrange(-9, 99)) for no, name in enumerate(names)]
     frame = literal_rows(spark, rows, schema_of(name=TEXT, no=LONG, amount=LONG))
     amount = F.col("amount")
-    lanes = Lanes.of(frame, ["no"], ["name"]).before(sum=total(amount), top=highest(amount))
+    lanes = Lanes.cut(frame, ["no"], ["name"]).before(sum=total(amount), top=highest(amount))
 
     expected = Counter()
     for name, no, value in rows:

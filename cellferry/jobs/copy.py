@@ -26,7 +26,7 @@ from cellferry.operators.visibility import (
 )
 from cellferry.plans.families import FamilySettings
 from cellferry.plans.options import CopyOptions
-from cellferry.sources.files import Location, materialize
+from cellferry.sources.files import Location, materialize, scratch_scope
 from cellferry.sources.parts import publish
 from cellferry.sources.tables import CellTable, Load
 
@@ -51,6 +51,7 @@ def cells_to_write(source: DataFrame, options: CopyOptions, hot: HotSpots | None
     return salt_rows(_renamed(select_cells(source, options, hot), options), options.salt_bytes)
 
 
+@scratch_scope()
 def copy_cells(
     source: DataFrame,
     target: CellTable,
@@ -106,6 +107,7 @@ def copy_listed_rows(
     return load
 
 
+@scratch_scope()
 def copy_listed_ranges(
     source: DataFrame, ranges: DataFrame, target: CellTable, options: CopyOptions
 ) -> Load:
@@ -123,6 +125,7 @@ class RetainedCopy:
     undeclared_families: DataFrame
 
 
+@scratch_scope()
 def copy_retained(
     source: DataFrame, target: CellTable, report: Location, settings: FamilySettings, now_ms: int
 ) -> RetainedCopy:
@@ -158,6 +161,7 @@ class CheckedCopy:
     verdict_counts: dict[str, int]
 
 
+@scratch_scope()
 def copy_checked(
     source: DataFrame,
     target: CellTable,

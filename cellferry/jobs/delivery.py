@@ -13,7 +13,7 @@ from cellferry.operators.ordered import Lanes, highest, total
 from cellferry.operators.ranges import BOUNDS, RangeLookup
 from cellferry.operators.totals import key_span, row_totals, volume, weighed
 from cellferry.plans.load import with_host
-from cellferry.sources.files import Location, materialize
+from cellferry.sources.files import Location, materialize, scratch_scope
 from cellferry.sources.inputs import literal_rows
 from cellferry.sources.parts import Edition, publish
 from cellferry.sources.tables import CellTable
@@ -35,6 +35,7 @@ def put_probe(table: CellTable) -> DataFrame:
     return table.read().where(load.wrote)
 
 
+@scratch_scope()
 def write_batches(
     cells: DataFrame,
     source_regions: DataFrame,
@@ -66,6 +67,7 @@ def batch_summary(batches: DataFrame) -> DataFrame:
     return row_totals(weighed(batches), *_BATCH).groupBy(*_BATCH).agg(*volume(), *key_span())
 
 
+@scratch_scope()
 def write_region_files(cells: DataFrame, regions: DataFrame, output: Location) -> DataFrame:
     """Write sorted files that each hold one family of one destination region, and their manifest.
 

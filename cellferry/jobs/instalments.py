@@ -22,7 +22,7 @@ from cellferry.operators.totals import per_group
 from cellferry.operators.visibility import numbered_versions
 from cellferry.plans.options import CopyOptions
 from cellferry.plans.runs import SUCCEEDED
-from cellferry.sources.files import materialize
+from cellferry.sources.files import materialize, scratch_scope
 from cellferry.sources.inputs import INT, LONG, RANGE_SCHEMA, literal_rows, schema_of
 from cellferry.sources.tables import CellTable, Load
 
@@ -89,6 +89,7 @@ def finished_ranges(target: CellTable) -> DataFrame:
     return target.records(_RANGES_RECORD, RANGE_SCHEMA)
 
 
+@scratch_scope()
 def resume_copy(
     source: DataFrame,
     target: CellTable,

@@ -25,7 +25,7 @@ from cellferry.operators.selection import unsalt_rows
 from cellferry.operators.totals import key_span, per_group, row_totals, volume, weighed
 from cellferry.operators.visibility import live_cells, standing_cells
 from cellferry.plans.options import CopyOptions
-from cellferry.sources.files import Location, materialize
+from cellferry.sources.files import Location, materialize, scratch_scope
 from cellferry.sources.inputs import BYTES, schema_of
 from cellferry.sources.parts import Edition, publish
 from cellferry.sources.tables import CellTable, Load
@@ -122,6 +122,7 @@ class RecordExport:
     row_keys: int
 
 
+@scratch_scope()
 def export_records(cells: DataFrame, output: Location, versions: int, max_cells: int) -> RecordExport:
     """Write a table row by row, in the form that :func:`import_records` reads."""
     records = cells_to_records(cells, versions, max_cells).select(

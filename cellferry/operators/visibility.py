@@ -33,6 +33,9 @@ from cellferry.sources.files import materialize
 
 _VERDICT_FIELDS = ("family_marker_ts", "column_marker_ts", "version_marker_ts")
 
+# The order of the kinds of cells on one coordinate.
+_WIDE_MARKER, _VERSION_MARKER, _PUT = range(3)
+
 
 def last_writes(
     cells: DataFrame, order: Sequence[str] = ("seq",), scope: Sequence[str] = ()
@@ -201,7 +204,8 @@ def _judge(prepared: DataFrame, fields: Sequence[str], scope: Sequence[str], hot
     spread = Spread.of(prepared, hot)
     ordered = spread.window("family", *scope).orderBy("qualifier", F.desc("ts"), "_kind", F.desc("seq"))
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    kind = F.expr(f"CASE cell_type WHEN '{PUT}' THEN 2 WHEN '{DELETE}' THEN 1 ELSE 0 END")
+    kind = F.when(is_type(PUT), _PUT).when(is_type(DELETE), _VERSION_MARKER).otherwise(_WIDE_MARKER)
+    # Qualifiers ascend, so the greatest column marker passed is this column's newest, if it has one.
     passed = {
         "_family_ts": F.expr(f"max(IF(cell_type = '{DELETE_FAMILY}', ts, NULL))").over(so_far),
         "_column": F.expr(f"max(IF(cell_type = '{DELETE_COLUMN}', (qualifier, ts), NULL))").over(so_far),
@@ -209,7 +213,8 @@ def _judge(prepared: DataFrame, fields: Sequence[str], scope: Sequence[str], hot
         "_last_ts": F.lag("ts").over(ordered),
         "_last_kind": F.lag("_kind").over(ordered),
     }
-    kind_before = "IF(_last_ts = ts AND _last_qualifier = qualifier, _last_kind, 0)"
+    # The cell just before a Put on its coordinate tells whether it is overwritten or deleted.
+    kind_before = "IF(_last_ts = ts AND _last_qualifier = qualifier, _last_kind, NULL)"
     family_ts, column_ts = "_family_ts", "IF(_column.qualifier = qualifier, _column.ts, NULL)"
     if hot.families:
         family_ts = f"coalesce(_shared_family_ts, {family_ts})"
@@ -217,12 +222,12 @@ def _judge(prepared: DataFrame, fields: Sequence[str], scope: Sequence[str], hot
     return spread.then(
         lambda cells: cells.withColumn("_kind", kind)
         .withColumns(passed)
-        .where(f"_kind = 2 AND {kind_before} != 2")
+        .where(f"_kind = {_PUT} AND {kind_before} IS DISTINCT FROM {_PUT}")
         .selectExpr(
             *(f"`{name}`" for name in dict.fromkeys([*fields, *spread.cluster])),
             f"IF({family_ts} >= ts, {family_ts}, NULL) AS family_marker_ts",
             f"IF({column_ts} >= ts, {column_ts}, NULL) AS column_marker_ts",
-            f"IF({kind_before} = 1, ts, NULL) AS version_marker_ts",
+            f"IF({kind_before} = {_VERSION_MARKER}, ts, NULL) AS version_marker_ts",
         )
     )
 

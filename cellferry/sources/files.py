@@ -4,11 +4,16 @@ import json
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_folders: ContextVar[list["Location"] | None] = ContextVar("scratch_folders", default=None)
+
 
 class Location:
     """A file or folder on any Hadoop-compatible file system."""
@@ -53,9 +58,10 @@ class Location:
         return not self.exists() or not self._files.listStatusIterator(self._path).hasNext()
 
     def names(self, pattern: str) -> list[str]:
-        """The names in this folder that match a glob pattern."""
+        """The paths below this folder that match a glob pattern, relative to the folder."""
+        depth = pattern.count("/") + 1
         matches = self._files.globStatus((self / pattern)._path) or []
-        return [status.getPath().getName() for status in matches]
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in matches]
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -127,10 +133,30 @@ def new_folder(spark: SparkSession, label: str) -> Location:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for a plan that reads them several times.
 
-    Unlike a cache, the copy outlives lost executors. It is removed when the application ends.
+    Unlike a cache, the copy outlives lost executors. It is removed at the end of the enclosing
+    :func:`scratch_scope`, or else when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder.path)
-    folder._files.deleteOnExit(folder._path)
+    if (made_in_scope := _scratch_folders.get()) is None:
+        folder._files.deleteOnExit(folder._path)
+    else:
+        made_in_scope.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what :func:`materialize` writes within a block, or a decorated function, at its end.
+
+    No DataFrame that reads such a copy may leave the block.
+    """
+    made_in_scope: list[Location] = []
+    token = _scratch_folders.set(made_in_scope)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in made_in_scope:
+            folder._files.delete(folder._path, True)

@@ -13,9 +13,10 @@ from cellferry.sources.files import Draft, Location
 PART = "part"
 
 
-def part_numbers(folder: Location) -> list[int]:
-    """The numbers of the published parts, in ascending order."""
-    return sorted(int(name.partition("=")[2]) for name in folder.names(f"{PART}=*"))
+def part_numbers(folder: Location, holding: str = "") -> list[int]:
+    """The ascending numbers of the published parts, or only of those ``holding`` a certain entry."""
+    names = folder.names(f"{PART}=*/{holding}".rstrip("/"))
+    return sorted(int(name.partition("/")[0].removeprefix(f"{PART}=")) for name in names)
 
 
 def part_at(folder: Location, number: int) -> Location:
@@ -23,9 +24,9 @@ def part_at(folder: Location, number: int) -> Location:
     return folder / f"{PART}={number:06d}"
 
 
-def parts_of(folder: Location) -> list[Location]:
-    """The published parts, oldest first."""
-    return [part_at(folder, number) for number in part_numbers(folder)]
+def parts_of(folder: Location, holding: str = "") -> list[Location]:
+    """The parts that :func:`part_numbers` lists."""
+    return [part_at(folder, number) for number in part_numbers(folder, holding)]
 
 
 def next_part(folder: Location) -> Location:

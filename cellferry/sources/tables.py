@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 _TABLE_FILE = "_table.json"
 _COUNTERS_FILE = "_counters.json"
 _BATCH_FILE = "_batch.json"
+_RECORDS_FOLDER = "_records"
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,7 @@ class CellTable:
             if not is_new and not records and (same := self._already_stored(written, counters)):
                 return same
             for name, derive in (records or {}).items():
-                derive(written).write.parquet((draft.folder / f"_records/{name}").path)
+                derive(written).write.parquet((draft.folder / _RECORDS_FOLDER / name).path)
             (draft.folder / _COUNTERS_FILE).write_json(asdict(counters))
             draft.publish(target)
         return Load(counters, self._read([target]))
@@ -146,8 +147,13 @@ class CellTable:
 
     def records(self, name: str, schema: StructType) -> DataFrame:
         """The bookkeeping rows that this table's loads have recorded under ``name``."""
-        folders = [load / f"_records/{name}" for load in parts_of(self.location)]
-        return self._read([folder for folder in folders if folder.exists()], schema)
+        folder = f"{_RECORDS_FOLDER}/{name}"
+        return self._read([load / folder for load in parts_of(self.location, holding=folder)], schema)
+
+    def streamed_cells(self) -> DataFrame | None:
+        """The cells that a stream has appended, or ``None`` before its first batch."""
+        loads = parts_of(self.location, holding=_BATCH_FILE)
+        return self._read(loads) if loads else None
 
     def _read(self, folders: Sequence[Location], schema: StructType = CELL_SCHEMA) -> DataFrame:
         if not folders:
@@ -180,8 +186,8 @@ class CellTable:
         return Load(Counters(**(loads[-1] / _COUNTERS_FILE).read_json()), self._read(loads[-1:]))
 
     def _last_batch_id(self) -> int:
-        notes = (load / _BATCH_FILE for load in reversed(parts_of(self.location)))
-        return next((note.read_json() for note in notes if note.exists()), -1)
+        loads = parts_of(self.location, holding=_BATCH_FILE)
+        return (loads[-1] / _BATCH_FILE).read_json() if loads else -1
 
     def _unused_seq(self) -> Column:
         """Distinct numbers above every ``seq`` of the table."""

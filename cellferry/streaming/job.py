@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cellferry.settings import STREAM_BATCH_MAX_BYTES
-from cellferry.sources.files import Location
+from cellferry.sources.files import Location, scratch_scope
 
 
 def read_stream(location: Location, schema: StructType) -> DataFrame:
@@ -53,5 +53,5 @@ class StreamJob(ABC):
         return self.result()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self.prepare(stream).writeStream.foreachBatch(self.process)
+        writer = self.prepare(stream).writeStream.foreachBatch(scratch_scope()(self.process))
         return writer.option("checkpointLocation", (self.folder / "_checkpoint").path)

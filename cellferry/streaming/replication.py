@@ -31,8 +31,7 @@ class Forwarder(StreamJob):
         return pass_through(stream.select(*CELL_FIELDS), self.options)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        forwarded = None if self.target.is_new() else self.target.read()
-        self.target.append(first_arrivals(batch, forwarded), batch_id)
+        self.target.append(first_arrivals(batch, self.target.streamed_cells()), batch_id)
 
     def result(self) -> DataFrame:
         return self.target.read()

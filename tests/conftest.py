@@ -15,8 +15,9 @@ from tests.helpers import session_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
+    """A local session that, like a cluster, gives a failed task another attempt."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

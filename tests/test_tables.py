@@ -4,12 +4,13 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cellferry import CELL_SCHEMA, CellTable, Store
 from cellferry.operators.visibility import standing_cells
-from cellferry.sources.files import Draft, shared_folder
+from cellferry.sources.files import Draft, Location, materialize, scratch_scope, shared_folder
 from cellferry.sources.inputs import SchemaMismatch
 from cellferry.sources.parts import publish, read_latest
 from tests.brute_force import Cell
@@ -67,6 +68,16 @@ def test_a_failed_put_leaves_the_table_as_it_was(spark, table):
     assert cells_in(table.read()) == Counter(OLD)
 
 
+def test_a_task_that_fails_midway_and_is_retried_leaves_each_cell_once(spark, table):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionAbortedError("made-up loss of an executor")
+
+    table.put(cell_frame(spark, NEW).mapInArrow(fail_first_attempt, CELL_SCHEMA))
+    assert contents(cells_in(table.read()).elements()) == contents(OLD + NEW)
+
+
 def test_running_out_of_seq_numbers_is_an_error(spark, table):
     table.append(cell_frame(spark, [OLD[0]._replace(seq=2**63 - 1)]))
     with pytest.raises(PySparkException, match="no seq numbers left"):
@@ -131,6 +142,15 @@ def test_a_table_name_cannot_lead_out_of_its_store(spark, folder, name):
         Store(spark, folder).table(name)
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_within_it(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope():
+        inner = Location(spark, materialize(spark.range(3)).inputFiles()[0])
+        assert inner.exists() and inner.absolute.startswith(shared_folder(spark).absolute)
+    assert not inner.exists()
+    assert outer.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.functions.cells import value_bytes
-from cellferry.operators.ranges import BOUNDS, RangeLookup, clip_ranges, range_gaps, split_ranges
+from cellferry.operators.ranges import BOUNDS, RangeLookup, clip_ranges, merge_ranges, split_ranges
 from cellferry.operators.selection import (
     in_families,
     in_row_range,
@@ -113,7 +113,7 @@ def copy_listed_ranges(
 ) -> Load:
     """Copy the rows that lie in any of ``ranges``, once each, however the ranges overlap."""
     hot = HotSpots.of(source)
-    wanted = RangeLookup(range_gaps(ranges)).outside(source, hot.rows)
+    wanted = RangeLookup(merge_ranges(ranges)).inside(source, hot.rows)
     return copy_cells(wanted, target, options, hot)
 
 

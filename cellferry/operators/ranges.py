@@ -5,7 +5,8 @@ including, its stop, in unsigned byte order. An empty or null bound is no bound.
 compares every key with every range.
 """
 
-from operator import itemgetter
+from functools import reduce
+from operator import itemgetter, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 from cellferry.functions.keys import before_stop, even_pieces, key_point, point_key, stop_point
 from cellferry.operators.ordered import Lanes, highest, total
 from cellferry.operators.search import SortedList, collect_if_small
+from cellferry.operators.selection import row_key_within
 from cellferry.operators.skew import HotKeys, lookup_join
 from cellferry.settings import INLINE_RANGES_MAX_BYTES
 from cellferry.sources.files import materialize
 
 BOUNDS = ("start_key", "stop_key")
 
+_MAX_PUSHED_RANGES = 16
+
 
 def clip_ranges(ranges: DataFrame, start_row: bytes = b"", stop_row: bytes = b"") -> DataFrame:
     """The parts of the ranges that lie in ``[start_row, stop_row)``; those left empty are dropped."""
@@ -54,17 +58,14 @@ def merge_ranges(ranges: DataFrame) -> DataFrame:
     start = F.col("start")
     opened = F.when(F.coalesce(start > F.col("reach"), F.lit(True)), start)
     swept = _sweep(_stretches(ranges)).before(last_opened=highest(opened)).result()
-    return (
-        swept.groupBy(point_key(F.coalesce(opened, "last_opened")).alias("start_key"))
-        .agg(point_key(F.max("stop")).alias("stop_key"), F.sum("ranges").alias("ranges"))
+    return swept.groupBy(point_key(F.coalesce(opened, "last_opened")).alias("start_key")).agg(
+        point_key(F.max("stop")).alias("stop_key"), F.sum("ranges").alias("ranges")
     )
 
 
 def range_gaps(ranges: DataFrame) -> DataFrame:
     """The disjoint ranges that hold exactly the keys that none of ``ranges`` holds."""
-    far_end = ranges.sparkSession.range(1, numPartitions=1).select(
-        stop_point(F.lit(b"")).alias("start")
-    )
+    far_end = ranges.sparkSession.range(1, numPartitions=1).select(stop_point(F.lit(b"")).alias("start"))
     swept = _sweep(_stretches(ranges).unionByName(far_end, allowMissingColumns=True)).result()
     reach = F.coalesce("reach", key_point(F.lit(b"")))
     return swept.where(F.col("start") > reach).select(
@@ -122,22 +123,23 @@ class RangeLookup:
         return self._with_range(rows, key).withColumns(labels).drop("_range")
 
     def inside(self, cells: DataFrame, hot_rows: HotKeys) -> DataFrame:
-        """The cells whose row key lies in one of the ranges."""
-        return self._filter(cells, _in_found_range("row_key"), hot_rows)
-
-    def outside(self, cells: DataFrame, hot_rows: HotKeys) -> DataFrame:
-        """The cells whose row key lies in none of the ranges."""
-        return self._filter(cells, ~_in_found_range("row_key"), hot_rows)
-
-    def _filter(self, cells: DataFrame, condition: Column, hot_rows: HotKeys) -> DataFrame:
-        if self._inline:
-            return self._with_range(cells, "row_key").where(condition).drop("_range")
-        keys = self._with_range(cells.select("row_key").distinct(), "row_key").where(condition)
-        return lookup_join(cells, materialize(keys.drop("_range")), hot_rows, "left_semi")
+        """The cells whose row key lies in one of the ranges.
+
+        A few ranges become a filter that reaches the scan; of more, their overall span does.
+        """
+        found = _in_found_range("row_key")
+        if self._inline is None:
+            keys = self._with_range(cells.select("row_key").distinct(), "row_key").where(found)
+            return lookup_join(cells, materialize(keys.drop("_range")), hot_rows, "left_semi")
+        ranges = self._inline.entries
+        if len(ranges) <= _MAX_PUSHED_RANGES:
+            return cells.where(reduce(or_, (row_key_within(*entry[:2]) for entry in ranges), F.lit(False)))
+        spanned = cells.where(row_key_within(ranges[0].start_key, ranges[-1].stop_key))
+        return self._with_range(spanned, "row_key").where(found).drop("_range")
 
     def _with_range(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``_range``, the last range that starts at or before the key."""
-        if self._inline:
+        if self._inline is not None:
             fields = (self._inline.value(name, F.col("_range")) for name in self._ranges.columns)
             started = self._inline.count_up_to(rows, [key], "_range")
             return started.withColumn("_range", F.struct(*fields))

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.functions.cells import is_type
@@ -10,13 +10,19 @@ from cellferry.functions.salt import holds_logical_key, salted, unsalted
 from cellferry.model import DELETE_COLUMN, DELETE_FAMILY
 
 
-def in_row_range(cells: DataFrame, start_row: bytes = b"", stop_row: bytes = b"") -> DataFrame:
-    """Cells with ``start_row <= row_key < stop_row``. An empty bound is no bound."""
+def row_key_within(start_row: bytes, stop_row: bytes) -> Column:
+    """Whether ``start_row <= row_key < stop_row``. An empty bound is no bound."""
+    within = F.lit(True)
     if start_row:
-        cells = cells.where(F.col("row_key") >= F.lit(start_row))
+        within &= F.col("row_key") >= F.lit(start_row)
     if stop_row:
-        cells = cells.where(F.col("row_key") < F.lit(stop_row))
-    return cells
+        within &= F.col("row_key") < F.lit(stop_row)
+    return within
+
+
+def in_row_range(cells: DataFrame, start_row: bytes = b"", stop_row: bytes = b"") -> DataFrame:
+    """The cells from one row key up to, not including, another."""
+    return cells.where(row_key_within(start_row, stop_row))
 
 
 def in_time_range(

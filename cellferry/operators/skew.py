@@ -18,10 +18,15 @@ from cellferry.settings import HOT_KEY_MIN_INPUT_BYTES, HOT_KEY_MIN_ROWS, shuffl
 _SAMPLE_HITS = 25
 
 # A key is hot once it would fill this much of an average shuffle partition.
-_HOT_PARTITION_SHARE = 0.5
+_HOT_PARTITION_SHARE = 0.25
+
+# Spreading takes further scans. It pays once a key has this many times one core's share of the
+# work, or this many times the least rows of a hot key.
+_STALLING_CORE_SHARES = 1.5
+_STALLING_MIN_ROWS = 20
 
 # A hot key is cut this many times finer than a partition, so that hashing evens the shares out.
-_SHARES_PER_PARTITION = 16
+_SHARES_PER_PARTITION = 32
 
 _MAX_LISTED_KEY_BYTES = 256
 
@@ -70,8 +75,8 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, *keys: tuple[str, ...]) -> list[HotKeys]:
     """Find the hot values of several keys in one sampling pass over the key columns.
 
-    A hot value fills at least half a shuffle partition, so each key has at most twice as many hot
-    values as there are partitions, whatever the size of the data.
+    A hot value fills at least a quarter of a shuffle partition, so each key has at most four hot
+    values per partition, whatever the size of the data.
     """
     spark = rows.sparkSession
     if _input_bytes(rows) < HOT_KEY_MIN_INPUT_BYTES.get(spark):
@@ -87,14 +92,19 @@ def find_hot_keys(rows: DataFrame, *keys: tuple[str, ...]) -> list[HotKeys]:
         .groupBy("row_key", "key_no", "key_hash")
         .agg(F.count("*").alias("hits"))
     )
-    hits_per_partition = hits.agg(F.sum("hits") / len(keys) / shuffle_partitions(spark)).scalar()
+    partitions, min_hits = shuffle_partitions(spark), min_rows * fraction
     hot = (
-        hits.withColumn("partitions", F.col("hits") / hits_per_partition)
-        .where(F.col("hits") >= min_rows * fraction)
-        .where(F.col("partitions") >= _HOT_PARTITION_SHARE)
+        hits.withColumn("share", F.col("hits") / hits.agg(F.sum("hits") / len(keys)).scalar())
+        .where((F.col("hits") >= min_hits) & (F.col("share") * partitions >= _HOT_PARTITION_SHARE))
         .collect()
     )
-    return [_hot_keys(key, [row for row in hot if row.key_no == no]) for no, key in enumerate(keys)]
+    stalling_share = _STALLING_CORE_SHARES / spark.sparkContext.defaultParallelism
+    if not any(row.share >= stalling_share or row.hits >= _STALLING_MIN_ROWS * min_hits for row in hot):
+        hot = []
+    return [
+        _hot_keys(key, [row for row in hot if row.key_no == key_no], partitions)
+        for key_no, key in enumerate(keys)
+    ]
 
 
 def lookup_join(rows: DataFrame, entries: DataFrame, hot: HotKeys, how: str) -> DataFrame:
@@ -182,8 +192,8 @@ def hot_rows_apart(cells: DataFrame, work: Callable[[DataFrame, HotSpots], DataF
     return ordinary.unionByName(work(cells.where(hot.rows.matches), hot))
 
 
-def _hot_keys(key: tuple[str, ...], found: Sequence[Row]) -> HotKeys:
-    shares = {row.key_hash: _share_count(row.partitions) for row in found}
+def _hot_keys(key: tuple[str, ...], found: Sequence[Row], partitions: int) -> HotKeys:
+    shares = {row.key_hash: _share_count(row.share * partitions) for row in found}
     if any(row.row_key is None for row in found):
         return HotKeys(key, shares)
     return HotKeys(key, shares, frozenset(bytes(row.row_key) for row in found))

@@ -29,7 +29,7 @@ from cellferry.model import (
 )
 from cellferry.operators.ordered import Lanes, total
 from cellferry.operators.skew import HotSpots, Spread
-from cellferry.sources.files import materialize
+from cellferry.sources.inputs import literal_rows
 
 _VERDICT_FIELDS = ("family_marker_ts", "column_marker_ts", "version_marker_ts")
 
@@ -188,8 +188,9 @@ def _prepare(cells: DataFrame, scope: Sequence[str], hot: HotSpots) -> DataFrame
     if not hot.families:
         return cells
     is_shared = is_type(DELETE_FAMILY) & hot.families.matches | is_type(DELETE_COLUMN) & hot.in_deep_column
-    # One row per scope and hot family or column, which bounds both broadcasts.
-    newest = materialize(cells.where(is_shared).groupBy(*COLUMN, *scope).agg(F.max("ts").alias("ts")))
+    newest = cells.where(is_shared).groupBy(*COLUMN, *scope).agg(F.max("ts").alias("ts"))
+    # One row per scope and hot family or column, so the number of hot keys bounds both broadcasts.
+    newest = literal_rows(cells.sparkSession, newest.collect(), newest.schema)
     of_family = newest.where("qualifier IS NULL").selectExpr(*ROW_FAMILY, *scope, "ts AS _shared_family_ts")
     of_column = newest.selectExpr(*COLUMN, *scope, "ts AS _shared_column_ts")
     return (

@@ -118,14 +118,15 @@ class CellTable:
             cells.select(*CELL_FIELDS).write.parquet(draft.folder.path)
             written = self._read([draft.folder])
             counters = _count(written)
-            log.info("%s: %d row keys written, %d cells", self.location, counters.row_keys, counters.cells)
-            if not is_new and not records and (same := self._already_stored(written, counters)):
-                return same
-            for name, derive in (records or {}).items():
-                derive(written).write.parquet((draft.folder / _RECORDS_FOLDER / name).path)
-            (draft.folder / _COUNTERS_FILE).write_json(asdict(counters))
-            draft.publish(target)
-        return Load(counters, self._read([target]))
+            load = None if is_new or records else self._already_stored(written, counters)
+            if load is None:
+                for name, derive in (records or {}).items():
+                    derive(written).write.parquet((draft.folder / _RECORDS_FOLDER / name).path)
+                (draft.folder / _COUNTERS_FILE).write_json(asdict(counters))
+                draft.publish(target)
+                load = Load(counters, self._read([target]))
+        log.info("%s: %d row keys written, %d cells", self.location, counters.row_keys, counters.cells)
+        return load
 
     def append(self, cells: DataFrame, batch_id: int | None = None) -> int:
         """Store cells exactly as given, ``seq`` and repeats included, and return their number.

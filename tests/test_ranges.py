@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType
 
 from cellferry.operators.prefixes import bad_key_prefixes
 from cellferry.operators.ranges import RangeLookup, merge_ranges, range_gaps, split_ranges
+from cellferry.operators.skew import HotSpots
 from cellferry.plans.halving import halve_heavy_regions
 from cellferry.sources.inputs import BYTES, LONG, RANGE_SCHEMA, literal_rows, schema_of
 from tests import brute_force as brute
@@ -51,10 +52,11 @@ def test_a_key_is_labelled_by_its_range_or_not_at_all(spark, either_plans, range
     bounds = sorted(rng.sample(keys, 2 * range_count))
     ranges = list(zip(range(range_count), bounds[::2], bounds[1::2]))
     rows = literal_rows(spark, [(key,) for key in keys * 2], schema_of(row_key=BYTES))
-    labelled = RangeLookup(literal_rows(spark, ranges, NUMBERED_RANGES)).label(rows)
-    assert rows_in(labelled) == Counter(
-        (key, next((no for no, *span in ranges if brute.holds(*span, key)), None)) for key in keys * 2
-    )
+    lookup = RangeLookup(literal_rows(spark, ranges, NUMBERED_RANGES))
+    labels = [(key, next((no for no, *span in ranges if brute.holds(*span, key)), None)) for key in keys * 2]
+    assert rows_in(lookup.label(rows)) == Counter(labels)
+    inside = Counter((key,) for key, label in labels if label is not None)
+    assert rows_in(lookup.inside(rows, HotSpots().rows)) == inside
 
 
 @pytest.mark.parametrize(("key_count", "bad_share"), [(20_000, 0.02), (20_000, 0.97), (300, 1), (15, 0.5)])

@@ -18,7 +18,8 @@ from cellferry.operators.reshape import cells_to_records
 from cellferry.operators.salting import salted_key_map
 from cellferry.operators.skew import HotSpots, find_hot_keys, lookup_join
 from cellferry.operators.visibility import judged_puts, standing_cells
-from cellferry.sources.inputs import LONG, TEXT, literal_rows, schema_of
+from cellferry.settings import HOT_KEY_MIN_ROWS
+from cellferry.sources.inputs import LONG, RANGE_SCHEMA, TEXT, literal_rows, schema_of
 from tests.helpers import operator_count, plan_of, rows_in, session_settings
 
 EVERY_OPTION = CopyOptions(b"acct:2", b"tag:", 1000, 2**62, "d,stats,old:meta", versions=3, salt_bytes=2)
@@ -117,6 +118,19 @@ def test_writes_to_one_coordinate_collapse_before_any_shuffle(spark, large_table
     assert standing.where("row_key = binary('0')").first().seq == 29_997
 
 
+def test_a_row_that_would_not_stall_a_job_is_not_spread(spark, large_table_plans):
+    cells = table_with_hot_row(spark, ts="id")
+    assert HotSpots.of(cells).rows
+    with session_settings(spark, {HOT_KEY_MIN_ROWS.key: 100_000}):
+        assert HotSpots.of(cells) == HotSpots()
+
+
+def test_a_few_key_ranges_are_pushed_to_the_scan(store):
+    ranges = literal_rows(store.spark, [(b"acct:1", b"acct:2"), (b"tag:", b"")], RANGE_SCHEMA)
+    inside = RangeLookup(ranges).inside(store.cells("source_cells"), HotSpots().rows)
+    assert re.search(r"PushedFilters: .*Or\(And\(GreaterThanOrEqual\(row_key", plan_of(inside))
+
+
 def test_an_even_table_has_no_hot_spots(spark, large_table_plans):
     assert HotSpots.of(table_with_hot_row(spark).where("seq % 3 > 0")) == HotSpots()
 

@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -79,7 +80,11 @@ def run_queue(
 
     is_offered = F.col("source_table").isin(list(offered))
     with ThreadPoolExecutor(parallel) as pool:
-        outcomes = list(pool.map(run, lines.where(is_offered).toLocalIterator()))
+        runs = [
+            pool.submit(inheritable_thread_target(home.spark)(run), line)
+            for line in lines.where(is_offered).toLocalIterator()
+        ]
+    outcomes = [finished.result() for finished in runs]
     unknown_table = F.when(~is_offered, F.concat(F.lit("there is no table "), "source_table"))
     return lines.join(literal_rows(home.spark, outcomes, _RUN_SCHEMA), "request_id", "left").select(
         "request_id",

@@ -11,13 +11,16 @@ from cellferry.sources.files import Location, scratch_scope
 
 
 def read_stream(location: Location, schema: StructType) -> DataFrame:
-    """The Parquet files in a folder, as they arrive, in batches of bounded size; or one file."""
+    """The Parquet files below a folder, as they arrive, in batches of bounded size; or one file."""
     spark, path = location.spark, location.path
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", STREAM_BATCH_MAX_BYTES.get(spark))
     if location.is_file():
         # A file source takes a folder or a pattern, so name the file by a pattern.
         path = f"{path.removesuffix(location.name)}{{{location.name}}}"
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxBytesPerTrigger", STREAM_BATCH_MAX_BYTES.get(spark)).parquet(path)
+    elif not location.names("family=*"):
+        # Other subfolders, such as the loads of a cell table, add no column.
+        reader = reader.option("recursiveFileLookup", True)
+    return reader.parquet(path).select(*schema.names)
 
 
 class StreamJob(ABC):

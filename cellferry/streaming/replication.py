@@ -49,10 +49,19 @@ class Replica(StreamJob):
         self.table = table
 
     def load(self, snapshot: DataFrame) -> None:
-        """Load the snapshot's standing cells, markers included, unless that has been done."""
-        if self.table.is_new():
-            seq = F.monotonically_increasing_id() + _FIRST_LOADED_SEQ
-            self.table.append(standing_cells(snapshot).withColumn("seq", seq))
+        """Load the snapshot, markers included, unless that has been done.
+
+        Shifting every ``seq`` keeps the order of writes and needs no shuffle. Only if they lie too
+        far apart for that are overwrites settled first and the cells numbered anew.
+        """
+        if not self.table.is_new():
+            return
+        least, greatest = (seq or 0 for seq in snapshot.agg(F.min("seq"), F.max("seq")).first())
+        if greatest - least < _FIRST_EDIT_SEQ - _FIRST_LOADED_SEQ:
+            cells, place = snapshot, F.col("seq") - least
+        else:
+            cells, place = standing_cells(snapshot), F.monotonically_increasing_id()
+        self.table.append(cells.withColumn("seq", place + _FIRST_LOADED_SEQ))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.table.is_new():

@@ -123,17 +123,27 @@ def test_keyed_state_is_the_same_before_and_after_its_snapshots(spark, folder):
         assert rows_in(state.read()) == Counter(expected.items())
 
 
-def test_a_started_job_keeps_following_its_input(spark, folder, tmp_path):
+def test_a_started_job_follows_the_loads_of_a_table(spark, folder):
+    source, cells = CellTable(spark, folder / "source"), [Cell(1, b"r", "f", b"q", 1)]
+    source.create()
     job = Forwarder(CellTable(spark, folder / "target"), CopyOptions())
-    (folder / "inbox").make_folder()
-    query = job.start(read_stream(folder / "inbox", CELL_SCHEMA), every="200 milliseconds")
+    query = job.start(read_stream(source.location, CELL_SCHEMA), every="200 milliseconds")
     try:
-        write_rows(tmp_path / "cells.parquet", [Cell(1, b"r", "f", b"q", 1)])
-        (tmp_path / "cells.parquet").rename(tmp_path / "inbox/cells.parquet")
+        source.put(cell_frame(spark, cells))
         query.processAllAvailable()
     finally:
         query.stop()
-    assert job.result().count() == 1
+    assert rows_in(job.result()) == Counter(cells)
+
+
+@pytest.mark.parametrize("last_seq", [9, 2**63 - 1])
+def test_an_edit_beats_a_loaded_cell_whatever_their_seq(spark, folder, last_seq):
+    loaded = [(-5, b"a", b"stale"), (last_seq - 1, b"a", b"loaded"), (last_seq, b"b", b"loaded")]
+    replica = Replica(CellTable(spark, folder / "replica"))
+    replica.load(cell_frame(spark, [Cell(seq, key, "f", b"", 1, "Put", value) for seq, key, value in loaded]))
+    replica.process(cell_frame(spark, [Cell(-7, b"b", "f", b"", 1, "Put", b"edit")]), 0)
+    current = rows_in(replica.result().select("row_key", "cell_value", "origin"))
+    assert current == Counter([(b"a", b"loaded", "snapshot"), (b"b", b"edit", "log")])
 
 
 def test_a_replica_must_be_loaded_before_it_follows_the_feed(spark, awkward_dir, folder):

@@ -7,10 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cellferry.settings import HOT_KEY_MIN_INPUT_BYTES, HOT_KEY_MIN_ROWS, INLINE_RANGES_MAX_BYTES
 from cellferry.sources.files import Location
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import session_settings
+from tests.helpers import LARGE_TABLE_PLANS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -47,9 +46,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def large_table_plans(spark) -> Iterator[None]:
-    """Make small inputs take the plans meant for large, skewed ones."""
-    settings = {HOT_KEY_MIN_INPUT_BYTES.key: 0, HOT_KEY_MIN_ROWS.key: 1, INLINE_RANGES_MAX_BYTES.key: 0}
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_TABLE_PLANS):
         yield
 
 

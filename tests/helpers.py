@@ -15,9 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellferry.model import CELL_FIELDS, CELL_SCHEMA
+from cellferry.settings import HOT_KEY_MIN_INPUT_BYTES, HOT_KEY_MIN_ROWS, INLINE_RANGES_MAX_BYTES
 from cellferry.sources.inputs import literal_rows
 from tests.brute_force import Cell
 
+# Settings under which small inputs take the plans meant for large, skewed ones.
+LARGE_TABLE_PLANS = {HOT_KEY_MIN_INPUT_BYTES.key: 0, HOT_KEY_MIN_ROWS.key: 1, INLINE_RANGES_MAX_BYTES.key: 0}
+
 
 def cell_frame(spark: SparkSession, cells: Iterable[Cell]) -> DataFrame:
     return literal_rows(spark, cells, CELL_SCHEMA)

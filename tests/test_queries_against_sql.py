@@ -2,12 +2,13 @@
 
 import importlib.util
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from cellferry.queries.catalog import ready_made_queries
-from tests.helpers import run_sql
+from tests.helpers import LARGE_TABLE_PLANS, run_sql, session_settings
 
 QUERIES = ready_made_queries()
 
@@ -25,9 +26,23 @@ def comparable(rows: Iterable[tuple]) -> Counter[tuple]:
     )
 
 
+@pytest.fixture(scope="module", params=["generated", "awkward"])
+def answers(request, spark, data_dir, awkward_dir) -> Iterator[dict[str, Future]]:
+    """Spark's and DuckDB's answer to each selected query. They are small, so several run at once."""
+    folder, settings = (data_dir, {}) if request.param == "generated" else (awkward_dir, LARGE_TABLE_PLANS)
+    selected = (item.callspec.params["name"] for item in request.session.items if item.path == request.path)
+
+    def both_answers(name: str) -> tuple:
+        result = QUERIES[name](spark, folder)
+        return (result.columns, result.collect()), run_sql(folder, statement_of(name))
+
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(both_answers, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_returns_what_its_sql_states(spark, tables_dir, name):
-    result = QUERIES[name](spark, tables_dir)
-    columns, rows = run_sql(tables_dir, statement_of(name))
-    assert result.columns == columns
-    assert comparable(result.collect()) == comparable(rows)
+def test_query_returns_what_its_sql_states(answers, name):
+    (columns, rows), (expected_columns, expected_rows) = answers[name].result()
+    assert columns == expected_columns
+    assert comparable(rows) == comparable(expected_rows)

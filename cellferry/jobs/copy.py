@@ -18,12 +18,7 @@ from cellferry.operators.selection import (
 )
 from cellferry.operators.skew import HotSpots, lookup_join
 from cellferry.operators.totals import per_group, row_totals, volume, weighed
-from cellferry.operators.visibility import (
-    last_writes,
-    live_cells,
-    numbered_versions,
-    standing_cells,
-)
+from cellferry.operators.visibility import last_writes, live_cells, numbered_versions, standing_cells
 from cellferry.plans.families import FamilySettings
 from cellferry.plans.options import CopyOptions
 from cellferry.sources.files import Location, materialize, scratch_scope
@@ -61,7 +56,7 @@ def copy_cells(
     """Copy a slice of ``source`` into a new or existing table, timestamps kept.
 
     Copied cells replace those on their coordinates and leave all others alone, so repeating a copy
-    does no harm.
+    does no harm. Pass ``hot`` if the source's hot spots are known, or are costly to sample.
     """
     return target.put(cells_to_write(source, options, hot))
 
@@ -82,15 +77,15 @@ def copy_unresolved(source: DataFrame, target: CellTable, options: CopyOptions)
     return target.append(pass_through(source, options))
 
 
-def piece_report(load: Load, regions: DataFrame, split_count: int, options: CopyOptions) -> DataFrame:
-    """What a copy wrote from each piece of the source's regions, cut ``split_count`` times each.
+def piece_report(load: Load, regions: DataFrame, options: CopyOptions) -> DataFrame:
+    """What a copy wrote from each piece of the source's regions, cut as its options say.
 
     Pieces are units of accounting. The copy's tasks are balanced by hashing instead, which also
     works for a region that is one hot row.
     """
     if options.start_row or options.stop_row:
         regions = clip_ranges(regions, options.start_row, options.stop_row)
-    pieces = split_ranges(regions.select("region_id", *BOUNDS), split_count)
+    pieces = split_ranges(regions.select("region_id", *BOUNDS), options.region_split)
     rows = row_totals(weighed(unsalt_rows(load.cells, options.salt_bytes)))
     return per_group(RangeLookup(pieces).label(rows), pieces.drop(*BOUNDS), *volume())
 

@@ -46,9 +46,8 @@ def run_command_line(home: Store, args: Sequence[str]) -> Load:
     store = Store.of_cluster(home.spark, line.target_cluster) if line.target_cluster else home
     target, options = store.table(line.target_table), options_of(line)
     load = copy_cells(home.cells(line.source_table), target, options)
-    if line.region_split and home.locate(REGIONS_TABLE).exists():
-        report = piece_report(load, home.regions(line.source_table), line.region_split, options)
-        publish(report, target.location / PIECE_REPORT)
+    if options.region_split and home.locate(REGIONS_TABLE).exists():
+        publish(piece_report(load, home.regions(line.source_table), options), target.location / PIECE_REPORT)
     return load
 
 

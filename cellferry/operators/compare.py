@@ -200,16 +200,18 @@ def false_puts(source: DataFrame, target: DataFrame) -> DataFrame:
 
     They are left by raw copies that wrote delete markers as if they were Puts.
     """
-    evidence = source.where(is_type(PUT, *MARKER_TYPES)).select(
-        *COORDINATE, (~is_type(PUT)).alias("is_marker")
-    ).unionByName(
-        target.where(is_type(PUT)).select(
-            *COORDINATE, "seq", (F.length("cell_value") == 0).alias("is_empty")
-        ),
-        allowMissingColumns=True,
+    of_source = source.where(is_type(PUT, *MARKER_TYPES)).select(*COORDINATE, is_type(PUT).alias("is_put"))
+    is_empty = (F.length("cell_value") == 0).alias("is_empty")
+    of_target = target.where(is_type(PUT)).select(*COORDINATE, "seq", is_empty)
+    # Either aggregate is null where its side has no cell, so such coordinates drop out.
+    is_false = ~F.bool_or("is_put") & F.max_by("is_empty", "seq")
+    return (
+        of_source.unionByName(of_target, allowMissingColumns=True)
+        .groupBy(*COORDINATE)
+        .agg(is_false.alias("is_false"))
+        .where("is_false")
+        .drop("is_false")
     )
-    is_false = F.bool_and("is_marker") & F.max_by("is_empty", "seq")
-    return evidence.groupBy(*COORDINATE).agg(is_false.alias("is_false")).where("is_false").drop("is_false")
 
 
 def _side_structs(names: Sequence[str], cell: Column) -> list[Column]:

@@ -1,4 +1,7 @@
-"""Binary search in a small sorted list, as generated code and without a join."""
+"""Placing rows among a small sorted list of bounds, with column expressions alone.
+
+A join on ``bound <= key`` would compare every row with every bound; this takes a binary search.
+"""
 
 import base64
 import json

@@ -59,6 +59,7 @@ def options_of(line: Row) -> CopyOptions:
         versions=line.versions,
         all_cells=line.all_cells,
         salt_bytes=line.salt_bytes,
+        region_split=line.region_split,
     )
 
 

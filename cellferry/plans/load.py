@@ -50,15 +50,13 @@ def hourly_hotspots(
     hour = floor_to(F.col("logged_ms"), HOUR_MS).alias("hour_ms")
     rows = edits.select("seq", "row_key", hour).distinct()
     rows = rows.withColumn("salted_key", salted(F.col("row_key"), salt_bytes))
-    layouts = [("plain", plain_regions, "row_key"), ("salted", salted_regions, "salted_key")]
-    hits = []
-    for layout, regions, key in layouts:
+    layouts = {"plain": (plain_regions, "row_key"), "salted": (salted_regions, "salted_key")}
+    for layout, (regions, key) in layouts.items():
         lookup = RangeLookup(regions.select("region_id", F.col("start_key").alias("start"), *BOUNDS))
         hit = F.struct(F.lit(layout).alias("layout"), "region_id", "start")
         rows = lookup.label(rows, key).withColumn(layout, hit).drop("region_id", "start")
-        hits.append(layout)
     per_region = (
-        rows.select("hour_ms", F.inline(F.array(*hits)))
+        rows.select("hour_ms", F.inline(F.array(*layouts)))
         .groupBy("hour_ms", "layout", "region_id", "start")
         .agg(F.count("*").alias("hits"))
     )

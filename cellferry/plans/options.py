@@ -20,6 +20,7 @@ class CopyOptions:
         versions: Newest versions to copy per column; ``ALL_VERSIONS`` for the whole history.
         all_cells: Also copy delete markers and the cells that they hide.
         salt_bytes: Bytes of salt, 1 to 4, to put in front of each row key; 0 for none.
+        region_split: Cuts per source region in the report on a copy; 0 or less leaves them whole.
     """
 
     start_row: bytes = b""
@@ -30,6 +31,7 @@ class CopyOptions:
     versions: int = 1
     all_cells: bool = False
     salt_bytes: int = 0
+    region_split: int = 0
 
     def __post_init__(self) -> None:
         if not isinstance(self.start_row, bytes) or not isinstance(self.stop_row, bytes):

@@ -90,9 +90,9 @@ def copy_raw_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_split_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A default copy, with the rows, cells and bytes written from each quarter of each region."""
-    store, options = Store(spark, data_dir), CopyOptions()
+    store, options = Store(spark, data_dir), CopyOptions(region_split=3)
     load = copy_cells(store.cells(SOURCE), new_table(spark, "copy_split_regions"), options)
-    return piece_report(load, store.regions(SOURCE), split_count=3, options=options)
+    return piece_report(load, store.regions(SOURCE), options)
 
 
 def copy_daily_windows(spark: SparkSession, data_dir: str) -> DataFrame:

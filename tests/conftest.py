@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,10 @@ from cellferry.sources.files import Location
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import LARGE_TABLE_PLANS, session_settings
 
+# A busy JVM beside the tests makes timing limits meaningless.
+hypothesis.settings.register_profile("beside_spark", deadline=None, derandomize=True)
+hypothesis.settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:

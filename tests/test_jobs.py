@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cellferry import CellTable, CopyOptions, Store
-from cellferry.jobs.copy import copy_checked, copy_listed_rows, copy_retained
+from cellferry.jobs.copy import copy_checked, copy_listed_rows, copy_retained, copy_unresolved
 from cellferry.jobs.delivery import write_batches, write_region_files
 from cellferry.jobs.repair import restore_markers, synchronize
 from cellferry.jobs.restructure import (
@@ -54,6 +54,14 @@ def test_a_copy_of_listed_rows_names_the_keys_it_did_not_find(spark, target, fol
     assert rows_in(read_latest(folder / "missing")) == Counter([(b"a",)])
 
 
+def test_an_unresolved_copy_counts_its_cells_and_never_adds_them_twice(spark, target):
+    source = cell_frame(spark, CELLS)
+    assert copy_unresolved(source, target, CopyOptions()) == len(CELLS)
+    with pytest.raises(FileExistsError):
+        copy_unresolved(source, target, CopyOptions())
+    assert cells_in(target.read()) == Counter(CELLS)
+
+
 def test_a_checked_copy_quarantines_refused_cells_whole(spark, target, folder, only_family_d):
     cells = {
         "ok": Cell(1, b"k" * 32_763, "d", b"q", 0, "Put", bytes(65_536)),

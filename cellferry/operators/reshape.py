@@ -11,7 +11,7 @@ from cellferry.functions.cells import age
 from cellferry.functions.numbers import floor_div
 from cellferry.model import PUT, ROW
 from cellferry.operators.ordered import Lanes, total
-from cellferry.operators.skew import HotSpots, hot_rows_apart
+from cellferry.operators.skew import HotSpots, hot_rows_apart, on_all_cores
 from cellferry.operators.visibility import current_cells, last_writes, live_cells
 
 
@@ -62,6 +62,7 @@ def wide_to_cells(table: DataFrame, key: str, family: str, ts: int) -> DataFrame
 
     The qualifier is the column's name. ``key`` must be unique; a null key fails the job.
     """
+    table = on_all_cores(table, key)
     encoded = {field.name: to_bytes(table[field.name], field.dataType) for field in table.schema}
     row_key = F.coalesce(encoded.pop(key), F.raise_error(f"a row has no {key}"))
     fields = table.select(row_key.alias("_key"), *(value.alias(name) for name, value in encoded.items()))

@@ -29,6 +29,7 @@ _STALLING_MIN_ROWS = 20
 _SHARES_PER_PARTITION = 32
 
 _MAX_LISTED_KEY_BYTES = 256
+_BUSY_SPLIT_BYTES = 32 << 20
 
 _PIECE = "_piece"
 
@@ -192,6 +193,12 @@ def hot_rows_apart(cells: DataFrame, work: Callable[[DataFrame, HotSpots], DataF
     return ordinary.unionByName(work(cells.where(hot.rows.matches), hot))
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out an input that has too few splits to keep the cores busy. A larger one isn't shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if _input_bytes(rows) < cores * _BUSY_SPLIT_BYTES else rows
+
+
 def _hot_keys(key: tuple[str, ...], found: Sequence[Row], partitions: int) -> HotKeys:
     shares = {row.key_hash: _share_count(row.share * partitions) for row in found}
     if any(row.row_key is None for row in found):

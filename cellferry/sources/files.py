@@ -33,7 +33,7 @@ class Location:
 
     @cached_property
     def _path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):

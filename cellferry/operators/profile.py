@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellferry.functions.cells import cell_size, is_type, value_bytes
 from cellferry.functions.numbers import sum_or_zero
-from cellferry.model import COLUMN, PUT
+from cellferry.model import COLUMN, PUT, TYPED_COORDINATE
 from cellferry.operators.totals import per_group, row_totals, volume, weighed
 from cellferry.operators.visibility import (
     current_cells,
@@ -23,8 +23,11 @@ from cellferry.operators.visibility import (
 def stored_profile(cells: DataFrame, *by: str) -> DataFrame:
     """Figures per family, cell type and the ``by`` columns, with nothing resolved.
 
-    Repeated rows count each time, except in ``writes`` and ``row_keys``.
+    Repeated rows count each time, except in ``writes`` and ``row_keys``. The scan fails on a cell
+    without a required field, which also catches a single file that lacks a column.
     """
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in ("seq", *TYPED_COORDINATE))
+    cells = cells.where(F.assert_true(F.expr(complete), "a cell lacks a required field").isNull())
     group = [*by, "family", "cell_type"]
     # Each figure's aggregate, which also merges partial results, and the value it starts from.
     figures = {

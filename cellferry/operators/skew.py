@@ -138,7 +138,7 @@ class HotSpots:
     @property
     def in_deep_column(self) -> Column:
         """Whether a cell lies in a hot column. Such a cell always lies in a hot family too."""
-        return self.families.matches & self.columns.matches
+        return self.families.matches & (self.columns.share_count > 1)
 
 
 @dataclass(frozen=True)
@@ -156,7 +156,7 @@ class Spread:
     def of(cls, cells: DataFrame, hot: HotSpots) -> "Spread":
         if not hot.rows:
             return cls(cells.repartition(*ROW), ROW)
-        ts_share = F.when(hot.columns.matches, F.pmod(F.hash("ts"), hot.columns.share_count))
+        ts_share = F.pmod(F.hash("ts"), hot.columns.share_count)
         piece = (
             F.when(~hot.rows.matches, 0)
             .when(~hot.families.matches, F.hash("family"))

@@ -187,7 +187,8 @@ def _prepare(cells: DataFrame, scope: Sequence[str], hot: HotSpots) -> DataFrame
     cells = puts_and_markers(cells)
     if not hot.families:
         return cells
-    is_shared = is_type(DELETE_FAMILY) & hot.families.matches | is_type(DELETE_COLUMN) & hot.in_deep_column
+    reaches_far = is_type(DELETE_FAMILY) | is_type(DELETE_COLUMN) & (hot.columns.share_count > 1)
+    is_shared = reaches_far & hot.families.matches
     newest = cells.where(is_shared).groupBy(*COLUMN, *scope).agg(F.max("ts").alias("ts"))
     # One row per scope and hot family or column, so the number of hot keys bounds both broadcasts.
     newest = literal_rows(cells.sparkSession, newest.collect(), newest.schema)

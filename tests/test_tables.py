@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cellferry import CELL_SCHEMA, CellTable, Store
+from cellferry.operators.profile import stored_profile
 from cellferry.operators.visibility import standing_cells
 from cellferry.sources.files import Draft, Location, materialize, scratch_scope, shared_folder
 from cellferry.sources.inputs import SchemaMismatch
@@ -112,6 +113,11 @@ def test_a_table_that_does_not_fit_the_cell_schema_is_refused(spark, folder):
         CellTable(spark, folder / "absent").read()
 
 
+def test_a_profile_refuses_cells_without_a_required_field(spark):
+    with pytest.raises(PySparkException, match="required field"):
+        stored_profile(cell_frame(spark, [*OLD, NEW[0]._replace(qualifier=None)])).collect()
+
+
 def test_a_created_table_reads_as_empty(spark, folder):
     table = CellTable(spark, folder / "table")
     table.create()

@@ -48,7 +48,10 @@ _RAW = CopyOptions(versions=ALL_VERSIONS, all_cells=True)
 
 
 def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy with every option: key range, time range, families with a rename, versions, salt."""
+    """Copy with every option: key range, time range, families with a rename, versions and a salt.
+
+    Returns the written table, one row per cell, under the salted keys.
+    """
     options = CopyOptions(
         start_row=b"acct:2",
         stop_row=b"tag:",
@@ -63,47 +66,70 @@ def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_table_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy without options: the current cell of every column."""
+    """Copy under a new name with no other option, which takes the current cell of every column.
+
+    Returns the written table, one row per column that has a live cell.
+    """
     load = copy_cells(source_cells(spark, data_dir), new_table(spark, "copy_table_defaults"))
     return show(load.cells, *PUT_HEX)
 
 
 def copy_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the whole visible history, without markers or what they hide."""
+    """Copy the whole visible history, leaving behind the markers and all that they hide.
+
+    Returns the written table, one row per live cell.
+    """
     target = new_table(spark, "copy_all_versions")
     load = copy_cells(source_cells(spark, data_dir), target, CopyOptions(versions=ALL_VERSIONS))
     return show(load.cells, *PUT_HEX)
 
 
 def copy_all_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A faithful replica: every standing cell, with markers and the Puts that they hide."""
+    """Make a faithful replica, with the delete markers and the Puts that they hide.
+
+    Returns the written table, one row per coordinate and cell type.
+    """
     load = copy_cells(source_cells(spark, data_dir), new_table(spark, "copy_all_cells"), _RAW)
     return show(load.cells, *CELL_HEX)
 
 
 def copy_raw_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A raw copy of one week: all its markers, and each column's two newest Puts, hidden or not."""
+    """Make a raw copy of one week: all its markers, and each column's two newest Puts.
+
+    Those Puts are copied whether hidden or not. Returns the written table.
+    """
     options = CopyOptions(start_ts=FEBRUARY_1, end_ts=FEBRUARY_8, versions=2, all_cells=True)
     load = copy_cells(source_cells(spark, data_dir), new_table(spark, "copy_raw_versions"), options)
     return show(load.cells, *CELL_HEX)
 
 
 def copy_split_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A default copy, with the rows, cells and bytes written from each quarter of each region."""
+    """Make a default copy and account for it by quarters of the source's regions.
+
+    Returns one row per region and piece, empty ones too, with the rows, cells and bytes written from
+    it.
+    """
     store, options = Store(spark, data_dir), CopyOptions(region_split=3)
     load = copy_cells(store.cells(SOURCE), new_table(spark, "copy_split_regions"), options)
     return piece_report(load, store.regions(SOURCE), options)
 
 
 def copy_daily_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A month of history moved day by day: each column's newest live cell of each day."""
+    """Move a month of history in one-day windows, so that the move can be stopped and continued.
+
+    Each window takes every column's newest live cell of that day. Returns the final table, each cell
+    with the number of its window.
+    """
     target, days = new_table(spark, "copy_daily_windows"), TimeWindows(JANUARY_15, count=30)
     copy_by_windows(source_cells(spark, data_dir), target, days)
     return show(target.read().withColumn("window_no", days.number), *PUT_HEX, "window_no")
 
 
 def copy_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A salted copy that quarantines what the target would refuse; the verdict on each cell."""
+    """Make a salted copy that quarantines what the target would refuse, instead of failing midway.
+
+    Returns the verdict on every current cell of the source, under its unsalted key.
+    """
     store, options = Store(spark, data_dir), CopyOptions(salt_bytes=4)
     outcome = copy_checked(
         store.cells(SOURCE),
@@ -118,7 +144,10 @@ def copy_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_with_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of only what the target's families, version limits and times to live would keep."""
+    """Copy only what the target's families, version limits and times to live would keep.
+
+    Anything more would be sent only to be discarded. Returns the written table.
+    """
     store = Store(spark, data_dir)
     outcome = copy_retained(
         store.cells(SOURCE),
@@ -131,7 +160,10 @@ def copy_with_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_only_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy without a shuffle: each stored cell is filtered, renamed and salted by itself."""
+    """Copy without a shuffle: each stored cell is filtered, renamed and salted by itself.
+
+    Markers, overwritten writes and repeats all pass. Returns the written table.
+    """
     options = CopyOptions(start_row=b"idx:", start_ts=JANUARY_22, families=SLIM_FAMILIES, salt_bytes=1)
     target = new_table(spark, "map_only_copy")
     copy_unresolved(source_cells(spark, data_dir), target, options)
@@ -146,7 +178,10 @@ def retable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy that folds the legacy family into 'd', with the family that each cell came from."""
+    """Fold the legacy family into 'd' during a copy; on a shared coordinate the later write wins.
+
+    Returns the written table, each cell with the family that it came from.
+    """
     source = source_cells(spark, data_dir)
     options = CopyOptions(families="old:d,d", versions=MOVED_VERSIONS)
     load = copy_cells(source, new_table(spark, "family_merge"), options)
@@ -157,7 +192,10 @@ def family_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_key_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A raw copy of just the rows that users have asked for."""
+    """Make a raw copy of just the rows that users have asked for, with history and markers.
+
+    The keys that the source lacks are written to a list of their own. Returns the written table.
+    """
     store = Store(spark, data_dir)
     keys = about_table(store.read("row_requests", ROW_REQUEST_SCHEMA), SOURCE)
     target, not_found = new_table(spark, "copy_key_list"), new_folder(spark, "keys_not_found")
@@ -165,20 +203,30 @@ def copy_key_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_range_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A default copy of the rows in any of the requested key ranges."""
+    """Make a default copy of the rows that lie in any of the requested key ranges.
+
+    A row is copied once, however many ranges hold it. Returns the written table.
+    """
     store, target = Store(spark, data_dir), new_table(spark, "copy_range_list")
     ranges = store.read("range_requests", RANGE_REQUEST_SCHEMA)
     return show(copy_listed_ranges(store.cells(SOURCE), ranges, target, CopyOptions()).cells, *PUT_HEX)
 
 
 def copy_row_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A raw copy of a repeatable sixteenth of the rows, to rehearse the move with."""
+    """Make a raw copy of a repeatable sixteenth of the rows, to rehearse the move with.
+
+    Rows are taken whole, by a checksum of their key. Returns the written table.
+    """
     sample = in_row_sample(source_cells(spark, data_dir), per_256=16)
     return show(copy_cells(sample, new_table(spark, "copy_row_sample"), _RAW).cells, *CELL_HEX)
 
 
 def copy_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each submitted command line. The written report adds a message to refusals."""
+    """Check the submitted command lines as the copy command does, without running them.
+
+    Returns each line's verdict and exit code and, if it is accepted, its settings. The written report
+    also has a message for each refusal.
+    """
     requests = Store(spark, data_dir).read("copy_requests", COPY_REQUEST_SCHEMA)
     return publish(check_command_lines(requests), new_folder(spark, "copy_options")).rows.select(
         "request_id",
@@ -195,7 +243,10 @@ def copy_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the submitted command lines, each into its own table; their exit codes and counters."""
+    """Run the submitted command lines, each into a table of its own.
+
+    Returns one row per request with its exit code and, on success, the rows and cells it wrote.
+    """
     store = Store(spark, data_dir)
     requests = store.read("copy_requests", COPY_REQUEST_SCHEMA)
     output = new_folder(spark, "copy_request_batch")

@@ -46,7 +46,11 @@ def approx_copy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a duration model on four fifths of past tasks; its guesses for the others."""
+    """Learn from past runs how long a task takes, to plan split counts and maintenance windows.
+
+    Every fifth attempt is held out of training. The model is saved and its error logged. Returns the
+    actual and predicted seconds of the held-out attempts.
+    """
     attempts = timed_attempts(Store(spark, data_dir).read("task_history", TASK_HISTORY_SCHEMA))
     held_out = F.col("attempt_id") % 5 == 0
     model = DurationModel.fit(attempts.where(~held_out))

@@ -27,30 +27,45 @@ from cellferry.sources.stores import Store
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the table of February 1; its cells, with those deleted since flagged."""
+    """Restore the source as it stood on February 1, bringing back cells deleted since.
+
+    Returns the restored table, one row per column, with those cells flagged.
+    """
     source = source_cells(spark, data_dir)
     restored = new_table(spark, "snapshot_as_of").put(state_at(source, FEBRUARY_1)).cells
     return show(flag_deleted_since(restored, source, FEBRUARY_1), *PUT_HEX, "deleted_since")
 
 
 def changes_between(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The net inserts, updates and deletes of the first week of February."""
+    """List the net changes of the first week of February, for consumers that apply changes.
+
+    Returns one row per column that was inserted, updated or deleted, with its old and new cell.
+    """
     changes = net_changes(source_cells(spark, data_dir), FEBRUARY_1, FEBRUARY_8)
     return show(changes, *COLUMN_HEX, "change_type", "old_ts", "old_hex", "new_ts", "new_hex")
 
 
 def version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history table that tells from when to when each value held."""
+    """Turn versions and markers into a history table that tells when each value held.
+
+    Returns the written table. A value that still holds has no end.
+    """
     output = new_folder(spark, "version_intervals")
     history = publish(value_history(source_cells(spark, data_dir)), output)
     return show(history.rows, *PUT_HEX, "valid_to", "ended_by")
 
 
 def masked_late_puts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes that an ordinary copy silently loses: Puts hidden by a marker written before them."""
+    """Find writes that an ordinary copy silently loses: Puts hidden by earlier-written markers.
+
+    Returns each such Put with the ``seq`` of the last marker that hides it.
+    """
     return show(late_hidden_puts(source_cells(spark, data_dir)), *PUT_HEX, "marker_seq")
 
 
 def window_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours that copies run ten minutes past each hour must repeat, due to backdated edits."""
+    """Find the hours whose copy, run ten minutes after the hour, has to be repeated.
+
+    Returns one row per hour that got backdated edits after that, with their number.
+    """
     return missed_hours(Store(spark, data_dir).read(EDIT_LOG, EDIT_SCHEMA), delay_ms=600_000)

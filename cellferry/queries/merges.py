@@ -36,14 +36,20 @@ _MOVE = CopyOptions(families=",".join(MOVED_FAMILIES), versions=MOVED_VERSIONS)
 
 
 def put_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probe the write path with one cell: that cell as read back, and the table's size after."""
+    """Probe the write path before a copy, by writing one fixed cell to the destination.
+
+    Returns that cell as read back, with the number of cells that the table then stores.
+    """
     target = target_copy(Store(spark, data_dir), "put_cell")
     probe = put_probe(target).withColumn("stored_cells", target.read().agg(F.count("*")).scalar())
     return show(probe, *COLUMN_HEX, "cell_type", "value_hex", "stored_cells", "ts")
 
 
 def cell_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the edit feed as it is to a copy of the source; all that this copy then stores."""
+    """Append the edit feed, as it is, to a working copy of the source.
+
+    Returns every cell that this copy then stores.
+    """
     store = Store(spark, data_dir)
     table = store.table(SOURCE).working_copy(new_folder(spark, "cell_append"))
     table.append(store.cells(EDIT_LOG))
@@ -51,7 +57,10 @@ def cell_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the feed's edits over those on the same coordinates; the standing cells after that."""
+    """Write the feed's edits into the destination, replacing the cells on their coordinates.
+
+    Returns the destination's standing cells afterwards.
+    """
     store = Store(spark, data_dir)
     target = target_copy(store, "cell_upsert")
     target.put(standing_cells(store.cells(EDIT_LOG)))
@@ -59,7 +68,10 @@ def cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a one-hour gap in replication for chosen families, one renamed; the copied cells."""
+    """Fill a one-hour gap in replication for chosen families, one of them renamed.
+
+    Returns the copied cells: each column's newest live one of that hour.
+    """
     store = Store(spark, data_dir)
     options = CopyOptions(
         start_ts=GAP_START_TS, end_ts=GAP_START_TS + HOUR_MS, families="old:meta,d,stats"
@@ -69,7 +81,11 @@ def copy_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole move into the destination; every standing cell with the copy's effect on it."""
+    """Run the whole move into the destination, which already holds part of it.
+
+    Returns every standing cell afterwards, and whether the copy inserted it, updated it, found it
+    unchanged or kept it.
+    """
     store = Store(spark, data_dir)
     target = target_copy(store, "copy_upsert")
     load = copy_cells(store.cells(SOURCE), target, _MOVE)
@@ -77,7 +93,11 @@ def copy_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add all that was written since the first copy, deletes too; the current cells after that."""
+    """Bring the destination up to date with all that was written since the first copy.
+
+    The copy is raw, so deletes arrive too. Returns the destination's current cells afterwards, each
+    with the table that it came from.
+    """
     store = Store(spark, data_dir)
     target = target_copy(store, "copy_catch_up")
     options = CopyOptions(
@@ -89,7 +109,10 @@ def copy_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finish the stopped move by copying only unfinished ranges; the standing cells after that."""
+    """Finish the stopped move by copying only the key ranges that none of its tasks finished.
+
+    Returns the destination's standing cells afterwards, with those of this run flagged.
+    """
     store = Store(spark, data_dir)
     target = target_copy(store, "copy_resume")
     attempts = store.read("stopped_tasks", STOPPED_TASK_SCHEMA)
@@ -100,7 +123,11 @@ def copy_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge source and destination, the newer cell winning, and flag where they disagreed."""
+    """Merge source and destination, both of which were written to; the newer cell wins.
+
+    Returns one row per column, with the winner's side and whether the two disagreed. The losers of such
+    conflicts are written aside.
+    """
     store = Store(spark, data_dir)
     merged, losers = new_table(spark, "merge_tables"), new_folder(spark, "conflict_losers")
     cells = merge_newest(store.cells(SOURCE), store.cells(TARGET), merged, losers)

@@ -20,12 +20,19 @@ from cellferry.sources.stores import Store
 
 
 def put_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of a default copy: its rows, cells and bytes, per family and in all."""
+    """Make a dry run of a default copy, writing nothing.
+
+    Returns the rows, cells and bytes that it would write, per family and in total.
+    """
     return dry_run(source_cells(spark, data_dir))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What source and destination store, per family and cell type."""
+    """Profile what source and destination store, to compare them before and after the move.
+
+    Returns one row per table, family and cell type. A table that doesn't fit the cell schema is
+    refused.
+    """
     store = Store(spark, data_dir)
     source, target = (store.cells(name).withColumn("table_name", F.lit(name)) for name in (SOURCE, TARGET))
     return stored_profile(source.unionByName(target), "table_name")

@@ -23,26 +23,38 @@ from cellferry.sources.stores import Store
 
 
 def key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every table, the tasks of a copy from 'acct:2' to 'tag:m': one per region it touches."""
+    """Plan the tasks of a copy from 'acct:2' to 'tag:m', for every table.
+
+    Returns one row per region that this range touches, clipped to it.
+    """
     tasks = region_tasks(Store(spark, data_dir).regions(), b"acct:2", b"tag:m")
     return show(tasks, "region_id", "table_name", "task_no", "start_hex", "stop_hex", "host")
 
 
 def range_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every region cut into four even pieces."""
+    """Cut every region into four even key ranges, for work that needs more units than regions.
+
+    Returns one row per piece. A region too narrow to cut stays whole.
+    """
     pieces = split_ranges(Store(spark, data_dir).regions(), split_count=3)
     return show(pieces, "region_id", "piece", "table_name", "start_hex", "stop_hex", "host")
 
 
 def range_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the source with the sixteenth of a region that holds it."""
+    """Assign every row of the source to the one sixteenth of a region that holds it.
+
+    Returns one row per row key, with its number of stored cells.
+    """
     store = Store(spark, data_dir)
     rows = assign_rows(store.cells(SOURCE), store.regions(SOURCE), split_count=15)
     return show(rows, "row_hex", "region_id", "piece", "stored_cells")
 
 
 def adaptive_range_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source's regions, halved until each range is one row or a thousandth of the bytes."""
+    """Keep halving heavy regions, where even cuts fail because the keys are skewed.
+
+    Returns the final ranges. Each is a single row or holds at most a thousandth of the live bytes.
+    """
     store = Store(spark, data_dir)
     tasks = halve_heavy_regions(store.cells(SOURCE), store.regions(SOURCE), tasks=1000)
     return show(tasks, "region_id", "start_hex", "stop_hex", "depth", "row_keys", "bytes")
@@ -78,7 +90,10 @@ def server_transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a default copy as batches of 10,001 rows per destination server; what each holds."""
+    """Shape a default copy into batches of 10,001 rows per region, by destination server.
+
+    Returns what each written batch sends to each server.
+    """
     store, output = Store(spark, data_dir), new_folder(spark, "target_batches")
     cells = cells_to_write(store.cells(SOURCE), CopyOptions())
     batches = write_batches(cells, store.regions(SOURCE), store.regions(TARGET), output)
@@ -87,7 +102,10 @@ def target_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_sorted_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a salted copy as sorted files for bulk loading; its manifest per region and family."""
+    """Write a salted copy as sorted files that the destination can bulk-load.
+
+    Returns the manifest, added up per destination region and family.
+    """
     store, output = Store(spark, data_dir), new_folder(spark, "region_sorted_files")
     cells = cells_to_write(store.cells(SOURCE), CopyOptions(salt_bytes=SALT_BYTES))
     manifest = write_region_files(cells, store.regions(SALTED), output)

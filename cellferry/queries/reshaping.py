@@ -40,27 +40,39 @@ POST_FIELDS = (
 
 
 def split_table_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one table per family, with its visible history; the figures of each written table."""
+    """Break the source up into one table per family, each with its visible history.
+
+    Returns the rows, cells, bytes and time span of each written table.
+    """
     output = new_folder(spark, "split_table_by_family")
     return split_by_family(source_cells(spark, data_dir), output).figures.drop("table")
 
 
 def split_table_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write five shards by key range, markers included; the figures of each written shard."""
+    """Shard the source into five tables by key range, with the markers carried along.
+
+    Returns the rows, cells and key span of each written shard, empty ones too.
+    """
     output = new_folder(spark, "split_table_by_key")
     figures = split_by_key(source_cells(spark, data_dir), SHARD_CUTS, output).figures
     return show(figures, "table AS shard", "put_rows", "cells", "first_hex", "last_hex")
 
 
 def rows_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the row-by-row export, setting broken entries aside; the written cells."""
+    """Import the row-by-row export as cells, setting broken entries aside.
+
+    Returns the written table, one row per coordinate.
+    """
     records = Store(spark, data_dir).read("row_exports", ROW_EXPORT_SCHEMA)
     target, quarantine = new_table(spark, "rows_to_cells"), new_folder(spark, "rejected_elements")
     return show(import_records(records, target, quarantine).cells, *PUT_HEX)
 
 
 def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the source as records of up to 1000 cells; each record with its cells as text."""
+    """Export the source row by row, with wide rows spread over records of 1000 cells.
+
+    Returns one row per record, with its cells listed as text in store order.
+    """
 
     def as_text(cell: Column) -> Column:
         return cell_text(":", cell["family"], cell["qualifier"], cell["ts"], cell["cell_value"])
@@ -72,14 +84,20 @@ def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_table_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the orders table into a cell table, one cell per filled field; the written cells."""
+    """Load the orders table into a cell table, with keys and values encoded as bytes.
+
+    Returns the written table, one cell per field that isn't null.
+    """
     orders = spark.read.parquet(Store(spark, data_dir).locate("orders").path)
     cells = wide_to_cells(orders, key="o_orderkey", family="d", ts=FEBRUARY_14)
     return show(new_table(spark, "wide_table_to_cells").put(cells).cells, *PUT_HEX)
 
 
 def cells_to_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts as an ordinary typed table, written out for analysis."""
+    """Turn the posts into an ordinary typed table for analysis.
+
+    Returns the written table, one row per post. A value that can't be decoded is null.
+    """
     posts = in_row_range(source_cells(spark, data_dir), POST_PREFIX, prefix_stop(POST_PREFIX))
     export = export_wide(posts, POST_FIELDS, new_folder(spark, "cells_to_wide_table"))
     return show(export.rows, "row_hex", *(field.name for field in POST_FIELDS), "updated_ts")

@@ -29,12 +29,18 @@ from cellferry.sources.stores import Store, about_table
 
 
 def salt_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row key of the source with its salted key for each salt width."""
+    """Map every row key to its salted key, so that readers can find copied rows.
+
+    Returns one row per row key and salt width.
+    """
     return show(salted_key_map(source_cells(spark, data_dir)), "row_hex", "salt_bytes", "salted_hex")
 
 
 def running_salt_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the map to where old copies, which never reset their checksum, put each row."""
+    """Work out where old copies, which never reset their checksum between rows, put each row.
+
+    Returns the written map, and for each row whether a reader would find it there.
+    """
     store = Store(spark, data_dir)
     keys = running_salt_keys(store.cells(SOURCE), store.regions(SOURCE), SALT_BYTES)
     written = publish(keys, new_folder(spark, "running_salt_key_map"))
@@ -42,27 +48,39 @@ def running_salt_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key of the salted table: whether its salt is right, and how scattered its row is."""
+    """Find the rows of the salted table that lie under a wrong salt, or under several.
+
+    Returns one row per stored key, with the salt that it should have.
+    """
     audit = audit_salts(Store(spark, data_dir).cells(SALTED), SALT_BYTES)
     return show(audit, "row_hex", "verdict", "logical_hex", "expected_hex", "copies", "writes")
 
 
 def resalt_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the salted table under right four-byte salts, reuniting scattered rows."""
+    """Rewrite the salted table under right four-byte salts, reuniting scattered rows.
+
+    Returns the written table, with markers and all versions.
+    """
     target, quarantine = new_table(spark, "resalt_table"), new_folder(spark, "short_keys")
     load = resalt(Store(spark, data_dir).cells(SALTED), target, quarantine, SALT_BYTES, new_bytes=4)
     return show(load.cells, *CELL_HEX)
 
 
 def salted_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy a range of logical keys, from under any salt, into an unsalted table."""
+    """Copy a range of logical keys, from under any salt, into an unsalted table.
+
+    Overwrites and markers act across salts. Returns the written table.
+    """
     logical = unsalt_rows(Store(spark, data_dir).cells(SALTED), SALT_BYTES)
     options = CopyOptions(start_row=b"acct:3", stop_row=b"idx:m")
     return show(copy_cells(logical, new_table(spark, "salted_range_scan"), options).cells, *PUT_HEX)
 
 
 def salted_row_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the requests for rows of the salted table, and count the strays that each misses."""
+    """Look the requested keys up in the salted table as a client would.
+
+    Returns one row per request: the cells found, and the wrongly salted keys that it misses.
+    """
     store = Store(spark, data_dir)
     requests = about_table(store.read("row_requests", ROW_REQUEST_SCHEMA), SALTED)
     return look_up_salted(requests, store.cells(SALTED), SALT_BYTES).drop("row_key")

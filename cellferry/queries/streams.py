@@ -29,14 +29,20 @@ from cellferry.streaming.versions import LatestVersions
 
 
 def stream_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forward the edit feed to a new table, with a choice of families, a rename and a salt."""
+    """Keep copying after the bulk run, with a choice of families, a rename and a salt.
+
+    Returns the written table, with each edit of the feed once.
+    """
     options = CopyOptions(families=SLIM_FAMILIES, salt_bytes=SALT_BYTES)
     forwarder = Forwarder(new_table(spark, "stream_copy"), options)
     return show(forwarder.catch_up(_edit_feed(spark, data_dir)), "seq", *CELL_HEX)
 
 
 def stream_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a replica from the source and merge the edit feed in; its current cells."""
+    """Move without downtime: load a replica once, then merge the edit feed into it.
+
+    Returns the replica's current cells, each with its origin.
+    """
     replica = Replica(new_table(spark, "stream_catch_up"))
     replica.load(source_cells(spark, data_dir))
     return show(replica.catch_up(_edit_feed(spark, data_dir)), *PUT_HEX, "origin")

@@ -22,26 +22,38 @@ from cellferry.sources.stores import Store
 
 
 def verify_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each row of the moved families; unequal keys are written for another copy."""
+    """Check the moved families row by row, and write the keys that need copying again.
+
+    Returns each row key's verdict with its numbers of missing, extra and changed cells.
+    """
     outcome = verify(*_moved_cells(Store(spark, data_dir)), new_folder(spark, "keys_to_copy"))
     return show(outcome.rows, "row_hex", "verdict", "missing", "extra", "changed")
 
 
 def range_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One count and checksum per source region and side, to find the regions to copy again."""
+    """Compare source and destination by one checksum per region, to find those to copy again.
+
+    Returns one row per source region, empty ones too.
+    """
     store = Store(spark, data_dir)
     return region_checksums(*_moved_cells(store), store.regions(SOURCE))
 
 
 def diff_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key prefixes to copy again: each covers only differing rows, or at most twenty rows."""
+    """Narrow the differences down to a short list of key prefixes to copy again.
+
+    Returns prefixes that each cover only differing rows, or at most twenty rows in all.
+    """
     rows = compare_rows(*_moved_cells(Store(spark, data_dir)))
     keys = rows.select("row_key", (F.col("verdict") != EQUAL).alias("bad"))
     return show(bad_key_prefixes(keys, max_keys=20), "prefix_hex", "single_key", "row_keys", "bad_keys")
 
 
 def sync_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the destination with the fewest puts and deletes; those actions and the blocked ones."""
+    """Repair the drifted destination with the fewest puts and deletes.
+
+    Returns those actions, and the wanted cells that the destination's own markers block.
+    """
     store = Store(spark, data_dir)
     target, report = target_copy(store, "sync_target"), new_folder(spark, "sync_actions")
     repair = synchronize(store.cells(SOURCE), target, report, MOVED_FAMILIES, MOVED_VERSIONS)
@@ -49,14 +61,20 @@ def sync_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells still visible in the destination although the source has deleted them."""
+    """Find cells still visible in the destination although the source has deleted them.
+
+    Ordinary copies carry no markers, so they leave such cells. Returns each with its source marker.
+    """
     store = Store(spark, data_dir)
     cells = undeleted_cells(store.cells(SOURCE), store.cells(TARGET))
     return show(cells, *COORDINATE_HEX, "marker_type", "marker_ts")
 
 
 def marker_put_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the destination's false empty Puts back into markers; the cells that this takes away."""
+    """Repair a destination into which old raw copies wrote delete markers as empty Puts.
+
+    Returns the cells that were live before the repair and no longer are, with the reason.
+    """
     store, repaired = Store(spark, data_dir), new_table(spark, "marker_put_repair")
     repair = restore_markers(store.cells(SOURCE), store.cells(TARGET), repaired)
     return show(repair.findings, *COORDINATE_HEX, "reason")

@@ -12,7 +12,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-_scratch_folders: ContextVar[list["Location"] | None] = ContextVar("scratch_folders", default=None)
+# For each open scratch scope, outermost first, the folders that it removes at its end.
+_scratch_scopes: ContextVar[tuple[list["Location"], ...]] = ContextVar("scratch_scopes", default=())
 
 
 class Location:
@@ -130,19 +131,20 @@ def new_folder(spark: SparkSession, label: str) -> Location:
     return shared_folder(spark) / f"cellferry/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, is_result: bool = False) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for a plan that reads them several times.
 
     Unlike a cache, the copy outlives lost executors. It is removed at the end of the enclosing
-    :func:`scratch_scope`, or else when the application ends.
+    :func:`scratch_scope`, or else when the application ends. With ``is_result`` it is what that
+    scope returns, and belongs to the next scope outwards.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder.path)
-    if (made_in_scope := _scratch_folders.get()) is None:
-        folder._files.deleteOnExit(folder._path)
+    if scopes := _scratch_scopes.get()[: -1 if is_result else None]:
+        scopes[-1].append(folder)
     else:
-        made_in_scope.append(folder)
+        folder._files.deleteOnExit(folder._path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -153,10 +155,10 @@ def scratch_scope() -> Iterator[None]:
     No DataFrame that reads such a copy may leave the block.
     """
     made_in_scope: list[Location] = []
-    token = _scratch_folders.set(made_in_scope)
+    token = _scratch_scopes.set((*_scratch_scopes.get(), made_in_scope))
     try:
         yield
     finally:
-        _scratch_folders.reset(token)
+        _scratch_scopes.reset(token)
         for folder in made_in_scope:
             folder._files.delete(folder._path, True)

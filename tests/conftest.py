@@ -8,9 +8,10 @@ import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
+from cellferry.settings import session_settings
 from cellferry.sources.files import Location
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import LARGE_TABLE_PLANS, session_settings
+from tests.helpers import LARGE_TABLE_PLANS
 
 # A busy JVM beside the tests makes timing limits meaningless.
 hypothesis.settings.register_profile("beside_spark", deadline=None, derandomize=True)

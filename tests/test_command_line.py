@@ -8,11 +8,11 @@ import pytest
 from cellferry import CopyOptions, Store
 from cellferry.cli import main
 from cellferry.jobs.requests import PIECE_REPORT, request_table, run_queue
-from cellferry.settings import CLUSTER_PREFIX, HOME
+from cellferry.settings import CLUSTER_PREFIX, HOME, session_settings
 from cellferry.sources.inputs import COPY_REQUEST_SCHEMA, REGION_SCHEMA, literal_rows
 from cellferry.sources.parts import read_latest
 from tests.brute_force import Cell, salt
-from tests.helpers import cells_in, rows_in, session_settings, write_rows
+from tests.helpers import cells_in, rows_in, write_rows
 
 POSTS = [
     Cell(1, b"a", "old", b"q", 10, "Put", b"1"),

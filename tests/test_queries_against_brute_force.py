@@ -9,8 +9,9 @@ from fractions import Fraction
 
 from cellferry.queries import copies, merges, ranges, reshaping, salts, verification
 from cellferry.queries.move import FEBRUARY_14, MOVED_FAMILIES
+from cellferry.settings import session_settings
 from tests import brute_force as brute
-from tests.helpers import read_cells, read_regions, read_rows, rows_in, session_settings, to_hex
+from tests.helpers import read_cells, read_regions, read_rows, rows_in, to_hex
 
 
 def region_pieces(regions: list[dict], count: int) -> list[tuple]:

@@ -8,7 +8,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from cellferry.queries.catalog import ready_made_queries
-from tests.helpers import LARGE_TABLE_PLANS, run_sql, session_settings
+from cellferry.settings import session_settings
+from tests.helpers import LARGE_TABLE_PLANS, run_sql
 
 QUERIES = ready_made_queries()
 

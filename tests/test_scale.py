@@ -18,9 +18,9 @@ from cellferry.operators.reshape import cells_to_records
 from cellferry.operators.salting import salted_key_map
 from cellferry.operators.skew import HotSpots, find_hot_keys, lookup_join
 from cellferry.operators.visibility import judged_puts, standing_cells
-from cellferry.settings import HOT_KEY_MIN_ROWS
+from cellferry.settings import HOT_KEY_MIN_ROWS, session_settings
 from cellferry.sources.inputs import LONG, RANGE_SCHEMA, TEXT, literal_rows, schema_of
-from tests.helpers import operator_count, plan_of, rows_in, session_settings
+from tests.helpers import operator_count, plan_of, rows_in
 
 EVERY_OPTION = CopyOptions(b"acct:2", b"tag:", 1000, 2**62, "d,stats,old:meta", versions=3, salt_bytes=2)
 

@@ -8,10 +8,11 @@ import pytest
 from cellferry import ALL_VERSIONS, CopyOptions
 from cellferry.jobs.copy import cells_to_write
 from cellferry.operators.visibility import numbered_versions, standing_cells
+from cellferry.settings import session_settings
 from tests import brute_force as brute
 from tests.awkward_tables import random_cells
 from tests.brute_force import Cell
-from tests.helpers import cell_frame, cells_in, rows_in, session_settings
+from tests.helpers import cell_frame, cells_in, rows_in
 
 CELLS = [
     Cell(1, b"r1", "f", b"q", 10),

@@ -138,7 +138,9 @@ def train_quality_model(
     centre, spread = _moments(labelled)
     features = FourierFeatures.draw(centre, bandwidth * spread, n_features, seed)
     gram, moments = _normal_equations(labelled, features)
-    inverse = np.linalg.inv(gram + ridge * np.eye(len(features)))
+    # Not by LU: OpenBLAS 0.3.30 deadlocks in it once a process has forked, as launching the JVM does.
+    eigenvalues, eigenvectors = np.linalg.eigh(gram)
+    inverse = eigenvectors / (eigenvalues + ridge) @ eigenvectors.T
     weights = inverse @ moments
     return QualityModel(features, weights, *_calibrate(labelled, features, weights, inverse))
 

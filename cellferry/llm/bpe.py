@@ -53,7 +53,7 @@ def encode_texts(
     Neither changes the result.
     """
     texts = docs.select(text_of(text_column).alias("text"))
-    shared = _encode_shared_chunks(texts, vocabulary, chunk_bytes, max_shared_bytes)
+    shared = encode_shared_chunks(texts, vocabulary, chunk_bytes, max_shared_bytes)
     encoder = _ChunkEncoder(vocabulary, shared, chunk_bytes)
     return annotate(docs, text_of(text_column), encoder.encode, "token_ids array<int>")
 
@@ -113,7 +113,7 @@ def _most_shared(texts: DataFrame, chunk_bytes: int, max_bytes: int) -> np.ndarr
     return np.unique(chosen.select("hash").toArrow()["hash"].to_numpy())
 
 
-def _encode_shared_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_bytes: int, max_bytes: int) -> DataFrame:
+def encode_shared_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_bytes: int, max_bytes: int) -> DataFrame:
     """Each distinct shared ``chunk`` with its packed ``ids``."""
     wanted = texts.sparkSession.sparkContext.broadcast(_most_shared(texts, chunk_bytes, max_bytes))
 

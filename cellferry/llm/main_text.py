@@ -170,7 +170,16 @@ def _select(elements: list[Element]) -> set[Element]:
     for element in elements[1:]:
         if element.parent in reached and element.density >= threshold and not _is_link_list(element):
             reached.add(element)
-    return {best.get(element, element) for element in reached}
+    return {best.get(element, element) for element in reached} | _headline(elements, best[body])
+
+
+def _headline(elements: list[Element], heart: Element) -> set[Element]:
+    """The page's only top heading, if it comes before the content and is no link, as a logo is.
+
+    It belongs to the article, but is too short to reach the density of its paragraphs.
+    """
+    places = [place for place, element in enumerate(elements) if element.tag == "h1" and not element.link_chars]
+    return {elements[places[0]]} if len(places) == 1 and places[0] < elements.index(heart) else set()
 
 
 def _is_link_list(element: Element) -> bool:

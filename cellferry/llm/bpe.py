@@ -167,20 +167,18 @@ class _Draft:
 
         An end agrees if its outermost word keeps its tokens, or if the text ends there.
         """
-        last = len(self._breaks) - 1
+        text = np.searchsorted(self._bounds, joins)
+        first, last = (np.searchsorted(self._breaks, self._bounds[place]) for place in (text - 1, text))
         before = np.searchsorted(self._breaks, joins) - 1
         after = np.searchsorted(self._breaks, joins, side="right")
-        margin = 1
-        while len(before):
-            lows, highs = np.maximum(before - margin, 0), np.minimum(after + margin, last)
-            opens = lows > np.concatenate([[-1], highs[:-1]])
+        pending, margin = np.arange(len(joins)), 1
+        while len(pending):
+            lows, highs = np.maximum(before - margin, first)[pending], np.minimum(after + margin, last)[pending]
+            opens = lows >= np.concatenate([[0], highs[:-1]])
             lows, highs = lows[opens], highs[np.roll(opens, -1)]
             changed = self._reencode(self._breaks[lows], self._breaks[highs])
-            unsettled = self._disagrees(changed, lows, lows + 1, lows) | self._disagrees(
-                changed, highs - 1, highs, highs
-            )
-            again = unsettled[np.cumsum(opens) - 1]
-            before, after, margin = before[again], after[again], 2 * margin
+            unsettled = self._disagrees(changed, lows, end=lows) | self._disagrees(changed, highs - 1, end=highs)
+            pending, margin = pending[unsettled[np.cumsum(opens) - 1]], 2 * margin
 
     def _set(self, ids: np.ndarray) -> None:
         self.ids, self.edges = ids, arrays.bounds_of(self._vocabulary.token_sizes[ids])
@@ -199,7 +197,7 @@ class _Draft:
         toggled[self.edges] ^= True
         return np.flatnonzero(toggled)
 
-    def _disagrees(self, changed: np.ndarray, first: np.ndarray, last: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Whether an edge changed between two breaks, at an ``end`` that is not a text's."""
-        counts = np.searchsorted(changed, self._breaks[last]) - np.searchsorted(changed, self._breaks[first])
+    def _disagrees(self, changed: np.ndarray, words: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether an edge changed within each word, at an ``end`` that is not a text's."""
+        counts = np.searchsorted(changed, self._breaks[words + 1]) - np.searchsorted(changed, self._breaks[words])
         return (counts > 0) & ~np.isin(self._breaks[end], self._bounds)

@@ -27,10 +27,9 @@ _BYTES_UNIT = 5e7
 _ROWS_UNIT = 5e4
 _FETCHES_UNIT = 2e3
 
-# Estimates above this many units are taken as that many, so that one absurd row can't bend the fit.
-_MAX_UNITS = 1e6
+# Hosts are hashed into this many slots each, so that few have to share one.
+_SLOTS_PER_HOST = 16
 
-_HOST_SLOTS = 256
 _RIDGE = 0.005
 
 _REGRESSION_FOLDER = "regression"
@@ -39,11 +38,12 @@ _TRAINING_FILE = "training.json"
 
 @dataclass(frozen=True)
 class Training:
-    """The mean and range of the log durations that a model has seen."""
+    """The mean and range of the log durations that a model has seen, and how many hosts."""
 
     mean: float
     least: float
     greatest: float
+    hosts: int
 
 
 @dataclass(frozen=True)
@@ -67,12 +67,12 @@ class DurationModel:
     @classmethod
     def fit(cls, attempts: DataFrame) -> "DurationModel":
         """Train on :func:`timed_attempts`."""
-        examples = _with_features(attempts).withColumn("label", F.ln("duration_s"))
-        spread = examples.agg(F.avg("label"), F.min("label"), F.max("label")).first()
-        training = Training(*(value or 0.0 for value in spread))
+        labelled = attempts.withColumn("label", F.ln("duration_s"))
+        spread = labelled.agg(F.avg("label"), F.min("label"), F.max("label"), F.count_distinct("host")).first()
+        training = Training(*(value or 0 for value in spread))
         if training.least == training.greatest:
             return cls(None, training)
-        return cls(LinearRegression(solver="normal", regParam=_RIDGE).fit(examples), training)
+        return cls(LinearRegression(regParam=_RIDGE).fit(_with_features(labelled, training.hosts)), training)
 
     @classmethod
     def load(cls, folder: Location) -> "DurationModel":
@@ -91,13 +91,17 @@ class DurationModel:
             (draft.folder / _TRAINING_FILE).write_json(asdict(self.training))
             draft.publish(edition)
 
-    def predict(self, tasks: DataFrame) -> DataFrame:
-        """Add ``predicted_s``. It stays within a factor of ten of the durations seen in training."""
+    def predict(self, tasks: DataFrame, max_extrapolation: float = 10.0) -> DataFrame:
+        """Add ``predicted_s``, within a factor ``max_extrapolation`` of the durations seen in training.
+
+        Far from its examples a quadratic fit says little. Pass ``math.inf`` to get it all the same.
+        """
         if self.regression is None:
             return tasks.withColumn("predicted_s", F.lit(math.exp(self.training.mean)))
-        low, high = self.training.least - math.log(10), self.training.greatest + math.log(10)
+        reach = math.log(max_extrapolation)
+        low, high = self.training.least - reach, self.training.greatest + reach
         seconds = F.exp(F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
-        predicted = self.regression.transform(_with_features(tasks))
+        predicted = self.regression.transform(_with_features(tasks, self.training.hosts))
         return predicted.select(*tasks.columns, seconds.alias("predicted_s"))
 
     def errors(self, predicted: DataFrame) -> Errors:
@@ -117,19 +121,16 @@ def timed_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.where(usable).distinct()
 
 
-def _with_features(tasks: DataFrame) -> DataFrame:
+def _with_features(tasks: DataFrame, n_hosts: int) -> DataFrame:
     """Add the vector ``features``. A missing size is guessed from the other size, and flagged."""
 
     def known(name: str, unit: float) -> Column:
         return F.when(F.col(name) >= 0, F.col(name) / unit)
 
-    def log_units(units: Column) -> Column:
-        return F.log1p(F.least(units, F.lit(_MAX_UNITS)))
-
     size, rows = known("input_bytes", _BYTES_UNIT), known("input_rows", _ROWS_UNIT)
     likely_rows = F.coalesce(rows, size, F.lit(1.0))
     fetches = likely_rows * (_ROWS_UNIT / _FETCHES_UNIT) / F.greatest("scanner_caching", F.lit(1))
-    amounts = [log_units(F.coalesce(size, likely_rows)), log_units(likely_rows), log_units(fetches)]
+    amounts = [F.log1p(F.coalesce(size, likely_rows)), F.log1p(likely_rows), F.log1p(fetches)]
     flags = [size.isNull(), rows.isNull(), F.zeroifnull("salt_bytes") > 0]
     numbers = [
         *amounts,
@@ -137,7 +138,7 @@ def _with_features(tasks: DataFrame) -> DataFrame:
         *(flag.cast("double") for flag in flags),
     ]
     tasks = tasks.withColumn("_numbers", array_to_vector(F.array(*numbers)))
-    hosts = FeatureHasher(inputCols=["host"], outputCol="_host", numFeatures=_HOST_SLOTS)
+    hosts = FeatureHasher(inputCols=["host"], outputCol="_host", numFeatures=_SLOTS_PER_HOST * max(n_hosts, 1))
     features = VectorAssembler(inputCols=["_numbers", "_host"], outputCol="features")
     sized = VectorSizeHint(inputCol="_numbers", size=len(numbers), handleInvalid="optimistic")
     return features.transform(sized.transform(hosts.transform(tasks)))

@@ -12,7 +12,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cellferry.operators.search import SortedList
+from cellferry.operators.search import SortedList, collect_if_small
 from cellferry.settings import HOT_KEY_MIN_ROWS, shuffle_partitions
 from cellferry.sources.files import materialize
 
@@ -22,6 +22,9 @@ _LANES_PER_PARTITION = 4
 _MAX_LANES = 65_536
 _SAMPLES_PER_LANE = 16
 
+# The cuts travel with every task. Where keys are long, there are fewer and wider lanes.
+_MAX_CUT_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -121,8 +124,10 @@ def _with_lanes(rows: DataFrame, count: int, order: Sequence[str], group: Sequen
     hashed = rows.withColumn("_group", F.xxhash64(*group) if group else F.lit(0))
     sample = hashed.select("_group", *order).sample(min(1.0, lanes * _SAMPLES_PER_LANE / count), seed=0)
     place = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
-    picked = sample.withColumn("_place", place).where(F.col("_place") % _SAMPLES_PER_LANE == 0)
-    cuts = SortedList(sorted(picked.collect(), key=itemgetter("_group", "_place")), sample.schema)
+    placed, stride = sample.withColumn("_place", place), _SAMPLES_PER_LANE
+    while (picked := collect_if_small(placed.where(F.col("_place") % stride == 0), _MAX_CUT_BYTES)) is None:
+        stride *= 4
+    cuts = SortedList(sorted(picked, key=itemgetter("_group", "_place")), sample.schema)
     numbered = cuts.count_up_to(hashed, sample.columns, LANE)
     if group:
         lane = F.col(LANE)

@@ -11,12 +11,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cellferry.functions.cells import value_bytes
 from cellferry.model import COLUMN, COORDINATE, ROW, ROW_FAMILY
 from cellferry.settings import HOT_KEY_MIN_INPUT_BYTES, HOT_KEY_MIN_ROWS, shuffle_partitions
 
 # Sampled rows that the smallest hot key is expected to have.
 _SAMPLE_HITS = 25
 
+# A value of this many bytes is as much work as one more row.
+_BYTES_PER_ROW = 256
+
 # A key is hot once it would fill this much of an average shuffle partition.
 _HOT_PARTITION_SHARE = 0.25
 
@@ -74,10 +78,11 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, *keys: tuple[str, ...]) -> list[HotKeys]:
-    """Find the hot values of several keys in one sampling pass over the key columns.
+    """Find the hot values of several keys in one sampling pass.
 
     A hot value fills at least a quarter of a shuffle partition, so each key has at most four hot
-    values per partition, whatever the size of the data.
+    values per partition, whatever the size of the data. Where the rows carry a ``cell_value``, they
+    are weighed by its length too, so a row of few but long values is found as well.
     """
     spark = rows.sparkSession
     if _input_bytes(rows) < HOT_KEY_MIN_INPUT_BYTES.get(spark):
@@ -86,12 +91,13 @@ def find_hot_keys(rows: DataFrame, *keys: tuple[str, ...]) -> list[HotKeys]:
     fraction = min(1.0, _SAMPLE_HITS / min_rows)
     hashes = F.array(*(F.xxhash64(*key) for key in keys))
     short_row_key = F.when(F.length("row_key") <= _MAX_LISTED_KEY_BYTES, F.col("row_key"))
+    weight = 1 + value_bytes() / _BYTES_PER_ROW if "cell_value" in rows.columns else F.lit(1)
     hits = (
-        rows.select(*dict.fromkeys(name for key in keys for name in key))
-        .sample(fraction, seed=0)
-        .select(short_row_key.alias("row_key"), F.posexplode(hashes).alias("key_no", "key_hash"))
+        rows.select(*dict.fromkeys(name for key in keys for name in key), (weight * fraction).alias("hits"))
+        .where(F.rand(seed=0) < F.col("hits"))
+        .select(short_row_key.alias("row_key"), "hits", F.posexplode(hashes).alias("key_no", "key_hash"))
         .groupBy("row_key", "key_no", "key_hash")
-        .agg(F.count("*").alias("hits"))
+        .agg(F.sum(F.greatest("hits", F.lit(1.0))).alias("hits"))
     )
     partitions, min_hits = shuffle_partitions(spark), min_rows * fraction
     hot = (

@@ -96,6 +96,21 @@ def test_no_task_gets_a_hot_row_whole(spark, large_table_plans, scan, varying):
         assert largest_task_share(scan(table_with_hot_row(spark, **{varying: "id"}))) < 0.2
 
 
+def test_a_row_of_few_but_long_values_is_spread(spark, large_table_plans):
+    cells = spark.range(20_000, numPartitions=8).selectExpr(
+        "id AS seq",
+        "binary(string(IF(id % 20 = 0, 0, id))) AS row_key",
+        "'f' AS family",
+        "binary(string(id)) AS qualifier",
+        "0L AS ts",
+        "'Put' AS cell_type",
+        "binary(repeat('v', IF(id % 20 = 0, 10800, 100))) AS cell_value",
+    )
+    with session_settings(spark, NO_COALESCING | {HOT_KEY_MIN_ROWS.key: 5000}):
+        tasks = judged_puts(cells).groupBy(F.spark_partition_id()).agg(F.sum(F.length("cell_value"))).collect()
+    assert max(size for _, size in tasks) < 0.25 * sum(size for _, size in tasks)
+
+
 def test_a_hot_row_adds_no_shuffle_to_a_copy_of_all_versions(spark, large_table_plans):
     cells = cells_to_write(table_with_hot_row(spark, ts="id"), CopyOptions(versions=ALL_VERSIONS))
     assert operator_count(cells, "Exchange") == 1

@@ -9,11 +9,12 @@ from cellferry.model import ALL_VERSIONS, CELL_SCHEMA
 from cellferry.plans.options import CopyOptions
 from cellferry.sources.files import Location
 from cellferry.sources.stores import Store
-from cellferry.sources.tables import CellTable, Load
+from cellferry.sources.tables import CatalogTable, CellTable, Load
 
 __all__ = [
     "ALL_VERSIONS",
     "CELL_SCHEMA",
+    "CatalogTable",
     "CellTable",
     "CopyOptions",
     "Load",

@@ -2,15 +2,18 @@
 
 import logging
 import sys
+import time
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from cellferry.jobs.compaction import compact
 from cellferry.jobs.delivery import put_probe
-from cellferry.jobs.repair import verify
-from cellferry.jobs.requests import RefusedCommandLine, run_command_line
+from cellferry.jobs.repair import verify, verify_copied
+from cellferry.jobs.requests import CopyCommand, RefusedCommandLine, run_command_line
+from cellferry.plans.families import FamilySettings
 from cellferry.queries.catalog import ready_made_queries
 from cellferry.settings import HOME
 from cellferry.sources.parts import publish
@@ -21,11 +24,15 @@ usage: cellferry copy [OPTION...] --new.name=TARGET SOURCE
        cellferry clone SOURCE TARGET          make a writable working copy of a table
        cellferry probe TABLE                  write one cell and read it back
        cellferry verify SOURCE TARGET REPORT  compare two tables, list differing keys in REPORT
+       cellferry check REPORT [OPTION...] --new.name=TARGET SOURCE
+                                              check a copy under its options, list differing cells
+       cellferry compact TABLE REPORT         rewrite a table as one load, within its families' limits
        cellferry query NAME RESULT            run a ready-made query and write its rows to RESULT
        cellferry queries                      list the ready-made queries
 
 Tables are named within the folder that the Spark setting {HOME} gives
-(by default the working directory).
+(by default the working directory). Copy, verify and check also take absolute paths, and
+the names of tables in the session's catalog.
 
 Options of copy:
   --new.name=TABLE     table to write; it is created if missing
@@ -39,7 +46,8 @@ Options of copy:
   --versions=N         newest versions to copy per column (default 1)
   --all.cells          carry delete markers and deleted cells along
   --salt.bytes=N       put N bytes (1 to 4) of each key's CRC-32 in front of it
-  --region.split=N     report what was written per region piece, cutting each region N times
+  --region.split=N     cut each region N times, and write files per piece, batch and server
+  --ranged.files       give each written file its own range of families and keys
 """
 
 
@@ -68,7 +76,15 @@ def _run(words: list[str]) -> bool:
             return put_probe(_home().table(table)).count() == 1
         case ["verify", source, target, report]:
             home = _home()
-            return verify(home.cells(source), home.cells(target), home.locate(report)).passed
+            return verify(home.find(source).read(), home.find(target).read(), home.locate(report)).passed
+        case ["check", report, *args]:
+            home = _home()
+            copy = CopyCommand.parse(home, args)
+            return verify_copied(copy.source.read(), copy.target.read(), copy.options, home.locate(report)).passed
+        case ["compact", table, report]:
+            home, now_ms = _home(), time.time_ns() // 1_000_000
+            outcome = compact(home.table(table), FamilySettings.of(home.families(table)), now_ms, home.locate(report))
+            print(f"{outcome.load.counters.cells} cells kept")
         case ["query", name, result] if name in ready_made_queries():
             home = _home()
             rows = ready_made_queries()[name](home.spark, home.root.path)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.functions.cells import value_bytes
-from cellferry.operators.ranges import BOUNDS, RangeLookup, clip_ranges, merge_ranges, split_ranges
+from cellferry.functions.salt import salted
+from cellferry.model import CELL_FIELDS
+from cellferry.operators.ranges import BOUNDS, RangeLookup, merge_ranges
 from cellferry.operators.selection import (
     in_families,
     in_row_range,
@@ -19,11 +21,12 @@ from cellferry.operators.selection import (
 from cellferry.operators.skew import HotSpots, lookup_join
 from cellferry.operators.totals import per_group, row_totals, volume, weighed
 from cellferry.operators.visibility import last_writes, live_cells, numbered_versions, standing_cells
-from cellferry.plans.families import FamilySettings
+from cellferry.plans.families import FamilySettings, is_expired
 from cellferry.plans.options import CopyOptions
+from cellferry.plans.shaping import SHAPED, Shaping
 from cellferry.sources.files import Location, materialize, scratch_scope
-from cellferry.sources.parts import publish
-from cellferry.sources.tables import CellTable, Load
+from cellferry.sources.parts import publish, read_latest
+from cellferry.sources.tables import Aside, CatalogTable, CellTable, Load
 
 log = logging.getLogger(__name__)
 
@@ -49,16 +52,34 @@ def cells_to_write(source: DataFrame, options: CopyOptions, hot: HotSpots | None
 @scratch_scope()
 def copy_cells(
     source: DataFrame,
-    target: CellTable,
+    target: CellTable | CatalogTable,
     options: CopyOptions = CopyOptions(),
     hot: HotSpots | None = None,
+    shaping: Shaping | None = None,
 ) -> Load:
     """Copy a slice of ``source`` into a new or existing table, timestamps kept.
 
     Copied cells replace those on their coordinates and leave all others alone, so repeating a copy
-    does no harm. Pass ``hot`` if the source's hot spots are known, or are costly to sample.
+    does no harm. Pass ``hot`` if the source's hot spots are known, or are costly to sample. With
+    ``shaping``, region pieces, batches and servers divide the writing and the files, at the price of a
+    second shuffle; the cells are the same.
     """
-    return target.put(cells_to_write(source, options, hot))
+    if shaping is None:
+        return target.put(cells_to_write(source, options, hot), options.layout)
+    cells = _renamed(select_cells(source, options, hot), options)
+    return target.put(shaping.arrange(cells, shaping.pieces(options), options.salt_bytes), SHAPED)
+
+
+@scratch_scope()
+def redo_piece(
+    source: DataFrame, target: CellTable, options: CopyOptions, shaping: Shaping, region_id: int, piece: int
+) -> Load:
+    """Copy one piece of a shaped copy again. Only its keys are read, and no earlier file is touched."""
+    wanted = materialize(shaping.pieces(options).where((F.col("region_id") == region_id) & (F.col("piece") == piece)))
+    if (bounds := wanted.select(*BOUNDS).first()) is None:
+        raise LookupError(f"region {region_id} has no piece {piece}")
+    cells = _renamed(select_cells(in_row_range(source, *bounds), options), options)
+    return target.put(shaping.arrange(cells, wanted, options.salt_bytes), SHAPED)
 
 
 def pass_through(source: DataFrame, options: CopyOptions) -> DataFrame:
@@ -77,15 +98,9 @@ def copy_unresolved(source: DataFrame, target: CellTable, options: CopyOptions)
     return target.append(pass_through(source, options))
 
 
-def piece_report(load: Load, regions: DataFrame, options: CopyOptions) -> DataFrame:
-    """What a copy wrote from each piece of the source's regions, cut as its options say.
-
-    Pieces are units of accounting. The copy's tasks are balanced by hashing instead, which also
-    works for a region that is one hot row.
-    """
-    if options.start_row or options.stop_row:
-        regions = clip_ranges(regions, options.start_row, options.stop_row)
-    pieces = split_ranges(regions.select("region_id", *BOUNDS), options.region_split)
+def piece_report(load: Load, shaping: Shaping, options: CopyOptions) -> DataFrame:
+    """The rows, cells and bytes that each piece of a shaped copy wrote, empty pieces too."""
+    pieces = shaping.pieces(options)
     rows = row_totals(weighed(unsalt_rows(load.cells, options.salt_bytes)))
     return per_group(RangeLookup(pieces).label(rows), pieces.drop(*BOUNDS), *volume())
 
@@ -129,11 +144,10 @@ def copy_retained(
     Source families that the target doesn't declare are left behind and listed in ``report``.
     """
     # An expired marker hides only expired cells, so both can go before the shuffle.
-    expired = F.col("ts") < now_ms - settings.lookup("ttl_seconds").cast("long") * 1000
-    fresh = in_families(source, settings.names).where(~F.coalesce(expired, F.lit(False)))
-    versions = numbered_versions(fresh, settings.most_versions)
-    load = target.put(versions.where(F.col("version_no") <= settings.lookup("max_versions")))
-    left_behind = source.where(~settings.declares).groupBy("family")
+    described = settings.attach(source)
+    fresh = described.where(F.col("is_declared") & ~is_expired(now_ms)).select(*CELL_FIELDS, "max_versions")
+    load = target.put(numbered_versions(fresh, settings.most_versions()).where("version_no <= max_versions"))
+    left_behind = described.where("NOT is_declared").groupBy("family")
     undeclared = publish(left_behind.agg(F.count("*").alias("stored_cells")), report)
     log.info("families that %s doesn't declare are listed in %s", target.location, undeclared.folder)
     return RetainedCopy(load, undeclared.rows)
@@ -172,14 +186,20 @@ def copy_checked(
     longest_key = limits.key_bytes - options.salt_bytes
     verdict = (
         F.when(~F.length("row_key").between(1, longest_key), "bad_key")
-        .when(~settings.declares, "unknown_family")
+        .when(~F.col("is_declared"), "unknown_family")
         .when(F.col("ts") < 0, "negative_ts")
         .when(value_bytes() > limits.value_bytes, "too_large")
     )
-    cells = _renamed(select_cells(source, options), options)
-    checked = materialize(cells.withColumn("verdict", verdict))
-    refused = publish(checked.where(F.col("verdict").isNotNull()), quarantine).rows
-    load = target.put(salt_rows(checked.where(F.col("verdict").isNull()), options.salt_bytes))
+
+    def quarantine_cells(cells: DataFrame) -> None:
+        publish(settings.attach(cells).select(*CELL_FIELDS, verdict.alias("verdict")), quarantine)
+
+    checked = settings.attach(_renamed(select_cells(source, options), options)).withColumn("verdict", verdict)
+    is_refused, key = F.col("verdict").isNotNull(), F.col("row_key")
+    if options.salt_bytes:
+        checked = checked.withColumn("row_key", F.when(is_refused, key).otherwise(salted(key, options.salt_bytes)))
+    load = target.put(checked, options.layout, aside=Aside(is_refused, quarantine_cells))
+    refused = read_latest(quarantine)
     counts = {ACCEPTED: load.counters.cells, **dict(refused.groupBy("verdict").count().collect())}
     log.info("%s: cells per verdict %s", target.location, counts)
     return CheckedCopy(load, refused, counts)

@@ -6,21 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.functions.binary import folder_name
-from cellferry.functions.cells import age
-from cellferry.functions.numbers import floor_div
 from cellferry.model import CELL_FIELDS, CELL_SCHEMA, COLUMN, PUT
-from cellferry.operators.ordered import Lanes, highest, total
 from cellferry.operators.ranges import BOUNDS, RangeLookup
 from cellferry.operators.totals import key_span, row_totals, volume, weighed
-from cellferry.plans.load import with_host
-from cellferry.sources.files import Location, materialize, scratch_scope
+from cellferry.plans.shaping import BATCH_ROWS, in_batches, with_server
+from cellferry.sources.files import Location, scratch_scope
 from cellferry.sources.inputs import literal_rows
 from cellferry.sources.parts import Edition, publish
 from cellferry.sources.tables import CellTable
 
-# Rows per write batch: a batch is sent once it holds more than ten thousand.
-BATCH_ROWS = 10_001
-
 # The row key, family, qualifier and value of the cell that probes a table.
 PROBE_CELL = (bytes(4), "d", b"q", b"v")
 
@@ -48,15 +42,10 @@ def write_batches(
     Each source region numbers its batches from 0 in key order. Within a file the batches follow
     each other, each in key order; a large batch continues in other files of the folder.
     """
-    key = F.col("row_key")
-    placed = RangeLookup(source_regions.select("region_id", *BOUNDS)).label(cells)
-    lanes = Lanes.cut(placed.withColumn("age", age()), [*COLUMN, "age"], ["region_id"])
-    opens_row = (~key.eqNullSafe(F.col("previous_key"))).cast("int")
-    counted = lanes.before(previous_key=highest(key)).before(opened=total(opens_row)).result()
-    batch_no = floor_div(F.col("opened") + opens_row - 1, batch_rows).cast("int")
+    batched = in_batches(cells, source_regions.select("region_id", *BOUNDS), batch_rows)
     batches = (
-        with_host(counted.withColumn("batch_no", batch_no), target_regions, "target_host")
-        .select(*CELL_FIELDS, *_BATCH, folder_name(F.col("target_host")).alias("server"))
+        with_server(batched, target_regions)
+        .select(*CELL_FIELDS, *_BATCH, "server")
         .sortWithinPartitions("server", *COLUMN, F.desc("ts"))
     )
     return publish(batches, output, ["server"])
@@ -76,8 +65,7 @@ def write_region_files(cells: DataFrame, regions: DataFrame, output: Location) -
     """
     order = ["region_id", "family_folder", "row_key", "qualifier", F.desc("ts")]
     named = cells.select(*CELL_FIELDS, folder_name(F.col("family")).alias("family_folder"))
-    # Range partitioning reads its input twice, first to sample it.
-    placed = materialize(RangeLookup(regions.select("region_id", *BOUNDS)).label(named))
+    placed = RangeLookup(regions.select("region_id", *BOUNDS)).label(named)
     arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     written = publish(arranged, output / "files", ["region_id", "family_folder"]).rows
     files = weighed(written.withColumn("path", F.col("_metadata.file_path")))

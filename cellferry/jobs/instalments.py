@@ -2,8 +2,14 @@
 
 Progress is recorded in the target table, in the same load as the cells it is about. So a window or
 key range is never on record without its cells, nor are its cells there without the record.
+
+A record belongs to one copy, which is told by its settings and by the files and plan of its source. A
+copy of another source, or with other settings, starts from the beginning. To continue over a source
+that has gained files meanwhile, give it the same ``source_name`` in every call.
 """
 
+import hashlib
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched, pairwise
@@ -15,6 +21,7 @@ from cellferry.functions.cells import is_type
 from cellferry.functions.numbers import floor_div
 from cellferry.jobs.copy import cells_to_write
 from cellferry.model import DAY_MS, PUT
+from cellferry.operators.ordered import Lanes, total
 from cellferry.operators.ranges import BOUNDS, RangeLookup, clip_ranges, range_gaps
 from cellferry.operators.selection import in_row_range, in_time_range
 from cellferry.operators.skew import HotSpots
@@ -23,13 +30,14 @@ from cellferry.operators.visibility import numbered_versions
 from cellferry.plans.options import CopyOptions
 from cellferry.plans.runs import SUCCEEDED
 from cellferry.sources.files import materialize, scratch_scope
-from cellferry.sources.inputs import INT, LONG, RANGE_SCHEMA, literal_rows, schema_of
+from cellferry.sources.inputs import BYTES, INT, LONG, TEXT, literal_rows, schema_of
 from cellferry.sources.tables import CellTable, Load
 
 _WINDOWS_RECORD = "windows"
 _RANGES_RECORD = "ranges"
 
-_WINDOW_SCHEMA = schema_of(window_no=INT, start_ts=LONG, end_ts=LONG, row_keys=LONG)
+_WINDOW_SCHEMA = schema_of(window_no=INT, start_ts=LONG, end_ts=LONG, row_keys=LONG, copy_id=TEXT)
+_RANGE_SCHEMA = schema_of(start_key=BYTES, stop_key=BYTES, copy_id=TEXT)
 
 
 @dataclass(frozen=True)
@@ -56,37 +64,42 @@ class TimeWindows:
 
 
 def finished_windows(target: CellTable) -> DataFrame:
-    """The time windows copied into a table so far, each with the ``row_keys`` it wrote."""
+    """The time windows copied into a table so far, each with its ``row_keys`` and ``copy_id``."""
     return target.records(_WINDOWS_RECORD, _WINDOW_SCHEMA)
 
 
+@scratch_scope()
 def copy_by_windows(
     source: DataFrame,
     target: CellTable,
     windows: TimeWindows,
     versions: int = 1,
     windows_per_load: int = 15,
+    source_name: str | None = None,
 ) -> list[Load]:
     """Copy each column's newest live ``versions`` in every window that isn't finished yet.
 
     Several windows share one scan and one load. More of them per load means fewer scans of the
     source, and more work lost by a stop.
     """
-    done = {(row.start_ts, row.end_ts) for row in finished_windows(target).collect()}
+    copy_id = _copy_id(source, source_name, versions)
+    finished = finished_windows(target).where(F.col("copy_id") == copy_id)
+    done = {(row.start_ts, row.end_ts) for row in finished.collect()}
     pending = [
         no
         for no in range(windows.count)
         if (windows.start_of(no), windows.start_of(no + 1)) not in done
     ]
+    hot = HotSpots.of(source) if pending else HotSpots()
     return [
-        _copy_windows(source, target, windows, numbers, versions)
+        _copy_windows(source, target, windows, numbers, versions, hot, copy_id)
         for numbers in batched(pending, windows_per_load)
     ]
 
 
 def finished_ranges(target: CellTable) -> DataFrame:
-    """The key ranges that :func:`resume_copy` has finished in a table."""
-    return target.records(_RANGES_RECORD, RANGE_SCHEMA)
+    """The key ranges that :func:`resume_copy` has finished in a table, each with its ``copy_id``."""
+    return target.records(_RANGES_RECORD, _RANGE_SCHEMA)
 
 
 @scratch_scope()
@@ -95,34 +108,71 @@ def resume_copy(
     target: CellTable,
     attempts: DataFrame,
     options: CopyOptions,
-    commit_at: Sequence[bytes] = (),
+    commit_at: Sequence[bytes] | None = None,
+    n_loads: int = 3,
+    source_name: str | None = None,
 ) -> list[Load]:
     """Copy the keys that neither a successful task in ``attempts`` nor an earlier call finished.
 
     The work is cut into one load per stretch between the row keys ``commit_at``, so a further
-    stop loses one stretch at most.
+    stop loses one stretch at most. By default the unfinished ranges are dealt into ``n_loads``.
     """
+    copy_id = _copy_id(source, source_name, options)
     succeeded = attempts.where(F.col("status") == SUCCEEDED).select(*BOUNDS)
-    unfinished = materialize(range_gaps(succeeded.unionByName(finished_ranges(target))))
-    loads = []
-    for start_row, stop_row in pairwise([b"", *sorted(filter(None, commit_at)), b""]):
+    recorded = finished_ranges(target).where(F.col("copy_id") == copy_id).select(*BOUNDS)
+    gaps = range_gaps(succeeded.unionByName(recorded))
+    unfinished = materialize(clip_ranges(gaps, options.start_row, options.stop_row))
+    if unfinished.isEmpty():
+        return []
+    if commit_at is None:
+        commit_at = _commit_points(unfinished, n_loads)
+    hot = HotSpots.of(source)
+
+    def copy_stretch(start_row: bytes, stop_row: bytes) -> Load | None:
         ranges = clip_ranges(unfinished, start_row, stop_row)
-        ranges = clip_ranges(ranges, options.start_row, options.stop_row)
-        if not ranges.isEmpty():
-            stretch = in_row_range(source, start_row, stop_row)
-            loads.append(_copy_ranges(stretch, target, ranges, options))
-    return loads
+        if ranges.isEmpty():
+            return None
+        rows = RangeLookup(ranges).inside(in_row_range(source, start_row, stop_row), hot.rows)
+        records = {_RANGES_RECORD: lambda written: ranges.withColumn("copy_id", F.lit(copy_id))}
+        return target.put(cells_to_write(rows, options, hot), options.layout, records=records)
+
+    stretches = pairwise([b"", *sorted(filter(None, commit_at)), b""])
+    return [load for stretch in stretches if (load := copy_stretch(*stretch))]
+
+
+def _copy_id(source: DataFrame, source_name: str | None, settings: object) -> str:
+    """A name for one copy that is the same in every session."""
+    if source_name is not None:
+        identity = source_name
+    elif files := sorted(source.inputFiles()):
+        identity = files, source._jdf.queryExecution().analyzed().canonicalized().toString()
+    else:
+        identity = source.semanticHash()
+    return hashlib.sha256(repr((identity, settings)).encode()).hexdigest()
+
+
+def _commit_points(ranges: DataFrame, n_loads: int) -> list[bytes]:
+    """At most ``n_loads`` starts of ranges, with equally many ranges from each to the next."""
+    counted = Lanes.cut(ranges, ["start_key"], stored=True).before(place=total(F.lit(1))).result()
+    starts = counted.where(F.col("place") % math.ceil(ranges.count() / n_loads) == 0)
+    return [bytes(row.start_key) for row in starts.collect()]
 
 
 def _copy_windows(
-    source: DataFrame, target: CellTable, windows: TimeWindows, numbers: Sequence[int], versions: int
+    source: DataFrame,
+    target: CellTable,
+    windows: TimeWindows,
+    numbers: Sequence[int],
+    versions: int,
+    hot: HotSpots,
+    copy_id: str,
 ) -> Load:
     def record(written: DataFrame) -> DataFrame:
         listed = literal_rows(target.spark, [(no,) for no in numbers], _WINDOW_SCHEMA[:1])
         keys = written.select(windows.number.alias("window_no"), "row_key")
         start_ts = windows.start_of(F.col("window_no").cast("long"))
         return per_group(keys, listed, F.count_distinct("row_key").alias("row_keys")).withColumns(
-            {"start_ts": start_ts, "end_ts": start_ts + windows.length_ms}
+            {"start_ts": start_ts, "end_ts": start_ts + windows.length_ms, "copy_id": F.lit(copy_id)}
         )
 
     span = windows.start_of(numbers[0]), windows.start_of(numbers[-1] + 1)
@@ -131,11 +181,5 @@ def _copy_windows(
         .withColumn("window_no", windows.number)
         .where(~is_type(PUT) | F.col("window_no").isin(*numbers))
     )
-    newest = numbered_versions(cells, versions, per=["window_no"])
+    newest = numbered_versions(cells, versions, per=["window_no"], hot=hot)
     return target.put(newest, records={_WINDOWS_RECORD: record})
-
-
-def _copy_ranges(source: DataFrame, target: CellTable, ranges: DataFrame, options: CopyOptions) -> Load:
-    hot = HotSpots.of(source)
-    cells = cells_to_write(RangeLookup(ranges).inside(source, hot.rows), options, hot)
-    return target.put(cells, records={_RANGES_RECORD: lambda written: ranges})

@@ -2,15 +2,17 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cellferry.functions.cells import is_type
-from cellferry.model import COORDINATE, DELETE, MARKER_TYPES, PUT, ROW_FAMILY, TYPED_COORDINATE
-from cellferry.operators.compare import EQUAL, compare_rows, false_puts, sync_actions
-from cellferry.operators.selection import in_families
+from cellferry.jobs.copy import cells_to_write, copy_cells, copy_listed_ranges, select_cells
+from cellferry.model import ALL_VERSIONS, COORDINATE, DELETE, MARKER_TYPES, PUT, ROW_FAMILY, TYPED_COORDINATE
+from cellferry.operators.compare import EQUAL, compare_cells, compare_rows, false_puts, sync_actions
+from cellferry.operators.ranges import prefix_ranges
+from cellferry.operators.selection import in_families, row_key_within
 from cellferry.operators.skew import HotSpots, lookup_join
 from cellferry.operators.visibility import (
     is_hidden,
@@ -20,8 +22,9 @@ from cellferry.operators.visibility import (
     standing_cells,
     with_markers_of,
 )
-from cellferry.sources.files import Location, materialize
-from cellferry.sources.parts import publish
+from cellferry.plans.options import CopyOptions
+from cellferry.sources.files import Location, materialize, scratch_scope
+from cellferry.sources.parts import publish, read_latest
 from cellferry.sources.tables import CellTable, Load
 
 log = logging.getLogger(__name__)
@@ -29,7 +32,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Verification:
-    """The verdict on every row key, and the number of keys per verdict."""
+    """The findings of a comparison, and how many of the things compared got each verdict."""
 
     rows: DataFrame
     verdict_counts: dict[str, int]
@@ -39,15 +42,76 @@ class Verification:
         return set(self.verdict_counts) <= {EQUAL}
 
 
+@scratch_scope()
 def verify(source: DataFrame, target: DataFrame, keys_to_copy: Location) -> Verification:
-    """Compare current cells row by row, and publish the keys that need copying again."""
-    rows = materialize(compare_rows(source, target))
+    """Compare current cells row by row, and publish the keys that need copying again.
+
+    The verdict on every key is returned, and is kept beside those in ``_verdicts``.
+    """
+    rows = publish(compare_rows(source, target), keys_to_copy / "_verdicts").rows
     publish(rows.where(F.col("verdict") != EQUAL).select("row_key", "verdict"), keys_to_copy)
-    outcome = Verification(rows, dict(rows.groupBy("verdict").count().collect()))
+    return _logged(Verification(rows, dict(rows.groupBy("verdict").count().collect())))
+
+
+@scratch_scope()
+def verify_copied(source: DataFrame, copy: DataFrame, options: CopyOptions, differences: Location) -> Verification:
+    """Check a copy version by version under the options that it was made with.
+
+    The copy is read as its source was: the same keys behind the salt, the families under their new
+    names, the same times and number of versions. A cell under a wrong salt matches nothing. The cells
+    that differ are published and returned.
+    """
+    logical_key = F.substr("row_key", F.lit(options.salt_bytes + 1))
+    in_scope = in_families(copy, options.target_families).where(
+        row_key_within(options.start_row, options.stop_row, logical_key)
+    )
+    found = select_cells(in_scope, replace(options, start_row=b"", stop_row=b"", families=None))
+    observed, verdict = Observation(), F.col("verdict")
+    counts = (F.count_if(verdict == name).alias(name) for name in (EQUAL, "changed", "missing", "extra"))
+    compared = compare_cells(cells_to_write(source, options), found).observe(observed, *counts)
+    rows = publish(compared.where(verdict != EQUAL), differences).rows
+    return _logged(Verification(rows, {name: count for name, count in observed.get.items() if count}))
+
+
+def _logged(outcome: Verification) -> Verification:
     log.info("verification %s: %s", "passed" if outcome.passed else "failed", outcome.verdict_counts)
     return outcome
 
 
+@scratch_scope()
+def recopy(source: DataFrame, target: CellTable, listed: DataFrame) -> Load:
+    """Copy the listed rows again with their history and markers, and leave all others as they are.
+
+    ``listed`` has either a ``row_key``, or a ``prefix`` and whether that is a ``single_key``.
+    """
+    raw = CopyOptions(versions=ALL_VERSIONS, all_cells=True)
+    if "prefix" in listed.columns:
+        return copy_listed_ranges(source, prefix_ranges(listed), target, raw)
+    hot = HotSpots.of(source)
+    return copy_cells(lookup_join(source, listed.select("row_key").distinct(), hot.rows, "left_semi"), target, raw, hot)
+
+
+@dataclass(frozen=True)
+class Mending:
+    """A verification, the copy of the rows that it found unequal, and the verification after that."""
+
+    before: Verification
+    load: Load
+    after: Verification
+
+
+def mend(source: DataFrame, target: CellTable, families: Collection[str] | None, report: Location) -> Mending:
+    """Verify some families, copy the unequal rows again, and verify once more.
+
+    Nothing of the target's is removed, so its own Puts and markers can keep a row unequal. ``report``
+    gets the lists of keys ``unequal`` and ``still_unequal``.
+    """
+    source = in_families(source, families)
+    before = verify(source, in_families(target.read(), families), report / "unequal")
+    load = recopy(source, target, read_latest(report / "unequal"))
+    return Mending(before, load, verify(source, in_families(target.read(), families), report / "still_unequal"))
+
+
 @dataclass(frozen=True)
 class Repair:
     """What a repair wrote, and one row for each cell that it concerned."""
@@ -78,6 +142,7 @@ def synchronize(
     return Repair(load, actions.rows)
 
 
+@scratch_scope()
 def restore_markers(source: DataFrame, target: DataFrame, repaired: CellTable) -> Repair:
     """Write ``target`` anew, with the source's markers in place of the empty Puts made from them.
 
@@ -97,4 +162,5 @@ def restore_markers(source: DataFrame, target: DataFrame, repaired: CellTable) -
     lost = judged.where(is_hidden()).join(
         removed.withColumn("reason", F.lit("false_put")), list(TYPED_COORDINATE), "left"
     )
-    return Repair(load, lost.select(*COORDINATE, "reason").fillna("hidden", ["reason"]))
+    findings = lost.select(*COORDINATE, "reason").fillna("hidden", ["reason"])
+    return Repair(load, materialize(findings, is_result=True))

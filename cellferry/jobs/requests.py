@@ -3,24 +3,32 @@
 import logging
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import cache
+from itertools import batched
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cellferry.jobs.copy import copy_cells, piece_report
+from cellferry.operators.skew import HotSpots
 from cellferry.plans.command_lines import OK, check_command_lines, options_of
+from cellferry.plans.options import CopyOptions
+from cellferry.plans.shaping import Shaping
 from cellferry.sources.files import Location
-from cellferry.sources.inputs import COPY_REQUEST_SCHEMA, LONG, TEXT, literal_rows, schema_of
+from cellferry.sources.inputs import COPY_REQUEST_SCHEMA, LONG, REGION_SCHEMA, TEXT, literal_rows, schema_of
 from cellferry.sources.parts import publish
 from cellferry.sources.stores import REGIONS_TABLE, Store
-from cellferry.sources.tables import CellTable, Load
+from cellferry.sources.tables import CatalogTable, CellTable, Load
 
 log = logging.getLogger(__name__)
 
 PIECE_REPORT = "_pieces"
 
+_REQUESTS_PER_GROUP = 1024
+
 _RUN_SCHEMA = schema_of(request_id=LONG, put_rows=LONG, cells=LONG, failure=TEXT)
 
 
@@ -32,25 +40,51 @@ class RefusedCommandLine(ValueError):
         self.verdict = verdict
 
 
+@dataclass(frozen=True)
+class CopyCommand:
+    """What an accepted command line asks for."""
+
+    source: CellTable | CatalogTable
+    target: CellTable | CatalogTable
+    options: CopyOptions
+    shaping: Shaping | None
+
+    @classmethod
+    def parse(cls, home: Store, args: Sequence[str]) -> "CopyCommand":
+        """Check a command line and find its tables, the target perhaps in another cluster's store."""
+        line = check_command_lines(literal_rows(home.spark, [(0, args)], COPY_REQUEST_SCHEMA)).first()
+        if line.verdict != OK:
+            raise RefusedCommandLine(line.verdict, line.message)
+        if line.message:
+            log.warning(line.message)
+        store = Store.of_cluster(home.spark, line.target_cluster) if line.target_cluster else home
+        target = home.find(line.target_table) if store is home else store.table(line.target_table)
+        shaping = None
+        if line.region_split:
+            shaping = Shaping(_regions_of(home, line.source_table), _regions_of(store, line.target_table))
+        return cls(home.find(line.source_table), target, options_of(line), shaping)
+
+
 def run_command_line(home: Store, args: Sequence[str]) -> Load:
-    """Copy a table of ``home`` as a command line says, into ``home`` or another cluster's store.
+    """Copy a table as a command line says.
 
-    With ``--region.split``, what was written from each piece of the source's regions is published
-    in the target table's ``_pieces`` folder.
+    With ``--region.split`` the copy is shaped, and a target folder gets a report on each piece in
+    ``_pieces``.
     """
-    line = check_command_lines(literal_rows(home.spark, [(0, args)], COPY_REQUEST_SCHEMA)).first()
-    if line.verdict != OK:
-        raise RefusedCommandLine(line.verdict, line.message)
-    if line.message:
-        log.warning(line.message)
-    store = Store.of_cluster(home.spark, line.target_cluster) if line.target_cluster else home
-    target, options = store.table(line.target_table), options_of(line)
-    load = copy_cells(home.cells(line.source_table), target, options)
-    if options.region_split and home.locate(REGIONS_TABLE).exists():
-        publish(piece_report(load, home.regions(line.source_table), options), target.location / PIECE_REPORT)
+    command = CopyCommand.parse(home, args)
+    load = copy_cells(command.source.read(), command.target, command.options, shaping=command.shaping)
+    if command.shaping and isinstance(command.target, CellTable):
+        publish(piece_report(load, command.shaping, command.options), command.target.location / PIECE_REPORT)
     return load
 
 
+def _regions_of(store: Store, table_name: str) -> DataFrame:
+    """A table's regions. One whose store lists none is a single region."""
+    if store.locate(REGIONS_TABLE).exists() and not (regions := store.regions(table_name)).isEmpty():
+        return regions
+    return literal_rows(store.spark, [(0, table_name, b"", b"", None)], REGION_SCHEMA)
+
+
 def request_table(output: Location, request_id: int) -> CellTable:
     """The table of one queued request. It goes by id, as submitted names may clash."""
     return CellTable(output.spark, output / f"request_{request_id}")
@@ -62,30 +96,40 @@ def run_queue(
     """Run every valid request for one of the ``offered`` tables, each into a table of its own.
 
     Each copy is a Spark job with its own pushed-down filters, ``parallel`` at a time. One that fails
-    writes nothing and stops no other. Returns one row per request, with ``exit_code``, ``message``
-    and the counters ``put_rows`` and ``cells``.
+    writes nothing and stops no other. A source is opened and searched for hot spots once, and the
+    queue is taken in groups of bounded size whose outcomes are stored as they finish.
+
+    Returns one row per request, with ``exit_code``, ``message`` and the counters ``put_rows`` and
+    ``cells``.
     """
     lines = publish(check_command_lines(requests), output / "command_lines").rows
-    read_source = cache(home.cells)
+    opening = Lock()
+
+    @cache
+    def open_source(name: str) -> tuple[DataFrame, HotSpots]:
+        cells = home.cells(name)
+        return cells, HotSpots.of(cells)
 
     def run(line: Row) -> tuple:
         try:
-            target = request_table(output, line.request_id)
-            counters = copy_cells(read_source(line.source_table), target, options_of(line)).counters
+            with opening:
+                source, hot = open_source(line.source_table)
+            counters = copy_cells(source, request_table(output, line.request_id), options_of(line), hot).counters
         except Exception as error:
             log.exception("request %d failed", line.request_id)
             return line.request_id, None, None, str(error)
         return line.request_id, counters.row_keys, counters.cells, None
 
     is_offered = F.col("source_table").isin(list(offered))
+    stored = []
     with ThreadPoolExecutor(parallel) as pool:
-        runs = [
-            pool.submit(inheritable_thread_target(home.spark)(run), line)
-            for line in lines.where(is_offered).toLocalIterator()
-        ]
-    outcomes = [finished.result() for finished in runs]
+        for group in batched(lines.where(is_offered).toLocalIterator(), _REQUESTS_PER_GROUP):
+            runs = [pool.submit(inheritable_thread_target(home.spark)(run), line) for line in group]
+            finished = literal_rows(home.spark, (one.result() for one in runs), _RUN_SCHEMA)
+            stored.append(publish(finished, output / "outcomes").folder.path)
+    outcomes = home.spark.read.schema(_RUN_SCHEMA).parquet(*stored)
     unknown_table = F.when(~is_offered, F.concat(F.lit("there is no table "), "source_table"))
-    return lines.join(literal_rows(home.spark, outcomes, _RUN_SCHEMA), "request_id", "left").select(
+    return lines.join(outcomes, "request_id", "left").select(
         "request_id",
         F.col("cells").isNull().cast("int").alias("exit_code"),
         "put_rows",

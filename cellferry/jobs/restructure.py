@@ -25,8 +25,9 @@ from cellferry.operators.selection import unsalt_rows
 from cellferry.operators.totals import key_span, per_group, row_totals, volume, weighed
 from cellferry.operators.visibility import live_cells, standing_cells
 from cellferry.plans.options import CopyOptions
-from cellferry.sources.files import Location, materialize, scratch_scope
+from cellferry.sources.files import Location, scratch_scope
 from cellferry.sources.inputs import BYTES, schema_of
+from cellferry.sources.layouts import Layout
 from cellferry.sources.parts import Edition, publish
 from cellferry.sources.tables import CellTable, Load
 
@@ -76,20 +77,21 @@ def split_by_key(cells: DataFrame, cuts: Sequence[bytes], output: Location) -> S
     return tables
 
 
+@scratch_scope()
 def merge_newest(
     source: DataFrame, target: DataFrame, merged: CellTable, losers: Location
 ) -> DataFrame:
     """Write each column's newer current cell to ``merged``, and those that lose a conflict aside.
 
-    Returns the merged cells with their ``origin`` and ``conflict`` flag.
+    Returns the merged cells with their ``origin`` and ``conflict`` flag. These are stored beside
+    the cells, so that the table is written only once.
     """
-    decided = materialize(newest_of_both(source, target))
+    decided = merged.put(newest_of_both(source, target), Layout(carried=("origin", "conflict", "loser"))).cells
     losing_side = F.when(F.col("origin") == "source", "target").otherwise("source")
     lost = decided.where("conflict").select(
         *COLUMN, "loser.ts", F.lit(PUT).alias("cell_type"), "loser.cell_value", losing_side.alias("origin")
     )
     publish(lost, losers)
-    merged.put(decided)
     return decided.drop("loser")
 
 

@@ -44,13 +44,13 @@ def stacked(**tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, sides)
 
 
-def current_side_by_side(**tables: DataFrame) -> DataFrame:
+def current_side_by_side(hot: HotSpots | None = None, **tables: DataFrame) -> DataFrame:
     """One row per column, with each table's current cell there as a struct named after the table.
 
     Each table is judged by its own markers, but all share one shuffle.
     """
     sides = _side_structs(list(tables), F.struct("ts", "cell_value"))
-    spreads = spread_versions(stacked(**tables), 1, scope=["side"])
+    spreads = spread_versions(stacked(**tables), 1, scope=["side"], hot=hot)
     return reduce(DataFrame.unionByName, (spread.aggregate(COLUMN, *sides) for spread in spreads))
 
 
@@ -69,7 +69,8 @@ def compare_rows(source: DataFrame, target: DataFrame) -> DataFrame:
 
     The ``verdict`` is ``equal``, ``different``, ``only_source`` or ``only_target``.
     """
-    paired = current_side_by_side(source=fingerprinted(source), target=fingerprinted(target))
+    hot = HotSpots.of(stacked(source=source, target=target).drop("cell_value"))
+    paired = current_side_by_side(hot, source=fingerprinted(source), target=fingerprinted(target))
     rows = paired.groupBy("row_key").agg(
         F.count("*").alias("columns"),
         F.count_if(F.col("target").isNull()).alias("missing"),
@@ -85,6 +86,24 @@ def compare_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     return rows.select("row_key", verdict.alias("verdict"), "missing", "extra", "changed")
 
 
+def compare_cells(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """Pair two sets of standing cells by coordinate and type.
+
+    The ``verdict`` is ``equal``, ``changed``, ``missing`` or ``extra``. ``expected_value`` and
+    ``found_value`` are null where that side has no cell.
+    """
+    sides = _side_structs(["expected", "found"], F.struct("cell_value"))
+    verdict = (
+        F.when(F.col("found").isNull(), "missing")
+        .when(F.col("expected").isNull(), "extra")
+        .when(same_value("expected", "found"), EQUAL)
+        .otherwise("changed")
+    )
+    paired = stacked(expected=expected, found=found).groupBy(*TYPED_COORDINATE).agg(*sides)
+    values = (F.col(f"{side}.cell_value").alias(f"{side}_value") for side in ("expected", "found"))
+    return paired.select(*TYPED_COORDINATE, verdict.alias("verdict"), *values)
+
+
 def region_checksums(source: DataFrame, target: DataFrame, regions: DataFrame) -> DataFrame:
     """Per region, each side's number of current cells, the sum of their CRC-32s, and ``in_sync``."""
     fields = map(F.col, ("family", "qualifier", "ts", "cell_value"))

@@ -53,6 +53,16 @@ def split_ranges(ranges: DataFrame, split_count: int) -> DataFrame:
     )
 
 
+def prefix_ranges(prefixes: DataFrame) -> DataFrame:
+    """The range of the keys that start with each ``prefix``, or of it alone if it is a ``single_key``."""
+    prefix = F.col("prefix")
+    stem = F.regexp_replace(F.hex(prefix), "(?:FF)+$", "")
+    raised = F.lpad(F.hex(F.conv(F.right(stem, F.lit(2)), 16, 10).cast("int") + 1), 2, "0")
+    after_all = F.when(stem != "", F.unhex(F.concat(F.left(stem, F.length(stem) - 2), raised)))
+    stop = F.when(F.col("single_key"), F.concat(prefix, F.lit(bytes(1)))).otherwise(after_all)
+    return prefixes.select(prefix.alias("start_key"), stop.alias("stop_key"))
+
+
 def merge_ranges(ranges: DataFrame) -> DataFrame:
     """The fewest disjoint ranges that hold the same keys, each with the ``ranges`` it took in."""
     start = F.col("start")

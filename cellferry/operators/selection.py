@@ -10,13 +10,14 @@ from cellferry.functions.salt import holds_logical_key, salted, unsalted
 from cellferry.model import DELETE_COLUMN, DELETE_FAMILY
 
 
-def row_key_within(start_row: bytes, stop_row: bytes) -> Column:
-    """Whether ``start_row <= row_key < stop_row``. An empty bound is no bound."""
+def row_key_within(start_row: bytes, stop_row: bytes, key: Column | None = None) -> Column:
+    """Whether ``start_row <= key < stop_row``, by default for the row key. An empty bound is no bound."""
+    key = F.col("row_key") if key is None else key
     within = F.lit(True)
     if start_row:
-        within &= F.col("row_key") >= F.lit(start_row)
+        within &= key >= F.lit(start_row)
     if stop_row:
-        within &= F.col("row_key") < F.lit(stop_row)
+        within &= key < F.lit(stop_row)
     return within
 
 

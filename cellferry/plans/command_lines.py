@@ -60,6 +60,7 @@ def options_of(line: Row) -> CopyOptions:
         all_cells=line.all_cells,
         salt_bytes=line.salt_bytes,
         region_split=line.region_split,
+        ranged_files=line.ranged_files,
     )
 
 
@@ -121,6 +122,7 @@ def _settings() -> dict[str, Column]:
         "all_cells": F.coalesce(_flag("--all.cells"), F.lit(False)),
         "salt_bytes": F.zeroifnull(_last("salt.bytes")),
         "region_split": F.greatest(_last("region.split"), F.lit(0)),
+        "ranged_files": F.coalesce(_flag("--ranged.files"), F.lit(False)),
     }
 
 

@@ -2,41 +2,30 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Families are part of a table's definition and number a handful; far more means a wrong input.
-MAX_DECLARED_FAMILIES = 10_000
-
 
 @dataclass(frozen=True)
 class FamilySettings:
     """One row per declared family, with ``family``, ``max_versions`` and ``ttl_seconds``."""
 
-    declared: tuple[Row, ...]
+    declared: DataFrame
 
     @classmethod
     def of(cls, families: DataFrame) -> "FamilySettings":
-        declared = families.take(MAX_DECLARED_FAMILIES + 1)
-        if len(declared) > MAX_DECLARED_FAMILIES:
-            raise ValueError(f"a table can't declare more than {MAX_DECLARED_FAMILIES} families")
-        return cls(tuple(dict.fromkeys(declared)))
-
-    @property
-    def names(self) -> list[str]:
-        return [row.family for row in self.declared]
+        return cls(families.select("family", "max_versions", "ttl_seconds").distinct())
 
-    @property
     def most_versions(self) -> int:
         """The highest version limit of any family."""
-        return max((row.max_versions for row in self.declared), default=0)
+        return self.declared.agg(F.max("max_versions")).first()[0] or 0
+
+    def attach(self, cells: DataFrame) -> DataFrame:
+        """Add whether each cell's family ``is_declared``, and its settings, which are null if not."""
+        joined = cells.join(self.declared.withColumn("is_declared", F.lit(True)), "family", "left")
+        return joined.fillna(False, ["is_declared"])
 
-    @property
-    def declares(self) -> Column:
-        """Whether a cell's family is declared."""
-        return F.col("family").isin(self.names)
 
-    def lookup(self, setting: str) -> Column:
-        """A setting of a cell's family; null where it is unset or the family isn't declared."""
-        pairs = (F.lit(item) for row in self.declared for item in (row.family, row[setting]))
-        return F.try_element_at(F.create_map(*pairs).cast("map<string,int>"), "family")
+def is_expired(now_ms: int) -> Column:
+    """Whether a cell with its family's settings has outlived them. Never without a time to live."""
+    return F.coalesce(F.col("ts") < now_ms - F.col("ttl_seconds").cast("long") * 1000, F.lit(False))

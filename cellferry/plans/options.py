@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from cellferry.functions.salt import check_salt_width
+from cellferry.sources.layouts import Layout
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,8 @@ class CopyOptions:
         versions: Newest versions to copy per column; ``ALL_VERSIONS`` for the whole history.
         all_cells: Also copy delete markers and the cells that they hide.
         salt_bytes: Bytes of salt, 1 to 4, to put in front of each row key; 0 for none.
-        region_split: Cuts per source region in the report on a copy; 0 or less leaves them whole.
+        region_split: Cuts per source region of a shaped copy; 0 or less leaves them whole.
+        ranged_files: Give each written file its own range of families and keys, by a further shuffle.
     """
 
     start_row: bytes = b""
@@ -32,6 +34,7 @@ class CopyOptions:
     all_cells: bool = False
     salt_bytes: int = 0
     region_split: int = 0
+    ranged_files: bool = False
 
     def __post_init__(self) -> None:
         if not isinstance(self.start_row, bytes) or not isinstance(self.stop_row, bytes):
@@ -43,6 +46,15 @@ class CopyOptions:
         if self.salt_bytes != 0:
             check_salt_width(self.salt_bytes)
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(ranged=self.ranged_files)
+
+    @property
+    def target_families(self) -> list[str] | None:
+        """The families that the copy writes, or ``None`` for all."""
+        return self.source_families and [self.renames.get(family, family) for family in self.source_families]
+
     @property
     def source_families(self) -> list[str] | None:
         """The families to read, or ``None`` for all."""
@@ -58,8 +70,8 @@ class CopyOptions:
     @property
     def merges_families(self) -> bool:
         """Whether two source families end up under one name."""
-        sources = self.source_families or []
-        return len({self.renames.get(family, family) for family in sources}) < len(sources)
+        written = self.target_families or []
+        return len(set(written)) < len(written)
 
     @property
     def _family_entries(self) -> list[tuple[str, str, str]]:

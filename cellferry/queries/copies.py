@@ -14,24 +14,24 @@ from cellferry.jobs.copy import (
     piece_report,
 )
 from cellferry.jobs.instalments import TimeWindows, copy_by_windows
-from cellferry.jobs.requests import run_command_line, run_queue
+from cellferry.jobs.requests import PIECE_REPORT, run_command_line, run_queue
 from cellferry.model import ALL_VERSIONS
 from cellferry.operators.selection import in_families, in_row_sample, unsalt_rows
 from cellferry.plans.command_lines import check_command_lines
 from cellferry.plans.families import FamilySettings
 from cellferry.plans.options import CopyOptions
+from cellferry.plans.shaping import PIECE, Shaping
 from cellferry.queries.move import (
     CELL_HEX,
     COORDINATE_HEX,
     FEBRUARY_1,
     FEBRUARY_8,
-    FEBRUARY_12,
     FEBRUARY_14,
     JANUARY_15,
     JANUARY_22,
     MOVED_VERSIONS,
     PUT_HEX,
-    SALT_BYTES,
+    SLICED_COPY,
     SLIM_FAMILIES,
     SOURCE,
     TARGET,
@@ -39,6 +39,7 @@ from cellferry.queries.move import (
     show,
     source_cells,
 )
+from cellferry.settings import CLUSTER_PREFIX, session_settings
 from cellferry.sources.files import new_folder
 from cellferry.sources.inputs import COPY_REQUEST_SCHEMA, RANGE_REQUEST_SCHEMA, ROW_REQUEST_SCHEMA
 from cellferry.sources.parts import publish
@@ -52,16 +53,7 @@ def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the written table, one row per cell, under the salted keys.
     """
-    options = CopyOptions(
-        start_row=b"acct:2",
-        stop_row=b"tag:",
-        start_ts=JANUARY_22,
-        end_ts=FEBRUARY_12,
-        families=SLIM_FAMILIES,
-        versions=MOVED_VERSIONS,
-        salt_bytes=SALT_BYTES,
-    )
-    load = copy_cells(source_cells(spark, data_dir), new_table(spark, "copy_table"), options)
+    load = copy_cells(source_cells(spark, data_dir), new_table(spark, "copy_table"), SLICED_COPY)
     return show(load.cells, *PUT_HEX)
 
 
@@ -104,14 +96,28 @@ def copy_raw_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_split_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a default copy and account for it by quarters of the source's regions.
+    """Make a default copy with every region of the source cut into four units of work and output.
 
     Returns one row per region and piece, empty ones too, with the rows, cells and bytes written from
     it.
     """
     store, options = Store(spark, data_dir), CopyOptions(region_split=3)
-    load = copy_cells(store.cells(SOURCE), new_table(spark, "copy_split_regions"), options)
-    return piece_report(load, store.regions(SOURCE), options)
+    shaping = Shaping(store.regions(SOURCE), store.regions(TARGET))
+    load = copy_cells(store.cells(SOURCE), new_table(spark, "copy_split_regions"), options, shaping=shaping)
+    return piece_report(load, shaping, options)
+
+
+def copy_shaped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy into files that each hold one write batch of half a region for one destination server.
+
+    Returns the written table, each cell with its piece, batch, server and file. What each piece wrote
+    is published with the table.
+    """
+    store, options = Store(spark, data_dir), CopyOptions(region_split=1)
+    shaping, target = Shaping(store.regions(SOURCE), store.regions(TARGET)), new_table(spark, "copy_shaped_files")
+    load = copy_cells(store.cells(SOURCE), target, options, shaping=shaping)
+    publish(piece_report(load, shaping, options), target.location / PIECE_REPORT)
+    return show(shaping.placement(load.cells), *PUT_HEX, *PIECE, "batch_no", "target_host", "file_name")
 
 
 def copy_daily_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,13 +259,13 @@ def copy_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_queue(requests, store, [SOURCE, TARGET], output).drop("message")
 
 
-def cluster_to_cluster_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A command-line copy into another cluster's store, found by that cluster's address.
+def copy_to_peer_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a command-line copy into another cluster's file store, found by its coordinator's host name.
 
     The clusters exchange files and not client calls, so their software versions don't matter. The
-    other cluster is stood in for by a new store in the shared folder.
+    other cluster's store is a new one in the shared folder. Returns the table written there.
     """
-    peer = Store(spark, new_folder(spark, "peer_cluster"))
-    args = [f"--peer.adr={peer.root.absolute}", f"--new.name={TARGET}", SOURCE]
-    run_command_line(Store(spark, data_dir), args)
+    host, peer = "peer.example", Store(spark, new_folder(spark, "peer_store"))
+    with session_settings(spark, {CLUSTER_PREFIX + host: peer.root.absolute}):
+        run_command_line(Store(spark, data_dir), [f"--zk.quorum={host}", f"--new.name={TARGET}", SOURCE])
     return show(peer.cells(TARGET), *PUT_HEX)

@@ -28,7 +28,7 @@ COPY_TABLE = f"SELECT {PUT} FROM {salted(slimmed(newest(where(live(SOURCE), _SLI
 
 COPY_TABLE_DEFAULTS = f"SELECT {PUT} FROM {current(SOURCE)}"
 
-CLUSTER_TO_CLUSTER_COPY = COPY_TABLE_DEFAULTS
+COPY_TO_PEER_STORE = COPY_TABLE_DEFAULTS
 
 COPY_ALL_VERSIONS = f"SELECT {PUT} FROM {live(SOURCE)}"
 

@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellferry.functions.cells import is_type
 from cellferry.jobs.copy import copy_cells
 from cellferry.jobs.delivery import put_probe
 from cellferry.jobs.instalments import resume_copy
+from cellferry.jobs.migration import migrate
 from cellferry.jobs.restructure import merge_newest
-from cellferry.model import ALL_VERSIONS, HOUR_MS
+from cellferry.model import ALL_VERSIONS, HOUR_MS, PUT
 from cellferry.operators.compare import merge_outcomes
-from cellferry.operators.visibility import current_cells, standing_cells
+from cellferry.operators.visibility import current_cells, is_hidden, judged_puts, last_writes, standing_cells
 from cellferry.plans.options import CopyOptions
 from cellferry.queries.move import (
     CELL_HEX,
     COLUMN_HEX,
     EDIT_LOG,
     FEBRUARY_8,
+    MERGED_FAMILIES,
     MOVED_FAMILIES,
     MOVED_VERSIONS,
     PUT_HEX,
@@ -122,6 +125,21 @@ def copy_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return show(standing_cells(target.read()).withColumn("copied", copied), *CELL_HEX, "copied")
 
 
+def migrate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the whole move into the destination: a raw bulk copy, the edit feed, and a check of both.
+
+    Returns the destination's standing cells afterwards, each with its origin and whether it is live.
+    """
+    store = Store(spark, data_dir)
+    target = target_copy(store, "migrate_table")
+    options = CopyOptions(families=MERGED_FAMILIES, versions=ALL_VERSIONS, all_cells=True)
+    migration = migrate(store.table(SOURCE), store.table(EDIT_LOG), target, options)
+    cells = target.read()
+    puts = judged_puts(cells).select(*cells.columns, (~is_hidden()).alias("live"))
+    others = last_writes(cells.where(~is_type(PUT))).withColumn("live", F.lit(False))
+    return show(puts.unionByName(others).withColumn("origin", migration.origin), *CELL_HEX, "origin", "live")
+
+
 def merge_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge source and destination, both of which were written to; the newer cell wins.
 

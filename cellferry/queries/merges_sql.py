@@ -7,10 +7,12 @@ from cellferry.queries.move_sql import (
     EDITS,
     MOVED,
     PUT,
+    SLIM_NAME,
     SOURCE,
     TARGET,
     WANTED,
     current,
+    hidden_by,
     holds,
     live,
     newest,
@@ -51,6 +53,20 @@ _UNFINISHED = f"(SELECT * FROM {WANTED} ANTI JOIN {_FINISHED} r ON {holds('r')})
 
 COPY_RESUME = f"SELECT {CELL}, is_newer AS copied FROM {overlaid(TARGET, _UNFINISHED)}"
 
+_TRAVELS = f"{MOVED} OR family = 'old'"
+_MIGRATED = standing(
+    f"""(SELECT {CELL}, seq, 'target' AS origin FROM {TARGET}
+    UNION ALL SELECT * REPLACE ({SLIM_NAME} AS family) FROM (
+        SELECT {CELL}, seq, 'source' FROM {where(SOURCE, _TRAVELS)}
+        UNION ALL SELECT {CELL}, seq, 'log' FROM {where(EDITS, _TRAVELS)}))""",
+    "origin, seq DESC",
+)
+
+MIGRATE_TABLE = f"""
+WITH migrated AS MATERIALIZED {_MIGRATED}
+SELECT {CELL}, origin, cell_type = 'Put' AND NOT {hidden_by("migrated")} AS live FROM migrated p
+"""
+
 MERGE_TABLES = f"""
 SELECT {COLUMN}, greatest(s.ts, t.ts) AS ts,
     if(t.ts IS NULL OR s.ts >= t.ts, s.value_hex, t.value_hex) AS value_hex,

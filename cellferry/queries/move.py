@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellferry.model import DAY_MS
+from cellferry.plans.options import CopyOptions
 from cellferry.sources.files import new_folder
 from cellferry.sources.stores import Store
 from cellferry.sources.tables import CellTable
@@ -30,6 +31,20 @@ FEBRUARY_8 = JANUARY_15 + 24 * DAY_MS
 FEBRUARY_12 = JANUARY_15 + 28 * DAY_MS
 FEBRUARY_14 = JANUARY_15 + 30 * DAY_MS
 
+# The families that travel when the whole table is moved into the destination.
+MERGED_FAMILIES = "d,stats,edges,raw,old:meta"
+
+# A copy with every option: key range, time range, families with a rename, versions and a salt.
+SLICED_COPY = CopyOptions(
+    start_row=b"acct:2",
+    stop_row=b"tag:",
+    start_ts=JANUARY_22,
+    end_ts=FEBRUARY_12,
+    families=SLIM_FAMILIES,
+    versions=MOVED_VERSIONS,
+    salt_bytes=SALT_BYTES,
+)
+
 COLUMN_HEX = ("row_hex", "family", "qualifier_hex")
 COORDINATE_HEX = (*COLUMN_HEX, "ts")
 PUT_HEX = (*COORDINATE_HEX, "value_hex")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellferry.jobs.repair import restore_markers, synchronize, verify
+from cellferry.jobs.repair import mend, restore_markers, synchronize, verify
 from cellferry.operators.compare import EQUAL, compare_rows, region_checksums, undeleted_cells
 from cellferry.operators.prefixes import bad_key_prefixes
 from cellferry.operators.selection import in_families
@@ -49,6 +49,25 @@ def diff_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return show(bad_key_prefixes(keys, max_keys=20), "prefix_hex", "single_key", "row_keys", "bad_keys")
 
 
+def recopy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy again just the rows that a verification finds unequal, and verify once more.
+
+    Returns one row per such key, with its copied cells and its verdicts before and after.
+    """
+    store = Store(spark, data_dir)
+    target, report = target_copy(store, "recopy_differences"), new_folder(spark, "recopy_report")
+    mending = mend(store.cells(SOURCE), target, MOVED_FAMILIES, report)
+    counts = ["missing", "extra", "changed"]
+    rows = (
+        mending.before.rows.where(F.col("verdict") != EQUAL)
+        .selectExpr("row_key", "verdict AS verdict_before")
+        .join(mending.load.cells.groupBy("row_key").agg(F.count("*").alias("copied_cells")), "row_key", "left")
+        .join(mending.after.rows.withColumnRenamed("verdict", "verdict_after"), "row_key", "left")
+        .fillna({"verdict_after": EQUAL, **dict.fromkeys(["copied_cells", *counts], 0)})
+    )
+    return show(rows, "row_hex", "verdict_before", "copied_cells", "verdict_after", *counts)
+
+
 def sync_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the drifted destination with the fewest puts and deletes.
 

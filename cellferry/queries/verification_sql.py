@@ -14,6 +14,7 @@ from cellferry.queries.move_sql import (
     hidden_by,
     holds,
     live,
+    overlaid,
     puts,
     regions,
     standing,
@@ -23,7 +24,9 @@ from cellferry.queries.move_sql import (
 _MOVED_SOURCE = current(where(SOURCE, MOVED))
 _MOVED_TARGET = current(where(TARGET, MOVED))
 
-VERIFY_COPY = f"""
+
+def _row_verdicts(target: str) -> str:
+    return f"""
 SELECT row_hex, CASE
         WHEN in_target = 0 THEN 'only_source'
         WHEN in_source = 0 THEN 'only_target'
@@ -36,11 +39,25 @@ FROM (
         count(*) FILTER (s.ts IS NULL) AS extra,
         count(*) FILTER (s.ts <> t.ts OR s.ts = t.ts AND s.value_hex IS DISTINCT FROM t.value_hex)
             AS changed
-    FROM {_MOVED_SOURCE} s FULL JOIN {_MOVED_TARGET} t USING ({COLUMN})
+    FROM {_MOVED_SOURCE} s FULL JOIN {target} t USING ({COLUMN})
     GROUP BY ALL
 )
 """
 
+
+VERIFY_COPY = _row_verdicts(_MOVED_TARGET)
+
+RECOPY_DIFFERENCES = f"""
+WITH unequal AS MATERIALIZED (SELECT row_hex, verdict FROM ({VERIFY_COPY}) WHERE verdict <> 'equal'),
+copied AS MATERIALIZED (SELECT * FROM {standing(where(SOURCE, MOVED))} SEMI JOIN unequal USING (row_hex)),
+mended AS MATERIALIZED {overlaid(where(TARGET, MOVED), "copied")}
+SELECT row_hex, unequal.verdict AS verdict_before,
+    (SELECT count(*) FROM copied WHERE copied.row_hex = unequal.row_hex) AS copied_cells,
+    coalesce(again.verdict, 'equal') AS verdict_after,
+    coalesce(missing, 0) AS missing, coalesce(extra, 0) AS extra, coalesce(changed, 0) AS changed
+FROM unequal LEFT JOIN ({_row_verdicts(current("mended"))}) again USING (row_hex)
+"""
+
 RANGE_CHECKSUMS = f"""
 WITH texts AS (
     SELECT is_source, row_hex,

@@ -98,16 +98,20 @@ class Draft:
     def __exit__(self, *exception: object) -> None:
         self.folder._files.delete(self.folder._path, True)
 
-    def publish(self, target: Location) -> None:
-        """Rename the draft to ``target``; raise ``FileExistsError`` if another writer got there."""
+    def publish(self, target: Location, part: Location | None = None) -> None:
+        """Rename the draft, or a folder in it, to ``target``.
+
+        Raises ``FileExistsError`` if another writer got there first.
+        """
+        finished = part or self.folder
         if target.exists():
             raise FileExistsError(f"{target} was written by another job in the meantime")
-        if not self.folder._files.rename(self.folder._path, target._path):
-            raise OSError(f"could not rename {self.folder} to {target}")
+        if not finished._files.rename(finished._path, target._path):
+            raise OSError(f"could not rename {finished} to {target}")
         # Renaming onto a folder that has just appeared moves the draft inside it.
-        nested = target / self.folder.name
+        nested = target / finished.name
         if nested.exists():
-            self.folder = nested
+            nested._files.delete(nested._path, True)
             raise FileExistsError(f"{target} was written by another job in the meantime")
 
 

@@ -1,8 +1,11 @@
 """Schemas of the inputs that accompany a move, and a reader that holds files to them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow import parquet
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
@@ -22,6 +25,8 @@ from cellferry.sources.files import Location
 
 BYTES, TEXT, INT, LONG = BinaryType(), StringType(), IntegerType(), LongType()
 
+_FOOTERS_PER_TASK = 256
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a column that a job needs, or stores it with another type."""
@@ -71,19 +76,49 @@ TASK_HISTORY_SCHEMA = schema_of(
 )
 
 
-def check_schema(location: Location, schema: StructType) -> None:
-    """Raise :class:`SchemaMismatch` unless the Parquet data has every column of ``schema``.
-
-    Spark alone would read a missing column as nulls. Further columns are allowed.
-    """
-    stored = dict(location.spark.read.parquet(location.path).dtypes)
+def check_columns(table: DataFrame, schema: StructType, name: object) -> None:
+    """Raise :class:`SchemaMismatch` unless a table has every column of ``schema``. It may have more."""
+    stored = dict(table.dtypes)
     faults = [
         f"{field.name} is {stored.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
         for field in schema
         if stored.get(field.name) != field.dataType.simpleString()
     ]
     if faults:
-        raise SchemaMismatch(f"{location}: {'; '.join(faults)}")
+        raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
+
+
+def check_schema(location: Location, schema: StructType) -> None:
+    """Raise :class:`SchemaMismatch` unless every Parquet file has every column of ``schema``.
+
+    Spark alone would look at one file, and read the columns that others lack as nulls. So the tasks
+    read all footers, and Spark then judges each file that they could not vouch for.
+    """
+    spark = location.spark
+    table = spark.read.parquet(location.path)
+    check_columns(table, schema, location)
+    files = table.inputFiles()
+    if len(files) > 1:
+        listed = literal_rows(spark, zip(files), schema_of(uri=TEXT))
+        doubtful = listed.repartition(len(files) // _FOOTERS_PER_TASK + 1).mapInArrow(
+            lambda batches: _doubtful_files(batches, schema.names), listed.schema
+        )
+        for (uri,) in doubtful.collect():
+            path = unquote(uri)
+            check_columns(spark.read.option("basePath", location.path).parquet(path), schema, path)
+
+
+def _doubtful_files(batches: Iterator[pa.RecordBatch], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    def is_doubtful(uri: str) -> bool:
+        try:
+            files, path = FileSystem.from_uri(uri)
+            stored = parquet.read_schema(path, filesystem=files).names
+        except (OSError, pa.ArrowException):
+            return True
+        return any(name not in stored and f"/{name}=" not in uri for name in names)
+
+    for batch in batches:
+        yield batch.filter([is_doubtful(uri) for uri in batch["uri"].to_pylist()])
 
 
 def read_parquet(location: Location, schema: StructType) -> DataFrame:

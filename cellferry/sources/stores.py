@@ -10,11 +10,14 @@ from pyspark.sql.types import StructType
 from cellferry.settings import CLUSTER_PREFIX
 from cellferry.sources.files import Location
 from cellferry.sources.inputs import FAMILY_SCHEMA, REGION_SCHEMA, read_parquet
-from cellferry.sources.tables import CellTable
+from cellferry.sources.tables import CatalogTable, CellTable
 
 REGIONS_TABLE = "table_regions"
 FAMILIES_TABLE = "table_families"
 
+_ABSOLUTE_PATH = re.compile(r"([a-z][a-z0-9+.-]*:)?/")
+_CATALOG_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}", re.ASCII)
+
 
 class Store:
     """The tables under one root, on any file system that Spark can reach."""
@@ -30,7 +33,7 @@ class Store:
         The session maps any of the hosts to the root, as ``spark.cellferry.cluster.HOST``. A URI
         or an absolute path is taken as the root itself.
         """
-        if re.match(r"([a-z][a-z0-9+.-]*:)?/", address):
+        if _ABSOLUTE_PATH.match(address):
             return cls(spark, address)
         hosts = [member.partition(":")[0] for member in address.split(",")]
         for host in hosts:
@@ -48,6 +51,18 @@ class Store:
     def table(self, name: str) -> CellTable:
         return CellTable(self.spark, self.locate(name))
 
+    def find(self, name: str) -> CellTable | CatalogTable:
+        """The table that a user means by a name.
+
+        That is the one at an absolute path or URI, else this store's, else the one in the session's
+        catalog. If there is none, it is a new table of this store.
+        """
+        if _ABSOLUTE_PATH.match(name):
+            return CellTable(self.spark, name)
+        if not self.locate(name).exists() and _CATALOG_NAME.fullmatch(name) and self.spark.catalog.tableExists(name):
+            return CatalogTable(self.spark, name)
+        return self.table(name)
+
     def cells(self, name: str) -> DataFrame:
         """Every stored cell of a cell table."""
         return self.table(name).read()

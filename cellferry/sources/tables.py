@@ -1,16 +1,19 @@
-"""Cell tables in Parquet.
+"""Cell tables in Parquet folders and in the session's catalog.
 
-Any Parquet file or folder in the cell schema can be read. A table that this library writes is a
-folder of *loads*, one numbered part each. A load never rewrites earlier ones: its cells get higher
-``seq`` numbers and so replace those on the same coordinate. Writing into a table therefore costs
-what the new cells cost, however large the table is.
+A write never rewrites earlier ones: its cells get higher ``seq`` numbers and so replace those on the
+same coordinate. Writing into a table therefore costs what the new cells cost, however large the table
+is, and any reader finds the order of writes in ``seq`` alone.
+
+A table that this library creates is a folder of *loads*, one numbered part each, which appear whole or
+not at all and can carry bookkeeping. A table made by other tools simply gets further files.
 """
 
 import logging
 import os
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +21,17 @@ from pyspark.sql.types import StructType
 
 from cellferry.model import CELL_FIELDS, CELL_SCHEMA
 from cellferry.sources.files import Draft, Location
-from cellferry.sources.inputs import literal_rows, read_parquet
-from cellferry.sources.parts import next_part, parts_of
+from cellferry.sources.inputs import check_columns, literal_rows, read_parquet
+from cellferry.sources.layouts import SORTED, Layout
+from cellferry.sources.parts import next_part, part_at, part_numbers, parts_of
 
 log = logging.getLogger(__name__)
 
 _TABLE_FILE = "_table.json"
 _COUNTERS_FILE = "_counters.json"
 _BATCH_FILE = "_batch.json"
+_BASE_FILE = "_base.json"
+_HIGHEST_SEQ_FILE = "_highest_seq.json"
 _RECORDS_FOLDER = "_records"
 
 
@@ -46,6 +52,11 @@ class Load:
     counters: Counters
     cells: DataFrame
 
+    @classmethod
+    def of(cls, cells: DataFrame) -> "Load":
+        totals = cells.agg(F.count_distinct("row_key"), F.count("*"), F.min("seq"), F.max("seq"))
+        return cls(Counters(*totals.first()), cells)
+
     @property
     def wrote(self) -> Column:
         """Whether a cell of the table belongs to this load."""
@@ -54,6 +65,14 @@ class Load:
         return F.col("seq").between(self.counters.first_seq, self.counters.last_seq)
 
 
+@dataclass(frozen=True)
+class Aside:
+    """The cells of a write that are not to enter the table, and the function that stores them instead."""
+
+    condition: Column
+    store: Callable[[DataFrame], object]
+
+
 class CellTable:
     """A cell table at a path. It need not exist until it is first written."""
 
@@ -68,26 +87,35 @@ class CellTable:
         inherited, loads = self._contents()
         pieces = [read_parquet(location, CELL_SCHEMA) for location in inherited]
         if loads or not pieces:
-            pieces.append(self._read(loads))
+            pieces.append(self.read_loads(loads))
         return reduce(DataFrame.unionByName, pieces)
 
+    def read_loads(self, folders: Sequence[Location], schema: StructType = CELL_SCHEMA) -> DataFrame:
+        """The rows in some of the folders that this library wrote, whatever their layout."""
+        if not folders:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(str, folders), recursiveFileLookup=True)
+
     def is_new(self) -> bool:
         """Whether nothing has been written here, not even an empty load."""
         return not any(self._contents())
 
+    def has_loads(self) -> bool:
+        """Whether this is a folder of loads, rather than nothing or data from elsewhere."""
+        return (self.location / _TABLE_FILE).exists()
+
     def create(self) -> None:
-        """Make an empty table here unless there is one. Data from elsewhere is never written to."""
+        """Make an empty folder of loads here unless there is one."""
         if self.location.is_vacant():
             self._describe([], [])
-        elif not (self.location / _TABLE_FILE).exists():
-            raise PermissionError(
-                f"{self.location} holds data from elsewhere; write to a working copy of it"
-            )
+        elif not self.has_loads():
+            raise PermissionError(f"{self.location} can't take this write; write to a working copy of it")
 
     def working_copy(self, path: str | os.PathLike) -> "CellTable":
         """A new table that starts with this one's cells and takes writes of its own.
 
-        The copy points to this table's files instead of duplicating them, so they must stay.
+        The copy points to this table's files instead of duplicating them, so they must stay until it
+        has been compacted.
         """
         copy = CellTable(self.spark, path)
         if not self.location.exists():
@@ -100,7 +128,10 @@ class CellTable:
     def put(
         self,
         cells: DataFrame,
+        layout: Layout = SORTED,
+        *,
         records: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+        aside: Aside | None = None,
     ) -> Load:
         """Add cells as the table's latest writes, all or none, creating the table if need be.
 
@@ -109,67 +140,122 @@ class CellTable:
 
         ``records`` names bookkeeping rows to derive from the written cells. They become visible
         together with the cells and are read by :meth:`records`.
+
+        A Parquet folder made by other tools gets further files in its own layout, through Spark's
+        commit protocol. It takes nothing but cells.
         """
+        is_plain = not (records or aside or layout.carried or layout.folders)
+        if is_plain and not (self.has_loads() or self.location.is_file() or self.location.is_vacant()):
+            return _put_in_place(self, cells, lambda numbered: self._add_files(layout.arrange(numbered)))
         self.create()
         target, is_new = next_part(self.location), self.is_new()
         if not is_new or "seq" not in cells.columns:
-            cells = cells.withColumn("seq", self._unused_seq())
+            cells = cells.withColumn("seq", _seq_above(self.highest_seq()))
         with Draft(self.location) as draft:
-            cells.select(*CELL_FIELDS).write.parquet(draft.folder.path)
-            written = self._read([draft.folder])
-            counters = _count(written)
-            load = None if is_new or records else self._already_stored(written, counters)
-            if load is None:
+            written = self._write(cells, layout, draft, aside)
+            schema = layout.schema_of(cells)
+            load = Load.of(self.read_loads([written], schema))
+            stored = None if is_new or not is_plain else self._already_stored(load)
+            if stored is None:
                 for name, derive in (records or {}).items():
-                    derive(written).write.parquet((draft.folder / _RECORDS_FOLDER / name).path)
-                (draft.folder / _COUNTERS_FILE).write_json(asdict(counters))
-                draft.publish(target)
-                load = Load(counters, self._read([target]))
-        log.info("%s: %d row keys written, %d cells", self.location, counters.row_keys, counters.cells)
-        return load
-
-    def append(self, cells: DataFrame, batch_id: int | None = None) -> int:
+                    derive(load.cells).write.parquet((written / _RECORDS_FOLDER / name).path)
+                (written / _COUNTERS_FILE).write_json(asdict(load.counters))
+                draft.publish(target, written)
+                stored = Load(load.counters, self.read_loads([target], schema))
+        log.info("%s: %d row keys written, %d cells", self, load.counters.row_keys, load.counters.cells)
+        return stored
+
+    def append(
+        self, cells: DataFrame, batch_id: int | None = None, *, note: Any = None, highest_seq: int | None = None
+    ) -> int:
         """Store cells exactly as given, ``seq`` and repeats included, and return their number.
 
-        Nothing is shuffled. A stream passes its ``batch_id``, so that a replayed batch is skipped.
+        Nothing is shuffled. A stream passes its ``batch_id``, so that a replayed batch is skipped. It
+        may leave a ``note`` for :meth:`batches`, and state the table's ``highest_seq`` from now on.
         """
         self.create()
-        if batch_id is not None and batch_id <= self._last_batch_id():
+        if batch_id is not None and self.has_batch(batch_id):
             return 0
         target, observed = next_part(self.location), Observation()
         counted = cells.select(*CELL_FIELDS).observe(observed, F.count("*").alias("cells"))
         with Draft(self.location) as draft:
             counted.write.parquet(draft.folder.path)
             if batch_id is not None:
-                (draft.folder / _BATCH_FILE).write_json(batch_id)
+                (draft.folder / _BATCH_FILE).write_json({"batch_id": batch_id, "note": note})
+            if highest_seq is not None:
+                (draft.folder / _HIGHEST_SEQ_FILE).write_json(highest_seq)
             draft.publish(target)
-        log.info("%s: %d cells written", self.location, observed.get["cells"])
+        log.info("%s: %d cells written", self, observed.get["cells"])
         return observed.get["cells"]
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], layout: Layout) -> Load:
+        """Replace the table's contents by one load, which ``change`` makes of its stored cells.
+
+        The table then needs no earlier load and no inherited file. They are left for their owner to
+        delete. Until the load is published, and if that never happens, readers see the table as it was.
+        """
+        self.create()
+        target = next_part(self.location)
+        with Draft(self.location) as draft:
+            layout.write(change(self.read()), draft.folder)
+            counters = Load.of(self.read_loads([draft.folder])).counters
+            (draft.folder / _COUNTERS_FILE).write_json(asdict(counters))
+            (draft.folder / _BASE_FILE).write_json({})
+            (draft.folder / _HIGHEST_SEQ_FILE).write_json(self.highest_seq())
+            for last_batch in parts_of(self.location, holding=_BATCH_FILE)[-1:]:
+                (draft.folder / _BATCH_FILE).write_json((last_batch / _BATCH_FILE).read_json())
+            draft.publish(target)
+        return Load(counters, self.read_loads([target]))
+
     def records(self, name: str, schema: StructType) -> DataFrame:
         """The bookkeeping rows that this table's loads have recorded under ``name``."""
         folder = f"{_RECORDS_FOLDER}/{name}"
-        return self._read([load / folder for load in parts_of(self.location, holding=folder)], schema)
+        return self.read_loads([load / folder for load in parts_of(self.location, holding=folder)], schema)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream has appended this batch."""
+        last = parts_of(self.location, holding=_BATCH_FILE)[-1:]
+        return any(batch_id <= (load / _BATCH_FILE).read_json()["batch_id"] for load in last)
+
+    def batches(self) -> Iterator[tuple[Location, Any]]:
+        """The loads that hold streamed cells, newest first, each with the note of its batch."""
+        first = self.first_load_number()
+        for number in reversed(part_numbers(self.location, holding=_BATCH_FILE)):
+            if number >= first:
+                load = part_at(self.location, number)
+                yield load, (load / _BATCH_FILE).read_json()["note"]
+
+    def highest_seq(self) -> int | None:
+        """The highest ``seq`` that has been given out; ``None`` if the table never had cells."""
+        for load in parts_of(self.location)[-1:]:
+            if (load / _HIGHEST_SEQ_FILE).exists():
+                return (load / _HIGHEST_SEQ_FILE).read_json()
+        last = self._last_load()
+        if last and last.counters.cells:
+            return last.counters.last_seq
+        return None if self.is_new() else self.read().agg(F.max("seq")).first()[0]
 
-    def streamed_cells(self) -> DataFrame | None:
-        """The cells that a stream has appended, or ``None`` before its first batch."""
-        loads = parts_of(self.location, holding=_BATCH_FILE)
-        return self._read(loads) if loads else None
+    def first_load_number(self) -> int:
+        """The loads before this one have been replaced by :meth:`rewrite`."""
+        return max(part_numbers(self.location, holding=_BASE_FILE), default=0)
 
-    def _read(self, folders: Sequence[Location], schema: StructType = CELL_SCHEMA) -> DataFrame:
-        if not folders:
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+    def borrowed(self) -> tuple[list[Location], list[Location]]:
+        """The data from elsewhere, and the loads of other tables, that a working copy still needs."""
+        if part_numbers(self.location, holding=_BASE_FILE):
+            return [], []
+        start = (self.location / _TABLE_FILE).read_json()
+        inherited, loads = ([Location(self.spark, path) for path in start[kind]] for kind in ("inherited", "loads"))
+        return inherited, loads
+
+    def __str__(self) -> str:
+        return self.location.path
 
     def _contents(self) -> tuple[list[Location], list[Location]]:
         """The table's data that was written elsewhere, and the loads written by this library."""
-        description = self.location / _TABLE_FILE
-        if not description.exists():
+        if not self.has_loads():
             return ([] if self.location.is_vacant() else [self.location]), []
-        start = description.read_json()
-        inherited = [Location(self.spark, path) for path in start["inherited"]]
-        loads = [Location(self.spark, path) for path in start["loads"]]
-        return inherited, loads + parts_of(self.location)
+        (inherited, loads), first = self.borrowed(), self.first_load_number()
+        return inherited, loads + [part_at(self.location, no) for no in part_numbers(self.location) if no >= first]
 
     def _describe(self, inherited: Sequence[Location], loads: Sequence[Location]) -> None:
         (self.location / _TABLE_FILE).write_json(
@@ -179,37 +265,79 @@ class CellTable:
             }
         )
 
+    def _write(self, cells: DataFrame, layout: Layout, draft: Draft, aside: Aside | None) -> Location:
+        """Write every cell once, and return the folder of those that enter the table."""
+        if aside is None:
+            layout.write(cells, draft.folder)
+            return draft.folder
+        layout.within("aside").write(cells.withColumn("aside", aside.condition), draft.folder)
+        entering, others = draft.folder / "aside=false", draft.folder / "aside=true"
+        entering.make_folder()
+        aside.store(self.read_loads([others] if others.exists() else []))
+        return entering
+
+    def _add_files(self, cells: DataFrame) -> None:
+        """Append to a folder from elsewhere, in subfolders by the columns that its own files are in."""
+        columns, folder = [], self.location
+        while subfolders := folder.names("*=*"):
+            columns.append(subfolders[0].partition("=")[0])
+            folder /= subfolders[0]
+        cells.write.partitionBy(*columns).mode("append").parquet(self.location.path)
+
     def _last_load(self) -> Load | None:
-        """The newest load, provided that :meth:`put` wrote it."""
+        """The newest load, provided that it has counters."""
         loads = parts_of(self.location)
         if not loads or not (loads[-1] / _COUNTERS_FILE).exists():
             return None
-        return Load(Counters(**(loads[-1] / _COUNTERS_FILE).read_json()), self._read(loads[-1:]))
-
-    def _last_batch_id(self) -> int:
-        loads = parts_of(self.location, holding=_BATCH_FILE)
-        return (loads[-1] / _BATCH_FILE).read_json() if loads else -1
+        return Load(Counters(**(loads[-1] / _COUNTERS_FILE).read_json()), self.read_loads(loads[-1:]))
 
-    def _unused_seq(self) -> Column:
-        """Distinct numbers above every ``seq`` of the table."""
+    def _already_stored(self, new: Load) -> Load | None:
+        """The outcome to report if storing a load would change no cell, else ``None``."""
+        if not new.counters.cells:
+            return Load(new.counters, self.read_loads([]))
         last = self._last_load()
-        if last and last.counters.cells:
-            highest = last.counters.last_seq
-        else:
-            highest = None if self.is_new() else self.read().agg(F.max("seq")).first()[0]
-        seq = F.try_add(F.monotonically_increasing_id() + 1, F.lit(highest or 0))
-        return F.coalesce(seq, F.raise_error(f"{self.location} has no seq numbers left"))
-
-    def _already_stored(self, written: DataFrame, counters: Counters) -> Load | None:
-        """The outcome to report if storing ``written`` would change no cell, else ``None``."""
-        if not counters.cells:
-            return Load(counters, self._read([]))
-        last = self._last_load()
-        if last is None or last.counters.cells != counters.cells:
+        if last is None or last.counters.cells != new.counters.cells:
             return None
-        return last if written.drop("seq").exceptAll(last.cells.drop("seq")).isEmpty() else None
+        return last if new.cells.drop("seq").exceptAll(last.cells.drop("seq")).isEmpty() else None
+
+
+class CatalogTable:
+    """An existing table of the session's catalog that has the cell columns, in any format."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+
+    def read(self) -> DataFrame:
+        """Every stored cell, unresolved."""
+        table = self.spark.table(self.name)
+        check_columns(table, CELL_SCHEMA, self.name)
+        return table.select(*CELL_FIELDS)
+
+    def put(self, cells: DataFrame, layout: Layout = SORTED) -> Load:
+        """Insert cells as the table's latest writes. Further columns of the table are left null."""
+
+        def insert(numbered: DataFrame) -> None:
+            names = self.spark.table(self.name).columns
+            columns = (F.col(name) if name in CELL_FIELDS else F.lit(None).alias(name) for name in names)
+            layout.arrange(numbered).select(*columns).write.insertInto(self.name)
+
+        return _put_in_place(self, cells, insert)
+
+    def __str__(self) -> str:
+        return self.name
+
+
+def _put_in_place(table: CellTable | CatalogTable, cells: DataFrame, insert: Callable[[DataFrame], None]) -> Load:
+    """Write to a table without bookkeeping. Reading it first refuses one that doesn't fit."""
+    highest = table.read().agg(F.max("seq")).first()[0] or 0
+    insert(cells.withColumn("seq", _seq_above(highest)))
+    load = Load.of(table.read().where(F.col("seq") > highest))
+    log.info("%s: %d row keys written, %d cells", table, load.counters.row_keys, load.counters.cells)
+    return load
 
 
-def _count(cells: DataFrame) -> Counters:
-    totals = cells.agg(F.count_distinct("row_key"), F.count("*"), F.min("seq"), F.max("seq"))
-    return Counters(*totals.first())
+def _seq_above(highest: int | None) -> Column:
+    """Distinct numbers above a table's highest ``seq``."""
+    seq = F.try_add(F.monotonically_increasing_id() + 1, F.lit(highest or 0))
+    return F.coalesce(seq, F.raise_error("the table has no seq numbers left"))

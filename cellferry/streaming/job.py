@@ -1,17 +1,35 @@
 """What the streaming jobs share: file streams, checkpoints and triggers."""
 
 from abc import ABC, abstractmethod
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cellferry.settings import STREAM_BATCH_MAX_BYTES
 from cellferry.sources.files import Location, scratch_scope
+from cellferry.sources.parts import PART
+from cellferry.sources.tables import CellTable
 
 
 def read_stream(location: Location, schema: StructType) -> DataFrame:
-    """The Parquet files below a folder, as they arrive, in batches of bounded size; or one file."""
+    """The Parquet files below a folder, as they arrive, in batches of bounded size; or one file.
+
+    Of a cell table it reads what :meth:`CellTable.read` does, and then each further load.
+    """
+    table = CellTable(location.spark, location)
+    if not table.has_loads():
+        return _file_stream(location, schema).select(*schema.names)
+    load_number = F.regexp_extract("_metadata.file_path", rf".*/{PART}=(\d+)/", 1).cast("long")
+    own = _file_stream(location, schema).where(load_number >= table.first_load_number())
+    borrowed = (_file_stream(other, schema) for other in chain(*table.borrowed()))
+    return reduce(DataFrame.unionByName, (stream.select(*schema.names) for stream in (own, *borrowed)))
+
+
+def _file_stream(location: Location, schema: StructType) -> DataFrame:
     spark, path = location.spark, location.path
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", STREAM_BATCH_MAX_BYTES.get(spark))
     if location.is_file():
@@ -20,22 +38,22 @@ def read_stream(location: Location, schema: StructType) -> DataFrame:
     elif not location.names("family=*"):
         # Other subfolders, such as the loads of a cell table, add no column.
         reader = reader.option("recursiveFileLookup", True)
-    return reader.parquet(path).select(*schema.names)
+    return reader.parquet(path)
 
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and all its state in one folder.
 
-    Input may be late without limit, so state can never be expired. It is kept in Parquet tables,
-    not in executors' state stores, and each batch's share is published under the batch's id. A job
-    started again on the same folder therefore neither loses nor repeats input.
+    Input may be late without limit, so state is never expired. Each batch's share of the output is
+    published under the batch's id. A job started again on the same folder therefore neither loses nor
+    repeats input.
     """
 
     def __init__(self, folder: Location):
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Filter and project the stream. Done here, rather than per batch, it reaches the scan."""
+        """Filter, project or aggregate the stream. Of an aggregate, a batch holds the changed rows."""
         return stream
 
     @abstractmethod
@@ -56,5 +74,5 @@ class StreamJob(ABC):
         return self.result()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self.prepare(stream).writeStream.foreachBatch(scratch_scope()(self.process))
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(scratch_scope()(self.process))
         return writer.option("checkpointLocation", (self.folder / "_checkpoint").path)

@@ -13,6 +13,7 @@ from cellferry.operators.ranges import BOUNDS, RangeLookup
 from cellferry.operators.selection import in_families
 from cellferry.sources.files import Location
 from cellferry.sources.inputs import BYTES, LONG, TEXT, schema_of
+from cellferry.sources.parts import publish
 from cellferry.streaming.job import StreamJob
 from cellferry.streaming.state import Journal, KeyedState, within_span_of
 
@@ -83,7 +84,10 @@ class FeedProgress(StreamJob):
 
 
 class HotRegions(StreamJob):
-    """The regions that take more than one in ``one_in`` edits of a sliding window of logging time."""
+    """The regions that take more than one in ``one_in`` edits of a sliding window of logging time.
+
+    Each batch publishes them as a new edition in the job's folder ``hot_regions``.
+    """
 
     _EDITS = schema_of(seq=LONG, slide_ms=LONG, region_id=LONG)
     _COUNTS = schema_of(window_ms=LONG, region_id=LONG, edits=LONG, window_edits=LONG)
@@ -107,8 +111,14 @@ class HotRegions(StreamJob):
         return stream.select("seq", slide.alias("slide_ms"), "row_key")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._counts.has(batch_id):
-            return
+        if not self._counts.has(batch_id):
+            self._count(batch, batch_id)
+        publish(self.result(), self.folder / "hot_regions")
+
+    def result(self) -> DataFrame:
+        return self._counts.read().where(self.one_in * F.col("edits") > F.col("window_edits"))
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
         edits = self._journal.admit(self._regions.label(batch).drop("row_key"), batch_id)
         starts = (F.col("slide_ms") - no * self.slide_ms for no in range(self.slides_per_window))
         additions = (
@@ -126,25 +136,22 @@ class HotRegions(StreamJob):
         )
         self._counts.update(batch_id, counts)
 
-    def result(self) -> DataFrame:
-        return self._counts.read().where(self.one_in * F.col("edits") > F.col("window_edits"))
-
 
 class PutMatcher(StreamJob):
     """The coordinates on which the last Puts of two arriving tables don't agree yet.
 
     Feed it :meth:`both`. Markers are ignored, and of long values only digests are kept.
+
+    The last Puts lie in Spark's state store, so a batch reads no earlier input. The result is a table
+    in the job's folder ``unmatched``, which :meth:`KeyedState.open` reads.
     """
 
-    _PUT = schema_of(seq=LONG, cell_value=BYTES)
-    _STATE = schema_of(
-        row_key=BYTES, family=TEXT, qualifier=BYTES, ts=LONG, source=_PUT, target=_PUT, verdict=TEXT
-    )
+    _UNMATCHED = schema_of(row_key=BYTES, family=TEXT, qualifier=BYTES, ts=LONG, verdict=TEXT)
 
     def __init__(self, folder: Location, families: Collection[str] | None = None):
         super().__init__(folder)
         self.families = families
-        self._coordinates = KeyedState(folder / "coordinates", self._STATE, COORDINATE)
+        self._unmatched = KeyedState(folder / "unmatched", self._UNMATCHED, COORDINATE)
 
     @staticmethod
     def both(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -153,26 +160,23 @@ class PutMatcher(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         puts = fingerprinted(in_families(stream.where(is_type(PUT)), self.families))
-        put, side = F.struct(*self._PUT.names), F.col("side")
-        return puts.select(
-            *COORDINATE, F.when(side == 0, put).alias("source"), F.when(side == 1, put).alias("target")
+        last_puts = (
+            F.max(F.when(F.col("side") == side, F.struct("seq", "cell_value"))).alias(name)
+            for side, name in enumerate(("source", "target"))
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._coordinates.has(batch_id):
-            return
-        puts = batch
-        if batch_id > 0:
-            nearby = within_span_of(self._coordinates.read(), batch, "row_key").drop("verdict")
-            touched = batch.select(*COORDINATE).distinct()
-            puts = puts.unionByName(nearby.join(touched, list(COORDINATE), "left_semi"))
         verdict = (
             F.when(F.col("target").isNull(), "only_source")
             .when(F.col("source").isNull(), "only_target")
             .when(~same_value("source", "target"), "different")
         )
-        last = puts.groupBy(*COORDINATE).agg(F.max("source").alias("source"), F.max("target").alias("target"))
-        self._coordinates.update(batch_id, last.withColumn("verdict", verdict))
+        return puts.groupBy(*COORDINATE).agg(*last_puts).select(*COORDINATE, verdict.alias("verdict"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._unmatched.has(batch_id):
+            # The state store takes a batch in only while the batch is being read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._unmatched.apply(batch_id, batch.withColumn("removed", F.col("verdict").isNull()))
 
     def result(self) -> DataFrame:
-        return self._coordinates.read().where(F.col("verdict").isNotNull()).select(*COORDINATE, "verdict")
+        return self._unmatched.read()

@@ -1,25 +1,48 @@
-"""Following a source's edit feed into another table."""
+"""Following a source's edit feed into another table.
 
-from pyspark.sql import DataFrame
+The feed and the target number their writes independently, so an edit is stored under its ``seq`` plus
+a shift that lifts it above all that the target held before. Batches with one shift form a
+*generation*, within which edits keep the feed's order however late they come. A new generation begins
+when something else has been written to the target, or when an edit would not clear the older writes.
+"""
+
+from collections.abc import Iterator
+from itertools import takewhile
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.jobs.copy import pass_through
-from cellferry.model import CELL_FIELDS
+from cellferry.model import CELL_FIELDS, TYPED_COORDINATE
 from cellferry.operators.visibility import current_cells, standing_cells
 from cellferry.plans.options import CopyOptions
+from cellferry.sources.files import Location
 from cellferry.sources.tables import CellTable
 from cellferry.streaming.job import StreamJob
-from cellferry.streaming.state import first_arrivals
 
-# A replica numbers its loaded cells from the least 64-bit value, below the seq of any edit.
-_FIRST_LOADED_SEQ = -(2**63)
-_FIRST_EDIT_SEQ = _FIRST_LOADED_SEQ + 2**57
+_LEAST_SEQ, _GREATEST_SEQ = -(2**63), 2**63 - 1
+
+
+class _Generation(NamedTuple):
+    """Edits that are stored ``shift`` above their ``seq``, in the table's numbers ``first`` to ``last``."""
+
+    shift: int
+    first: int
+    last: int
+
+    def reaches(self, feed_seq: int) -> bool:
+        return feed_seq + self.shift <= self.last
 
 
 class Forwarder(StreamJob):
     """Forwards each edit once, markers included, filtered, renamed and salted as ``options`` say.
 
-    Edits keep their ``seq``, so the target must be new or created by a copy of the same source.
+    An edit replaces whatever the target held on its coordinate when it arrived, except an edit that
+    the feed orders after it. In a target that only this job writes, edits keep their ``seq``.
+
+    A batch is compared only with the earlier batches that reach into its span of ``seq``, so with a
+    feed that is roughly in order it costs what its own edits cost.
     """
 
     def __init__(self, target: CellTable, options: CopyOptions):
@@ -31,49 +54,81 @@ class Forwarder(StreamJob):
         return pass_through(stream.select(*CELL_FIELDS), self.options)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.target.append(first_arrivals(batch, self.target.streamed_cells()), batch_id)
+        if self.target.has_batch(batch_id):
+            return
+        least, greatest = batch.agg(F.min("seq"), F.max("seq")).first()
+        if least is None:
+            return
+        generations = self._generations_with(least, greatest)
+        shift, _, last = generations[-1]
+        edits = self._unsuperseded(batch.distinct(), least, generations).withColumn("seq", F.col("seq") + shift)
+        self.target.append(edits, batch_id, note=generations, highest_seq=last)
 
     def result(self) -> DataFrame:
         return self.target.read()
 
+    @property
+    def since_start(self) -> Column:
+        """Whether a cell of the target was written since the first edit was, that one included."""
+        generations = self._generations()
+        return F.col("seq") >= generations[0].first if generations else F.lit(False)
+
+    def _batches(self) -> Iterator[tuple[Location, list[_Generation]]]:
+        """The stored batches, newest first, each with the generations as they were after it."""
+        return ((load, [_Generation(*fields) for fields in note]) for load, note in self.target.batches())
+
+    def _generations(self) -> list[_Generation]:
+        return next((generations for _, generations in self._batches()), [])
+
+    def _generations_with(self, least: int, greatest: int) -> list[_Generation]:
+        """The generations once a batch with this span of the feed's ``seq`` is in."""
+        generations, highest = self._generations(), self.target.highest_seq()
+        if generations and generations[-1].last == highest and least + generations[-1].shift >= generations[-1].first:
+            current = generations.pop()
+        elif highest is None:
+            current = _Generation(shift=0, first=_LEAST_SEQ, last=greatest)
+        else:
+            # Feeds count from 0 up, so that much room lets every late edit join this generation.
+            current = _Generation(shift=highest + 1 - min(least, 0), first=highest + 1, last=highest + 1)
+        if greatest + current.shift > _GREATEST_SEQ:
+            raise ValueError(f"{self.target} has no seq numbers left")
+        return [*generations, current._replace(last=max(current.last, greatest + current.shift))]
 
-class Replica(StreamJob):
-    """A table that is loaded once from a snapshot and then kept current by the edit feed.
+    def _unsuperseded(self, edits: DataFrame, least: int, generations: list[_Generation]) -> DataFrame:
+        """The edits that are not stored yet, nor overtaken by an edit of an earlier generation."""
+        reaching = takewhile(lambda batch: any(one.reaches(least) for one in batch[1]), self._batches())
+        if not (loads := [load for load, _ in reaching]):
+            return edits
+
+        def stored_in(generation: _Generation) -> DataFrame:
+            span = F.col("seq").between(max(generation.first, least + generation.shift), generation.last)
+            return self.target.read_loads(loads).where(span).withColumn("seq", F.col("seq") - generation.shift)
+
+        for earlier in generations[:-1]:
+            if earlier.reaches(least):
+                last = stored_in(earlier).groupBy(*TYPED_COORDINATE).agg(F.max("seq").alias("last"))
+                compared = edits.join(last, list(TYPED_COORDINATE), "left")
+                edits = compared.where("last IS NULL OR seq > last").drop("last")
+        return edits.join(stored_in(generations[-1]).select("seq"), "seq", "left_anti")
 
-    Edits are stored as the latest writes, so a batch costs what its own edits cost, and readers
-    settle overwrites and deletes as in any cell table. An edit always beats a loaded cell.
-    """
+
+class Replica(Forwarder):
+    """A table that is loaded once from a snapshot and then kept current by the edit feed."""
 
     def __init__(self, table: CellTable):
-        super().__init__(table.location)
-        self.table = table
+        super().__init__(table, CopyOptions())
 
     def load(self, snapshot: DataFrame) -> None:
-        """Load the snapshot, markers included, unless that has been done.
-
-        Shifting every ``seq`` keeps the order of writes and needs no shuffle. Only if they lie too
-        far apart for that are overwrites settled first and the cells numbered anew.
-        """
-        if not self.table.is_new():
-            return
-        least, greatest = (seq or 0 for seq in snapshot.agg(F.min("seq"), F.max("seq")).first())
-        if greatest - least < _FIRST_EDIT_SEQ - _FIRST_LOADED_SEQ:
-            cells, place = snapshot, F.col("seq") - least
-        else:
-            cells, place = standing_cells(snapshot), F.monotonically_increasing_id()
-        self.table.append(cells.withColumn("seq", place + _FIRST_LOADED_SEQ))
+        """Store the snapshot's standing cells, markers included, unless that has been done."""
+        if self.target.is_new():
+            self.target.put(standing_cells(snapshot).drop("seq"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if self.table.is_new():
-            raise RuntimeError(f"load {self.table.location} before following the feed")
-        seq = F.when(F.col("seq") >= _FIRST_EDIT_SEQ, F.col("seq"))
-        too_low = F.raise_error("an edit has a seq that is reserved for loaded cells")
-        return stream.select(*CELL_FIELDS).withColumn("seq", seq.otherwise(too_low))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch, batch_id)
+        if self.target.is_new():
+            raise RuntimeError(f"load {self.target} before following the feed")
+        return super().prepare(stream)
 
     def result(self) -> DataFrame:
         """The current cells, each with its ``origin``: the ``snapshot`` or the ``log``."""
-        origin = F.when(F.col("seq") >= _FIRST_EDIT_SEQ, "log").otherwise("snapshot")
-        return current_cells(self.table.read()).withColumn("origin", origin)
+        origin = F.when(self.since_start, "log").otherwise("snapshot")
+        return current_cells(self.target.read()).withColumn("origin", origin)

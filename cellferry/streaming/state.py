@@ -10,6 +10,8 @@ from cellferry.sources.files import Draft, Location
 from cellferry.sources.inputs import LONG, literal_rows, schema_of
 from cellferry.sources.parts import part_at, part_numbers
 
+_STATE_FILE = "_state.json"
+
 
 def within_span_of(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
     """The stored rows between a batch's least and greatest value of a column.
@@ -84,6 +86,14 @@ class KeyedState:
         bookkeeping = schema_of(batch_id=LONG, removed=BooleanType())
         self._parts = BatchParts(folder, StructType([*schema, *bookkeeping]))
         self._fields, self._key, self._snapshot_every = schema.names, key, snapshot_every
+        if not (description := folder / _STATE_FILE).exists():
+            description.write_json({"schema": schema.jsonValue(), "key": key, "snapshot_every": snapshot_every})
+
+    @classmethod
+    def open(cls, folder: Location) -> "KeyedState":
+        """The table that a job keeps in a folder, for a reader that knows nothing else of the job."""
+        stored = (folder / _STATE_FILE).read_json()
+        return cls(folder, StructType.fromJson(stored["schema"]), stored["key"], stored["snapshot_every"])
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch's update is in."""
@@ -101,6 +111,10 @@ class KeyedState:
         if removed is not None:
             gone = removed.select(*self._key, F.lit(True).alias("removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
+        self.apply(batch_id, changes)
+
+    def apply(self, batch_id: int, changes: DataFrame) -> None:
+        """Set the rows of ``changes``, or take their keys away where they are flagged ``removed``."""
         changes = changes.withColumn("batch_id", F.lit(batch_id))
         if batch_id % self._snapshot_every == 0:
             if earlier := self._recent_batch_ids():

@@ -1,8 +1,7 @@
 """Keeping the newest visible versions of every column up to date as cells arrive in any order."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellferry.functions.cells import is_type
@@ -11,12 +10,11 @@ from cellferry.model import (
     COLUMN,
     COORDINATE,
     DELETE,
-    DELETE_COLUMN,
     DELETE_FAMILY,
-    PUT,
+    MARKER_TYPES,
     ROW_FAMILY,
+    TYPED_COORDINATE,
 )
-from cellferry.operators.skew import HotSpots, lookup_join
 from cellferry.operators.visibility import numbered_versions
 from cellferry.sources.files import Location, materialize
 from cellferry.sources.inputs import INT, schema_of
@@ -29,7 +27,8 @@ class LatestVersions(StreamJob):
     """Each column's newest live ``versions``, with a ``version_no`` that is 1 for the newest.
 
     A batch is resolved against the versions shown so far and the old markers of the columns it
-    touches. Older versions are archived, and fetched only where a Delete removes a shown one.
+    touches. Older versions are archived, and fetched only where a Delete removes a shown one. That
+    takes one scan of each of the two tables, within the batch's span of row keys.
     """
 
     def __init__(self, folder: Location, versions: int):
@@ -52,23 +51,20 @@ class LatestVersions(StreamJob):
         """The batch with all earlier cells that bear on it, and the shown cells that it replaces."""
         shown = within_span_of(self._shown.read(), batch, "row_key")
         archive = within_span_of(self._archive.read(), batch, "row_key")
-        hot = HotSpots.of(archive)
+        keys = materialize(batch.select(*TYPED_COORDINATE).distinct())
 
-        deleted_families = batch.where(is_type(DELETE_FAMILY)).select(*ROW_FAMILY).distinct()
-        swept = lookup_join(shown, deleted_families, hot.families, "left_semi").select(*COLUMN)
-        touched = materialize(batch.select(*COLUMN).unionByName(swept).distinct())
-        replaced = materialize(shown.join(touched, list(COLUMN), "left_semi"))
-        deleted_versions = batch.where(is_type(DELETE)).select(*COORDINATE).distinct()
-        reopened = replaced.join(deleted_versions, list(COORDINATE)).select(*COLUMN).distinct()
+        swept = keys.where(is_type(DELETE_FAMILY)).select(*ROW_FAMILY, F.lit(True).alias("is_swept")).distinct()
+        named = keys.select(*COLUMN, F.lit(True).alias("is_named")).distinct()
+        concerned = shown.join(swept, list(ROW_FAMILY), "left").join(named, list(COLUMN), "left")
+        replaced = materialize(concerned.where("is_swept OR is_named").select(*shown.columns))
 
-        from_archive = [
-            ([PUT], reopened, hot.columns),
-            ([DELETE, DELETE_COLUMN], touched, hot.columns),
-            ([DELETE_FAMILY], batch.select(*ROW_FAMILY).distinct(), hot.families),
-        ]
-        fetched = (
-            lookup_join(archive.where(is_type(*types)), keys, hot_keys, "left_semi")
-            for types, keys, hot_keys in from_archive
+        reopened = replaced.join(keys.where(is_type(DELETE)), list(COORDINATE), "left_semi")
+        touched = keys.select(*COLUMN).unionByName(replaced.select(*COLUMN))
+        wanted = reopened.select(*COLUMN, "cell_type").unionByName(
+            touched.withColumn("cell_type", F.explode(F.lit(list(MARKER_TYPES))))
         )
-        earlier = materialize(reduce(DataFrame.unionByName, fetched))
+        # A family marker bears on every column, whatever its own qualifier.
+        reach = F.when(is_type(DELETE_FAMILY), F.lit(b"")).otherwise(F.col("qualifier")).alias("reach")
+        lookup = wanted.select(*ROW_FAMILY, reach, "cell_type").distinct()
+        earlier = materialize(archive.select("*", reach).join(lookup, lookup.columns, "left_semi").drop("reach"))
         return batch.unionByName(earlier).unionByName(replaced.drop("version_no")), replaced

@@ -4,15 +4,16 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import functions as F
 
-from cellferry import CopyOptions, Store
+from cellferry import CELL_SCHEMA, CopyOptions, Store
 from cellferry.cli import main
 from cellferry.jobs.requests import PIECE_REPORT, request_table, run_queue
 from cellferry.settings import CLUSTER_PREFIX, HOME, session_settings
 from cellferry.sources.inputs import COPY_REQUEST_SCHEMA, REGION_SCHEMA, literal_rows
 from cellferry.sources.parts import read_latest
-from tests.brute_force import Cell, salt
-from tests.helpers import cells_in, rows_in, write_rows
+from tests.brute_force import Cell, salt, standing
+from tests.helpers import cell_frame, cells_in, contents, rows_in, write_rows
 
 POSTS = [
     Cell(1, b"a", "old", b"q", 10, "Put", b"1"),
@@ -105,6 +106,27 @@ def test_a_clone_verifies_until_it_is_written_to(home):
     assert rows_in(read_latest(home.locate("report"))) == Counter([(bytes(4), "only_target")])
 
 
+def test_a_copy_is_checked_under_its_own_options(spark, home):
+    args = ["--families=old:meta", "--versions=2", "--stoprow=b", "--salt.bytes=2", "--new.name=copy", "posts"]
+    assert main(["copy", *args]) == 0 and main(["check", "report", *args]) == 0
+    altered = POSTS[0]._replace(row_key=salt(b"a", 2) + b"a", family="meta", cell_value=None)
+    home.table("copy").put(cell_frame(spark, [altered]))
+    assert main(["check", "report", *args]) == 1
+    assert rows_in(read_latest(home.locate("report"))) == Counter([(*altered[1:6], "changed", b"1", None)])
+
+
+def test_a_copy_into_a_catalog_table_keeps_its_columns_and_other_cells(spark, home, tmp_path):
+    own = [POSTS[1]._replace(seq=50, cell_value=b"stale"), Cell(60, b"own", "d", b"q", 1)]
+    table = cell_frame(spark, own).select(F.lit(7).alias("note"), *reversed(CELL_SCHEMA.names))
+    table.write.saveAsTable("served_posts", path=str(tmp_path / "served"))
+    table.drop("ts").write.saveAsTable("misfit_posts", path=str(tmp_path / "misfit"))
+    assert main(["copy", "--new.name=default.served_posts", home.locate("posts").path]) == 0
+    assert spark.table("served_posts").columns == table.columns
+    assert contents(standing(cells_in(spark.table("served_posts")))) == contents([*POSTS[1:], own[1]])
+    assert main(["copy", "--new.name=misfit_posts", "served_posts"]) == 1
+    assert spark.table("misfit_posts").count() == 2
+
+
 def test_ready_made_queries_are_listed_and_run_by_name(home, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "cell_scan: " in capsys.readouterr().out

@@ -8,7 +8,7 @@ from itertools import chain
 
 import pytest
 
-from cellferry import CellTable, CopyOptions
+from cellferry import CellTable, CopyOptions, Store
 from cellferry.jobs.instalments import (
     TimeWindows,
     copy_by_windows,
@@ -22,7 +22,7 @@ from cellferry.sources.files import Draft
 from cellferry.sources.inputs import STOPPED_TASK_SCHEMA, literal_rows
 from tests import brute_force as brute
 from tests.awkward_tables import random_cells
-from tests.helpers import cell_frame, cells_in, contents, rows_in
+from tests.helpers import cell_frame, cells_in, contents, rows_in, write_rows
 
 CELLS = random_cells(random.Random(3), 600)
 
@@ -32,10 +32,10 @@ def stopped_while_writing_second_load() -> Iterator[None]:
     """Interrupt the job after a second load's files are written, just before they are published."""
     publish, published = Draft.publish, []
 
-    def publish_once(draft, target):
+    def publish_once(draft, *folders):
         if published:
             raise KeyboardInterrupt
-        published.append(publish(draft, target))
+        published.append(publish(draft, *folders))
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Draft, "publish", publish_once)
@@ -68,7 +68,7 @@ def test_a_resumed_copy_survives_a_further_stop(spark, folder):
     attempts = literal_rows(spark, tasks, STOPPED_TASK_SCHEMA)
     with stopped_while_writing_second_load():
         resume_copy(source, target, attempts, CopyOptions(), commit_at=[b"idx:"])
-    assert rows_in(finished_ranges(target)) == Counter([(b"", b"\x01"), (b"acct:3", b"idx:")])
+    assert rows_in(finished_ranges(target).drop("copy_id")) == Counter([(b"", b"\x01"), (b"acct:3", b"idx:")])
 
     assert len(resume_copy(source, target, attempts, CopyOptions(), commit_at=[b"idx:"])) == 1
     assert resume_copy(source, target, attempts, CopyOptions()) == []
@@ -79,3 +79,27 @@ def test_a_resumed_copy_survives_a_further_stop(spark, folder):
         if not any(brute.holds(start, stop, cell.row_key) for start, stop, _ in tasks[::2])
     ]
     assert contents(cells_in(target.read()).elements()) == contents(expected)
+
+
+def test_progress_counts_only_for_the_same_source_and_options(spark, folder, tmp_path):
+    first = [brute.Cell(1, b"a", "d", b"q", JANUARY_15), brute.Cell(2, b"a", "stats", b"q", JANUARY_15)]
+    second = [brute.Cell(1, b"b", "d", b"q", JANUARY_15)]
+    write_rows(tmp_path / "first.parquet", first)
+    write_rows(tmp_path / "second.parquet", second)
+    store, attempts = Store(spark, folder), literal_rows(spark, [], STOPPED_TASK_SCHEMA)
+
+    def resume(family: str) -> list:
+        return resume_copy(store.cells("first"), store.table("resumed"), attempts, CopyOptions(families=family))
+
+    def by_windows(source: str) -> list:
+        return copy_by_windows(store.cells(source), store.table("daily"), TimeWindows(JANUARY_15, count=1))
+
+    assert [len(resume(family)) for family in ("d", "stats", "d")] == [1, 1, 0]
+    assert [len(by_windows(source)) for source in ("first", "second", "first")] == [1, 1, 0]
+    assert contents(cells_in(store.cells("resumed"))) == contents(first)
+    assert contents(cells_in(store.cells("daily"))) == contents(first + second)
+
+
+def test_a_resumed_copy_commits_in_several_loads_by_itself(spark, folder):
+    attempts = literal_rows(spark, [(b"\x01", b"acct:3", "SUCCEEDED")], STOPPED_TASK_SCHEMA)
+    assert len(resume_copy(cell_frame(spark, CELLS), CellTable(spark, folder), attempts, CopyOptions())) == 2

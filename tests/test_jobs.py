@@ -6,11 +6,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import BooleanType
 
 from cellferry import CellTable, CopyOptions, Store
-from cellferry.jobs.copy import copy_checked, copy_listed_rows, copy_retained, copy_unresolved
+from cellferry.jobs.compaction import compact
+from cellferry.jobs.copy import copy_cells, copy_checked, copy_listed_rows, copy_retained, copy_unresolved, redo_piece
 from cellferry.jobs.delivery import write_batches, write_region_files
-from cellferry.jobs.repair import restore_markers, synchronize
+from cellferry.jobs.migration import migrate
+from cellferry.jobs.repair import recopy, restore_markers, synchronize
 from cellferry.jobs.restructure import (
     export_records,
     export_wide,
@@ -21,13 +24,15 @@ from cellferry.jobs.restructure import (
     split_by_key,
 )
 from cellferry.plans.families import FamilySettings
+from cellferry.plans.shaping import Shaping
 from cellferry.queries.reshaping import POST_FIELDS
-from cellferry.sources.inputs import BYTES, FAMILY_SCHEMA, ROW_EXPORT_SCHEMA, literal_rows, schema_of
+from cellferry.settings import session_settings
+from cellferry.sources.inputs import BYTES, FAMILY_SCHEMA, REGION_SCHEMA, ROW_EXPORT_SCHEMA, literal_rows, schema_of
 from cellferry.sources.parts import read_latest
 from tests import brute_force as brute
 from tests.awkward_tables import random_cells
 from tests.brute_force import Cell
-from tests.helpers import cell_frame, cells_in, contents, read_regions, rows_in
+from tests.helpers import cell_frame, cells_in, contents, read_regions, rows_in, write_rows
 
 CELLS = random_cells(random.Random(7), 800)
 
@@ -209,3 +214,72 @@ def test_restored_markers_replace_false_puts_for_good(spark, target, folder):
     assert rows_in(repair.findings.select("ts", "reason")) == Counter([(5, "false_put"), (4, "hidden")])
     assert restore_markers(source, target.read(), target).findings.isEmpty()
     assert contents(cells_in(target.read()).elements()) == contents([marker, hidden, honest])
+
+
+@pytest.mark.parametrize("salt_bytes", [0, 2])
+def test_ranged_files_do_not_overlap(spark, target, tmp_path, salt_bytes):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        copy_cells(cell_frame(spark, CELLS), target, CopyOptions(salt_bytes=salt_bytes, ranged_files=True))
+    files = [[(row["family"].encode(), row["row_key"]) for row in rows] for rows in parquet_files(tmp_path)]
+    keys = [key for file in sorted(files) for key in file]
+    assert len(files) > 4 and keys == sorted(keys) and len(keys) == len(brute.current(CELLS))
+
+
+def test_a_shaped_copy_batches_by_logical_key_and_redoes_a_piece_alone(spark, target, tmp_path):
+    def regions(*rows: tuple):
+        return literal_rows(spark, rows, REGION_SCHEMA)
+
+    servers = regions((1, "t", b"", b"\x80", "low"), (2, "t", b"\x80", b"", None))
+    shaping = Shaping(regions((5, "s", b"", b"", None)), servers, batch_rows=9)
+    source, options = cell_frame(spark, CELLS), CopyOptions(salt_bytes=1, region_split=1)
+    placed = shaping.placement(copy_cells(source, target, options, shaping=shaping).cells)
+
+    keys = sorted(brute.weights(brute.current(CELLS)))
+    expected = {
+        (brute.salt(key, 1) + key, piece, place // 9, "low" if brute.salt(key, 1) < b"\x80" else "unknown")
+        for piece, bounds in enumerate(brute.pieces(b"", b"", 2))
+        for place, key in enumerate(key for key in keys if brute.holds(*bounds, key))
+    }
+    assert set(rows_in(placed.select("row_key", "piece", "batch_no", "target_host"))) == expected
+    assert all(rows == sorted(rows, key=lambda row: row["row_key"]) for rows in parquet_files(tmp_path))
+
+    before, files = cells_in(target.read()), {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    redone = redo_piece(source, target, options, shaping, region_id=5, piece=1)
+    assert redone.counters.row_keys == sum(piece == 1 for _, piece, _, _ in expected) > 0
+    assert contents(brute.standing(cells_in(target.read()))) == contents(before)
+    assert all(path.read_bytes() == content for path, content in files.items())
+
+
+def test_compaction_leaves_one_load_that_needs_no_other_file(spark, folder, tmp_path, only_family_d):
+    write_rows(tmp_path / "original.parquet", CELLS)
+    table = CellTable(spark, tmp_path / "original.parquet").working_copy(folder / "table")
+    first = compact(table, only_family_d, now_ms=0, report=folder / "report")
+    kept = {cell for cell in brute.live(CELLS) if cell.family != "d"} | set(brute.current(CELLS))
+    assert cells_in(table.read()) == Counter(kept)
+    assert all("/table/part=000000/" in path for path in table.read().inputFiles())
+    assert sum(row.cells for row in first.dropped.collect()) == len(CELLS) - len(kept)
+    assert compact(table, only_family_d, now_ms=0, report=folder / "report").dropped.isEmpty()
+    assert cells_in(table.read()) == Counter(kept)
+
+
+def test_rows_are_copied_again_by_prefix(spark, target):
+    keys = [b"a", b"ab", b"b", b"b\xff", b"b\xff\xff", b"c", b"\xfe", b"\xff\x00"]
+    prefixes = [(b"a", True), (b"b\xff", False), (b"\xff", False)]
+    listed = literal_rows(spark, prefixes, schema_of(prefix=BYTES, single_key=BooleanType()))
+    load = recopy(cell_frame(spark, [Cell(no, key, "d", b"q", 1) for no, key in enumerate(keys)]), target, listed)
+    assert sorted(cell.row_key for cell in cells_in(load.cells)) == [b"a", b"b\xff", b"b\xff\xff", b"\xff\x00"]
+
+
+def test_a_restarted_migration_undoes_no_edit_and_notices_a_lost_one(spark, folder, tmp_path, target):
+    copied, edit = Cell(7, b"a", "d", b"q", 1, "Put", b"copied"), Cell(3, b"a", "d", b"q", 1, "Put", b"edit")
+    write_rows(tmp_path / "source.parquet", [copied])
+    write_rows(tmp_path / "feed/1.parquet", [edit])
+    store = Store(spark, folder)
+    tables = store.table("source"), store.table("feed"), target
+    for _ in range(2):
+        outcome = migrate(*tables, CopyOptions())
+        assert (outcome.rows_copied, outcome.edits_forwarded, outcome.passed) == (1, 1, True)
+    target.put(cell_frame(spark, [copied]))
+    assert not migrate(*tables, CopyOptions()).passed
+    with pytest.raises(ValueError, match="another move"):
+        migrate(*tables, CopyOptions(salt_bytes=1))

@@ -42,6 +42,22 @@ def test_range_assign(spark, tables_dir):
     assert rows_in(ranges.range_assign(spark, tables_dir)) == expected
 
 
+def test_copy_shaped_files(spark, tables_dir):
+    pieces, servers = region_pieces(read_regions(tables_dir), 2), read_regions(tables_dir, "target_cells")
+    expected = Counter(
+        (to_hex(key), family, to_hex(qualifier), ts, to_hex(value), region["region_id"], piece, 0, host)
+        for _, key, family, qualifier, ts, _, value in brute.current(read_cells(tables_dir))
+        for region, piece, start, stop in pieces
+        if brute.holds(start, stop, key)
+        for server in servers
+        if brute.holds(server["start_key"], server["stop_key"], key)
+        for host in ["unknown" if server["host"] is None else server["host"]]
+    )
+    written = copies.copy_shaped_files(spark, tables_dir).collect()
+    assert Counter(row[:-1] for row in written) == expected
+    assert len({row[5:] for row in written}) == len({row.file_name for row in written})
+
+
 def test_copy_split_regions(spark, tables_dir):
     current, expected = brute.current(read_cells(tables_dir)), Counter()
     for region, piece, start, stop in region_pieces(read_regions(tables_dir), 4):

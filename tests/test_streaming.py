@@ -8,9 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cellferry import CELL_SCHEMA, CellTable, CopyOptions, Location, Store
+from cellferry.operators.visibility import last_writes
 from cellferry.queries import streams_sql
 from cellferry.queries.move import MOVED_FAMILIES, SLIM_FAMILIES, show
 from cellferry.sources.inputs import EDIT_SCHEMA, LONG, literal_rows, schema_of
+from cellferry.sources.layouts import SORTED
+from cellferry.sources.parts import read_latest
 from cellferry.streaming.job import StreamJob, read_stream
 from cellferry.streaming.monitors import FeedProgress, HotRegions, PutMatcher
 from cellferry.streaming.replication import Forwarder, Replica
@@ -144,9 +147,52 @@ def test_an_edit_beats_a_loaded_cell_whatever_their_seq(spark, folder, last_seq)
     replica.process(cell_frame(spark, [Cell(-7, b"b", "f", b"", 1, "Put", b"edit")]), 0)
     current = rows_in(replica.result().select("row_key", "cell_value", "origin"))
     assert current == Counter([(b"a", b"loaded", "snapshot"), (b"b", b"edit", "log")])
+    assert replica.target.read().count() == 3
 
 
 def test_a_replica_must_be_loaded_before_it_follows_the_feed(spark, awkward_dir, folder):
     feed = read_stream(Store(spark, awkward_dir).locate("edit_log"), EDIT_SCHEMA)
     with pytest.raises(RuntimeError, match="before following"):
         Replica(CellTable(spark, folder / "replica")).catch_up(feed)
+
+
+def test_edits_and_puts_have_one_order_of_writes(spark, folder):
+    table = CellTable(spark, folder / "table")
+    job = Forwarder(table, CopyOptions())
+
+    def writes(value: bytes, **seq_by_key: int):
+        return cell_frame(spark, [Cell(seq, key.encode(), "f", b"", 1, "Put", value) for key, seq in seq_by_key.items()])
+
+    def standing() -> list[bytes]:
+        return [row.cell_value for row in last_writes(table.read()).orderBy("row_key").collect()]
+
+    table.put(writes(b"copied", a=900, b=901, c=902))
+    job.process(writes(b"edit", a=10, b=11), 0)
+    assert standing() == [b"edit", b"edit", b"copied"]
+    table.put(writes(b"repair", b=1, c=2))
+    table.rewrite(last_writes, SORTED)
+    job.process(writes(b"replay", a=10, b=11), 0)
+    job.process(writes(b"late", a=5, c=6), 1)
+    assert standing() == [b"edit", b"repair", b"late"]
+    job.process(writes(b"last", b=12, c=-3), 2)
+    assert standing() == [b"edit", b"last", b"late"]
+
+
+def test_a_stream_over_a_working_copy_reads_what_the_table_reads(spark, folder, tmp_path):
+    write_rows(tmp_path / "original.parquet", [Cell(1, b"a", "f", b"", 1), Cell(2, b"b", "f", b"", 1)])
+    table = CellTable(spark, tmp_path / "original.parquet").working_copy(folder / "copy")
+    table.put(cell_frame(spark, [Cell(1, b"b", "f", b"", 1, "Put", b"new")]))
+    for name in ("as loaded", "as rewritten"):
+        job = Forwarder(CellTable(spark, folder / name), CopyOptions())
+        assert rows_in(job.catch_up(read_stream(table.location, CELL_SCHEMA))) == rows_in(table.read())
+        table.rewrite(last_writes, SORTED)
+
+
+def test_the_monitors_tables_are_read_without_their_jobs(spark, awkward_dir, folder):
+    store = Store(spark, awkward_dir)
+    source, target = (read_stream(store.locate(name), CELL_SCHEMA) for name in ("source_cells", "target_cells"))
+    unmatched = PutMatcher(folder / "matcher").catch_up(PutMatcher.both(source, target))
+    assert rows_in(KeyedState.open(folder / "matcher/unmatched").read()) == rows_in(unmatched)
+    job = HotRegions(folder / "regions", store.regions("target_cells"))
+    hot = job.catch_up(read_stream(store.locate("edit_log"), EDIT_SCHEMA))
+    assert rows_in(read_latest(folder / "regions/hot_regions")) == rows_in(hot)

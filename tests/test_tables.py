@@ -7,6 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellferry import CELL_SCHEMA, CellTable, Store
 from cellferry.operators.profile import stored_profile
@@ -95,15 +96,31 @@ def test_a_working_copy_and_its_original_do_not_see_each_others_writes(spark, ta
         table.working_copy(folder / "copy")
 
 
-@pytest.mark.parametrize("path", ["foreign", "foreign/cells.parquet"])
-def test_data_from_elsewhere_is_read_but_never_written_to(spark, tmp_path, path):
-    write_rows(tmp_path / "foreign/cells.parquet", OLD)
-    foreign = CellTable(spark, tmp_path / path)
+def test_a_single_file_is_read_but_never_written_to(spark, tmp_path):
+    write_rows(tmp_path / "cells.parquet", OLD)
+    foreign = CellTable(spark, tmp_path / "cells.parquet")
     with pytest.raises(PermissionError, match="working copy"):
         foreign.put(cell_frame(spark, NEW))
     assert cells_in(foreign.read()) == Counter(OLD)
 
 
+@pytest.mark.parametrize("folders", [[], ["family"]])
+def test_a_folder_from_elsewhere_takes_a_put_that_plain_readers_see(spark, folder, folders):
+    cell_frame(spark, OLD).write.partitionBy(*folders).parquet((folder / "foreign").path)
+    assert CellTable(spark, folder / "foreign").put(cell_frame(spark, NEW)).counters.cells == 2
+    plain = spark.read.parquet((folder / "foreign").path)
+    assert contents(cells_in(standing_cells(plain))) == contents([*NEW, OLD[1]])
+
+
+@pytest.mark.parametrize("lacking", ["cell_type", "cell_value"])
+def test_one_file_that_lacks_a_column_refuses_the_table(spark, tmp_path, lacking):
+    schema = StructType([field for field in CELL_SCHEMA if field.name != lacking])
+    write_rows(tmp_path / "a table/1.parquet", OLD)
+    write_rows(tmp_path / "a table/2.parquet", [[getattr(NEW[0], name) for name in schema.names]], schema)
+    with pytest.raises(SchemaMismatch, match=f"{lacking} is missing"):
+        CellTable(spark, tmp_path / "a table").read()
+
+
 def test_a_table_that_does_not_fit_the_cell_schema_is_refused(spark, folder):
     misfit = cell_frame(spark, OLD).drop("seq").withColumn("ts", F.col("ts").cast("string"))
     misfit.write.parquet((folder / "misfit").path)

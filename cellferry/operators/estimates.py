@@ -12,7 +12,7 @@ from cellferry.model import DAY_MS, PUT
 from cellferry.operators.compare import stacked
 from cellferry.operators.ordered import Lanes, total
 from cellferry.operators.totals import row_totals, weighed
-from cellferry.sources.files import materialize
+from cellferry.sources.files import materialize, stored_result
 
 # Sketch sizes as powers of two. Their standard errors are about 0.8% and 0.6%.
 _HLL_LG_SIZE = 14
@@ -31,6 +31,7 @@ def daily_row_counts(cells: DataFrame) -> DataFrame:
     )
 
 
+@stored_result
 def sampled_split_points(cells: DataFrame, ranges: int, tolerance: float) -> DataFrame:
     """Row keys that cut the stored cells into equal ``ranges``, each within a share of ``tolerance``.
 

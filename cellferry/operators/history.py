@@ -25,7 +25,7 @@ from cellferry.operators.visibility import (
     puts_and_markers,
     with_markers_of,
 )
-from cellferry.sources.files import materialize
+from cellferry.sources.files import materialize, stored_result
 
 
 def state_at(cells: DataFrame, ts: int) -> DataFrame:
@@ -89,6 +89,7 @@ def value_history(cells: DataFrame) -> DataFrame:
     return hot_rows_apart(cells, history)
 
 
+@stored_result
 def late_hidden_puts(cells: DataFrame) -> DataFrame:
     """Standing Puts written after every marker that hides them: writes that no reader ever saw.
 

@@ -22,7 +22,7 @@ from cellferry.functions.numbers import share_index
 from cellferry.operators.ranges import BOUNDS, RangeLookup
 from cellferry.operators.search import SortedList
 from cellferry.plans.splits import live_row_weights, with_bytes_before
-from cellferry.sources.files import materialize
+from cellferry.sources.files import materialize, stored_result
 from cellferry.sources.inputs import BYTES, INT, LONG, schema_of
 
 _TASK_SCHEMA = schema_of(
@@ -30,6 +30,7 @@ _TASK_SCHEMA = schema_of(
 )
 
 
+@stored_result
 def halve_heavy_regions(cells: DataFrame, regions: DataFrame, tasks: int) -> DataFrame:
     """Cut regions until each range is one row or holds at most 1/``tasks`` of the live bytes.
 

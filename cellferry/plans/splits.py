@@ -9,7 +9,7 @@ from cellferry.operators.ranges import BOUNDS, RangeLookup, clip_ranges, split_r
 from cellferry.operators.search import SortedList
 from cellferry.operators.totals import row_totals, volume, weighed
 from cellferry.operators.visibility import current_cells, live_cells, standing_cells
-from cellferry.sources.files import materialize
+from cellferry.sources.files import materialize, stored_result
 
 
 def region_tasks(regions: DataFrame, start_row: bytes = b"", stop_row: bytes = b"") -> DataFrame:
@@ -37,6 +37,7 @@ def with_bytes_before(stored_weights: DataFrame, key: str) -> tuple[DataFrame, i
     return lanes.before(bytes_before=total(F.col("bytes"))).result(), all_bytes
 
 
+@stored_result
 def balanced_key_ranges(cells: DataFrame, count: int) -> DataFrame:
     """Up to ``count`` key ranges that cover all keys and hold nearly equal bytes of live cells.
 
@@ -53,6 +54,7 @@ def balanced_key_ranges(cells: DataFrame, count: int) -> DataFrame:
     )
 
 
+@stored_result
 def balanced_time_windows(cells: DataFrame, count: int) -> DataFrame:
     """Up to ``count`` ranges of ts that hold nearly equal bytes of standing cells."""
     standing = materialize(standing_cells(weighed(cells)).select("row_key", "ts", "bytes"))
@@ -75,6 +77,7 @@ def balanced_time_windows(cells: DataFrame, count: int) -> DataFrame:
     )
 
 
+@stored_result
 def requested_volumes(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """Per requested key range, the rows, cells and bytes that a default copy of it would move."""
     rows = row_totals(current_cells(weighed(cells)))

@@ -4,10 +4,10 @@ import json
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cached_property
+from functools import cached_property, wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,3 +166,14 @@ def scratch_scope() -> Iterator[None]:
         _scratch_scopes.reset(token)
         for folder in made_in_scope:
             folder._files.delete(folder._path, True)
+
+
+def stored_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function store its result and remove its other scratch tables, which are far larger."""
+
+    @wraps(compute)
+    def compute_and_store(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with scratch_scope():
+            return materialize(compute(*args, **kwargs), is_result=True)
+
+    return compute_and_store

@@ -54,7 +54,8 @@ def find_contamination(
     - ``contaminated``: whether some words, and at least ``min_hit_percent`` of them, are marked.
 
     A row is judged by its whole text alone, so null ids and repeated rows need no care. A null or
-    empty text has no words and stays as it is. An empty benchmark marks nothing.
+    empty text has no words and stays as it is. An empty benchmark marks nothing, and an empty table
+    gives no rows.
     """
     if ngram < 1:
         raise ValueError("an n-gram has at least one word")
@@ -62,11 +63,10 @@ def find_contamination(
     ngrams = items.mapInArrow(
         lambda batches: _item_ngrams(batches, ngram), "item_id string, width int, hash long, words binary"
     )
-    size, widths = ngrams.agg(
-        F.sum(F.octet_length("words") + _ENTRY_BYTES), F.collect_set("width")
-    ).first()
+    entry_bytes = F.length("words") + F.zeroifnull(F.octet_length("item_id")) + _ENTRY_BYTES
+    size, widths = ngrams.agg(F.sum(entry_bytes), F.collect_set("width")).first()
     if (size or 0) <= max_broadcast_bytes:
-        marked = _scan_with_broadcast(docs, text_column, ngrams)
+        marked = annotate(docs, text_of(text_column), _NgramSet(ngrams).scan, _FIELDS)
     else:
         marked = _scan_with_join(docs, text_column, ngrams, widths)
     hit, words = F.col("n_hit"), F.col("n_words")
@@ -114,11 +114,6 @@ def _item_ngrams(batches: Iterator[pa.RecordBatch], ngram: int) -> Iterator[pa.R
                 yield pa.record_batch({"item_id": item_ids, **_window_columns(words, starts, width)})
 
 
-def _scan_with_broadcast(docs: DataFrame, text_column: str, ngrams: DataFrame) -> DataFrame:
-    ngram_set = _NgramSet(ngrams)
-    return annotate(docs, text_of(text_column), ngram_set.scan, _FIELDS)
-
-
 class _NgramSet:
     """The broadcast n-grams. Each task builds its lookup tables from them on first use."""
 

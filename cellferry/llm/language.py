@@ -46,10 +46,13 @@ class LanguageModel:
     def identify(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``lang_pred`` and ``score``, the model's confidence in it from 0 to 1, to every row.
 
-        They replace columns of those names. Only the text is looked at, all of it, so null ids and
-        repeated rows need no care. A text that is null or has no letter is ``und`` with score 0, as
-        is every text if no language was learned. A tie goes to the first language by name; a text in
-        an unknown script is a tie of all of them.
+        The score is the language's probability among the learned ones, times the share of words of
+        which anything is known, so it is 0 for an unknown script. A tie goes to the first language by
+        name. A text that is null or has no letter is ``und`` with score 0, as is every text if no
+        language was learned.
+
+        The columns replace any of the same names. Only the text is looked at, all of it, so null ids
+        and repeated rows need no care, and an empty table gives no rows.
         """
         return annotate(docs, text_of(text_column), self._predict, "lang_pred string, score double")
 
@@ -57,15 +60,13 @@ class LanguageModel:
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         words = _letter_words(texts)
-        totals = np.column_stack(
-            [
-                np.bincount(words.owners, gains[words.ids], len(texts))
-                for gains in self._word_gains(words.vocabulary).T
-            ]
-        )
+        gains = self._word_gains(words.vocabulary)
+        totals = np.column_stack([np.bincount(words.owners, column[words.ids], len(texts)) for column in gains.T])
+        n_words = np.maximum(words.counts, 1)
         # The words of a text are far from independent, so their evidence grows only as a root.
-        evidence = totals / np.sqrt(np.maximum(words.counts, 1))[:, None]
-        confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+        evidence = totals / np.sqrt(n_words)[:, None]
+        recognised = arrays.sums(gains.any(axis=1)[words.ids], words.bounds) / n_words
+        confidence = recognised / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         best = np.array(self.languages, object)[evidence.argmax(axis=1)]
         has_letter = pc.match_substring_regex(texts.fill_null(""), r"\pL").to_numpy(zero_copy_only=False)
         return {"lang_pred": np.where(has_letter, best, UNDETERMINED), "score": confidence * has_letter}

@@ -82,7 +82,8 @@ def apply_quality_rules(
     - ``kept``: whether it is neither, and has not lost too much.
 
     A row is judged by its text alone, so null ids and repeated rows need no care. A null text counts
-    as empty: all its counts are 0 and it is not kept. A value exactly on a limit passes.
+    as empty: all its counts are 0 and it is not kept. A value exactly on a limit passes. An empty
+    table gives no rows.
     """
     rules = rules or QualityRules()
     measured = annotate(docs, text_of(text_column), lambda texts: _clean(texts, rules), _FIELDS)

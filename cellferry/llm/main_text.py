@@ -53,7 +53,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     Character references are decoded, and the blocks are joined in page order with all white space
     turned into single spaces. The column replaces one of that name. The whole page is parsed, however
     long, deep or malformed. A null or empty page, or one without main text, gives the empty text.
-    A row is judged by its HTML alone, so null ids and repeated rows need no care.
+    A row is judged by its HTML alone, so null ids and repeated rows need no care. Of equally dense
+    containers the outer one wins. An empty table gives no rows.
     """
 
     def extract(htmls: pa.Array) -> dict:

@@ -41,7 +41,8 @@ _SCORE_STEPS = 500
 def with_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add ``statistics``: the values named in :data:`STATISTICS`, over the whole text.
 
-    It replaces a column of that name. A null text has the statistics of an empty one, all 0.
+    It replaces a column of that name. A null text has the statistics of an empty one, all 0. No other
+    column is read, so null ids and repeated rows need no care, and an empty table gives no rows.
     """
     return annotate(docs, text_of(text_column), _statistics, "statistics array<double>")
 

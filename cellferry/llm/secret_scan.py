@@ -77,7 +77,7 @@ def find_secrets(
     - ``redacted_text``: the text with ``placeholder`` for each value, or each overlapping run of them.
 
     A row is judged by its text alone, so null ids and repeated rows need no care. A null or empty
-    text has no secrets and stays as it is.
+    text has no secrets and stays as it is. An empty table gives no rows.
     """
     scanner = _Scanner(rules, placeholder)
     scanned = annotate(docs, text_of(text_column), scanner.scan, _FIELDS)

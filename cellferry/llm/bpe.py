@@ -8,7 +8,6 @@ whole text, and the documents are never shuffled.
 """
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cellferry.llm import arrays
 from cellferry.llm.batches import annotate, slices, text_of
-from cellferry.llm.vocabulary import Vocabulary, word_breaks
+from cellferry.llm.vocabulary import ID_TYPE, Vocabulary, word_breaks
 from cellferry.llm.words import hash_words
 from cellferry.sources.files import materialize, scratch_scope
 
@@ -31,21 +30,23 @@ _HASH_WINDOW = 16
 # A random number for each byte value.
 _GEARS = arrays.scramble(np.arange(1, 257)).astype(np.uint32)
 
-_ID_BYTES = np.dtype(np.int32).itemsize
-
 
 def encode_texts(
     docs: DataFrame,
     vocabulary: Vocabulary,
     *,
     text_column: str = "text",
+    and_decode: bool = False,
     chunk_bytes: int = CHUNK_BYTES,
     max_shared_bytes: int = MAX_SHARED_BYTES,
 ) -> DataFrame:
-    """Add ``token_ids``: the ids of each whole text, without added special tokens.
+    """Add ``n_tokens`` and ``token_ids``: the ids of each whole text, without added special tokens.
+
+    The ids are one binary value, as training loaders take them: ``numpy.frombuffer(ids, "<u4")``.
+    ``and_decode`` also adds what :func:`decode_tokens` would, without a second Python worker per task.
 
-    The column replaces one of that name. A null text counts as empty and has no tokens. The string of
-    a special token in a text becomes that token. A row's ids follow from its text alone, so null ids
+    The columns replace any of the same names. A null text counts as empty and has no tokens. The string
+    of a special token in a text becomes that token. A row's ids follow from its text alone, so null ids
     and repeated rows need no care, and an empty table gives no rows.
 
     ``chunk_bytes`` is the mean size of a chunk. ``max_shared_bytes`` bounds the broadcast: the most
@@ -55,17 +56,22 @@ def encode_texts(
     texts = docs.select(text_of(text_column).alias("text"))
     shared = encode_shared_chunks(texts, vocabulary, chunk_bytes, max_shared_bytes)
     encoder = _ChunkEncoder(vocabulary, shared, chunk_bytes)
-    return annotate(docs, text_of(text_column), encoder.encode, "token_ids array<int>")
+
+    def encode(some_texts: pa.Array) -> dict:
+        columns = encoder.encode(some_texts)
+        return columns | {"decoded_text": vocabulary.decode(columns["token_ids"])} if and_decode else columns
+
+    fields = "n_tokens long, token_ids binary" + (", decoded_text string" if and_decode else "")
+    return annotate(docs, text_of(text_column), encode, fields)
 
 
 def decode_tokens(docs: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "token_ids") -> DataFrame:
     """Add ``decoded_text``, special tokens included, in place of any column of that name.
 
-    A null list gives the empty text. Null and unknown ids are skipped, and bytes that are no whole
-    character become U+FFFD.
+    Null gives the empty text. Unknown ids are skipped, and bytes that are no whole character become
+    U+FFFD.
     """
-    ids = F.col(ids_column).cast("array<long>")
-    return annotate(docs, ids, lambda lists: {"decoded_text": vocabulary.decode(lists)}, "decoded_text string")
+    return annotate(docs, F.col(ids_column), lambda ids: {"decoded_text": vocabulary.decode(ids)}, "decoded_text string")
 
 
 def chunk_bounds(data: np.ndarray, bounds: np.ndarray, chunk_bytes: int) -> np.ndarray:
@@ -133,25 +139,22 @@ class _ChunkEncoder:
 
     def __init__(self, vocabulary: Vocabulary, shared: DataFrame, chunk_bytes: int):
         self._vocabulary, self._chunk_bytes = vocabulary, chunk_bytes
-        self._shared = shared.sparkSession.sparkContext.broadcast(shared.toArrow())
-
-    @cached_property
-    def _ids_by_chunk(self) -> dict[bytes, bytes]:
-        shared = self._shared.value
-        return dict(zip(shared["chunk"].to_pylist(), shared["ids"].to_pylist(), strict=True))
+        ids_by_chunk = {bytes(chunk): bytes(ids) for chunk, ids in shared.collect()}
+        self._ids_by_chunk = shared.sparkSession.sparkContext.broadcast(ids_by_chunk)
 
     def encode(self, texts: pa.Array) -> dict:
         data, bounds = arrays.flat_bytes(texts)
         cuts = chunk_bounds(data, bounds, self._chunk_bytes)
         draft = _Draft(self._vocabulary, data, bounds, self._chunk_ids(arrays.binary_array(data, cuts)))
         draft.repair(np.setdiff1d(cuts, bounds))
-        return {"token_ids": pa.ListArray.from_arrays(np.searchsorted(draft.edges, bounds), draft.ids)}
+        firsts = np.searchsorted(draft.edges, bounds)
+        return {"n_tokens": np.diff(firsts), "token_ids": arrays.binary_array(draft.ids, firsts * ID_TYPE.itemsize)}
 
     def _chunk_ids(self, chunks: pa.Array) -> np.ndarray:
-        reused = list(map(self._ids_by_chunk.get, chunks.to_pylist()))
+        reused = list(map(self._ids_by_chunk.value.get, chunks.to_pylist()))
         others = chunks.filter(np.array([ids is None for ids in reused], bool))
         fresh = iter(self._vocabulary.encode(others).to_pylist())
-        return np.frombuffer(b"".join(next(fresh) if ids is None else ids for ids in reused), np.int32)
+        return np.frombuffer(b"".join(next(fresh) if ids is None else ids for ids in reused), ID_TYPE)
 
 
 class _Draft:
@@ -188,12 +191,12 @@ class _Draft:
         limits = np.column_stack([starts, stops]).ravel()
         fresh = self._vocabulary.encode(arrays.binary_array(self._data, limits)[::2])
         places = np.concatenate([[0], np.searchsorted(self.edges, limits), [len(self.ids)]])
-        kept = arrays.binary_array(self.ids, places * _ID_BYTES)[::2]
+        kept = arrays.binary_array(self.ids, places * ID_TYPE.itemsize)[::2]
         turns = np.arange(len(kept) + len(fresh))
         woven = pa.concat_arrays([kept, fresh]).take(turns // 2 + turns % 2 * len(kept))
         toggled = np.zeros(len(self._data) + 1, bool)
         toggled[self.edges] = True
-        self._set(arrays.flat_bytes(woven)[0].view(np.int32))
+        self._set(arrays.flat_bytes(woven)[0].view(ID_TYPE))
         toggled[self.edges] ^= True
         return np.flatnonzero(toggled)
 

@@ -5,16 +5,13 @@ Each is a function of a Spark session and the folder that holds the tables ``doc
 that two runs are cheap to compare.
 """
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellferry.llm.batches import annotate
-from cellferry.llm.bpe import decode_tokens, encode_texts
+from cellferry.llm.bpe import encode_texts
 from cellferry.llm.decontamination import find_contamination
 from cellferry.llm.language import train_language_model
 from cellferry.llm.line_rules import apply_quality_rules
@@ -123,16 +120,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
-
-    def digests(token_ids: pa.ListArray) -> dict:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in token_ids)
-        return {"ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in packed]}
-
-    vocabulary = default_vocabulary()
-    decoded = decode_tokens(encode_texts(_texts(spark, data_dir), vocabulary).drop("text"), vocabulary)
-    hashed = decoded.select("doc_id", "token_ids", F.sha2("decoded_text", 256).alias("decoded_sha256"))
-    return annotate(hashed, F.col("token_ids"), digests, "ids_sha256 string").select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256"
+    return encode_texts(_texts(spark, data_dir), default_vocabulary(), and_decode=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
 

@@ -1,7 +1,9 @@
 """A byte-level BPE vocabulary: encoding and decoding many byte strings at once."""
 
 import json
+import os
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +12,9 @@ from tokenizers import Tokenizer
 
 from cellferry.llm import arrays
 
+# Token ids are stored end to end as little-endian unsigned 32-bit integers.
+ID_TYPE = np.dtype("<u4")
+
 # The bytes that a byte-level vocabulary writes as themselves; the others follow from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_SYMBOL = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
@@ -25,6 +30,8 @@ _ENDS_NO_GAP = bytes(byte not in _WHITE_ENDINGS for byte in range(256))
 _MEMO_WORDS = 400_000
 _MEMO_WORD_BYTES = 32
 
+_WORDS_PER_CALL = 256
+
 
 def word_breaks(data: bytes, bounds: np.ndarray) -> np.ndarray:
     """The bounds of texts, and the places in them where a space or a line break follows a word.
@@ -53,6 +60,7 @@ class Vocabulary:
         if (
             (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
             or any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+            or not _BYTE_OF_SYMBOL.keys() <= model["vocab"].keys()
             or settings["normalizer"]
             or splitter["add_prefix_space"]
             or not splitter.get("use_regex", True)
@@ -63,6 +71,8 @@ class Vocabulary:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, on which the library's thread pool would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -85,36 +95,48 @@ class Vocabulary:
         return np.diff(arrays.flat_bytes(self._token_bytes)[1])
 
     @cached_property
-    def _memo(self) -> dict[str, bytes]:
+    def _memo(self) -> dict[bytes, bytes]:
         return {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The token ids of each UTF-8 string, packed as 32-bit integers."""
+        """The token ids of each UTF-8 string, packed as :data:`ID_TYPE`."""
         data, bounds = arrays.flat_bytes(texts)
         breaks = word_breaks(data.tobytes(), bounds)
         words = arrays.binary_array(data, breaks).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        packed, edges = arrays.flat_bytes(self._encode_words(distinct).take(words.indices))
+        packed, edges = arrays.flat_bytes(self._recall(words.dictionary).take(words.indices))
         return arrays.binary_array(packed, edges[np.searchsorted(breaks, bounds)])
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        packed = list(map(self._memo.get, words))
+    def decode(self, packed_ids: pa.Array) -> list[str]:
+        """The text of each string of ids. Unknown ids are skipped, and broken characters become U+FFFD."""
+        packed, bounds = arrays.flat_bytes(packed_ids)
+        if (bounds % ID_TYPE.itemsize).any():
+            raise ValueError(f"a token id has {ID_TYPE.itemsize} bytes")
+        ids = packed.view(ID_TYPE)
+        data, edges = arrays.flat_bytes(self._token_bytes.take(pa.array(ids, mask=ids >= len(self._token_bytes))))
+        texts = arrays.binary_array(data, edges[bounds // ID_TYPE.itemsize])
+        return [text.decode(errors="replace") for text in texts.to_pylist()]
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words, of which only those not seen before are encoded."""
+        spellings = words.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self._memo.get, spellings))
         unknown = [place for place, known in enumerate(packed) if known is None]
-        encoding = self._tokenizer.encode(
-            [words[place] for place in unknown], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, np.int32)
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(unknown) + 1)).tolist()
-        for place, start, stop in zip(unknown, edges, edges[1:], strict=False):
-            packed[place] = ids[start:stop].tobytes()
-            if len(self._memo) < _MEMO_WORDS and len(words[place]) <= _MEMO_WORD_BYTES:
-                self._memo[words[place]] = packed[place]
+        fresh = self._encode_words(words.take(np.array(unknown, np.int64))).to_numpy(zero_copy_only=False)
+        for place, ids in zip(unknown, fresh, strict=True):
+            packed[place] = ids
+            if len(self._memo) < _MEMO_WORDS and len(spellings[place]) <= _MEMO_WORD_BYTES:
+                self._memo[spellings[place]] = ids
         return pa.array(packed, pa.large_binary())
 
-    def decode(self, token_ids: pa.ListArray) -> list[str]:
-        """The text of each list. Unknown ids are skipped, and broken characters become U+FFFD."""
-        ids = token_ids.flatten().fill_null(-1).to_numpy()
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(self._token_bytes)))
-        data, edges = arrays.flat_bytes(self._token_bytes.take(known))
-        bounds = arrays.bounds_of(token_ids.value_lengths().fill_null(0).to_numpy())
-        return [text.decode(errors="replace") for text in arrays.binary_array(data, edges[bounds]).to_pylist()]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words many to a call, as one string wherever a break keeps them apart anyway."""
+        data, bounds = arrays.flat_bytes(words)
+        run_together = np.setdiff1d(bounds, word_breaks(data.tobytes(), bounds[:1]), assume_unique=True)
+        strings = arrays.binary_array(data, np.union1d(run_together, bounds[::_WORDS_PER_CALL]))
+        encodings = (
+            self._tokenizer.encode_batch_fast([string.decode()], add_special_tokens=False)[0]
+            for string in strings.to_pylist()
+        )
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        firsts = np.searchsorted(arrays.bounds_of(self.token_sizes[ids]), bounds)
+        return arrays.binary_array(ids, firsts * ID_TYPE.itemsize)

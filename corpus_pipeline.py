@@ -9,7 +9,7 @@ one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellferry.llm.bpe import decode_tokens, encode_texts
+from cellferry.llm.bpe import encode_texts
 from cellferry.llm.decontamination import drop_contaminated
 from cellferry.llm.language import train_language_model
 from cellferry.llm.near_duplicates import Similarity, drop_near_duplicates
@@ -61,13 +61,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trips`` says whether decoding the ids gives the text back.
     """
-    vocabulary = default_vocabulary()
-    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
-    outputs = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trips": F.col("decoded_text") == F.coalesce("text", F.lit("")),
-    }
-    return decoded.withColumns(outputs).drop("text", "decoded_text")
+    encoded = encode_texts(docs, default_vocabulary(), and_decode=True)
+    round_trips = F.col("decoded_text") == F.coalesce("text", F.lit(""))
+    return encoded.withColumn("round_trips", round_trips).drop("text", "decoded_text")
 
 
 STAGES = [

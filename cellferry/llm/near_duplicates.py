@@ -40,7 +40,7 @@ from cellferry.sources.files import materialize, scratch_scope
 # A block of a posting list holds about this many shingles, each text counting as at least the second
 # number. That bounds both the pairs and the text of a tile, which is two blocks.
 _BLOCK_SHINGLES = 1 << 17
-_LEAST_SHINGLES = 1 << 10
+_LEAST_SHINGLES = 1 << 8
 
 # Pairs that have fallen too far behind are dropped after every so many coordinates.
 _MERGE_STEP = 16
@@ -235,34 +235,37 @@ def _match_leaders(
 def _remaining_tiles(contenders: DataFrame, leaders: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles that cover each list's pairs of members which the leaders have left unconnected.
 
-    The blocks of a list's largest group are numbered after all others, and are never paired with
-    each other. A list whose members all share their previous key has nothing new to offer.
+    Two members need no merging if they have the same root, being connected, or the same previous key,
+    under which they have met. The blocks of a list's largest such class are numbered after all others
+    and are never paired with each other, so the work follows the members outside that class.
     """
+    classes = F.array(
+        F.struct(F.lit("root").alias("kind"), F.col("root").alias("value")),
+        F.when(F.isnotnull("previous"), F.struct(F.lit("previous").alias("kind"), F.col("previous").alias("value"))),
+    )
     postings = (
         _prefix_postings(contenders, similarity)
         .join(leaders, "key")
         .where("node != leader")
-        .withColumn("previous", F.coalesce("previous", "node"))
-    )
-    by_group = postings.groupBy("key", "root").agg(
-        F.sum("weight").alias("weight"), F.min("previous").alias("low"), F.max("previous").alias("high")
+        .withColumn("classes", F.array_compact(classes))
     )
-    open_lists = by_group.groupBy("key").agg(
-        F.max(F.struct("weight", "root"))["root"].alias("largest"),
+    by_class = postings.select("key", "weight", F.explode("classes").alias("class")).groupBy("key", "class")
+    whole_list = F.sum(F.when(F.col("class.kind") == "root", F.col("weight")))
+    lists = by_class.agg(F.sum("weight").alias("weight")).groupBy("key").agg(
+        F.max(F.struct("weight", "class"))["class"].alias("largest"),
         F.ceil(F.max("weight") / _BLOCK_SHINGLES).alias("n_inside"),
-        F.ceil((F.sum("weight") - F.max("weight")) / _BLOCK_SHINGLES).alias("n_outside"),
-        (F.min("low") < F.max("high")).alias("is_new"),
+        F.ceil((whole_list - F.max("weight")) / _BLOCK_SHINGLES).alias("n_outside"),
     )
     n_inside, n_outside, spread = F.col("n_inside"), F.col("n_outside"), F.xxhash64("node")
-    inside = F.col("root") == F.col("largest")
+    inside = F.array_contains("classes", F.col("largest"))
     block = F.when(inside, n_outside + F.pmod(spread, n_inside)).otherwise(F.pmod(spread, n_outside))
-    partners = F.sequence(F.lit(0), F.when(inside, n_outside).otherwise(n_outside + n_inside) - 1)
-    placed = postings.join(materialize(open_lists.where("n_outside > 0 AND is_new")), "key").select(
-        "key", "node", "root", block.alias("block"), F.explode(partners).alias("partner")
-    )
+    n_partners = F.when(inside, n_outside).otherwise(n_outside + n_inside)
     tile = F.struct("key", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
     return (
-        placed.join(contenders.select("node", "keys"), "node")
+        postings.join(materialize(lists.where("n_outside > 0")), "key")
+        .select("key", "node", "root", block.alias("block"), n_partners.alias("n_partners"))
+        .join(contenders.select("node", "keys"), "node")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         .groupBy(tile.alias("tile"))
         .agg(F.collect_list(F.struct("node", "root", "block", "keys")).alias("posted"))
     )

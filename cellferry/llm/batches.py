@@ -16,6 +16,11 @@ from pyspark.sql.types import StructType
 # Working arrays take some twenty times the text that they describe, so batches are cut this small.
 SLICE_BYTES = 1 << 20
 
+# A task holds several copies of each batch outside the heap. Of Spark's default size, 64 MB, they
+# would take as much memory as all the rest of a Python worker.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * SLICE_BYTES
+
 
 def text_of(column: str) -> Column:
     """A column as valid UTF-8. Null stays null; a broken byte sequence becomes U+FFFD."""
@@ -59,8 +64,11 @@ def annotate(
     """Add the columns that ``function`` computes from slices of ``source``, without a shuffle.
 
     ``fields`` declares the new columns in DDL, and ``function`` returns the values of each by name.
-    Only ``source`` leaves the JVM, so the other columns may have any name and type.
+    Only ``source`` leaves the JVM, so the other columns may have any name and type. A session that
+    hasn't chosen a size for Arrow batches is given a small one.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 

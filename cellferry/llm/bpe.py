@@ -71,7 +71,8 @@ def decode_tokens(docs: DataFrame, vocabulary: Vocabulary, *, ids_column: str =
     Null gives the empty text. Unknown ids are skipped, and bytes that are no whole character become
     U+FFFD.
     """
-    return annotate(docs, F.col(ids_column), lambda ids: {"decoded_text": vocabulary.decode(ids)}, "decoded_text string")
+    packed = F.col(ids_column)
+    return annotate(docs, packed, lambda ids: {"decoded_text": vocabulary.decode(ids)}, "decoded_text string")
 
 
 def chunk_bounds(data: np.ndarray, bounds: np.ndarray, chunk_bytes: int) -> np.ndarray:

@@ -97,7 +97,8 @@ def _fold_repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         for part in slices(batch["text"], 2 * SHARD_BYTES):
             rows = pa.Table.from_batches([batch[part]]).group_by(["id", "text"], use_threads=False)
-            yield from rows.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"}).to_batches()
+            counted = rows.aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "copies"}).to_batches()
 
 
 def _recurring(keys: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def test_prose_that_resembles_junk_is_left_alone(spark):
 
 def test_documents_that_lose_too_much_or_fail_the_base_are_rejected(spark):
     found = judged(spark, [ARTICLE.replace(" ", " | "), prose(1, 49), prose(1, 50), f"{ARTICLE} {ARTICLE}"])
-    assert [(row.base_failed, row.kept) for row in found] == [(False, False), (True, False), (False, True), (True, False)]
+    assert [row.base_failed for row in found] == [False, True, False, True]
+    assert [row.kept for row in found] == [False, False, True, False]
 
 
 def test_a_loss_exactly_on_the_limit_passes(spark):

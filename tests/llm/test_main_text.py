@@ -58,7 +58,8 @@ def test_any_markup_is_accepted(pieces):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    rows, fields = [(None, None), (1, ""), (2, STORY), (2, STORY), (3, f"<nav>{LINKS}</nav>")], "page_id long, html string"
+    rows = [(None, None), (1, ""), (2, STORY), (2, STORY), (3, f"<nav>{LINKS}</nav>")]
+    fields = "page_id long, html string"
     found = extract_main_text(with_clashing_columns(frame(spark, rows, fields), "text")).collect()
     assert [row.text for row in found] == ["", "", *[f"Title {ONE} {TWO}"] * 2, ""]
     assert extract_main_text(frame(spark, [], fields)).collect() == []

@@ -15,7 +15,9 @@ from tests.llm.corpus import ascii_lower, edited, frame, prose, with_clashing_co
 
 def by_comparing_all_pairs(rows, width):
     texts = [words_of(ascii_lower(text)) for _, text in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in texts]
+    sets = [
+        {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in texts
+    ]
     groups = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])

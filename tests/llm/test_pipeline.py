@@ -34,7 +34,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, corpus_dir):
         21: edited(prose(1, 200), 1, 2),
         30: f"{prose(6, 100)} {QUESTION}",
     }
-    rows = [(doc_id, text, "xx" if doc_id else None, None, text and len(text) or None) for doc_id, text in texts.items()]
+    rows = [(doc_id, text, "xx" if doc_id else None, None, len(text or "")) for doc_id, text in texts.items()]
     docs = with_clashing_columns(frame(spark, [*rows, rows[0]], FIELDS), "score", "kept", "secrets", "token_ids")
     expected, columns = Counter([*texts, 1]), docs.columns
     for (_, stage), removed in zip(corpus_pipeline.STAGES, [[10, 11, 12], [1, 20, 21], [30], []], strict=False):

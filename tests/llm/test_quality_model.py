@@ -39,7 +39,8 @@ def test_isotonic_fit_is_the_max_min_of_weighted_means(points):
 
 def test_summed_equations_give_the_ridge_solution_and_odd_rows_get_scores(spark):
     rows = [(no % 2, prose(no, 60) if no % 2 else prose(no, 60).replace(" ", "$$$ ")) for no in range(60)]
-    described = with_statistics(frame(spark, [*rows, rows[0], (None, "unlabelled"), (7, "off scale"), (1, None)], FIELDS))
+    rows += [rows[0], (None, "unlabelled"), (7, "off scale"), (1, None)]
+    described = with_statistics(frame(spark, rows, FIELDS))
     model = train_quality_model(described)
     labelled = described.where("quality IN (0, 1)").toArrow()
     mapped = model.features(labelled["statistics"].combine_chunks())

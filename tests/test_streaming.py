@@ -161,7 +161,8 @@ def test_edits_and_puts_have_one_order_of_writes(spark, folder):
     job = Forwarder(table, CopyOptions())
 
     def writes(value: bytes, **seq_by_key: int):
-        return cell_frame(spark, [Cell(seq, key.encode(), "f", b"", 1, "Put", value) for key, seq in seq_by_key.items()])
+        cells = [Cell(seq, key.encode(), "f", b"", 1, "Put", value) for key, seq in seq_by_key.items()]
+        return cell_frame(spark, cells)
 
     def standing() -> list[bytes]:
         return [row.cell_value for row in last_writes(table.read()).orderBy("row_key").collect()]

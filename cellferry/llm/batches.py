@@ -78,6 +78,7 @@ def annotate(
                 values = function(batch[part])
                 columns = [pa.array(values[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+            pa.default_memory_pool().release_unused()
 
     # Otherwise a filter on one of the fields is pushed below the call, and makes it a second time.
     once = F.arrow_udf(compute, schema).asNondeterministic()

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,13 +88,17 @@ def chunk_bounds(data: np.ndarray, bounds: np.ndarray, chunk_bytes: int) -> np.n
     return np.union1d(cuts[cuts - text_starts >= 2 * _HASH_WINDOW], bounds)
 
 
+def _hashes(chunks: pa.Array) -> np.ndarray:
+    return hash_words(chunks).view(np.int64)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
             data, bounds = arrays.flat_bytes(batch["text"][part])
             cuts = chunk_bounds(data, bounds, chunk_bytes)
             chunks = arrays.binary_array(data, cuts).cast(pa.binary())
-            yield pa.record_batch({"hash": hash_words(chunks).view(np.int64), "size": np.diff(cuts), "chunk": chunks})
+            yield pa.record_batch({"hash": _hashes(chunks), "size": np.diff(cuts), "chunk": chunks})
 
 
 @scratch_scope()
@@ -121,7 +126,7 @@ def _most_shared(texts: DataFrame, chunk_bytes: int, max_bytes: int) -> np.ndarr
 
 
 def encode_shared_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_bytes: int, max_bytes: int) -> DataFrame:
-    """Each distinct shared ``chunk`` with its packed ``ids``."""
+    """Each distinct shared ``chunk`` with its ``hash`` and its packed ``ids``."""
     wanted = texts.sparkSession.sparkContext.broadcast(_most_shared(texts, chunk_bytes, max_bytes))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,9 +135,10 @@ def encode_shared_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_bytes:
             yield chunks.filter(hashes.get_indexer(chunks["hash"].to_numpy()) >= 0).select(["chunk"])
 
     def encode(chunks: pa.Array) -> dict:
-        return {"ids": vocabulary.encode(chunks)}
+        return {"hash": _hashes(chunks), "ids": vocabulary.encode(chunks)}
 
-    return annotate(texts.mapInArrow(gather, "chunk binary").distinct(), F.col("chunk"), encode, "ids binary")
+    distinct = texts.mapInArrow(gather, "chunk binary").distinct()
+    return annotate(distinct, F.col("chunk"), encode, "hash long, ids binary")
 
 
 class _ChunkEncoder:
@@ -140,8 +146,7 @@ class _ChunkEncoder:
 
     def __init__(self, vocabulary: Vocabulary, shared: DataFrame, chunk_bytes: int):
         self._vocabulary, self._chunk_bytes = vocabulary, chunk_bytes
-        ids_by_chunk = {bytes(chunk): bytes(ids) for chunk, ids in shared.collect()}
-        self._ids_by_chunk = shared.sparkSession.sparkContext.broadcast(ids_by_chunk)
+        self._shared = shared.sparkSession.sparkContext.broadcast(shared.toArrow().sort_by("hash").combine_chunks())
 
     def encode(self, texts: pa.Array) -> dict:
         data, bounds = arrays.flat_bytes(texts)
@@ -152,10 +157,14 @@ class _ChunkEncoder:
         return {"n_tokens": np.diff(firsts), "token_ids": arrays.binary_array(draft.ids, firsts * ID_TYPE.itemsize)}
 
     def _chunk_ids(self, chunks: pa.Array) -> np.ndarray:
-        reused = list(map(self._ids_by_chunk.value.get, chunks.to_pylist()))
-        others = chunks.filter(np.array([ids is None for ids in reused], bool))
-        fresh = iter(self._vocabulary.encode(others).to_pylist())
-        return np.frombuffer(b"".join(next(fresh) if ids is None else ids for ids in reused), ID_TYPE)
+        """The chunks' ids, end to end. A shared chunk is found by its hash and confirmed by its bytes."""
+        shared = self._shared.value
+        places = np.searchsorted(shared["hash"].to_numpy(), _hashes(chunks))
+        found = shared.take(pa.array(places, mask=places == len(shared)))
+        is_shared = pc.equal(found["chunk"], chunks).fill_null(False).to_numpy()
+        fresh = iter(self._vocabulary.encode(chunks.filter(~is_shared)).to_pylist())
+        known = zip(is_shared, found["ids"].to_pylist(), strict=True)
+        return np.frombuffer(b"".join(ids if is_known else next(fresh) for is_known, ids in known), ID_TYPE)
 
 
 class _Draft:

@@ -29,9 +29,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet((Location(spark, data_dir) / f"{name}.parquet").path)
 
 
-def default_vocabulary() -> Vocabulary:
+def default_vocabulary(spark: SparkSession) -> Vocabulary:
     """The byte-level BPE of 50,000 merges in the folder that ``TOKENIZER_DIR`` names."""
-    return Vocabulary(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
+    return Vocabulary(spark, Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
-    return encode_texts(_texts(spark, data_dir), default_vocabulary(), and_decode=True).select(
+    return encode_texts(_texts(spark, data_dir), default_vocabulary(spark), and_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

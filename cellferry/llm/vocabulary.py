@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from cellferry.llm import arrays
@@ -27,7 +28,7 @@ _IS_GAP = bytes(byte in b" \n" for byte in range(256))
 _ENDS_NO_GAP = bytes(byte not in _WHITE_ENDINGS for byte in range(256))
 
 # A task remembers the tokens of this many words, of up to this many bytes.
-_MEMO_WORDS = 400_000
+_MEMO_WORDS = 150_000
 _MEMO_WORD_BYTES = 32
 
 _WORDS_PER_CALL = 256
@@ -46,15 +47,24 @@ def word_breaks(data: bytes, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(breaks)
 
 
+def _spellings(vocab: dict[str, int], added_tokens: list[dict]) -> pa.Array:
+    """The bytes that each id stands for."""
+    added = {token["id"]: token["content"].encode() for token in added_tokens}
+    spelled = added | {
+        number: bytes(map(_BYTE_OF_SYMBOL.__getitem__, token)) for token, number in vocab.items() if number not in added
+    }
+    return pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.large_binary())
+
+
 class Vocabulary:
-    """A tokenizer file of the ``tokenizers`` library. It is read once and travels with the tasks.
+    """A tokenizer file of the ``tokenizers`` library. It is read once and broadcast.
 
     It must be a byte-level BPE that leaves the text as it is. Its truncation and padding are not used.
     """
 
-    def __init__(self, path: str | Path):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        settings = json.loads(self._definition)
+    def __init__(self, spark: SparkSession, path: str | Path):
+        definition = Path(path).read_text(encoding="utf-8")
+        settings = json.loads(definition)
         model, splitter = settings["model"], settings["pre_tokenizer"] or {}
         added = settings["added_tokens"]
         if (
@@ -68,31 +78,17 @@ class Vocabulary:
             or any(token["content"].split() != [token["content"]] for token in added)
         ):
             raise ValueError(f"{path} is not a byte-level BPE that splits at words and keeps the text as it is")
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # A task has one core, on which the library's thread pool would only spin.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _token_bytes(self) -> pa.Array:
-        settings = json.loads(self._definition)
-        added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
-        spelled = added | {
-            number: bytes(map(_BYTE_OF_SYMBOL.__getitem__, token))
-            for token, number in settings["model"]["vocab"].items()
-            if number not in added
-        }
-        return pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.large_binary())
+        # A worker keeps a broadcast between tasks, whereas every tokenizer built leaves a cache behind.
+        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
+        self._spellings = spark.sparkContext.broadcast(_spellings(model["vocab"], added))
 
     @cached_property
     def token_sizes(self) -> np.ndarray:
         """How many bytes of text each token stands for."""
-        return np.diff(arrays.flat_bytes(self._token_bytes)[1])
+        return np.diff(arrays.flat_bytes(self._spellings.value)[1])
 
     @cached_property
     def _memo(self) -> dict[bytes, bytes]:
@@ -111,8 +107,8 @@ class Vocabulary:
         packed, bounds = arrays.flat_bytes(packed_ids)
         if (bounds % ID_TYPE.itemsize).any():
             raise ValueError(f"a token id has {ID_TYPE.itemsize} bytes")
-        ids = packed.view(ID_TYPE)
-        data, edges = arrays.flat_bytes(self._token_bytes.take(pa.array(ids, mask=ids >= len(self._token_bytes))))
+        ids, spellings = packed.view(ID_TYPE), self._spellings.value
+        data, edges = arrays.flat_bytes(spellings.take(pa.array(ids, mask=ids >= len(spellings))))
         texts = arrays.binary_array(data, edges[bounds // ID_TYPE.itemsize])
         return [text.decode(errors="replace") for text in texts.to_pylist()]
 
@@ -133,8 +129,10 @@ class Vocabulary:
         data, bounds = arrays.flat_bytes(words)
         run_together = np.setdiff1d(bounds, word_breaks(data.tobytes(), bounds[:1]), assume_unique=True)
         strings = arrays.binary_array(data, np.union1d(run_together, bounds[::_WORDS_PER_CALL]))
+        # A task has one core, on which the library's thread pool would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encodings = (
-            self._tokenizer.encode_batch_fast([string.decode()], add_special_tokens=False)[0]
+            self._tokenizer.value.encode_batch_fast([string.decode()], add_special_tokens=False)[0]
             for string in strings.to_pylist()
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)

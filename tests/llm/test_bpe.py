@@ -35,7 +35,7 @@ def test_ids_are_those_of_whole_texts_and_decode_to_them(spark, tokenizer, chunk
     texts = ["".join(chance.choices([*parts, "<|endoftext|>"], k=400)) for _ in range(100)]
     texts += [f"{prose(no, no)} {prose(0, 300)}" for no in range(5)]
     texts += [prose(7, 2000).replace(" ", ""), " " * 5000 + "x", "a" * 5000]
-    rows, vocabulary = with_odd_rows(texts), queries.default_vocabulary()
+    rows, vocabulary = with_odd_rows(texts), queries.default_vocabulary(spark)
     docs = with_clashing_columns(frame(spark, rows), "token_ids", "decoded_text")
     encoded = encode_texts(docs, vocabulary, chunk_bytes=chunk_bytes, max_shared_bytes=max_shared_bytes)
     found = decode_tokens(encoded, vocabulary).select("doc_id", "text", "token_ids", "decoded_text").toArrow()
@@ -56,21 +56,21 @@ def test_a_passage_is_cut_alike_wherever_it_stands():
 
 def test_shared_chunks_are_encoded_once_within_their_bound(spark):
     texts = frame(spark, [(f"{prose(no, 50)} {prose(0, 1000)}",) for no in range(1, 9)], "text string")
-    chunks = [bytes(row.chunk) for row in encode_shared_chunks(texts, queries.default_vocabulary(), 64, 3000).collect()]
+    chunks = encode_shared_chunks(texts, queries.default_vocabulary(spark), 64, 3000).toArrow()["chunk"].to_pylist()
     assert len(chunks) == len(set(chunks)) and 2000 < sum(map(len, chunks)) <= 3000
 
 
 def test_odd_ids_decode_as_the_library_does(spark, tokenizer):
     lists = [[], [50256, 447], [447, 99_999, 247, 127], list(range(94, 256))]
     rows = frame(spark, [*((packed(ids),) for ids in lists), (None,)], "token_ids binary")
-    decoded = [row.decoded_text for row in decode_tokens(rows, queries.default_vocabulary()).collect()]
+    decoded = [row.decoded_text for row in decode_tokens(rows, queries.default_vocabulary(spark)).collect()]
     assert decoded == [*(tokenizer.decode(ids, skip_special_tokens=False) for ids in lists), ""]
 
 
 def test_other_kinds_of_tokenizer_are_refused_and_an_empty_table_gives_no_rows(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        Vocabulary(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
-    assert encode_texts(frame(spark, []), queries.default_vocabulary()).collect() == []
+        Vocabulary(spark, Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
+    assert encode_texts(frame(spark, []), queries.default_vocabulary(spark)).collect() == []
 
 
 def test_the_query_digests_ids_and_decoded_texts(spark, data_dir, tokenizer):

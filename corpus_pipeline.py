@@ -61,7 +61,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trips`` says whether decoding the ids gives the text back.
     """
-    encoded = encode_texts(docs, default_vocabulary(), and_decode=True)
+    encoded = encode_texts(docs, default_vocabulary(spark), and_decode=True)
     round_trips = F.col("decoded_text") == F.coalesce("text", F.lit(""))
     return encoded.withColumn("round_trips", round_trips).drop("text", "decoded_text")
 

@@ -8,6 +8,7 @@ split again by the adaptive skew join.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellferry.llm.frames import least_per_key
 from cellferry.sources.files import materialize
 
 
@@ -33,7 +34,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return least_per_key(edges, "node", "root").toDF("node", "least")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cellferry.llm import arrays
 from cellferry.llm.batches import annotate, digest_of, slices, spare_name, text_of
 from cellferry.llm.words import ALPHANUMERIC, Words
+from cellferry.sources.files import materialize
 
 MAX_BROADCAST_BYTES = 128 << 20
 
@@ -185,7 +186,7 @@ def _scan_with_join(docs: DataFrame, text_column: str, ngrams: DataFrame, widths
         )
         .select(F.struct("*").alias(hits))
     )
-    joined = docs.join(found, digest_of(text) == F.col(f"{hits}.digest"), "left")
+    joined = docs.join(materialize(found), digest_of(text) == F.col(f"{hits}.digest"), "left")
     source = F.struct(text.alias("text"), f"{hits}.places", f"{hits}.item_ids")
     return annotate(joined, source, mark, _FIELDS).drop(hits)
 

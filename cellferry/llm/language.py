@@ -128,6 +128,8 @@ def train_language_model(
     )
     n_languages = counts.select("lang").distinct().count()
     share = max_entries // max(n_languages * (longest_ngram + 1), 1)
+    if not share:
+        raise ValueError(f"{max_entries} entries are too few for {n_languages} languages")
     entries = _most_frequent(counts, share).toArrow().sort_by("key")
     languages = sorted(pc.unique(entries["lang"]).to_pylist())
     numbers = pc.index_in(entries["lang"], pa.array(languages, pa.string()))
@@ -138,7 +140,8 @@ def train_language_model(
 def _most_frequent(counts: DataFrame, share: int) -> DataFrame:
     """The gains of at most ``share`` features per language and order.
 
-    The cut is found on the histogram of the counts, so no task sorts a language's vocabulary.
+    The cut is found on the histogram of the counts, so no task sorts a language's vocabulary. There
+    is one cut per language and order, and so no more of them than the model may have entries.
     """
     table = Window.partitionBy("lang", "order")
     cuts = (
@@ -153,7 +156,8 @@ def _most_frequent(counts: DataFrame, share: int) -> DataFrame:
         .withColumn("floor", _UNSEEN_COUNT / F.max("total").over(Window.partitionBy("order")))
     )
     gain = F.log(F.col("n") / F.col("total") / F.col("floor")).cast("float")
-    return counts.join(cuts, ["lang", "order"]).where("n >= least").select("key", "lang", gain.alias("gain"))
+    frequent = counts.join(F.broadcast(cuts), ["lang", "order"]).where("n >= least")
+    return frequent.select("key", "lang", gain.alias("gain"))
 
 
 def _letter_words(texts: pa.Array) -> Words:

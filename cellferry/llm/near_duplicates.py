@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from cellferry.llm import arrays
 from cellferry.llm.batches import annotate, digest_of, spare_name, text_of, with_fields
 from cellferry.llm.components import component_roots
+from cellferry.llm.frames import least_per_key
 from cellferry.llm.shingles import MAX_COORDINATES, Shingles
 from cellferry.settings import session_settings
 from cellferry.sources.files import materialize, scratch_scope
@@ -45,8 +46,12 @@ _LEAST_SHINGLES = 1 << 8
 # Pairs that have fallen too far behind are dropped after every so many coordinates.
 _MERGE_STEP = 16
 
-# Every step's result is stored, so its shuffle files need not wait for a garbage collection.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Every step's result is stored, so its shuffle files need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split the join of a long posting list even if the aggregate after it then needs its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -139,7 +144,7 @@ def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column
     """Per distinct text: ``digest``, ``n_shingles``, ``component_id`` and whether it ``is_first``."""
     text = text_of(text_column)
     rows = docs.select(F.col(id_column).alias("id"), digest_of(text).alias("digest"), text.alias("text"))
-    with scratch_scope(), session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+    with scratch_scope(), session_settings(docs.sparkSession, _STEP_SETTINGS):
         nodes = materialize(_sign(rows, similarity))
         contenders = materialize(_order_shared_keys(nodes, similarity))
         wanted = nodes.join(contenders, "node", "left_semi").select("digest", "node")
@@ -152,8 +157,8 @@ def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column
         late = component_roots(_confirm(_match_tiles(tiles, similarity), texts, similarity))
 
         rooted = _with_roots(_with_roots(nodes.drop("keys"), early), late, "root")
-        first = F.min(F.struct(F.isnull("id"), "id", "digest")).alias("first")
-        labelled = rooted.join(rooted.groupBy("root").agg(first), "root").select(
+        firsts = least_per_key(rooted, "root", F.struct(F.isnull("id"), "id", "digest").alias("first"))
+        labelled = rooted.join(firsts, "root").select(
             "digest",
             "n_shingles",
             F.col("first.id").alias("component_id"),

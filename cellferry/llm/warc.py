@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellferry.llm.batches import slices, text_of
+from cellferry.llm.frames import greatest_per_key
 from cellferry.llm.warc_records import (
     IDENTICAL_PAYLOAD,
     RESPONSE,
@@ -156,7 +157,7 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
     rows = rows.withColumn("key", F.unhex(F.sha2(F.to_json(F.struct("content", "page_id", "url")), 256)))
     large = rows.where(F.length("payload") >= min_revisit_bytes).select("content", "page_id", "url", "key").distinct()
-    originals = large.groupBy("content").agg(F.max(F.struct("page_id", "url", "key")).alias("original"))
+    originals = greatest_per_key(large, "content", F.struct("page_id", "url", "key").alias("original"))
     distinct = rows.groupBy("key").agg(
         F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("page_id", "url", "payload"))
     )

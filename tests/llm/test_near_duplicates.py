@@ -5,11 +5,14 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellferry.llm import near_duplicates
 from cellferry.llm.components import component_roots
+from cellferry.llm.frames import least_per_key
 from cellferry.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
-from tests.helpers import rows_in
+from cellferry.settings import session_settings
+from tests.helpers import plan_of, rows_in
 from tests.llm.corpus import ascii_lower, edited, frame, prose, with_clashing_columns, with_odd_rows, words_of
 
 
@@ -66,6 +69,20 @@ def test_a_long_path_and_a_hub_become_stars(spark):
     assert roots == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 400), 999], 100)
 
 
+def test_a_hub_is_split_when_it_is_joined_with_its_least_neighbour(spark):
+    edges = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS node", "xxhash64(id) AS root")
+    small_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with session_settings(spark, small_partitions):
+        joined = edges.join(least_per_key(edges, "node", F.col("root").alias("least")), "node")
+        assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_the_match_threshold_follows_from_the_miss_rate():
     assert Similarity(threshold=1).min_collisions == 128
     assert Similarity(max_miss_rate=1e-9).min_collisions < Similarity().min_collisions == 79

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.functions.cells import value_bytes
@@ -11,11 +11,11 @@ from cellferry.functions.salt import salted
 from cellferry.model import CELL_FIELDS
 from cellferry.operators.ranges import BOUNDS, RangeLookup, merge_ranges
 from cellferry.operators.selection import (
-    in_families,
     in_row_range,
-    in_time_range,
     rename_families,
+    row_key_within,
     salt_rows,
+    ts_within,
     unsalt_rows,
 )
 from cellferry.operators.skew import HotSpots, lookup_join
@@ -33,13 +33,20 @@ log = logging.getLogger(__name__)
 ACCEPTED = "ok"
 
 
+def is_in_scope(options: CopyOptions, *, later_markers: bool) -> Column:
+    """Whether a cell lies in a copy's keys, families and times."""
+    in_time = ts_within(options.start_ts, options.end_ts, later_markers=later_markers)
+    within = row_key_within(options.start_row, options.stop_row) & in_time
+    return within if options.families is None else within & F.col("family").isin(options.source_families)
+
+
 def select_cells(source: DataFrame, options: CopyOptions, hot: HotSpots | None = None) -> DataFrame:
     """The cells that a copy reads, before any rename or salt.
 
     Hidden, overwritten and out-of-range cells use up no version, and a delete marker hides even if
     it lies after the time range.
     """
-    cells = _in_scope(source, options, later_markers=not options.all_cells)
+    cells = source.where(is_in_scope(options, later_markers=not options.all_cells))
     scan = standing_cells if options.all_cells else live_cells
     return scan(cells, options.versions, hot=hot)
 
@@ -87,7 +94,7 @@ def pass_through(source: DataFrame, options: CopyOptions) -> DataFrame:
 
     Nothing is resolved, so ``versions`` and ``all_cells`` don't apply.
     """
-    cells = _in_scope(source, options, later_markers=False)
+    cells = source.where(is_in_scope(options, later_markers=False))
     return salt_rows(rename_families(cells, options.renames), options.salt_bytes)
 
 
@@ -205,12 +212,6 @@ def copy_checked(
     return CheckedCopy(load, refused, counts)
 
 
-def _in_scope(source: DataFrame, options: CopyOptions, later_markers: bool) -> DataFrame:
-    cells = in_row_range(source, options.start_row, options.stop_row)
-    cells = in_families(cells, options.source_families)
-    return in_time_range(cells, options.start_ts, options.end_ts, later_markers=later_markers)
-
-
 def _renamed(cells: DataFrame, options: CopyOptions) -> DataFrame:
     renamed = rename_families(cells, options.renames)
     return last_writes(renamed) if options.merges_families else renamed

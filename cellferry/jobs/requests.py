@@ -2,17 +2,16 @@
 
 import logging
 from collections.abc import Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cache
-from itertools import batched
-from threading import Lock
+from itertools import batched, groupby
+from operator import attrgetter
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cellferry.jobs.copy import copy_cells, piece_report
+from cellferry.jobs.fan_out import copy_to_new_tables
 from cellferry.operators.skew import HotSpots
 from cellferry.plans.command_lines import OK, check_command_lines, options_of
 from cellferry.plans.options import CopyOptions
@@ -27,7 +26,7 @@ log = logging.getLogger(__name__)
 
 PIECE_REPORT = "_pieces"
 
-_REQUESTS_PER_GROUP = 1024
+_REQUESTS_PER_JOB = 64
 
 _RUN_SCHEMA = schema_of(request_id=LONG, put_rows=LONG, cells=LONG, failure=TEXT)
 
@@ -90,43 +89,45 @@ def request_table(output: Location, request_id: int) -> CellTable:
     return CellTable(output.spark, output / f"request_{request_id}")
 
 
-def run_queue(
-    requests: DataFrame, home: Store, offered: Collection[str], output: Location, parallel: int = 8
-) -> DataFrame:
+def run_queue(requests: DataFrame, home: Store, offered: Collection[str], output: Location) -> DataFrame:
     """Run every valid request for one of the ``offered`` tables, each into a table of its own.
 
-    Each copy is a Spark job with its own pushed-down filters, ``parallel`` at a time. One that fails
-    writes nothing and stops no other. A source is opened and searched for hot spots once, and the
-    queue is taken in groups of bounded size whose outcomes are stored as they finish.
+    The requests for one source share one job, in groups of bounded size whose outcomes are stored as
+    they finish. If that job fails, its requests are run one by one, so a request that fails writes
+    nothing and stops no other.
 
     Returns one row per request, with ``exit_code``, ``message`` and the counters ``put_rows`` and
     ``cells``.
     """
     lines = publish(check_command_lines(requests), output / "command_lines").rows
-    opening = Lock()
 
     @cache
     def open_source(name: str) -> tuple[DataFrame, HotSpots]:
         cells = home.cells(name)
         return cells, HotSpots.of(cells)
 
-    def run(line: Row) -> tuple:
+    def run(group: Sequence[Row]) -> list[tuple]:
         try:
-            with opening:
-                source, hot = open_source(line.source_table)
-            counters = copy_cells(source, request_table(output, line.request_id), options_of(line), hot).counters
+            source, hot = open_source(group[0].source_table)
+            copies = [(request_table(output, line.request_id), options_of(line)) for line in group]
+            if len(group) > 1:
+                written = copy_to_new_tables(source, copies, output, hot)
+            else:
+                written = [copy_cells(source, *copies[0], hot).counters]
         except Exception as error:
-            log.exception("request %d failed", line.request_id)
-            return line.request_id, None, None, str(error)
-        return line.request_id, counters.row_keys, counters.cells, None
+            log.exception("requests %s failed", [line.request_id for line in group])
+            if len(group) > 1:
+                return [outcome for line in group for outcome in run([line])]
+            return [(group[0].request_id, None, None, str(error))]
+        return [(line.request_id, its.row_keys, its.cells, None) for line, its in zip(group, written, strict=True)]
 
     is_offered = F.col("source_table").isin(list(offered))
-    stored = []
-    with ThreadPoolExecutor(parallel) as pool:
-        for group in batched(lines.where(is_offered).toLocalIterator(), _REQUESTS_PER_GROUP):
-            runs = [pool.submit(inheritable_thread_target(home.spark)(run), line) for line in group]
-            finished = literal_rows(home.spark, (one.result() for one in runs), _RUN_SCHEMA)
-            stored.append(publish(finished, output / "outcomes").folder.path)
+    queue = lines.where(is_offered).orderBy("source_table", "request_id").toLocalIterator()
+    stored = [
+        publish(literal_rows(home.spark, run(group), _RUN_SCHEMA), output / "outcomes").folder.path
+        for _, of_source in groupby(queue, attrgetter("source_table"))
+        for group in batched(of_source, _REQUESTS_PER_JOB)
+    ]
     outcomes = home.spark.read.schema(_RUN_SCHEMA).parquet(*stored)
     unknown_table = F.when(~is_offered, F.concat(F.lit("there is no table "), "source_table"))
     return lines.join(outcomes, "request_id", "left").select(

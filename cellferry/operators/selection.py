@@ -26,26 +26,25 @@ def in_row_range(cells: DataFrame, start_row: bytes = b"", stop_row: bytes = b""
     return cells.where(row_key_within(start_row, stop_row))
 
 
-def in_time_range(
-    cells: DataFrame,
-    start_ts: int | None = None,
-    end_ts: int | None = None,
-    *,
-    later_markers: bool = False,
-) -> DataFrame:
-    """Cells with ``start_ts <= ts < end_ts``. ``None`` is no bound.
+def ts_within(start_ts: int | None, end_ts: int | None, *, later_markers: bool = False) -> Column:
+    """Whether ``start_ts <= ts < end_ts``. ``None`` is no bound.
 
-    Column and family markers reach back in time. Keep the ``later_markers`` when the result is
-    going to be resolved, or cells deleted after the range would come back.
+    Column and family markers reach back in time. Keep the ``later_markers`` when the cells are
+    going to be resolved, or those deleted after the range would come back.
     """
-    if start_ts is not None:
-        cells = cells.where(F.col("ts") >= start_ts)
+    within = F.lit(True)
     if end_ts is not None:
-        wanted = F.col("ts") < end_ts
+        within = F.col("ts") < end_ts
         if later_markers:
-            wanted |= is_type(DELETE_COLUMN, DELETE_FAMILY)
-        cells = cells.where(wanted)
-    return cells
+            within |= is_type(DELETE_COLUMN, DELETE_FAMILY)
+    return within if start_ts is None else (F.col("ts") >= start_ts) & within
+
+
+def in_time_range(
+    cells: DataFrame, start_ts: int | None = None, end_ts: int | None = None, *, later_markers: bool = False
+) -> DataFrame:
+    """The cells that :func:`ts_within` accepts."""
+    return cells.where(ts_within(start_ts, end_ts, later_markers=later_markers))
 
 
 def in_families(cells: DataFrame, families: Collection[str] | None) -> DataFrame:

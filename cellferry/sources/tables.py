@@ -39,10 +39,14 @@ _RECORDS_FOLDER = "_records"
 class Counters:
     """What one load holds. The ``seq`` bounds are ``None`` if it has no cells."""
 
-    row_keys: int
-    cells: int
-    first_seq: int | None
-    last_seq: int | None
+    row_keys: int = 0
+    cells: int = 0
+    first_seq: int | None = None
+    last_seq: int | None = None
+
+    @staticmethod
+    def aggregates() -> list[Column]:
+        return [F.count_distinct("row_key"), F.count("*"), F.min("seq"), F.max("seq")]
 
 
 @dataclass(frozen=True)
@@ -54,8 +58,7 @@ class Load:
 
     @classmethod
     def of(cls, cells: DataFrame) -> "Load":
-        totals = cells.agg(F.count_distinct("row_key"), F.count("*"), F.min("seq"), F.max("seq"))
-        return cls(Counters(*totals.first()), cells)
+        return cls(Counters(*cells.agg(*Counters.aggregates()).first()), cells)
 
     @property
     def wrote(self) -> Column:
@@ -144,7 +147,7 @@ class CellTable:
         A Parquet folder made by other tools gets further files in its own layout, through Spark's
         commit protocol. It takes nothing but cells.
         """
-        is_plain = not (records or aside or layout.carried or layout.folders)
+        is_plain = not (records or aside or layout.carried)
         if is_plain and not (self.has_loads() or self.location.is_file() or self.location.is_vacant()):
             return _put_in_place(self, cells, lambda numbered: self._add_files(layout.arrange(numbered)))
         self.create()
@@ -155,7 +158,7 @@ class CellTable:
             written = self._write(cells, layout, draft, aside)
             schema = layout.schema_of(cells)
             load = Load.of(self.read_loads([written], schema))
-            stored = None if is_new or not is_plain else self._already_stored(load)
+            stored = None if is_new or layout.folders or not is_plain else self._already_stored(load)
             if stored is None:
                 for name, derive in (records or {}).items():
                     derive(load.cells).write.parquet((written / _RECORDS_FOLDER / name).path)
@@ -165,6 +168,14 @@ class CellTable:
         log.info("%s: %d row keys written, %d cells", self, load.counters.row_keys, load.counters.cells)
         return stored
 
+    def start_with(self, draft: Draft, written: Location, counters: Counters) -> None:
+        """Publish a folder of a draft, which may be missing if it has no cells, as the first load."""
+        if not self.is_new():
+            raise FileExistsError(f"{self} is not a new table")
+        self.create()
+        (written / _COUNTERS_FILE).write_json(asdict(counters))
+        draft.publish(next_part(self.location), written)
+
     def append(
         self, cells: DataFrame, batch_id: int | None = None, *, note: Any = None, highest_seq: int | None = None
     ) -> int:
@@ -282,7 +293,7 @@ class CellTable:
         while subfolders := folder.names("*=*"):
             columns.append(subfolders[0].partition("=")[0])
             folder /= subfolders[0]
-        cells.write.partitionBy(*columns).mode("append").parquet(self.location.path)
+        cells.select(*CELL_FIELDS).write.partitionBy(*columns).mode("append").parquet(self.location.path)
 
     def _last_load(self) -> Load | None:
         """The newest load, provided that it has counters."""

@@ -10,8 +10,17 @@ from pyspark.sql.types import BooleanType
 
 from cellferry import CellTable, CopyOptions, Store
 from cellferry.jobs.compaction import compact
-from cellferry.jobs.copy import copy_cells, copy_checked, copy_listed_rows, copy_retained, copy_unresolved, redo_piece
+from cellferry.jobs.copy import (
+    cells_to_write,
+    copy_cells,
+    copy_checked,
+    copy_listed_rows,
+    copy_retained,
+    copy_unresolved,
+    redo_piece,
+)
 from cellferry.jobs.delivery import write_batches, write_region_files
+from cellferry.jobs.fan_out import copy_to_new_tables
 from cellferry.jobs.migration import migrate
 from cellferry.jobs.repair import recopy, restore_markers, synchronize
 from cellferry.jobs.restructure import (
@@ -23,8 +32,10 @@ from cellferry.jobs.restructure import (
     split_by_family,
     split_by_key,
 )
+from cellferry.operators.skew import HotSpots
 from cellferry.plans.families import FamilySettings
 from cellferry.plans.shaping import Shaping
+from cellferry.queries.move import FEBRUARY_1
 from cellferry.queries.reshaping import POST_FIELDS
 from cellferry.settings import session_settings
 from cellferry.sources.inputs import BYTES, FAMILY_SCHEMA, REGION_SCHEMA, ROW_EXPORT_SCHEMA, literal_rows, schema_of
@@ -250,6 +261,20 @@ def test_a_shaped_copy_batches_by_logical_key_and_redoes_a_piece_alone(spark, ta
     assert all(path.read_bytes() == content for path, content in files.items())
 
 
+def test_copies_that_share_a_job_equal_single_ones(spark, either_plans, folder):
+    options = [
+        CopyOptions(),
+        CopyOptions(start_row=b"acct:2", families="old:d,d", versions=3, salt_bytes=2),
+        CopyOptions(start_ts=0, end_ts=FEBRUARY_1, versions=2, all_cells=True),
+        CopyOptions(families="absent"),
+    ]
+    source, tables = cell_frame(spark, CELLS), [CellTable(spark, folder / f"t{no}") for no in range(len(options))]
+    counters = copy_to_new_tables(source, list(zip(tables, options, strict=True)), folder)
+    expected = [cells_in(cells_to_write(source, one, HotSpots())) for one in options]
+    assert [cells_in(table.read()) for table in tables] == expected
+    assert [its.cells for its in counters] == [cells.total() for cells in expected]
+
+
 def test_compaction_leaves_one_load_that_needs_no_other_file(spark, folder, tmp_path, only_family_d):
     write_rows(tmp_path / "original.parquet", CELLS)
     table = CellTable(spark, tmp_path / "original.parquet").working_copy(folder / "table")

@@ -82,7 +82,8 @@ def find_hot_keys(rows: DataFrame, *keys: tuple[str, ...]) -> list[HotKeys]:
 
     A hot value fills at least a quarter of a shuffle partition, so each key has at most four hot
     values per partition, whatever the size of the data. Where the rows carry a ``cell_value``, they
-    are weighed by its length too, so a row of few but long values is found as well.
+    are weighed by its length too, so a row of few but long values is found as well. A single cell
+    can't be divided, and is never hot.
     """
     spark = rows.sparkSession
     if _input_bytes(rows) < HOT_KEY_MIN_INPUT_BYTES.get(spark):
@@ -97,12 +98,13 @@ def find_hot_keys(rows: DataFrame, *keys: tuple[str, ...]) -> list[HotKeys]:
         .where(F.rand(seed=0) < F.col("hits"))
         .select(short_row_key.alias("row_key"), "hits", F.posexplode(hashes).alias("key_no", "key_hash"))
         .groupBy("row_key", "key_no", "key_hash")
-        .agg(F.sum(F.greatest("hits", F.lit(1.0))).alias("hits"))
+        .agg(F.sum(F.greatest("hits", F.lit(1.0))).alias("hits"), F.count("*").alias("sampled"))
     )
     partitions, min_hits = shuffle_partitions(spark), min_rows * fraction
     hot = (
         hits.withColumn("share", F.col("hits") / hits.agg(F.sum("hits") / len(keys)).scalar())
         .where((F.col("hits") >= min_hits) & (F.col("share") * partitions >= _HOT_PARTITION_SHARE))
+        .where("sampled > 1")
         .collect()
     )
     stalling_share = _STALLING_CORE_SHARES / spark.sparkContext.defaultParallelism

@@ -100,7 +100,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: counts and a digest for the base rules, and the spans of all."""
+    """The secrets in each document: counts and a digest for the base rules, and the spans of all.
+
+    A span covers the secret's value, without the name that it is assigned to.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

@@ -19,7 +19,7 @@ from cellferry.llm.batches import annotate, text_of
 
 PLACEHOLDER = "[REDACTED]"
 
-_FIELDS = "secrets array<struct<kind: string, start: long, value_start: long, end: long>>, redacted_text string"
+_FIELDS = "secrets array<struct<kind: string, start: long, end: long, context_start: long>>, redacted_text string"
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def find_secrets(
     Every row is returned, with these columns in place of any of the same names:
 
     - ``secrets``: the matches by ``start``, and in the order of the rules where they tie. Each has
-      its ``kind``, the ``start`` of its context, its ``value_start`` and its exclusive ``end``, in
+      its ``kind``, the ``start`` and exclusive ``end`` of its value, and its ``context_start``, in
       code points. Matches of different rules may overlap.
     - ``redacted_text``: the text with ``placeholder`` for each value, or each overlapping run of them.
 
@@ -113,7 +113,7 @@ class _Scanner:
         return {"secrets": secrets, "redacted_text": redacted}
 
     def _matches(self, data: bytes) -> Iterator[tuple[int, int, int, int]]:
-        """The start, rule number, start of the value and end of each match, in bytes."""
+        """The start, rule number, end and start of the context of each value, in bytes."""
         states = self._finder.run(data[::-1])[::-1]
         starts = np.flatnonzero((self._finder.accepts != 0)[states])
         rule_bits = self._finder.accepts[states[starts]]
@@ -123,7 +123,7 @@ class _Scanner:
                 if start >= end:
                     value_start, end = self._extent(number, data, start)
                     if end - value_start >= rule.min_length:
-                        yield start, number, value_start, end
+                        yield value_start, number, end, start
 
     def _extent(self, number: int, data: bytes, start: int) -> tuple[int, int]:
         """The longest value after the longest context that has one. The finder saw that some has."""
@@ -133,7 +133,7 @@ class _Scanner:
 
     def _redact(self, text: str, secrets: list[tuple]) -> str:
         kept, position = [], 0
-        for start, end in sorted(secret[2:] for secret in secrets):
+        for _, start, end, _ in secrets:
             if start >= position:
                 kept.append(text[position:start])
             position = max(position, end)

@@ -39,7 +39,9 @@ class Shaping:
 
     def pieces(self, options: CopyOptions) -> DataFrame:
         """The source's regions within the copy's key range, each cut as often as its options say."""
-        regions = clip_ranges(self.source_regions.select("region_id", *BOUNDS), options.start_row, options.stop_row)
+        regions = self.source_regions.select("region_id", *BOUNDS)
+        if options.start_row or options.stop_row:
+            regions = clip_ranges(regions, options.start_row, options.stop_row)
         return split_ranges(regions, options.region_split)
 
     def arrange(self, cells: DataFrame, pieces: DataFrame, salt_bytes: int) -> DataFrame:

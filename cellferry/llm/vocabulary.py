@@ -5,6 +5,7 @@ import os
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,25 +25,31 @@ _BYTE_OF_SYMBOL = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
 
 # The bytes in which some white space character ends. U+3000 is the last of those.
 _WHITE_ENDINGS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
-_IS_GAP = bytes(byte in b" \n" for byte in range(256))
-_ENDS_NO_GAP = bytes(byte not in _WHITE_ENDINGS for byte in range(256))
+
+# Bytes before and bytes after a place at which the pre-tokenizer always splits: a space or line break
+# after anything but white space, and a punctuation mark after a letter.
+_BREAKS = [
+    tuple(bytes(byte in members for byte in range(256)) for members in sides)
+    for sides in ((set(range(256)) - _WHITE_ENDINGS, b" \n"), (ascii_letters.encode(), b".,;:!?#$%&*"))
+]
 
 # A task remembers the tokens of this many words, of up to this many bytes.
-_MEMO_WORDS = 150_000
+_MEMO_WORDS = 250_000
 _MEMO_WORD_BYTES = 32
 
 _WORDS_PER_CALL = 256
 
 
 def word_breaks(data: bytes, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of texts, and the places in them where a space or a line break follows a word.
+    """The bounds of texts, and the places in them where a word ends.
 
     The pre-tokenizer splits there whatever comes before and after, so the tokens of a text are those
     of its parts between breaks.
     """
     breaks = np.zeros(len(data) + 1, bool)
-    gaps, others = (np.frombuffer(data.translate(flags), bool) for flags in (_IS_GAP, _ENDS_NO_GAP))
-    breaks[1:-1] = gaps[1:] & others[:-1]
+    for sides in _BREAKS:
+        before, after = (np.frombuffer(data.translate(flags), bool) for flags in sides)
+        breaks[1:-1] |= before[:-1] & after[1:]
     breaks[bounds] = True
     return np.flatnonzero(breaks)
 
@@ -75,7 +82,7 @@ class Vocabulary:
             or splitter["add_prefix_space"]
             or not splitter.get("use_regex", True)
             or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-            or any(token["content"].split() != [token["content"]] for token in added)
+            or any(word_breaks(token["content"].encode(), np.zeros(1, int)).any() for token in added)
         ):
             raise ValueError(f"{path} is not a byte-level BPE that splits at words and keeps the text as it is")
         tokenizer = Tokenizer.from_str(definition)

@@ -30,7 +30,7 @@ def tokenizer():
 @pytest.mark.parametrize(("chunk_bytes", "max_shared_bytes"), [(20, 1 << 20), (64, 500)])
 def test_ids_are_those_of_whole_texts_and_decode_to_them(spark, tokenizer, chunk_bytes, max_shared_bytes):
     parts = [" ", " ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c"]
-    parts += ["'s", "'", "ll", "the", "à", "日本", "😀", "12", "!"]
+    parts += ["'s", "'", "ll", "the", "à", "日本", "😀", "12", "!", ".", "&"]
     chance = random.Random(chunk_bytes)
     texts = ["".join(chance.choices([*parts, "<|endoftext|>"], k=400)) for _ in range(100)]
     texts += [f"{prose(no, no)} {prose(0, 300)}" for no in range(5)]

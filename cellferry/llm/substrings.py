@@ -76,7 +76,8 @@ def remove_repeated_passages(
     anchors = shards().applyInArrow(lambda own: _nominate(own, window), "shard int, key long, repeated boolean")
     nominated = shards().cogroup(_recurring(anchors).groupBy("shard"))
     windows = nominated.applyInArrow(
-        lambda own, keys: _describe(own, keys, window), "shard int, key binary, repeated boolean, start int, opens boolean"
+        lambda own, keys: _describe(own, keys, window),
+        "shard int, key binary, repeated boolean, start int, opens boolean",
     )
     confirmed = shards().cogroup(_recurring(windows).drop("key").groupBy("shard"))
     located = confirmed.applyInArrow(

@@ -2,7 +2,9 @@
 
 All three are decided after one shuffle and one sort. Hot rows are dealt out over many tasks (see
 :class:`~cellferry.operators.skew.Spread`), and the few markers that must reach all those tasks are
-broadcast. Only a version limit on a hot column takes a second, small shuffle.
+broadcast. The look for those markers reads only the keys of hot rows. It also finds the newest few
+versions of each hot column, so the table is then scanned once and older values are never shuffled.
+Only a high version limit on a hot column takes a further scan of its row and a second shuffle.
 
 Every function carries further columns of its input along and needs no ``cell_value``, so callers
 can keep values out of the shuffle. ``scope`` names columns, with a handful of values, that tell
@@ -10,6 +12,7 @@ several tables in one input apart. ``hot`` spares the search for hot spots when
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -28,7 +31,7 @@ from cellferry.model import (
     TYPED_COORDINATE,
 )
 from cellferry.operators.ordered import Lanes, total
-from cellferry.operators.skew import HotSpots, Spread
+from cellferry.operators.skew import HotKeys, HotSpots, Spread
 from cellferry.sources.inputs import literal_rows
 
 _VERDICT_FIELDS = ("family_marker_ts", "column_marker_ts", "version_marker_ts")
@@ -36,6 +39,9 @@ _VERDICT_FIELDS = ("family_marker_ts", "column_marker_ts", "version_marker_ts")
 # The order of the kinds of cells on one coordinate.
 _WIDE_MARKER, _VERSION_MARKER, _PUT = range(3)
 
+# Up to this many versions of a hot column are picked out beforehand, and then share one task.
+_MAX_PICKED_VERSIONS = 10
+
 
 def last_writes(
     cells: DataFrame, order: Sequence[str] = ("seq",), scope: Sequence[str] = ()
@@ -146,9 +152,12 @@ def spread_versions(
     scope: Sequence[str] = (),
     hot: HotSpots | None = None,
 ) -> list[Spread]:
-    """:func:`numbered_versions` where they lie: ordinary columns, and hot ones if there are any."""
+    """:func:`numbered_versions` where they lie: ordinary columns, and any that stay too deep for a task."""
     hot = hot or HotSpots.of(cells)
-    prepared = _prepare(cells, scope, hot)
+    if hot.columns and not per and versions <= _MAX_PICKED_VERSIONS:
+        prepared, hot = _prepare(cells, scope, hot, versions), replace(hot, columns=HotKeys(COLUMN))
+    else:
+        prepared = _prepare(cells, scope, hot)
 
     def live(part: DataFrame) -> Spread:
         return _judge(part, cells.columns, scope, hot).then(_unhidden)
@@ -182,22 +191,51 @@ def _collapse_hot_coordinates(cells: DataFrame, scope: Sequence[str], hot: HotSp
     return cells.where(~is_hot).unionByName(last_writes(cells.where(is_hot), scope=scope))
 
 
-def _prepare(cells: DataFrame, scope: Sequence[str], hot: HotSpots) -> DataFrame:
-    """Replace the markers of hot families and columns by their newest ts on each cell there."""
+def _prepare(cells: DataFrame, scope: Sequence[str], hot: HotSpots, versions: int | None = None) -> DataFrame:
+    """Replace the markers of hot families and columns by their newest ts on each cell there.
+
+    With ``versions``, a hot column keeps only the Puts of that many coordinates.
+    """
     cells = puts_and_markers(cells)
     if not hot.families:
         return cells
     reaches_far = is_type(DELETE_FAMILY) | is_type(DELETE_COLUMN) & (hot.columns.share_count > 1)
-    is_shared = reaches_far & hot.families.matches
-    newest = cells.where(is_shared).groupBy(*COLUMN, *scope).agg(F.max("ts").alias("ts"))
+    is_shared, column = reaches_far & hot.families.matches, (*COLUMN, *scope)
+    if versions is None:
+        newest = cells.where(is_shared).groupBy(*column).agg(F.max("ts").alias("ts"))
+    else:
+        telling = cells.where(hot.families.matches).where(reaches_far | hot.in_deep_column)
+        newest = _newest_markers_and_versions(telling, column, reaches_far, versions)
     # One row per scope and hot family or column, so the number of hot keys bounds both broadcasts.
     newest = literal_rows(cells.sparkSession, newest.collect(), newest.schema)
     of_family = newest.where("qualifier IS NULL").selectExpr(*ROW_FAMILY, *scope, "ts AS _shared_family_ts")
-    of_column = newest.selectExpr(*COLUMN, *scope, "ts AS _shared_column_ts")
-    return (
+    of_column = newest.withColumnRenamed("ts", "_shared_column_ts")
+    prepared = (
         _collapse_hot_coordinates(cells.where(~is_shared), scope, hot)
         .join(F.broadcast(of_family), [*ROW_FAMILY, *scope], "left")
-        .join(F.broadcast(of_column), [*COLUMN, *scope], "left")
+        .join(F.broadcast(of_column), list(column), "left")
+    )
+    if versions is None:
+        return prepared
+    return prepared.where(~hot.in_deep_column | F.array_contains("_picked", F.col("ts"))).drop("_picked")
+
+
+def _newest_markers_and_versions(
+    cells: DataFrame, column: Sequence[str], reaches_far: Column, versions: int
+) -> DataFrame:
+    """Per column, the ``ts`` of the newest far-reaching marker, and those of the ``_picked`` Puts.
+
+    These are the newest that no Delete hides. A far-reaching marker that hides one of them hides all
+    older ones too, so no other version can take its place.
+    """
+    undeleted = (
+        cells.groupBy(*column, reaches_far.alias("_is_marker"), "ts")
+        .agg(F.bool_or(is_type(DELETE)).alias("_is_deleted"))
+        .where("NOT _is_deleted")
+    )
+    newest = _number(undeleted, Window.partitionBy(*column, "_is_marker"), max(versions, 1))
+    return newest.groupBy(*column).agg(
+        F.expr("max(IF(_is_marker, ts, NULL)) AS ts"), F.expr("collect_list(IF(_is_marker, NULL, ts)) AS _picked")
     )
 
 

@@ -116,8 +116,24 @@ def test_a_hot_row_adds_no_shuffle_to_a_copy_of_all_versions(spark, large_table_
     assert operator_count(cells, "Exchange") == 1
 
 
+def test_a_copy_of_few_versions_scans_a_table_with_a_hot_column_once(spark, large_table_plans, folder):
+    table_with_hot_row(spark, ts="id").write.parquet((folder / "t").path)
+    cells = cells_to_write(CellTable(spark, folder / "t").read(), CopyOptions(versions=2))
+    assert operator_count(cells, "Scan parquet") == operator_count(cells, "Exchange") == 1
+    assert {row.ts for row in cells.where("row_key = binary('0')").collect()} == {29_994, 29_997}
+
+
+@pytest.mark.parametrize("far_marker", ["DeleteColumn", "DeleteFamily"])
+def test_markers_decide_which_versions_of_a_hot_column_are_picked(spark, large_table_plans, far_marker):
+    puts = table_with_hot_row(spark, ts="id")
+    deletes = puts.where("row_key = binary('0') AND ts > 300").withColumn("cell_type", F.lit("Delete"))
+    far = puts.where("seq = 294").withColumn("cell_type", F.lit(far_marker))
+    cells = cells_to_write(puts.union(deletes).union(far), CopyOptions(versions=3))
+    assert sorted(row.ts for row in cells.where("row_key = binary('0')").collect()) == [297, 300]
+
+
 def test_the_scan_for_hot_columns_asks_only_for_their_rows(spark, large_table_plans, awkward_dir):
-    cells = cells_to_write(Store(spark, awkward_dir).cells("source_cells"), CopyOptions())
+    cells = cells_to_write(Store(spark, awkward_dir).cells("source_cells"), CopyOptions(versions=50))
     assert re.search(r"PushedFilters: .*[\[ ]EqualTo\(row_key", plan_of(cells))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -12,22 +12,47 @@ from cellferry.sources.parts import part_at, part_numbers
 
 _STATE_FILE = "_state.json"
 
+# Looking a key up in a sorted file costs one page of this many rows.
+_PAGE_ROWS = 512
+
+# The most row keys that a scan is asked for one by one, and the longest.
+_MAX_NAMED_ROWS = 256
+_MAX_NAMED_KEY_BYTES = 4096
+
 
 def within_span_of(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
     """The stored rows between a batch's least and greatest value of a column.
 
     The bounds reach the scan as constants, so Parquet skips what the batch can't concern.
     """
+    return stored.where(_in_span_of(batch, name))
+
+
+def in_rows_of(batch: DataFrame) -> Column:
+    """A condition that every ``row_key`` of a batch meets, by which a scan of sorted files skips pages.
+
+    It names the rows of a small batch one by one, and spans those of any other.
+    """
+    short_key = F.when(F.length("row_key") <= _MAX_NAMED_KEY_BYTES, F.col("row_key"))
+    keys = [key for (key,) in batch.select(short_key).distinct().take(_MAX_NAMED_ROWS + 1)]
+    if len(keys) > _MAX_NAMED_ROWS or None in keys:
+        return _in_span_of(batch, "row_key")
+    # Of a long IN list, Parquet's page index would use only the least and the greatest value.
+    return F.expr(" OR ".join(f"row_key = X'{key.hex()}'" for key in keys) or "false")
+
+
+def _in_span_of(batch: DataFrame, name: str) -> Column:
     least, greatest = batch.agg(F.min(name), F.max(name)).first()
-    return stored.where(F.col(name).between(F.lit(least), F.lit(greatest)))
+    return F.col(name).between(F.lit(least), F.lit(greatest))
 
 
 class BatchParts:
-    """A folder with at most one part for each micro-batch."""
+    """A folder with at most one part for each micro-batch, in files sorted for lookups by ``order``."""
 
-    def __init__(self, folder: Location, schema: StructType):
+    def __init__(self, folder: Location, schema: StructType, order: Sequence[str] = ()):
         self.folder = folder
         self.schema = schema
+        self.order = order
 
     def batch_ids(self) -> list[int]:
         return part_numbers(self.folder)
@@ -37,8 +62,11 @@ class BatchParts:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        writer = typed.write
+        if self.order:
+            writer = typed.sortWithinPartitions(*self.order).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
         with Draft(self.folder) as draft:
-            typed.write.parquet(draft.folder.path)
+            writer.parquet(draft.folder.path)
             draft.publish(part_at(self.folder, batch_id))
 
     def read(self, batch_ids: Sequence[int]) -> DataFrame:
@@ -84,7 +112,7 @@ class KeyedState:
 
     def __init__(self, folder: Location, schema: StructType, key: Sequence[str], snapshot_every: int = 64):
         bookkeeping = schema_of(batch_id=LONG, removed=BooleanType())
-        self._parts = BatchParts(folder, StructType([*schema, *bookkeeping]))
+        self._parts = BatchParts(folder, StructType([*schema, *bookkeeping]), order=key)
         self._fields, self._key, self._snapshot_every = schema.names, key, snapshot_every
         if not (description := folder / _STATE_FILE).exists():
             description.write_json({"schema": schema.jsonValue(), "key": key, "snapshot_every": snapshot_every})

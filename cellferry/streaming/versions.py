@@ -12,46 +12,49 @@ from cellferry.model import (
     DELETE,
     DELETE_FAMILY,
     MARKER_TYPES,
+    PUT,
     ROW_FAMILY,
     TYPED_COORDINATE,
 )
 from cellferry.operators.visibility import numbered_versions
 from cellferry.sources.files import Location, materialize
 from cellferry.sources.inputs import INT, schema_of
-from cellferry.sources.tables import CellTable
 from cellferry.streaming.job import StreamJob
-from cellferry.streaming.state import KeyedState, within_span_of
+from cellferry.streaming.state import BatchParts, KeyedState, in_rows_of
 
 
 class LatestVersions(StreamJob):
     """Each column's newest live ``versions``, with a ``version_no`` that is 1 for the newest.
 
     A batch is resolved against the versions shown so far and the old markers of the columns it
-    touches. Older versions are archived, and fetched only where a Delete removes a shown one. That
-    takes one scan of each of the two tables, within the batch's span of row keys.
+    touches. Older versions are archived, and fetched only where a Delete removes a shown one.
+
+    Both tables are sorted, so a batch of few rows reads only the pages of each file that could hold
+    them. A larger one reads the shown versions and the markers within its span of row keys.
     """
 
     def __init__(self, folder: Location, versions: int):
         super().__init__(folder)
         self.versions = versions
-        self._archive = CellTable(folder.spark, folder / "archive")
+        self._archive = BatchParts(folder / "archive", CELL_SCHEMA, order=("cell_type", "row_key"))
         schema = StructType([*CELL_SCHEMA, *schema_of(version_no=INT)])
         self._shown = KeyedState(folder / "shown", schema, [*COLUMN, "version_no"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not self._shown.has(batch_id):
-            cells, replaced = (batch, None) if self._archive.is_new() else self._in_context(batch)
+            cells, replaced = self._in_context(batch) if self._archive.batch_ids() else (batch, None)
             self._shown.update(batch_id, numbered_versions(cells, self.versions), replaced)
-        self._archive.append(batch, batch_id)
+        if not self._archive.has(batch_id):
+            self._archive.write(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self._shown.read()
 
     def _in_context(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The batch with all earlier cells that bear on it, and the shown cells that it replaces."""
-        shown = within_span_of(self._shown.read(), batch, "row_key")
-        archive = within_span_of(self._archive.read(), batch, "row_key")
         keys = materialize(batch.select(*TYPED_COORDINATE).distinct())
+        in_batch_rows = in_rows_of(keys)
+        shown = self._shown.read().where(in_batch_rows)
 
         swept = keys.where(is_type(DELETE_FAMILY)).select(*ROW_FAMILY, F.lit(True).alias("is_swept")).distinct()
         named = keys.select(*COLUMN, F.lit(True).alias("is_named")).distinct()
@@ -66,5 +69,8 @@ class LatestVersions(StreamJob):
         # A family marker bears on every column, whatever its own qualifier.
         reach = F.when(is_type(DELETE_FAMILY), F.lit(b"")).otherwise(F.col("qualifier")).alias("reach")
         lookup = wanted.select(*ROW_FAMILY, reach, "cell_type").distinct()
+        archive = self._archive.read(self._archive.batch_ids()).where(
+            is_type(*MARKER_TYPES) & in_batch_rows | is_type(PUT) & in_rows_of(reopened)
+        )
         earlier = materialize(archive.select("*", reach).join(lookup, lookup.columns, "left_semi").drop("reach"))
         return batch.unionByName(earlier).unionByName(replaced.drop("version_no")), replaced

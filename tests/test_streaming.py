@@ -11,13 +11,13 @@ from cellferry import CELL_SCHEMA, CellTable, CopyOptions, Location, Store
 from cellferry.operators.visibility import last_writes
 from cellferry.queries import streams_sql
 from cellferry.queries.move import MOVED_FAMILIES, SLIM_FAMILIES, show
-from cellferry.sources.inputs import EDIT_SCHEMA, LONG, literal_rows, schema_of
+from cellferry.sources.inputs import BYTES, EDIT_SCHEMA, LONG, literal_rows, schema_of
 from cellferry.sources.layouts import SORTED
 from cellferry.sources.parts import read_latest
 from cellferry.streaming.job import StreamJob, read_stream
 from cellferry.streaming.monitors import FeedProgress, HotRegions, PutMatcher
 from cellferry.streaming.replication import Forwarder, Replica
-from cellferry.streaming.state import KeyedState
+from cellferry.streaming.state import KeyedState, in_rows_of
 from cellferry.streaming.versions import LatestVersions
 from tests.brute_force import Cell
 from tests.helpers import cell_frame, read_rows, rows_in, run_sql, write_rows
@@ -126,6 +126,33 @@ def test_keyed_state_is_the_same_before_and_after_its_snapshots(spark, folder):
         assert rows_in(state.read()) == Counter(expected.items())
 
 
+def test_a_small_batch_reads_no_more_of_a_tenfold_state(spark, folder):
+    schema = schema_of(row_key=BYTES)
+    batch = literal_rows(spark, [(b"%d" % no,) for no in range(1000, 10_000, 700)], schema)
+
+    def rows_read(size: int) -> int:
+        state = KeyedState(folder / str(size), schema, ["row_key"])
+        state.update(0, spark.range(size, numPartitions=1).selectExpr("binary(string(id)) AS row_key"))
+        found = state.read().where(in_rows_of(batch))
+        assert rows_in(found) == rows_in(batch)
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert 0 < rows_read(300_000) < 1.5 * rows_read(30_000)
+
+
+@pytest.mark.parametrize(
+    "keys",
+    [[], [b"", b"\xff"], [b"a", b"k" * 5000], *([b"%d" % no for no in range(count)] for count in (256, 257))],
+    ids=["no rows", "edge keys", "a long key", "the most named rows", "one row more"],
+)
+def test_the_condition_for_a_batch_leaves_none_of_its_rows_out(spark, folder, keys):
+    batch = literal_rows(spark, [(key,) for key in keys], schema_of(row_key=BYTES))
+    state = KeyedState(folder, batch.schema, ["row_key"])
+    state.update(0, batch)
+    assert rows_in(state.read().where(in_rows_of(batch))) == rows_in(batch)
+
+
 def test_a_started_job_follows_the_loads_of_a_table(spark, folder):
     source, cells = CellTable(spark, folder / "source"), [Cell(1, b"r", "f", b"q", 1)]
     source.create()

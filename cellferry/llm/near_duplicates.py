@@ -103,16 +103,18 @@ def find_near_duplicates(
     each grouped by their own text, and repeated rows get equal results. A null id is the smallest
     only in a group that has no other. An empty table gives no rows. ``docs`` is read three times.
     """
-    groups, group = _groups(docs, similarity or Similarity(), id_column, text_column), spare_name()
-    joined = docs.join(
-        groups.select(F.struct("*").alias(group)), digest_of(text_of(text_column)) == F.col(f"{group}.digest")
+    groups = _groups(docs, similarity or Similarity(), id_column, text_column)
+    digest, group = spare_name(), spare_name()
+    # With the digest as a column, the text enters the shuffle only if the caller goes on to use it.
+    joined = docs.withColumn(digest, digest_of(text_of(text_column))).join(
+        groups.select(F.col("digest").alias(digest), F.struct("n_shingles", "component_id").alias(group)), digest
     )
     own_id, size = F.col(id_column), F.col(f"{group}.n_shingles")
     component = F.when(size > 0, F.col(f"{group}.component_id")).otherwise(own_id)
     outcome = F.struct(
         size.alias("n_shingles"), component.alias("component_id"), own_id.eqNullSafe(component).alias("kept")
     )
-    return with_fields(joined, outcome).drop(group)
+    return with_fields(joined, outcome).drop(digest, group)
 
 
 def drop_near_duplicates(

@@ -1,6 +1,7 @@
 """Groups of near duplicates against a comparison of all pairs."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -88,3 +89,12 @@ def test_the_match_threshold_follows_from_the_miss_rate():
     assert Similarity(max_miss_rate=1e-9).min_collisions < Similarity().min_collisions == 79
     with pytest.raises(ValueError, match="enough coordinates"):
         Similarity(n_coordinates=4)
+
+
+def test_labelling_shuffles_no_text_that_the_caller_drops(spark):
+    unbroadcast = {"spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, unbroadcast):
+        labels = find_near_duplicates(frame(spark, [(1, "a b"), (2, "a b")])).select("doc_id", "component_id")
+        shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: (.*)", plan_of(labels))
+        assert shuffled and not any("text#" in columns for columns in shuffled)
+        assert rows_in(labels) == Counter([(1, 1), (2, 1)])

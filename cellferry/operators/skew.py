@@ -101,8 +101,10 @@ def find_hot_keys(rows: DataFrame, *keys: tuple[str, ...]) -> list[HotKeys]:
         .agg(F.sum(F.greatest("hits", F.lit(1.0))).alias("hits"), F.count("*").alias("sampled"))
     )
     partitions, min_hits = shuffle_partitions(spark), min_rows * fraction
+    # The hits are never the lesser. Only a total that uses both aggregates reuses their scan and shuffle.
+    all_hits = hits.agg(F.sum(F.greatest("hits", "sampled")) / len(keys)).scalar()
     hot = (
-        hits.withColumn("share", F.col("hits") / hits.agg(F.sum("hits") / len(keys)).scalar())
+        hits.withColumn("share", F.col("hits") / all_hits)
         .where((F.col("hits") >= min_hits) & (F.col("share") * partitions >= _HOT_PARTITION_SHARE))
         .where("sampled > 1")
         .collect()

@@ -194,3 +194,15 @@ def test_lanes_cut_only_large_groups_and_give_exact_running_values(spark, large_
     sizes = lanes.rows.groupBy("name", LANE).count().collect()
     assert max(row["count"] for row in sizes) < len(rows) / 10
     assert {row.name for row in sizes if row[LANE] is not None} == {"large"}
+
+
+def test_the_search_for_hot_spots_reads_its_input_once(spark, large_table_plans):
+    cells, rows_read = table_with_hot_row(spark, ts="id").coalesce(2), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert HotSpots.of(cells.mapInArrow(counted, cells.schema)).columns
+    assert rows_read.value == 30_000

@@ -18,7 +18,7 @@ from cellferry.llm.line_rules import apply_quality_rules
 from cellferry.llm.main_text import extract_main_text
 from cellferry.llm.near_duplicates import Similarity, find_near_duplicates
 from cellferry.llm.quality_model import train_quality_model, with_statistics
-from cellferry.llm.secret_scan import BASE_RULES, find_secrets
+from cellferry.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from cellferry.llm.substrings import remove_repeated_passages
 from cellferry.llm.vocabulary import Vocabulary
 from cellferry.llm.warc import WarcArchive
@@ -102,15 +102,21 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest for the base rules, and the spans of all.
 
-    A span covers the secret's value, without the name that it is assigned to.
+    A span covers a rule's whole match, so that of an assigned secret begins with its name. Spans are
+    listed by that start, then in the order of the rules.
     """
+    rule_order = F.lit([rule.kind for rule in BASE_RULES + FORMAT_RULES])
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def span(secret: Column) -> Column:
+        kind, start = secret["kind"], secret["context_start"]
+        text = F.concat_ws(":", kind, start, secret["end"])
+        return F.struct(start.alias("start"), F.array_position(rule_order, kind).alias("rule"), text.alias("text"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["text"], ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
     return find_secrets(_texts(spark, data_dir)).select(

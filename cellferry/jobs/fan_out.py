@@ -1,6 +1,8 @@
-"""Making several copies of one source in one job, which scans it no more often than a single copy."""
+"""Making several copies of one source in one job, whose scans don't grow with their number."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from cellferry.functions.cells import is_type
 from cellferry.functions.salt import salted
 from cellferry.jobs.copy import is_in_scope
 from cellferry.model import PUT
+from cellferry.operators.selection import once_per_match
 from cellferry.operators.skew import HotSpots
-from cellferry.operators.visibility import last_writes, numbered_versions
+from cellferry.operators.visibility import Scan, last_writes, puts_by_scan
 from cellferry.plans.options import CopyOptions
 from cellferry.sources.files import Draft, Location, scratch_scope
 from cellferry.sources.layouts import Layout
@@ -25,8 +28,10 @@ def copy_to_new_tables(
 ) -> list[Counters]:
     """Write what :func:`~cellferry.jobs.copy.copy_cells` would into each of some new tables.
 
-    Every cell goes once into the shuffle for each copy that reads it. All copies are drafted in the
-    folder ``beside``, which must be on the tables' file system, and then published one by one.
+    The copies share one shuffle of the source, after which a cell is repeated for those that keep it.
+    Copies that merge families share a pass of their own, as only their cells need a second shuffle.
+    All are drafted in the folder ``beside``, which must be on the tables' file system, and then
+    published one by one.
     """
     options = [its_options for _, its_options in copies]
     cells = _cells_by_copy(source, options, hot or HotSpots.of(source))
@@ -41,22 +46,33 @@ def copy_to_new_tables(
 
 
 def _cells_by_copy(source: DataFrame, options: Sequence[CopyOptions], hot: HotSpots) -> DataFrame:
-    def by_copy(value_of: Callable[[CopyOptions], object]) -> Column:
-        return F.coalesce(*(F.when(F.col(_COPY) == no, value_of(one)) for no, one in enumerate(options)))
+    plain = {no: one for no, one in enumerate(options) if not one.merges_families}
+    merging = {no: one for no, one in enumerate(options) if one.merges_families}
+    parts = [_renamed_selections(source, plain, hot)] if plain else []
+    if merging:
+        parts.append(last_writes(_renamed_selections(source, merging, hot), scope=[_COPY]))
+    keys = {no: salted(F.col("row_key"), one.salt_bytes) for no, one in enumerate(options) if one.salt_bytes}
+    return _rewritten(reduce(DataFrame.unionByName, parts), "row_key", keys)
 
-    readers = (F.when(is_in_scope(one, later_markers=not one.all_cells), no) for no, one in enumerate(options))
-    cells = source.withColumn(_COPY, F.explode(F.array_compact(F.array(*readers))))
-    # Without its markers, a raw copy counts versions as an ordinary one does.
-    passes_raw = by_copy(lambda one: one.all_cells) & ~is_type(PUT)
-    versions = numbered_versions(cells.where(~passes_raw), max(one.versions for one in options), scope=[_COPY], hot=hot)
-    selected = versions.where(F.col("version_no") <= by_copy(lambda one: one.versions)).drop("version_no")
-    if any(one.all_cells for one in options):
-        selected = selected.unionByName(last_writes(cells.where(passes_raw), scope=[_COPY]))
-    renamed = selected.withColumn("family", by_copy(_new_family))
-    if any(one.merges_families for one in options):
-        renamed = last_writes(renamed, scope=[_COPY])
-    key = F.col("row_key")
-    return renamed.withColumn("row_key", by_copy(lambda one: salted(key, one.salt_bytes) if one.salt_bytes else key))
+
+def _renamed_selections(source: DataFrame, copies: Mapping[int, CopyOptions], hot: HotSpots) -> DataFrame:
+    """The cells that each copy reads, under the names that it gives their families."""
+    scans = {
+        no: Scan(is_in_scope(one, later_markers=False), one.end_ts, one.versions, one.all_cells)
+        for no, one in copies.items()
+    }
+    is_read = reduce(or_, (is_in_scope(one, later_markers=not one.all_cells) for one in copies.values()))
+    cells = puts_by_scan(source.where(is_read), scans, _COPY, hot)
+    if raw := {no: scan.selects for no, scan in scans.items() if scan.raw}:
+        others = last_writes(source.where(~is_type(PUT) & reduce(or_, raw.values())))
+        cells = cells.unionByName(once_per_match(others, raw, _COPY))
+    return _rewritten(cells, "family", {no: _new_family(one) for no, one in copies.items() if one.renames})
+
+
+def _rewritten(cells: DataFrame, name: str, values: Mapping[int, Column]) -> DataFrame:
+    """Give a column new values in some of the copies."""
+    changes = (F.when(F.col(_COPY) == no, value) for no, value in values.items())
+    return cells.withColumn(name, F.coalesce(*changes, name))
 
 
 def _new_family(options: CopyOptions) -> Column:

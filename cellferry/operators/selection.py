@@ -57,6 +57,12 @@ def in_row_sample(cells: DataFrame, per_256: int) -> DataFrame:
     return cells.where(F.crc32("row_key").bitwiseAND(0xFF) < per_256)
 
 
+def once_per_match(cells: DataFrame, conditions: Mapping[int, Column], label: str) -> DataFrame:
+    """Each cell once for every condition that it meets, with that condition's number as ``label``."""
+    numbers = F.array(*(F.when(condition, no) for no, condition in conditions.items()))
+    return cells.withColumn(label, F.explode(numbers)).where(F.col(label).isNotNull())
+
+
 def rename_families(cells: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     """Give families new names. Each cell is renamed once, so two families may swap."""
     return cells.replace(dict(renames), subset=["family"]) if renames else cells

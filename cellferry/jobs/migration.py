@@ -51,7 +51,7 @@ def migrate(source: CellTable, feed: CellTable, target: CellTable, options: Copy
     outcome = Migration(
         rows_copied=bulk.row_keys,
         edits_forwarded=written.where(forwarder.since_start).count(),
-        edits_lost=lost_edits(pass_through(feed.read(), options), written).count(),
+        edits_lost=count_lost_edits(pass_through(feed.read(), options), written, forwarder.since_start),
         origin=F.when(forwarder.since_start, "log").when(copied, "source").otherwise("target"),
     )
     log.info(
@@ -68,11 +68,25 @@ def lost_edits(edits: DataFrame, target: DataFrame) -> DataFrame:
     """The coordinates and types on which the target's standing cell is not the last of the edits."""
     both = fingerprinted(stacked(edits=edits, target=target))
     last = (
-        F.max_by(F.struct("cell_value"), F.when(F.col("side") == side, F.col("seq"))).alias(name)
-        for side, name in enumerate(("edit", "standing"))
+        F.max(F.when(F.col("side") == side, F.col("seq"))).alias(name)
+        for side, name in enumerate(("edit_seq", "stored_seq"))
     )
-    paired = both.groupBy(*TYPED_COORDINATE).agg(*last)
-    return paired.where("edit IS NOT NULL AND edit IS DISTINCT FROM standing").select(*TYPED_COORDINATE)
+    # With the value in the key only numbers are aggregated, which Spark does without sorting.
+    values = both.groupBy(*TYPED_COORDINATE, "cell_value").agg(*last)
+    stands = F.max_by("stored_seq", "edit_seq") == F.max("stored_seq")
+    judged = values.groupBy(*TYPED_COORDINATE).agg(F.count("edit_seq").alias("edits"), stands.alias("stands"))
+    return judged.where("edits > 0 AND stands IS NOT TRUE").select(*TYPED_COORDINATE)
+
+
+def count_lost_edits(edits: DataFrame, target: DataFrame, is_recent: Column) -> int:
+    """The number of :func:`lost_edits`. ``is_recent`` tells the target's cells from some ``seq`` on.
+
+    A recent cell replaces all older ones on its coordinate, so an edit that stands among the recent
+    cells stands in the table. The older cells are sorted and shuffled only if some edit doesn't.
+    """
+    if lost_edits(edits, target.where(is_recent)).count() == 0:
+        return 0
+    return lost_edits(edits, target).count()
 
 
 @scratch_scope()

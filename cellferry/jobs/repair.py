@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellferry.functions.cells import is_type
 from cellferry.jobs.copy import cells_to_write, copy_cells, copy_listed_ranges, select_cells
 from cellferry.model import ALL_VERSIONS, COORDINATE, DELETE, MARKER_TYPES, PUT, ROW_FAMILY, TYPED_COORDINATE
-from cellferry.operators.compare import EQUAL, compare_cells, compare_rows, false_puts, sync_actions
+from cellferry.operators.compare import EQUAL, compare_cells, compare_rows, compared_hot_spots, false_puts, sync_actions
 from cellferry.operators.ranges import prefix_ranges
 from cellferry.operators.selection import in_families, row_key_within
 from cellferry.operators.skew import HotSpots, lookup_join
@@ -43,12 +43,13 @@ class Verification:
 
 
 @scratch_scope()
-def verify(source: DataFrame, target: DataFrame, keys_to_copy: Location) -> Verification:
+def verify(source: DataFrame, target: DataFrame, keys_to_copy: Location, hot: HotSpots | None = None) -> Verification:
     """Compare current cells row by row, and publish the keys that need copying again.
 
-    The verdict on every key is returned, and is kept beside those in ``_verdicts``.
+    The verdict on every key is returned, and is kept beside those in ``_verdicts``. Pass ``hot`` if the
+    hot spots of the two tables are known.
     """
-    rows = publish(compare_rows(source, target), keys_to_copy / "_verdicts").rows
+    rows = publish(compare_rows(source, target, hot), keys_to_copy / "_verdicts").rows
     publish(rows.where(F.col("verdict") != EQUAL).select("row_key", "verdict"), keys_to_copy)
     return _logged(Verification(rows, dict(rows.groupBy("verdict").count().collect())))
 
@@ -106,10 +107,12 @@ def mend(source: DataFrame, target: CellTable, families: Collection[str] | None,
     Nothing of the target's is removed, so its own Puts and markers can keep a row unequal. ``report``
     gets the lists of keys ``unequal`` and ``still_unequal``.
     """
-    source = in_families(source, families)
-    before = verify(source, in_families(target.read(), families), report / "unequal")
+    source, found = in_families(source, families), in_families(target.read(), families)
+    # The copy adds only cells of the source, so one search for hot spots serves both verifications.
+    hot = compared_hot_spots(source, found)
+    before = verify(source, found, report / "unequal", hot)
     load = recopy(source, target, read_latest(report / "unequal"))
-    return Mending(before, load, verify(source, in_families(target.read(), families), report / "still_unequal"))
+    return Mending(before, load, verify(source, in_families(target.read(), families), report / "still_unequal", hot))
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,7 @@ from cellferry.model import (
 )
 from cellferry.operators.ranges import BOUNDS, RangeLookup
 from cellferry.operators.skew import HotSpots
+from cellferry.operators.tallies import tally_rows
 from cellferry.operators.totals import per_group
 from cellferry.operators.visibility import (
     current_cells,
@@ -64,19 +65,18 @@ def fingerprinted(cells: DataFrame) -> DataFrame:
     return cells.withColumn("cell_value", fingerprint(F.col("cell_value")))
 
 
-def compare_rows(source: DataFrame, target: DataFrame) -> DataFrame:
+def compared_hot_spots(source: DataFrame, target: DataFrame) -> HotSpots:
+    """What is too big for one task when two tables are compared by the fingerprints of their values."""
+    return HotSpots.of(stacked(source=source, target=target).drop("cell_value"))
+
+
+def compare_rows(source: DataFrame, target: DataFrame, hot: HotSpots | None = None) -> DataFrame:
     """Per row key, how many current cells the target is ``missing``, has ``extra`` or ``changed``.
 
     The ``verdict`` is ``equal``, ``different``, ``only_source`` or ``only_target``.
     """
-    hot = HotSpots.of(stacked(source=source, target=target).drop("cell_value"))
-    paired = current_side_by_side(hot, source=fingerprinted(source), target=fingerprinted(target))
-    rows = paired.groupBy("row_key").agg(
-        F.count("*").alias("columns"),
-        F.count_if(F.col("target").isNull()).alias("missing"),
-        F.count_if(F.col("source").isNull()).alias("extra"),
-        F.count_if(F.col("source") != F.col("target")).alias("changed"),
-    )
+    cells = fingerprinted(stacked(source=source, target=target))
+    rows = tally_rows(cells, hot or compared_hot_spots(source, target))
     verdict = (
         F.when(F.col("missing") == F.col("columns"), "only_source")
         .when(F.col("extra") == F.col("columns"), "only_target")

@@ -207,6 +207,17 @@ def spread_versions(
     return spreads
 
 
+def spread_contenders(cells: DataFrame, scope: Sequence[str], hot: HotSpots) -> Spread:
+    """The Puts that may be current, each in one task with its column of all scopes and its markers.
+
+    Family markers have a null qualifier. Those that hot rows share have been applied already.
+    """
+    prepared = _prepare(cells, scope, hot, 1 if hot.columns else None)
+    if hot.families:
+        prepared = prepared.where("(greatest(_shared_family_ts, _shared_column_ts) >= ts) IS NOT TRUE")
+    return Spread.of(prepared.select(*cells.columns), replace(hot, columns=HotKeys(COLUMN)))
+
+
 def _standing(cells: DataFrame, versions: int, hot: HotSpots) -> DataFrame:
     def keep(spread: Spread, windowed_condition: Column) -> Spread:
         return spread.then(lambda rows: rows.withColumn("_keep", windowed_condition).where("_keep"))

@@ -2,25 +2,29 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellferry.functions.cells import is_type
-from cellferry.model import PUT
+from cellferry.functions.cells import cell_size, is_type
+from cellferry.model import CELL_FIELDS, PUT, TYPED_COORDINATE
 from cellferry.operators.skew import HotSpots
 from cellferry.operators.totals import weighed
 from cellferry.operators.visibility import is_hidden, judged_puts, last_writes, numbered_versions
 from cellferry.plans.families import FamilySettings, is_expired
-from cellferry.sources.files import Location, scratch_scope
+from cellferry.settings import session_settings
+from cellferry.sources.files import Draft, Location, materialize, scratch_scope, shared_folder
 from cellferry.sources.layouts import RANGED
-from cellferry.sources.parts import publish
+from cellferry.sources.parts import publish, read_latest
 from cellferry.sources.tables import CellTable, Load
 
 log = logging.getLogger(__name__)
 
 KEPT = "kept"
 
+_FATE_FIELDS = ("seq", *TYPED_COORDINATE, "bytes", "fate")
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -41,37 +45,75 @@ def compact(table: CellTable, settings: FamilySettings, now_ms: int, report: Loc
 
     ``report`` gets the ``fates``, without values, and the cells and bytes ``dropped`` per family and
     reason. Overwritten and repeated writes count there as ``overwritten``.
+
+    The Puts are judged once, into the shared folder, which needs room for the kept cells meanwhile.
     """
-    stored = table.read()
-    hot = HotSpots.of(stored)
-    fates = publish(_fates(weighed(stored), settings, now_ms, hot), report / "fates").rows
-    dropped = publish(_dropped(weighed(stored), fates), report / "dropped")
-    load = table.rewrite(lambda cells: _live_fates(cells, settings, now_ms, hot).where(F.col("fate") == KEPT), RANGED)
-    log.info("%s: %d cells kept; those dropped are counted in %s", table, load.counters.cells, dropped.folder)
-    return Compaction(load, fates, dropped.rows)
+    hot = HotSpots.of(table.read())
+    with Draft(shared_folder(table.spark)) as scratch:
+
+        def report_and_keep(stored: DataFrame) -> DataFrame:
+            kept, others = _store_apart(_put_fates(stored, settings, now_ms, hot), scratch.folder)
+            census = materialize(_census(weighed(stored)))
+            markers = last_writes(census.where(~is_type(PUT))).withColumn("fate", F.lit("marker"))
+            fates = reduce(DataFrame.unionByName, (cells.select(*_FATE_FIELDS) for cells in (markers, others, kept)))
+            publish(_dropped(census, publish(fates, report / "fates").rows), report / "dropped")
+            return kept
+
+        load = table.rewrite(report_and_keep, RANGED)
+    log.info("%s: %d cells kept; those dropped are counted in %s", table, load.counters.cells, report / "dropped")
+    return Compaction(load, read_latest(report / "fates"), read_latest(report / "dropped"))
+
+
+def _put_fates(cells: DataFrame, settings: FamilySettings, now_ms: int, hot: HotSpots) -> DataFrame:
+    """The standing Puts with their ``bytes`` and ``fate``. Only the kept ones still have their value."""
+    fate = (
+        F.when(is_hidden(), "deleted")
+        .when(is_expired(now_ms), "expired")
+        .when(F.col("version_no") > F.col("max_versions"), "old_version")
+        .otherwise(KEPT)
+    )
+    return (
+        settings.attach(_numbered_puts(cells, hot))
+        .select(*CELL_FIELDS, cell_size().alias("bytes"), fate.alias("fate"))
+        .withColumn("cell_value", F.when(F.col("fate") == KEPT, F.col("cell_value")))
+    )
 
 
-def _live_fates(cells: DataFrame, settings: FamilySettings, now_ms: int, hot: HotSpots) -> DataFrame:
-    fate = F.when(is_expired(now_ms), "expired").when(F.col("version_no") > F.col("max_versions"), "old_version")
-    versions = settings.attach(numbered_versions(cells, hot=hot))
-    return versions.select(*cells.columns, fate.otherwise(KEPT).alias("fate"))
+def _numbered_puts(cells: DataFrame, hot: HotSpots) -> DataFrame:
+    """Hot rows are taken apart, as only they need a second shuffle between judging and numbering."""
+    ordinary = judged_puts(cells.where(~hot.rows.matches), hot=HotSpots())
+    numbered = numbered_versions(ordinary, hot=HotSpots(), judged=True)
+    if not hot.rows:
+        return numbered
+    of_hot_rows = materialize(judged_puts(cells.where(hot.rows.matches), hot=hot))
+    return numbered.unionByName(numbered_versions(of_hot_rows, hot=hot, judged=True))
 
 
-def _fates(cells: DataFrame, settings: FamilySettings, now_ms: int, hot: HotSpots) -> DataFrame:
-    markers = last_writes(cells.where(~is_type(PUT))).withColumn("fate", F.lit("marker"))
-    deleted = judged_puts(cells, hot=hot).where(is_hidden()).select(*cells.columns, F.lit("deleted").alias("fate"))
-    return markers.unionByName(deleted).unionByName(_live_fates(cells, settings, now_ms, hot))
+def _store_apart(puts: DataFrame, folder: Location) -> tuple[DataFrame, DataFrame]:
+    """Compute the Puts once, and return the kept ones and the others, each from files of their own."""
+    # Below this limit Spark writes the two folders side by side, instead of sorting the cells by folder.
+    with session_settings(puts.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+        stored = publish(puts.withColumn("is_kept", F.col("fate") == KEPT), folder, ["is_kept"]).rows
+    return stored.where("is_kept"), stored.where("NOT is_kept")
+
+
+def _census(cells: DataFrame) -> DataFrame:
+    """The ``cells`` and ``all_bytes`` stored, for each family's Puts together and each marker by itself."""
+    names = ("seq", "row_key", "qualifier", "ts", "bytes")
+    of_marker = (F.when(~is_type(PUT), F.col(name)).alias(name) for name in names)
+    return cells.groupBy("family", "cell_type", *of_marker).agg(
+        F.count("*").alias("cells"), F.sum("bytes").alias("all_bytes")
+    )
 
 
-def _dropped(stored: DataFrame, fates: DataFrame) -> DataFrame:
+def _dropped(census: DataFrame, fates: DataFrame) -> DataFrame:
     """What was overwritten is what was stored, less what stood."""
-    amounts = [F.count("*").alias("cells"), F.sum("bytes").alias("bytes")]
-    stood = fates.groupBy("family", F.col("fate").alias("reason")).agg(*amounts)
-    overwritten = (
-        stored.groupBy("family")
-        .agg(*amounts)
-        .unionByName(stood.selectExpr("family", "-cells AS cells", "-bytes AS bytes"))
-        .groupBy("family", F.lit("overwritten").alias("reason"))
+    return (
+        fates.groupBy("family", "fate")
+        .agg(F.count("*").alias("cells"), F.sum("bytes").alias("bytes"))
+        .selectExpr("family", "stack(2, fate, cells, bytes, 'overwritten', -cells, -bytes) AS (reason, cells, bytes)")
+        .unionByName(census.selectExpr("family", "'overwritten' AS reason", "cells", "all_bytes AS bytes"))
+        .groupBy("family", "reason")
         .agg(F.sum("cells").alias("cells"), F.sum("bytes").alias("bytes"))
+        .where((F.col("reason") != KEPT) & (F.col("cells") > 0))
     )
-    return stood.unionByName(overwritten).where((F.col("reason") != KEPT) & (F.col("cells") > 0))

@@ -96,11 +96,17 @@ def numbered_versions(
     per: Sequence[str] = (),
     scope: Sequence[str] = (),
     hot: HotSpots | None = None,
+    judged: bool = False,
 ) -> DataFrame:
     """Like :func:`live_cells`, with a ``version_no`` that is 1 for a column's newest cell.
 
     The count starts anew for each value of the ``per`` columns; markers still act across them.
+
+    Cells that :func:`judged_puts` has ``judged`` already are only counted. The hidden ones among them
+    stay, with a null ``version_no``.
     """
+    if judged:
+        return _number_judged(cells, (*ROW_FAMILY, *scope, "qualifier", *per), versions, hot or HotSpots.of(cells))
     spreads = spread_versions(cells, versions, per=per, scope=scope, hot=hot)
     return reduce(DataFrame.unionByName, (spread.result() for spread in spreads))
 
@@ -344,6 +350,23 @@ def _number(puts: DataFrame, column: WindowSpec, versions: int) -> DataFrame:
     return numbered.where(f"version_no <= {versions}")
 
 
+def _number_judged(puts: DataFrame, column: Sequence[str], versions: int, hot: HotSpots) -> DataFrame:
+    """Count the live Puts in the order that judging left them in. Only spread cells are shuffled again."""
+    newest_first = Window.partitionBy(*column).orderBy(F.desc("ts"))
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_live = ~is_hidden()
+    numbered = (
+        (puts.where(~hot.in_deep_column) if hot.columns else puts)
+        .withColumn("version_no", F.when(is_live, F.count_if(is_live).over(so_far).cast("int")))
+        .where(f"version_no IS NULL OR version_no <= {versions}")
+    )
+    if not hot.columns:
+        return numbered
+    deep = puts.where(hot.in_deep_column)
+    numbered = numbered.unionByName(_number_deep(deep.where(is_live), column, versions))
+    return numbered.unionByName(deep.where(is_hidden()), allowMissingColumns=True)
+
+
 def _number_deep(puts: DataFrame, column: Sequence[str], versions: int) -> DataFrame:
     """Number the versions of hot columns. Up to a limit, Spark trims them before it shuffles."""
     if versions <= int(puts.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -79,3 +80,14 @@ def plan_of(frame: DataFrame) -> str:
 
 def operator_count(frame: DataFrame, operator: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\s*$", plan_of(frame), re.MULTILINE))
+
+
+def metered(frame: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same rows, which add to ``rows_read`` each time that a job computes them."""
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema)

@@ -8,12 +8,13 @@ import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellferry.functions.cells import value_bytes
 from cellferry.model import COLUMN, COORDINATE, ROW, ROW_FAMILY
 from cellferry.settings import HOT_KEY_MIN_INPUT_BYTES, HOT_KEY_MIN_ROWS, shuffle_partitions
+from cellferry.sources.files import materialize
 
 # Sampled rows that the smallest hot key is expected to have.
 _SAMPLE_HITS = 25
@@ -37,6 +38,9 @@ _BUSY_SPLIT_BYTES = 32 << 20
 
 _PIECE = "_piece"
 
+# In a stored sample: the work that a cell is with its value, and the random number that picked it.
+WEIGHT, _DRAW = "_weight", "_draw"
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -84,18 +88,19 @@ def find_hot_keys(rows: DataFrame, *keys: tuple[str, ...]) -> list[HotKeys]:
     values per partition, whatever the size of the data. Where the rows carry a ``cell_value``, they
     are weighed by its length too, so a row of few but long values is found as well. A single cell
     can't be divided, and is never hot.
+
+    Rows of a :func:`stored_sample` stand for the cells that they were drawn from.
     """
-    spark = rows.sparkSession
-    if _input_bytes(rows) < HOT_KEY_MIN_INPUT_BYTES.get(spark):
+    spark, is_sample = rows.sparkSession, _DRAW in rows.columns
+    if not is_sample and _fits_one_task(rows):
         return [HotKeys(key) for key in keys]
-    min_rows = max(HOT_KEY_MIN_ROWS.get(spark), 1)
-    fraction = min(1.0, _SAMPLE_HITS / min_rows)
+    min_rows, fraction = _sampling(spark)
     hashes = F.array(*(F.xxhash64(*key) for key in keys))
     short_row_key = F.when(F.length("row_key") <= _MAX_LISTED_KEY_BYTES, F.col("row_key"))
-    weight = 1 + value_bytes() / _BYTES_PER_ROW if "cell_value" in rows.columns else F.lit(1)
+    needed = {_DRAW}.union(*keys)
     hits = (
-        rows.select(*dict.fromkeys(name for key in keys for name in key), (weight * fraction).alias("hits"))
-        .where(F.rand(seed=0) < F.col("hits"))
+        rows.select(*(name for name in rows.columns if name in needed), (_weight(rows) * fraction).alias("hits"))
+        .where((F.col(_DRAW) if is_sample else F.rand(seed=0)) < F.col("hits"))
         .select(short_row_key.alias("row_key"), "hits", F.posexplode(hashes).alias("key_no", "key_hash"))
         .groupBy("row_key", "key_no", "key_hash")
         .agg(F.sum(F.greatest("hits", F.lit(1.0))).alias("hits"), F.count("*").alias("sampled"))
@@ -118,6 +123,17 @@ def find_hot_keys(rows: DataFrame, *keys: tuple[str, ...]) -> list[HotKeys]:
     ]
 
 
+def stored_sample(cells: DataFrame) -> DataFrame:
+    """Draw one sample for several searches for hot keys, which may each look at a part of it.
+
+    The cells have a ``WEIGHT`` in place of their value. Drop it for work that leaves the values behind.
+    """
+    _, fraction = _sampling(cells.sparkSession)
+    drawn = cells.withColumn(WEIGHT, _weight(cells)).drop("cell_value").withColumn(_DRAW, F.rand(seed=0))
+    sample = drawn.where(F.col(_DRAW) < F.col(WEIGHT) * fraction)
+    return sample.limit(0) if _fits_one_task(cells) else materialize(sample)
+
+
 def lookup_join(rows: DataFrame, entries: DataFrame, hot: HotKeys, how: str) -> DataFrame:
     """Join skewed ``rows`` on ``hot.key`` to ``entries``, which have one row per key.
 
@@ -209,6 +225,22 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if _input_bytes(rows) < cores * _BUSY_SPLIT_BYTES else rows
 
 
+def _fits_one_task(rows: DataFrame) -> bool:
+    return _input_bytes(rows) < HOT_KEY_MIN_INPUT_BYTES.get(rows.sparkSession)
+
+
+def _sampling(spark: SparkSession) -> tuple[int, float]:
+    """The least rows of a hot key, and the fraction of all rows to sample in order to find such a key."""
+    min_rows = max(HOT_KEY_MIN_ROWS.get(spark), 1)
+    return min_rows, min(1.0, _SAMPLE_HITS / min_rows)
+
+
+def _weight(rows: DataFrame) -> Column:
+    if "cell_value" in rows.columns:
+        return 1 + value_bytes() / _BYTES_PER_ROW
+    return F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)
+
+
 def _hot_keys(key: tuple[str, ...], found: Sequence[Row], partitions: int) -> HotKeys:
     shares = {row.key_hash: _share_count(row.share * partitions) for row in found}
     if any(row.row_key is None for row in found):

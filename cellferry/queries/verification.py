@@ -18,6 +18,7 @@ from cellferry.queries.move import (
     target_copy,
 )
 from cellferry.sources.files import new_folder
+from cellferry.sources.parts import read_latest
 from cellferry.sources.stores import Store
 
 
@@ -58,11 +59,12 @@ def recopy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     target, report = target_copy(store, "recopy_differences"), new_folder(spark, "recopy_report")
     mending = mend(store.cells(SOURCE), target, MOVED_FAMILIES, report)
     counts = ["missing", "extra", "changed"]
+    still_unequal = mending.after.rows.where(F.col("verdict") != EQUAL)
     rows = (
-        mending.before.rows.where(F.col("verdict") != EQUAL)
+        read_latest(report / "unequal")
         .selectExpr("row_key", "verdict AS verdict_before")
         .join(mending.load.cells.groupBy("row_key").agg(F.count("*").alias("copied_cells")), "row_key", "left")
-        .join(mending.after.rows.withColumnRenamed("verdict", "verdict_after"), "row_key", "left")
+        .join(still_unequal.withColumnRenamed("verdict", "verdict_after"), "row_key", "left")
         .fillna({"verdict_after": EQUAL, **dict.fromkeys(["copied_cells", *counts], 0)})
     )
     return show(rows, "row_hex", "verdict_before", "copied_cells", "verdict_after", *counts)

@@ -12,15 +12,25 @@ from cellferry.functions.salt import salted
 from cellferry.jobs.copy import is_in_scope
 from cellferry.model import PUT
 from cellferry.operators.selection import once_per_match
-from cellferry.operators.skew import HotSpots
+from cellferry.operators.skew import HotSpots, input_bytes
 from cellferry.operators.visibility import Scan, last_writes, puts_by_scan
 from cellferry.plans.options import CopyOptions
+from cellferry.settings import (
+    ADVISED_PARTITION_BYTES,
+    FAN_OUT_TASK_BYTES,
+    advised_partition_bytes,
+    session_settings,
+    shuffle_partitions,
+)
 from cellferry.sources.files import Draft, Location, scratch_scope
 from cellferry.sources.layouts import Layout
 from cellferry.sources.tables import CellTable, Counters
 
 _COPY = "copy_no"
 
+# A shuffle packs cells less tightly than the Parquet files that they come from.
+_SHUFFLED_BYTES_PER_FILE_BYTE = 2
+
 
 @scratch_scope()
 def copy_to_new_tables(
@@ -35,7 +45,7 @@ def copy_to_new_tables(
     """
     options = [its_options for _, its_options in copies]
     cells = _cells_by_copy(source, options, hot or HotSpots.of(source))
-    with Draft(beside) as draft:
+    with Draft(beside) as draft, session_settings(source.sparkSession, _task_sizes(source, len(copies))):
         Layout(ranged=any(one.ranged_files for one in options), folders=(_COPY,)).write(cells, draft.folder)
         written = source.sparkSession.read.schema(cells.schema).parquet(draft.folder.path)
         totals = {no: Counters(*rest) for no, *rest in written.groupBy(_COPY).agg(*Counters.aggregates()).collect()}
@@ -45,6 +55,24 @@ def copy_to_new_tables(
     return counters
 
 
+def _task_sizes(source: DataFrame, copies: int) -> dict[str, int]:
+    """Shuffle settings that leave a task room to sort its cells once more for every copy.
+
+    Spark sizes tasks by what is shuffled, which is before the cells are repeated. The partitions grow
+    with the source, up to the session's number for each copy, and Spark still merges those that turn
+    out small.
+    """
+    spark = source.sparkSession
+    task_bytes, usual = max(FAN_OUT_TASK_BYTES.get(spark) // copies, 1), shuffle_partitions(spark)
+    needed = _SHUFFLED_BYTES_PER_FILE_BYTE * input_bytes(source) // task_bytes + 1
+    partitions = min(max(needed, usual), usual * copies)
+    return {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        ADVISED_PARTITION_BYTES: min(task_bytes, advised_partition_bytes(spark)),
+    }
+
+
 def _cells_by_copy(source: DataFrame, options: Sequence[CopyOptions], hot: HotSpots) -> DataFrame:
     plain = {no: one for no, one in enumerate(options) if not one.merges_families}
     merging = {no: one for no, one in enumerate(options) if one.merges_families}

@@ -222,11 +222,11 @@ def hot_rows_apart(cells: DataFrame, work: Callable[[DataFrame, HotSpots], DataF
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Deal out an input that has too few splits to keep the cores busy. A larger one isn't shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if _input_bytes(rows) < cores * _BUSY_SPLIT_BYTES else rows
+    return rows.repartition(cores, key) if input_bytes(rows) < cores * _BUSY_SPLIT_BYTES else rows
 
 
 def _fits_one_task(rows: DataFrame) -> bool:
-    return _input_bytes(rows) < HOT_KEY_MIN_INPUT_BYTES.get(rows.sparkSession)
+    return input_bytes(rows) < HOT_KEY_MIN_INPUT_BYTES.get(rows.sparkSession)
 
 
 def _sampling(spark: SparkSession) -> tuple[int, float]:
@@ -253,7 +253,7 @@ def _share_count(partitions_filled: float) -> int:
     return 1 << math.ceil(math.log2(_SHARES_PER_PARTITION * partitions_filled))
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The total size of the files and other sources that ``rows`` is computed from."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(no).computeStats().sizeInBytes() for no in range(sources.size()))

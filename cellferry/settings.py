@@ -36,6 +36,11 @@ INLINE_RANGES_MAX_BYTES = Setting("spark.cellferry.ranges.maxInlineBytes", 16 <<
 # The most file bytes that a stream takes into one micro-batch.
 STREAM_BATCH_MAX_BYTES = Setting("spark.cellferry.stream.maxBatchBytes", 16 << 30)
 
+# The shuffled bytes to aim for in a task of copies that share a job, counted once for every copy.
+FAN_OUT_TASK_BYTES = Setting("spark.cellferry.fanOut.taskBytes", 128 << 20)
+
+ADVISED_PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with, before adaptive coalescing."""
@@ -43,6 +48,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def advised_partition_bytes(spark: SparkSession) -> int:
+    """The size up to which adaptive coalescing merges the partitions of a shuffle."""
+    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return utilities.byteStringAsBytes(spark.conf.get(ADVISED_PARTITION_BYTES))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Give the session these settings for the length of a block."""

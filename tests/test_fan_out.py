@@ -3,14 +3,16 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellferry import ALL_VERSIONS, CellTable, CopyOptions
-from cellferry.jobs.fan_out import _cells_by_copy, copy_to_new_tables
+from cellferry.jobs.fan_out import _cells_by_copy, _task_sizes, copy_to_new_tables
 from cellferry.operators.skew import HotSpots
+from cellferry.settings import ADVISED_PARTITION_BYTES, FAN_OUT_TASK_BYTES, session_settings, shuffle_partitions
 from tests import brute_force as brute
 from tests.brute_force import Cell
-from tests.helpers import cell_frame, cells_in, operator_count, plan_of
+from tests.helpers import cell_frame, cells_in, operator_count, plan_of, rows_in
 
 
 def test_cells_are_repeated_for_the_copies_only_after_the_shuffle(spark):
@@ -40,3 +42,35 @@ def test_each_copy_counts_its_own_versions_of_a_deep_column(spark, folder, eithe
         seen = [cell for cell in seen if one.start_ts <= cell.ts < one.end_ts]
         puts = brute.newest([cell for cell in seen if cell.cell_type == "Put"], one.versions)
         assert cells_in(table.read()) == Counter(puts + [cell for cell in seen if cell.cell_type != "Put"])
+
+
+@pytest.mark.parametrize(("size", "copies"), [(2000, 2), (4000, 6)])
+def test_more_cells_and_copies_make_more_tasks_and_not_larger_ones(spark, folder, size, copies):
+    chance, source, task_bytes = random.Random(0), CellTable(spark, folder / "source"), 300_000
+    cells = [Cell(no, b"%d" % no, "f", b"q", 1, "Put", chance.randbytes(200)) for no in range(size)]
+    source.append(cell_frame(spark, cells))
+    tables = [CellTable(spark, folder / f"copy_{no}") for no in range(copies)]
+    small = {FAN_OUT_TASK_BYTES.key: task_bytes, "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}
+    with session_settings(spark, small):
+        copy_to_new_tables(source.read(), [(table, CopyOptions()) for table in tables], folder)
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
+    cells_by_task = sum((rows_in(table.read().select(task)) for table in tables), Counter())
+    assert cells_by_task.total() == size * copies
+    assert max(cells_by_task.values()) * 200 <= task_bytes
+
+
+def test_tasks_are_never_made_larger_than_the_session_has_them(spark):
+    with session_settings(spark, {ADVISED_PARTITION_BYTES: "1m"}):
+        sizes = _task_sizes(cell_frame(spark, []), 2)
+    assert sizes[ADVISED_PARTITION_BYTES] == 1 << 20
+    assert sizes["spark.sql.shuffle.partitions"] == shuffle_partitions(spark)
+
+
+def test_null_keys_and_repeats_are_copied_and_the_session_is_left_as_it_was(spark, folder):
+    cells = [Cell(1, None, "f", b"q", 1), Cell(2, b"", "f", b"q", 1)]
+    copies = [(CellTable(spark, folder / name), CopyOptions(families=name)) for name in ("f", "absent")]
+    before = spark.conf.getAll
+    counters = copy_to_new_tables(cell_frame(spark, cells * 2), copies, folder)
+    assert [(its.row_keys, its.cells) for its in counters] == [(1, 2), (0, 0)]
+    assert [cells_in(table.read()) for table, _ in copies] == [Counter(cells), Counter()]
+    assert spark.conf.getAll == before
